@@ -57,4 +57,4 @@ def quarantine_refused(
         key = [*per, *staging.natural_key]
         refused = outcomes.rows.where(F.col("outcome").isin(reasons))
         refused = refused.selectExpr(*key, "outcome AS reason")
-        quarantine(warehouse, staging, staged.join(refused, key))
+        quarantine(warehouse, staging, staged.drop("reason").join(refused, key))
