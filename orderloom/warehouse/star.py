@@ -21,6 +21,12 @@ def latest_order_date(tables: Tables) -> Column:
     return tables.read(CORE_ORDER).selectExpr("max(order_date)").scalar()
 
 
+def days_before_latest_order(tables: Tables, days: int) -> str:
+    """The day that lies so far before the greatest order date, as a SQL constant."""
+    latest = tables.read(CORE_ORDER).selectExpr("unix_date(max(order_date))").first()[0]
+    return f"date_from_unix_date({(latest or 0) - days})"
+
+
 def sales_lines(tables: Tables) -> DataFrame:
     """The lines whose order exists, with that order's columns."""
     return tables.read(CORE_ORDER_LINE).join(dated_orders(tables), "order_id")
