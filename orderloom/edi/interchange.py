@@ -6,14 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.edi import segments as seg
 from orderloom.functions.sql import first_case, literal
-from orderloom.functions.text import decode_utf8
-from orderloom.operators.layout import spread
+from orderloom.operators.layout import computed_once, spread
 from orderloom.schema import EDI_FILES
 from orderloom.warehouse.store import open_tables
 
 # Escaped service characters are masked by these stand-ins while the text is being split.
 _MASKS = {"?": "?0", "'": "?1", "+": "?2", ":": "?3"}
-_TERMINATOR = literal("'")
 
 
 def _masked(text: str) -> str:
@@ -37,16 +35,17 @@ def split_messages(files: DataFrame) -> DataFrame:
     ``body`` runs from after ``UNH+`` up to the trailer. ``trailer`` holds the elements after
     ``UNT+`` and is null for a message that the next ``UNH+`` or the file's end cuts off.
     """
-    segments = seg.normalized(_masked(decode_utf8("file_bytes")))
-    messages = spread(files.where(seg.IS_EDI_FILE)).selectExpr(
-        "file_name", f"posexplode({seg.groups(segments, 'UNH+')}) AS (before, message)"
+    texts = spread(files.where(seg.IS_EDI_FILE)).selectExpr("file_name", f"{seg.FILE_TEXT} AS text")
+    masked = seg.with_segments(texts, f"IF(contains(text, '?'), {_masked('text')}, text)")
+    messages = masked.selectExpr(
+        "file_name", f"posexplode({seg.groups('segments', 'UNH+')}) AS (before, message)"
     )
-    trailer_start = literal("'UNT+")
-    return messages.selectExpr(
+    around_trailer = f"split(message, {literal(seg.start_of('UNT+'))}, 2)"
+    return computed_once(messages, halves=around_trailer).selectExpr(
         "file_name",
         "before + 1 AS message_no",
-        f"trim(TRAILING {_TERMINATOR} FROM substring_index(message, {trailer_start}, 1)) AS body",
-        f"split(get({seg.values('message', 'UNT+', '')}, 0), '[+]') AS trailer",
+        f"IF(size(halves) = 2, halves[0], trim(TRAILING {seg.TERMINATOR} FROM halves[0])) AS body",
+        f"split(substring_index(get(halves, 1), {seg.TERMINATOR}, 1), '[+]') AS trailer",
     )
 
 
@@ -56,7 +55,7 @@ def message_summaries(files: DataFrame) -> DataFrame:
     def last(prefix: str) -> str:
         return _unmasked(seg.last_value("body", prefix, "+:"))
 
-    text_element = f"get(split(get({seg.values('body', 'FTX+', '')}, 0), '[+]'), 3)"
+    text_element = f"get(split(get({seg.values('body', 'FTX+')}, 0), '[+]'), 3)"
     free_text = _unmasked(f"substring_index({text_element}, ':', 1)")
     return split_messages(files).selectExpr(
         "file_name",
@@ -74,7 +73,7 @@ def control_counts(files: DataFrame) -> DataFrame:
     count_shape = literal(r"\A[0-9]{1,9}\z")
     counted = split_messages(files).selectExpr(
         "*",
-        f"regexp_count(body, {_TERMINATOR}) + IF(trailer IS NULL, 1, 2) AS actual_segments",
+        f"size(split(body, {seg.TERMINATOR})) + int(trailer IS NOT NULL) AS actual_segments",
         f"IF(trailer[0] RLIKE {count_shape}, CAST(trailer[0] AS INT), NULL) AS declared_segments",
     )
     verdict = first_case(
@@ -82,7 +81,7 @@ def control_counts(files: DataFrame) -> DataFrame:
         bad_count="declared_segments IS NULL",
         count_mismatch="declared_segments != actual_segments",
         reference_mismatch="NOT get(trailer, 1) <=> "
-        f"substring_index(substring_index(body, {_TERMINATOR}, 1), '+', 1)",
+        f"substring_index(substring_index(body, {seg.TERMINATOR}, 1), '+', 1)",
         ok="true",
     )
     return counted.selectExpr(

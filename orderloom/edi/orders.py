@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.edi import segments as seg
 from orderloom.functions.sql import first_case, literal
-from orderloom.functions.text import decode_utf8, to_date, to_decimal
+from orderloom.functions.text import to_date, to_decimal
 from orderloom.operators.layout import computed_once, spread
 from orderloom.schema import DECIMAL, DEFAULT_CURRENCY, DEFAULT_UOM, EDI_FILES
 from orderloom.warehouse.quarantine import quarantine, quarantine_of
@@ -18,8 +18,10 @@ from orderloom.warehouse.store import Tables, open_tables, open_trial
 
 # Two-digit years from this one on lie in the 1900s, earlier ones in the 2000s.
 _FIRST_YEAR_OF_1900S = "69"
-# Numbers of this form always fit, which spares nearly all values the full check.
+# Values of these forms are surely readable, which spares nearly all files the full check.
 _PLAIN_NUMBER = r"-?[0-9]{1,13}(?:\.[0-9]*+)?"
+_PLAIN_DATE = "(?:20)?[0-9]{2}(?:0[1-9]|1[0-2])(?:0[1-9]|1[0-9]|2[0-8])"
+_LONG_LINE_NO = seg.start_of(seg.LINE) + "([0-9]{10,}+)(?=[+'])"
 
 
 def parse_files(files: DataFrame, strict: bool = False) -> DataFrame:
@@ -37,8 +39,11 @@ def with_order(files: DataFrame, strict: bool = False) -> DataFrame:
     ``party_codes`` and the array ``lines``; only those that a query uses are computed. With
     ``strict``, an unreadable date or number fails the job instead. Works on streams too.
     """
-    texts = computed_once(files, segments=seg.normalized(decode_utf8("file_bytes")))
-    unreadable = _first_unreadable_values()
+    texts = seg.with_segments(files).selectExpr("*", f"{_has_unusual_value()} AS is_unusual")
+    unreadable = {
+        reason: f"IF(is_unusual, {value}, NULL)"
+        for reason, value in _first_unreadable_values().items()
+    }
     checked = computed_once(
         texts, external_order_no=seg.last_value("segments", seg.ORDER_NUMBER, "+"), **unreadable
     )
@@ -74,23 +79,27 @@ def _date(digits: str) -> str:
     return f"IF({digits} RLIKE {shape}, {to_date(spelled_out)}, NULL)"
 
 
+def _has_unusual_value() -> str:
+    plain = {seg.QUANTITY: _PLAIN_NUMBER, seg.PRICE: _PLAIN_NUMBER, seg.ORDER_DATE: _PLAIN_DATE}
+    patterns = [f"{seg.start_of(prefix)}(?!{form}[':])" for prefix, form in plain.items()]
+    return " OR ".join(f"segments RLIKE {literal(p)}" for p in (*patterns, _LONG_LINE_NO))
+
+
 def _first_unreadable_values() -> dict[str, str]:
     """For each reason to reject a file, in order of precedence, the first value that gives it."""
     line_start = literal("'" + seg.LINE)
     from_first_line = f"substring(segments, nullif(instr(segments, {line_start}), 0))"
-    long_line_no = literal(seg.start_of(seg.LINE) + "([0-9]{10,}+)(?=[+'])")
 
     def first_failing(candidates: str, conversion: str) -> str:
         return f"get(filter({candidates}, item -> {conversion} IS NULL), 0)"
 
     def first_bad_number(prefix: str) -> str:
-        unusual = seg.values(from_first_line, prefix, ":", unless=_PLAIN_NUMBER)
-        return first_failing(unusual, to_decimal("item"))
+        return first_failing(seg.values(from_first_line, prefix, ":"), to_decimal("item"))
 
     return {
         "bad_date": first_failing(seg.values("segments", seg.ORDER_DATE, ":"), _date("item")),
         "bad_line_no": first_failing(
-            f"regexp_extract_all(segments, {long_line_no}, 1)", "try_cast(item AS INT)"
+            f"regexp_extract_all(segments, {literal(_LONG_LINE_NO)}, 1)", "try_cast(item AS INT)"
         ),
         "bad_quantity": first_bad_number(seg.QUANTITY),
         "bad_price": first_bad_number(seg.PRICE),
@@ -100,7 +109,7 @@ def _first_unreadable_values() -> dict[str, str]:
 def _lines() -> str:
     """The file's lines. A line's text runs from one ``LIN+`` to the next."""
     stated_number = literal(r"\A([0-9]++)(?:[+']|\z)")
-    item_number = literal(r"\A(?:[^+']*+\+){2}([^+:']*+)")
+    item_number = literal(r"\A[^+']*\+[^+']*\+([^+:']*)")
 
     def amount(prefix: str) -> str:
         stated = f"transform({seg.values('line', prefix, ':')}, item -> {to_decimal('item')})"
@@ -143,7 +152,7 @@ def order_lines(parsed: DataFrame, *keep: str) -> DataFrame:
 
 def parties(parsed: DataFrame) -> DataFrame:
     """A staging customer, named by its code, for every buyer or supplier code that occurs."""
-    codes = accepted(parsed).selectExpr("explode(array_distinct(party_codes)) AS customer_code")
+    codes = accepted(parsed).selectExpr("explode_outer(party_codes) AS customer_code").dropna()
     return codes.distinct().selectExpr(
         "customer_code",
         "customer_code AS customer_name",

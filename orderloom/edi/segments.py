@@ -9,7 +9,11 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import DataFrame
+
 from orderloom.functions.sql import literal
+from orderloom.functions.text import decode_utf8
+from orderloom.operators.layout import computed_once
 
 # The prefixes of the segments that make up an order.
 ORDER_NUMBER = "BGM+220+"
@@ -22,16 +26,30 @@ PRICE = "PRI+AAA:"
 ORDER_SEGMENTS = (ORDER_NUMBER, ORDER_DATE, BUYER, SUPPLIER, LINE, QUANTITY, PRICE)
 
 IS_EDI_FILE = "endswith(file_name, '.edi')"
+FILE_TEXT = decode_utf8("file_bytes")
+TERMINATOR = literal("'")
 
 _SPACE = r"\p{IsWhite_Space}"
 
 
-def normalized(text: str) -> str:
-    """The text with its segments trimmed, empty ones dropped, and an apostrophe at both ends."""
+def with_segments(files: DataFrame, text: str = FILE_TEXT) -> DataFrame:
+    """Add ``segments``: the text with each segment trimmed and between apostrophes, none empty.
+
+    Most files only need the line breaks after their segments removed. A quick test for that spares
+    them the search for white space of every kind.
+    """
+    joined = f"concat({TERMINATOR}, {text})"
+    for line_end in ("'\r\n", "'\n"):
+        joined = f"replace({joined}, {literal(line_end)}, {TERMINATOR})"
+    is_tidy = literal(r"\A'(?:[A-Z][^']*(?<=[!-~])')*+\z")
+    tidied = f"concat(_joined, {TERMINATOR})"
     # The look-behind keeps a long run of inner spaces from being scanned once for each of them.
-    boundary = literal(f"(?<!{_SPACE}){_SPACE}*+'[{_SPACE}']*+")
-    mark = literal("'")
-    return f"regexp_replace(concat({mark}, {text}, {mark}), {boundary}, {mark})"
+    for padding in (f"'[{_SPACE}']++", f"{_SPACE}(?<!{_SPACE}{{2}}){_SPACE}*+'"):
+        tidied = f"regexp_replace({tidied}, {literal(padding)}, {TERMINATOR})"
+    return computed_once(
+        files.selectExpr("*", f"{joined} AS _joined"),
+        segments=f"IF(_joined RLIKE {is_tidy}, _joined, {tidied})",
+    ).drop("_joined")
 
 
 def start_of(prefix: str) -> str:
@@ -39,13 +57,9 @@ def start_of(prefix: str) -> str:
     return "'" + re.escape(prefix)
 
 
-def values(segments: str, prefix: str, until: str, unless: str | None = None) -> str:
-    """For each segment with the prefix, the text after it up to the first character of ``until``.
-
-    Values that match the pattern ``unless`` in full are left out.
-    """
-    skip = f"(?!(?:{unless})['{until}])" if unless else ""
-    pattern = f"{start_of(prefix)}{skip}([^'{until}]*+)"
+def values(segments: str, prefix: str, until: str = "") -> str:
+    """For each segment with the prefix, the text after it up to any character of ``until``."""
+    pattern = f"{start_of(prefix)}([^'{until}]*)"
     return f"regexp_extract_all({segments}, {literal(pattern)}, 1)"
 
 

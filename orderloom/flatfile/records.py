@@ -7,30 +7,35 @@ regular expressions, inside its own row.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.sql import first_case, literal, named
 from orderloom.functions.text import to_type
-from orderloom.operators.layout import computed_once, spread
+from orderloom.operators.layout import computed_once
 from orderloom.schema import STAGING_TABLES, Field, Table
 
 FILE_KEY = ["folder", "file_name"]
 
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
-_RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+# The first alternative is only a short cut, for lines without quotes.
+_RECORD = rf'(?>[^"\r\n]+)(?!")|(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+'
+_RECORDS_PER_CHUNK = 5000
 _CSV_NAMES = [table.csv_name for table in STAGING_TABLES]
-_WIDEST = max(len(table.fields) for table in STAGING_TABLES)
 
 
-def _by_file_name(expression_for: Callable[[Table], str]) -> str:
-    cases = (f"WHEN '{table.csv_name}' THEN {expression_for(table)}" for table in STAGING_TABLES)
-    return f"CASE file_name {' '.join(cases)} END"
+def _rule(field: Field) -> str:
+    return f"""struct('{field.csv_name}' AS name, '{field.type}' AS type,
+        {field.required} AS required, int({field.max_length or "NULL"}) AS max_length)"""
 
 
-_DECLARED_NAMES = _by_file_name(lambda table: f"array({', '.join(map(literal, table.csv_columns))})")
+def _rules_of_file() -> str:
+    """The rules for the columns of the staging table that ``file_name`` feeds."""
+    cases = (
+        f"WHEN '{table.csv_name}' THEN array({', '.join(map(_rule, table.fields))})"
+        for table in STAGING_TABLES
+    )
+    return f"(CASE file_name {' '.join(cases)} END)"
 
 
 def _fields(record: str) -> str:
@@ -42,63 +47,76 @@ def _fields(record: str) -> str:
         split({record}, ','))"""
 
 
-def _fault(field: Field, text: str) -> str:
-    faults = {"missing": f"{text} IS NULL"} if field.required else {}
-    if field.max_length:
-        faults["too_long"] = f"length({text}) > {field.max_length}"
-    else:
-        faults["bad_type"] = f"{text} IS NOT NULL AND {to_type(text, field.type)} IS NULL"
-    return first_case(**faults)
+def _faults() -> str:
+    """What is wrong with each of a record's ``texts``."""
+    types = sorted({f.type for table in STAGING_TABLES for f in table.fields} - {"string"})
+    unreadable = " ".join(f"WHEN '{kind}' THEN {to_type('text', kind)} IS NULL" for kind in types)
+    fault = first_case(
+        missing="text IS NULL AND rule.required",
+        too_long="length(text) > rule.max_length",
+        bad_type=f"text IS NOT NULL AND CASE rule.type {unreadable} END",
+    )
+    return f"zip_with(texts, {_rules_of_file()}, (text, rule) -> {fault})"
 
 
-def _faults(table: Table) -> str:
-    checks = (_fault(field, f"texts[{place}]") for place, field in enumerate(table.fields))
-    return f"array({', '.join(checks)})"
+def _chunks(files: DataFrame) -> DataFrame:
+    """The files' unparsed records in chunks, dealt out so that many tasks share a large file."""
+    listed = computed_once(files, records=f"regexp_extract_all(file_text, {literal(_RECORD)}, 0)")
+    headed = computed_once(
+        listed, header=_fields("get(records, 0)"), declared=f"{_rules_of_file()}.name"
+    )
+    bad_names = """filter(header, (name, place) ->
+        NOT array_contains(declared, name) OR array_position(header, name) <= place)"""
+    chunks = f"""transform(sequence(1, greatest(size(records), 1), {_RECORDS_PER_CHUNK}),
+        start -> slice(records, start, {_RECORDS_PER_CHUNK}))"""
+    described = computed_once(
+        headed,
+        record_count="greatest(size(records) - 1, 0)",
+        bad_name=f"get({bad_names}, 0)",
+        places="transform(declared, name -> int(array_position(header, name)) - 1)",
+    )
+    return described.selectExpr(
+        *FILE_KEY, "record_count", "bad_name", "places", f"posexplode({chunks}) AS (chunk_no, chunk)"
+    ).hint("rebalance", *FILE_KEY, "chunk_no")
 
 
 def split_records(files: DataFrame) -> DataFrame:
     """One row per record of the four known files among ``files``.
 
-    ``record_no`` counts data records from 1; each file also gets a row 0, for its header, which
-    carries the first unknown or repeated name as ``header_fault``. ``texts`` holds the record's
-    fields in the staging table's column order, empty ones as null, and ``faults`` what is wrong
-    with each of them.
+    ``record_no`` counts data records from 1. ``texts`` holds a record's fields in the staging
+    table's column order, empty ones as null. ``faults`` says what is wrong with each of them, and
+    is null for a sound record. Each file also gets a row 0, for its header, with the file's
+    ``record_count`` and with the first unknown or repeated name as ``header_fault``.
     """
-    known = spread(files.where(F.col("file_name").isin(_CSV_NAMES)))
-    split = computed_once(known, records=f"regexp_extract_all(file_text, {literal(_RECORD)}, 0)")
-    split = computed_once(split, header=_fields("get(records, 0)"), declared=_DECLARED_NAMES)
-    bad_names = """filter(header, (name, place) ->
-        NOT array_contains(declared, name) OR array_position(header, name) <= place)"""
-    described = split.selectExpr(
-        *FILE_KEY,
-        "records",
-        f"get({bad_names}, 0) AS bad_name",
-        "transform(declared, name -> CAST(array_position(header, name) AS INT) - 1) AS places",
-    )
-    records = described.selectExpr(
-        *FILE_KEY, "bad_name", "places", "posexplode_outer(records) AS (before, record)"
-    )
-    picked = (f"nullif(get(fields, get(places, {place})), '')" for place in range(_WIDEST))
-    arranged = computed_once(
-        records.selectExpr("*", f"{_fields('record')} AS fields"),
-        texts=f"array({', '.join(picked)})",
+    records = (
+        _chunks(files.where(F.col("file_name").isin(_CSV_NAMES)))
+        .selectExpr("*", "posexplode_outer(chunk) AS (before, record)")
+        .selectExpr(
+            "*",
+            f"{_RECORDS_PER_CHUNK}L * chunk_no + coalesce(before, 0) AS record_no",
+            f"{_fields('record')} AS fields",
+        )
     )
-    return arranged.selectExpr(
+    widest = max(len(table.fields) for table in STAGING_TABLES)
+    picked = (f"nullif(get(fields, get(places, {place})), '')" for place in range(widest))
+    texts = f"slice(array({', '.join(picked)}), 1, size(places)) AS texts"
+    return computed_once(records.selectExpr("*", texts), faults=_faults()).selectExpr(
         *FILE_KEY,
-        "CAST(coalesce(before, 0) AS BIGINT) AS record_no",
-        "IF(before = 0, bad_name, NULL) AS header_fault",
+        "record_no",
+        "IF(record_no = 0, record_count, NULL) AS record_count",
+        "IF(record_no = 0, bad_name, NULL) AS header_fault",
         "texts",
-        f"IF(before > 0, {_by_file_name(_faults)}, NULL) AS faults",
+        "IF(record_no > 0 AND array_max(faults) IS NOT NULL, faults, NULL) AS faults",
     )
 
 
 def value_faults(records: DataFrame) -> DataFrame:
     """One row per faulty value of the split records, with the record's ``texts``."""
-    values = records.selectExpr("*", "posexplode_outer(faults) AS (place, fault)")
+    values = records.selectExpr("*", "posexplode(faults) AS (place, fault)")
     return values.where("fault IS NOT NULL").selectExpr(
         *FILE_KEY,
         "record_no",
-        f"({_DECLARED_NAMES})[place] AS column_name",
+        f"{_rules_of_file()}[place].name AS column_name",
         "fault",
         "texts[place] AS bad_value",
         "texts",
@@ -107,16 +125,20 @@ def value_faults(records: DataFrame) -> DataFrame:
 
 def file_verdicts(records: DataFrame) -> DataFrame:
     """Per file its ``record_count``, its ``load_status`` and, if refused, the first ``reason``."""
-    fault = "get(array_compact(faults), 0)"
-    column = f"try_element_at({_DECLARED_NAMES}, CAST(array_position(faults, fault) AS INT))"
+    fault = "get(array_compact(faults), 0) AS fault"
+    column = f"get({_rules_of_file()}, int(array_position(faults, fault)) - 1).name"
     reason = f"""coalesce(
         concat('unknown or repeated column "', header_fault, '"'),
-        concat('record ', record_no, ', ', {column}, ': ', fault))"""
-    judged = records.selectExpr(*FILE_KEY, "record_no", f"{fault} AS fault", f"{reason} AS reason")
-    files = judged.groupBy(*FILE_KEY).agg(
-        *named(
-            record_count="count_if(record_no > 0)",
-            reason="min(IF(reason IS NULL, NULL, struct(record_no, reason))).reason",
+        concat('record ', record_no, ', ', {column}, ': ', fault)) AS reason"""
+    files = (
+        records.where("record_no = 0 OR faults IS NOT NULL")
+        .selectExpr(*FILE_KEY, "record_no", "record_count", fault, reason)
+        .groupBy(*FILE_KEY)
+        .agg(
+            *named(
+                record_count="sum(record_count)",
+                reason="min(IF(reason IS NULL, NULL, struct(record_no, reason))).reason",
+            )
         )
     )
     status = first_case(empty="record_count = 0", refused="reason IS NOT NULL", loaded="true")

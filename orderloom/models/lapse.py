@@ -7,7 +7,7 @@ is then applied to the buyers as they stand now.
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +27,7 @@ _FEATURES = (
 
 
 def buyers_as_of(orders: DataFrame, day: str, horizon_days: int) -> DataFrame:
-    """The buyers known on a day, given as SQL, with their ``features`` from the orders until then.
+    """The buyers known on a day, given as SQL, described by their orders until then.
 
     ``has_lapsed`` says that ``orders`` holds no later order of the buyer.
     """
@@ -41,24 +41,24 @@ def buyers_as_of(orders: DataFrame, day: str, horizon_days: int) -> DataFrame:
             has_lapsed="min(age) >= 0",
         )
     )
-    features = array_to_vector(F.expr(f"array({', '.join(_FEATURES)})"))
-    return buyers.where("orders_before > 0").withColumn("features", features)
+    return buyers.where("orders_before > 0")
 
 
 def lapse_probabilities(orders: DataFrame, day: str, horizon_days: int) -> DataFrame:
     """``buyers_as_of`` the day with a ``lapse_probability`` that no later order influences."""
     known = orders.where(f"order_date <= {day}")
     earlier = buyers_as_of(known, f"date_sub({day}, {horizon_days})", horizon_days)
-    examples = materialize(earlier.selectExpr("features", "double(has_lapsed) AS label"))
+    features = array_to_vector(F.expr(f"array({', '.join(_FEATURES)})")).alias("features")
+    examples = materialize(earlier.select(features, *named(label="double(has_lapsed)")))
     total, lapsed = examples.selectExpr("count(*)", "count_if(label = 1)").first()
     buyers = buyers_as_of(orders, day, horizon_days)
     if lapsed in (0, total):
         # With one outcome only there is nothing to tell apart, so all get the smoothed share.
         return buyers.withColumn("lapse_probability", F.lit((lapsed + 1) / (total + 2)))
     model = LogisticRegression(regParam=1 / total, tol=1e-4).fit(examples)
-    return model.transform(buyers).select(
-        *buyers.columns, vector_to_array("probability")[1].alias("lapse_probability")
-    )
+    terms = (f"{weight}D * {feature}" for weight, feature in zip(model.coefficients, _FEATURES))
+    log_odds = " + ".join([f"{model.intercept}D", *terms])
+    return buyers.selectExpr("*", f"1 / (1 + exp(-({log_odds}))) AS lapse_probability")
 
 
 def predict_buyer_lapse(spark: SparkSession, location: str, horizon_days: int = 180) -> DataFrame:

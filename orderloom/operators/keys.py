@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.session import run_together
 from orderloom.sources.scratch import materialize
 
 INSERTED = "inserted"
@@ -30,9 +32,9 @@ class Outcomes(NamedTuple):
 
 
 def number_inserts(
-    rows: DataFrame, id_column: str, after: int, order_by: tuple[str, ...] = ()
+    rows: DataFrame, id_column: str, highest_id: Callable[[], int], order_by: Sequence[str] = ()
 ) -> Outcomes:
-    """Give the rows whose ``outcome`` is ``inserted`` the ids ``after + 1, after + 2, ...``.
+    """Give the rows whose ``outcome`` is ``inserted`` the ids that follow ``highest_id()``.
 
     Other rows keep the id they have, if any. Ids rise from partition to partition and along
     ``order_by`` within each. Positions are stored before they are counted, so a retried task cannot
@@ -40,7 +42,11 @@ def number_inserts(
     """
     is_insert = f"outcome = '{INSERTED}'"
     inserts_first = rows.sortWithinPartitions(F.expr(f"NOT {is_insert}"), *order_by)
-    placed = materialize(inserts_first.withColumn("_position", F.monotonically_increasing_id()))
+    placed, after = run_together(
+        rows.sparkSession,
+        lambda: materialize(inserts_first.withColumn("_position", F.monotonically_increasing_id())),
+        highest_id,
+    )
 
     counts, inserts = Counter(), Counter()
     for partition, outcome, size in placed.groupBy(F.expr(_PARTITION), "outcome").count().collect():
@@ -56,7 +62,6 @@ def number_inserts(
     return Outcomes(numbered.drop("_position"), counts)
 
 
-def with_ids(rows: DataFrame, id_column: str, after: int) -> DataFrame:
-    """Number all rows from ``after + 1`` on, in no particular order."""
-    all_new = rows.selectExpr("*", f"'{INSERTED}' AS outcome")
-    return number_inserts(all_new, id_column, after).rows.drop("outcome")
+def as_inserts(rows: DataFrame) -> DataFrame:
+    """The rows, all with the outcome ``inserted``."""
+    return rows.selectExpr("*", f"'{INSERTED}' AS outcome")

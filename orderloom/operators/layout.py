@@ -33,19 +33,20 @@ def sieve(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """``history`` without most of the rows whose key is not in ``batch``; no match is lost.
 
     An incremental load looks a batch up in a far larger table. Testing that table against a bitmap
-    of the batch's hashed keys as it is scanned keeps the rest of it out of the join's shuffle. A
-    table small enough for Spark to broadcast is not shuffled anyway and is returned as it is.
+    of the batch's hashed keys as it is scanned keeps the rest of it out of the join's shuffle. The
+    bitmap has a fixed greatest size, so a huge batch only lets more rows through.
     """
-    if _is_broadcastable(history):
-        return history
+    return _probed(history, batch, key).where("_hit != 0").drop("_hit")
+
+
+def sieved_out(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows that ``sieve`` drops. None of them has a key of ``batch``."""
+    return _probed(rows, batch, key).where("coalesce(_hit, 0) = 0").drop("_hit")
+
+
+def _probed(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     word = f"pmod(xxhash64({key}), {_SIEVE_WORDS}) AS _word"
     bit = f"shiftleft(1L, pmod(hash({key}), 64))"
     bitmap = batch.groupBy(F.expr(word)).agg(*named(_bits=f"bit_or({bit})"))
-    probed = history.selectExpr("*", word).join(F.broadcast(bitmap), "_word")
-    return probed.where(f"(_bits & {bit}) != 0").drop("_word", "_bits")
-
-
-def _is_broadcastable(rows: DataFrame) -> bool:
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= settings.autoBroadcastJoinThreshold()
+    probed = rows.selectExpr("*", word).join(F.broadcast(bitmap), "_word", "left")
+    return probed.selectExpr(*rows.columns, f"_bits & {bit} AS _hit")

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.functions.sql import first_case, named
-from orderloom.operators.keys import with_ids
+from orderloom.operators.keys import as_inserts
 from orderloom.operators.layout import sieve
 from orderloom.operators.versions import one_per_key
 from orderloom.plans.facts import ORDER_NO, insert_lines, insert_orders, with_party_ids
@@ -85,7 +85,7 @@ def append_all_or_nothing(warehouse: Warehouse, target: Table, rows: DataFrame)
     if result.violations:
         logger.warning("Nothing appended to %s: %s", target.name, "; ".join(result.violations))
     elif result.candidates:
-        warehouse.append(target, with_ids(rows, target.id_column, warehouse.highest_id(target)))
+        warehouse.append(target, warehouse.assign_ids(target, as_inserts(rows)).rows)
     return result
 
 

@@ -66,14 +66,14 @@ def apply_staged_batch(warehouse: Warehouse, stop_after_orders: bool = False) ->
         complete_staging(warehouse, dimension)
         return merge_names(warehouse, dimension)
 
-    staged_headers, staged_lines, customers, products = run_together(
+    # Orders wait for the customers only, so the products are merged alongside both.
+    staged_headers, staged_lines, (customers, orders), products = run_together(
         warehouse.spark,
         lambda: warehouse.read(STG_ORDER_HEADER).count(),
         lambda: warehouse.read(STG_ORDER_LINE).count(),
-        lambda: complete_and_merge(CUSTOMERS),
+        lambda: (complete_and_merge(CUSTOMERS), insert_orders(warehouse)),
         lambda: complete_and_merge(PRODUCTS),
     )
-    orders = insert_orders(warehouse)
     if stop_after_orders:
         raise LoadStopped("Stopped on request after the orders were written")
     lines = insert_lines(warehouse)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.functions.sql import first_case
-from orderloom.operators.keys import INSERTED, Outcomes, number_inserts
+from orderloom.operators.keys import INSERTED, Outcomes, as_inserts
 from orderloom.operators.versions import one_per_key
 from orderloom.plans.inserts import quarantine_refused
 from orderloom.schema import CUSTOMERS, NOW, PRODUCTS, Dimension, Field
@@ -43,7 +43,7 @@ def plan_merge(warehouse: Warehouse, dimension: Dimension, changes: DataFrame) -
         *(column for column in given if column not in table.columns),
         f"{outcome} AS outcome",
     )
-    return number_inserts(rows, table.id_column, warehouse.highest_id(table), table.natural_key)
+    return warehouse.assign_ids(table, rows, table.natural_key)
 
 
 def write_merge(warehouse: Warehouse, dimension: Dimension, merge: Outcomes) -> None:
@@ -73,9 +73,9 @@ def merge_names(warehouse: Warehouse, dimension: Dimension) -> Outcomes:
 def add_missing(warehouse: Warehouse, dimension: Dimension, candidates: DataFrame) -> None:
     """Insert the candidates, one per code, that the dimension lacks, with code and name only."""
     table = dimension.table
-    names = candidates.selectExpr(dimension.code, dimension.name, f"'{INSERTED}' AS outcome")
+    names = as_inserts(candidates.select(dimension.code, dimension.name))
     missing = names.join(warehouse.read(table), dimension.code, "left_anti")
-    added = number_inserts(missing, table.id_column, warehouse.highest_id(table))
+    added = warehouse.assign_ids(table, missing)
     if added.counts[INSERTED]:
         warehouse.append(table, added.rows)
 

@@ -30,7 +30,7 @@ from orderloom.schema import (
 )
 from orderloom.session import run_together
 from orderloom.sources.inbox import read_edi_folder
-from orderloom.sources.scratch import materialize, scratch_folder
+from orderloom.sources.scratch import materialize_columns, scratch_folder
 from orderloom.sources.staging_csv import read_staging_csv, write_staging_csv
 from orderloom.warehouse.catalog import deploy
 from orderloom.warehouse.quarantine import quarantine, with_schema_faults
@@ -64,7 +64,8 @@ SALES_FACT_COLUMNS = (
 def parse_once(files: DataFrame, strict: bool = False) -> DataFrame:
     """Parse the files and store the result. Only rejected files keep their bytes."""
     bytes_if_rejected = F.expr("IF(reason IS NULL, NULL, file_bytes)")
-    return materialize(parse_files(files, strict).withColumn("file_bytes", bytes_if_rejected))
+    parsed = parse_files(files, strict).withColumn("file_bytes", bytes_if_rejected)
+    return materialize_columns(parsed)
 
 
 def staging_rows(parsed: DataFrame, *keep: str) -> dict[Table, DataFrame]:

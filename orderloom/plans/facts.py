@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.sql import first_case
-from orderloom.operators.keys import INSERTED, Outcomes, number_inserts
+from orderloom.operators.keys import INSERTED, Outcomes
 from orderloom.operators.layout import sieve
 from orderloom.operators.versions import one_per_key
 from orderloom.plans.inserts import insert_classified
@@ -135,5 +135,5 @@ def assign_surrogate_keys(spark: SparkSession, location: str) -> DataFrame:
     outcome = first_case(already_loaded="order_id IS NOT NULL", inserted="true")
     numbers = staged.distinct().join(known, ORDER_NO, "left")
     in_order = numbers.selectExpr("*", f"{outcome} AS outcome").repartitionByRange(ORDER_NO)
-    keyed = number_inserts(in_order, "order_id", warehouse.highest_id(CORE_ORDER), (ORDER_NO,))
+    keyed = warehouse.assign_ids(CORE_ORDER, in_order, [ORDER_NO])
     return keyed.rows.selectExpr(ORDER_NO, "order_id", f"outcome = '{INSERTED}' AS is_new")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.keys import INSERTED, Outcomes, number_inserts
+from orderloom.operators.keys import INSERTED, Outcomes
 from orderloom.schema import Table
 from orderloom.session import run_together
 from orderloom.warehouse.quarantine import quarantine
@@ -29,8 +29,7 @@ def insert_classified(
 
     ``per`` names columns that belong to the key besides the staging table's natural key.
     """
-    after = warehouse.highest_id(target)
-    outcomes = number_inserts(classified, target.id_column, after, target.natural_key)
+    outcomes = warehouse.assign_ids(target, classified, target.natural_key)
 
     def append() -> None:
         if outcomes.counts[INSERTED]:

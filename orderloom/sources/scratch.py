@@ -1,8 +1,7 @@
-"""Working space in the cluster's shared checkpoint folder.
+"""Working space in the cluster's shared checkpoint folder, ``spark.checkpoint.dir``.
 
-Intermediate results are written there as Parquet. That cuts their lineage, keeps them safe when
-executors are lost, and tells the optimizer their true size, so that it broadcasts only what is
-small. The application's own subfolders are removed when it ends.
+Intermediate results are stored there, which cuts their lineage and keeps them safe when executors
+are lost. The subfolders made here are removed when the application ends.
 """
 
 from __future__ import annotations
@@ -21,20 +20,20 @@ from orderloom.sources.filesystem import FileSystem
 _steps_folder: ContextVar[str | None] = ContextVar("steps_folder", default=None)
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def _checkpoint_folder(spark: SparkSession) -> str:
+    """The application's checkpoint folder. Only a local session may leave it unset."""
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not context.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="orderloom-"))
+    if not context.getCheckpointDir():
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured and not context.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="orderloom-"))
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder that lasts as long as the application."""
-    path = f"{_shared_folder(spark).rstrip('/')}/{purpose}_{uuid.uuid4().hex}"
+    path = f"{_checkpoint_folder(spark)}/{purpose}_{uuid.uuid4().hex}"
     FileSystem(spark, path).make_temporary_folder(path)
     return path
 
@@ -45,7 +44,7 @@ def temporary_steps(spark: SparkSession) -> Iterator[None]:
 
     A stream wraps each batch in this, since it may never reach the end of the application.
     """
-    folder = f"{_shared_folder(spark).rstrip('/')}/batch_{uuid.uuid4().hex}"
+    folder = f"{_checkpoint_folder(spark)}/batch_{uuid.uuid4().hex}"
     with FileSystem(spark, folder).short_lived_folder(folder):
         token = _steps_folder.set(folder)
         try:
@@ -54,18 +53,27 @@ def temporary_steps(spark: SparkSession) -> Iterator[None]:
             _steps_folder.reset(token)
 
 
-def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
-    """Compute the rows once and read them back, in ``session`` or else in their own."""
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, for all who read the result."""
+    if _steps_folder.get():
+        return materialize_columns(rows)
+    _checkpoint_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def materialize_columns(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
+    """As ``materialize``, but as Parquet, for wide rows of which each reader needs a few columns.
+
+    The result belongs to ``session``, or else to the rows' own.
+    """
     spark = session or rows.sparkSession
     path = f"{_steps_folder.get() or scratch_folder(spark, 'step')}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counted(
-    rows: DataFrame, session: SparkSession | None = None
-) -> tuple[DataFrame, int]:
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """As ``materialize``, with the number of rows taken from the same pass."""
     written = Observation()
-    stored = materialize(rows.observe(written, *named(row_count="count(*)")), session)
+    stored = materialize(rows.observe(written, *named(row_count="count(*)")))
     return stored, written.get["row_count"]

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderloom.edi.orders import accepted
 from orderloom.edi.segments import IS_EDI_FILE
 from orderloom.functions.sql import first_case, literal, named, struct_of
-from orderloom.operators.keys import INSERTED, number_inserts
+from orderloom.operators.keys import INSERTED
 from orderloom.operators.layout import sieve
 from orderloom.operators.versions import first_per_key, one_per_key
 from orderloom.plans.dimensions import add_missing
@@ -141,7 +141,7 @@ def _keep_earliest(
         f"{outcome} AS outcome",
     )
     changes = classified.where("outcome != 'already_loaded'")
-    changes = number_inserts(changes, table.id_column, warehouse.highest_id(table), tuple(key))
+    changes = warehouse.assign_ids(table, changes, key)
     if changes.counts["updated"]:
         corrected = changes.rows.where("outcome = 'updated'")
         parts = [row.part for row in corrected.select("part").distinct().collect()]

@@ -9,7 +9,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 
 from orderloom.functions.sql import literal
-from orderloom.operators.keys import with_ids
+from orderloom.operators.keys import as_inserts
 from orderloom.schema import NOW, RUN_LOG
 from orderloom.warehouse.store import Warehouse
 
@@ -59,4 +59,4 @@ def log_finished_runs(warehouse: Warehouse, outcomes: DataFrame, started_at: str
     runs = outcomes.selectExpr(
         "status", "message", f"{started_at} AS started_at", f"{NOW} AS finished_at"
     )
-    warehouse.append(RUN_LOG, with_ids(runs, "run_id", warehouse.highest_id(RUN_LOG)))
+    warehouse.append(RUN_LOG, warehouse.assign_ids(RUN_LOG, as_inserts(runs)).rows)

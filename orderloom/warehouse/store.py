@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.functions.sql import literal
+from orderloom.operators.keys import Outcomes, number_inserts
 from orderloom.schema import CORE_TABLES, Field, Table
 from orderloom.sources.export import Export, conform
 from orderloom.sources.filesystem import FileSystem
@@ -92,6 +93,10 @@ class Warehouse:
                 ids = held if ids is None else ids.union(held)
         return 0 if ids is None else ids.selectExpr("coalesce(max(id), 0)").first()[0]
 
+    def assign_ids(self, table: Table, rows: DataFrame, order_by: Sequence[str] = ()) -> Outcomes:
+        """Give the table's next ids to the rows whose ``outcome`` is ``inserted``."""
+        return number_inserts(rows, table.id_column, lambda: self.highest_id(table), order_by)
+
     def append(self, table: Table, rows: DataFrame, label: str | None = None) -> None:
         """Add the rows as one part. Columns that they lack take their defaults."""
         draft = self._draft_folder(table)
