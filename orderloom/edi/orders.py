@@ -36,8 +36,8 @@ def with_order(files: DataFrame, strict: bool = False) -> DataFrame:
     """Add to each file the order that it holds, or the ``reason`` and ``bad_value`` against it.
 
     The order is in ``external_order_no``, ``order_date``, ``buyer_code``, ``supplier_code``,
-    ``party_codes`` and the array ``lines``; only those that a query uses are computed. With
-    ``strict``, an unreadable date or number fails the job instead. Works on streams too.
+    ``party_codes``, ``stated_currency`` and the array ``lines``; only those that a query uses are
+    computed. With ``strict``, an unreadable date or number fails the job. Works on streams too.
     """
     texts = seg.with_segments(files).selectExpr("*", f"{_has_unusual_value()} AS is_unusual")
     unreadable = {
@@ -66,6 +66,7 @@ def with_order(files: DataFrame, strict: bool = False) -> DataFrame:
         f"{seg.last_value('segments', seg.BUYER, '+:')} AS buyer_code",
         f"{seg.last_value('segments', seg.SUPPLIER, '+:')} AS supplier_code",
         f"concat({', '.join(codes)}) AS party_codes",
+        f"{seg.last_value('segments', seg.CURRENCY, '+:')} AS stated_currency",
         f"{_lines()} AS lines",
     )
 

@@ -24,6 +24,8 @@ LINE = "LIN+"
 QUANTITY = "QTY+21:"
 PRICE = "PRI+AAA:"
 ORDER_SEGMENTS = (ORDER_NUMBER, ORDER_DATE, BUYER, SUPPLIER, LINE, QUANTITY, PRICE)
+# The order's currency, which is only reported: loads book every order in the default currency.
+CURRENCY = "CUX+2:"
 
 IS_EDI_FILE = "endswith(file_name, '.edi')"
 FILE_TEXT = decode_utf8("file_bytes")

@@ -21,7 +21,7 @@ from orderloom.schema import (
     Field,
     Table,
 )
-from orderloom.sources.scratch import materialize
+from orderloom.sources.scratch import materialize, materialize_table
 from orderloom.warehouse.quarantine import quarantine, quarantine_of
 from orderloom.warehouse.store import Warehouse, open_tables, open_trial
 
@@ -96,8 +96,8 @@ def csv_drop_strict_check(spark: SparkSession, location: str) -> DataFrame:
 def _key_counts(files: DataFrame) -> DataFrame:
     """How many ``copies`` of each natural key the sound files of each drop hold."""
     records = materialize(split_records(files))
-    refused = file_verdicts(records).where("load_status = 'refused'")
-    sound = records.where("record_no > 0").join(refused, FILE_KEY, "left_anti")
+    refused = materialize_table(file_verdicts(records).where("load_status = 'refused'"))
     line_no = f"IF(file_name = '{STG_ORDER_LINE.csv_name}', {to_int('texts[1]')}, NULL)"
     key = named(key_text="texts[0]", line_no=line_no)
-    return materialize(sound.groupBy(*FILE_KEY, *key).agg(*named(copies="count(*)")))
+    counts = records.where("record_no > 0").groupBy(*FILE_KEY, *key).agg(*named(copies="count(*)"))
+    return materialize(counts.join(refused, FILE_KEY, "left_anti"))

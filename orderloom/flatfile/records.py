@@ -75,9 +75,9 @@ def _chunks(files: DataFrame) -> DataFrame:
         bad_name=f"get({bad_names}, 0)",
         places="transform(declared, name -> int(array_position(header, name)) - 1)",
     )
-    return described.selectExpr(
-        *FILE_KEY, "record_count", "bad_name", "places", f"posexplode({chunks}) AS (chunk_no, chunk)"
-    ).hint("rebalance", *FILE_KEY, "chunk_no")
+    about_file = [*FILE_KEY, "record_count", "bad_name", "places"]
+    chunked = described.selectExpr(*about_file, f"posexplode({chunks}) AS (chunk_no, chunk)")
+    return chunked.hint("rebalance", *FILE_KEY, "chunk_no")
 
 
 def split_records(files: DataFrame) -> DataFrame:

@@ -6,79 +6,86 @@ The factors are fitted in turn on a log scale, each as the mean of what the othe
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.functions.sql import named
 from orderloom.schema import CORE_PRODUCT
-from orderloom.sources.scratch import materialize
+from orderloom.sources.scratch import materialize, materialize_table
 from orderloom.warehouse.star import days_before_latest_order, sales_lines
 from orderloom.warehouse.store import open_tables
 
 # A price this many times above or below its product's usual one is a typing error, not a lesson.
 _OUTLIER_FACTOR = 10
+_SWEEPS = 2
 
 
 def _log(price: str) -> str:
-    """A logarithm in whole millionths, whose sums do not depend on the order of their terms."""
-    return f"bigint(1e6 * ln({price}))"
-
+    """A logarithm in whole ten-thousandths, so that sums do not depend on their order."""
+    return f"bigint(1e4 * ln({price}))"
 
-def _mean(total: str, count: str = "count(*)") -> str:
-    return f"sum({total}) DIV {count}"
 
+def _mean(value: str) -> str:
+    return f"sum({value}) DIV nullif(count({value}), 0)"
 
-class PriceModel:
-    """Learned from priced lines with ``product_id``, ``buyer_id`` and ``order_year``."""
 
-    def __init__(self, lines: DataFrame, products: DataFrame):
-        self._listed = products.where("list_price > 0").selectExpr(
-            "product_id", f"{_log('list_price')} AS listed"
-        )
-        logs = materialize(
-            lines.selectExpr("product_id", "buyer_id", "order_year", f"{_log('unit_price')} AS paid")
-        )
-        # The list price has one vote, which settles who is right among very few lines.
-        votes = logs.select("product_id", "paid").union(self._listed)
-        usual = materialize(votes.groupBy("product_id").agg(*named(usual=_mean("paid"))))
-        sound = materialize(
-            logs.join(usual, "product_id")
-            .where(f"abs(paid - usual) < {_log(str(_OUTLIER_FACTOR))}")
-            .join(self._listed, "product_id", "left")
-        )
-        self._base_year, self._yearly_rise = _trend(sound)
-        sound = sound.selectExpr("*", f"paid - {self._inflation()} AS real")
-        overall = sound.selectExpr(_mean("real"), _mean("real - listed", "count(listed)")).first()
-        self._any_price, self._below_list = (value or 0 for value in overall)
+def _fitted(rows: DataFrame, key: str, **unexplained: str) -> DataFrame:
+    """One factor: per key, the mean of what is unexplained, under the keyword's name."""
+    means = {name: _mean(rest) for name, rest in unexplained.items()}
+    return materialize_table(rows.groupBy(key).agg(*named(**means)))
 
-        def fit(key: str, name: str, rows: DataFrame, rest: str) -> DataFrame:
-            return materialize(rows.groupBy(key).agg(*named(**{name: _mean(rest)})))
 
-        self._levels = fit("product_id", "level", sound, "real")
-        for _ in range(2):
-            by_product = sound.join(self._levels, "product_id")
-            self._terms = fit("buyer_id", "terms", by_product, "real - level")
-            by_buyer = sound.join(self._terms, "buyer_id")
-            self._levels = fit("product_id", "level", by_buyer, "real - terms")
+@dataclass(frozen=True)
+class PriceModel:
+    """The factors, as logarithms: each product's ``level``, each buyer's ``terms``, the year."""
 
-    def _inflation(self) -> str:
-        return f"{self._yearly_rise}L * (order_year - {self._base_year})"
+    levels: DataFrame
+    terms: DataFrame
+    usual_level: int
+    inflation: str
 
     def estimate(self, lines: DataFrame) -> DataFrame:
-        """Add ``estimated_price``. An unseen product goes by its list price, if it has one."""
-        level = f"coalesce(level, listed + {self._below_list}, {self._any_price})"
-        log_price = f"({level} + coalesce(terms, 0) + {self._inflation()}) / 1e6"
+        """Add ``estimated_price`` to lines with ``product_id``, ``buyer_id`` and ``order_year``."""
+        log_price = f"coalesce(level, {self.usual_level}) + coalesce(terms, 0) + {self.inflation}"
         # A mistyped year must not carry the trend out of the range that prices are stored in.
-        price = f"least(greatest(exp({log_price}), 1e-4), 1e14) AS estimated_price"
-        return (
-            lines.join(self._levels, "product_id", "left")
-            .join(self._terms, "buyer_id", "left")
-            .join(self._listed, "product_id", "left")
-            .selectExpr(*lines.columns, price)
-        )
+        price = f"least(greatest(exp(({log_price}) / 1e4), 1e-4), 1e14) AS estimated_price"
+        factors = lines.join(self.levels, "product_id", "left").join(self.terms, "buyer_id", "left")
+        return factors.selectExpr(*lines.columns, price)
+
+
+def learn_prices(lines: DataFrame, products: DataFrame) -> PriceModel:
+    """Fit the model to priced lines. A product without such lines goes by its list price."""
+    listed = products.where("list_price > 0").selectExpr(
+        "product_id", f"{_log('list_price')} AS listed"
+    )
+    sound = _without_typing_errors(lines, listed)
+    inflation = _inflation(sound)
+    sound = sound.selectExpr("product_id", "buyer_id", f"paid - {inflation} AS paid")
+
+    levels = _fitted(sound, "product_id", level="paid")
+    for _ in range(_SWEEPS):
+        terms = _fitted(sound.join(levels, "product_id"), "buyer_id", terms="paid - level")
+        levels = _fitted(sound.join(terms, "buyer_id"), "product_id", level="paid - terms")
+
+    both = levels.join(listed, "product_id", "full")
+    usual_level, off_list = both.selectExpr(_mean("level"), _mean("level - listed")).first()
+    levels = both.selectExpr("product_id", f"coalesce(level, listed + {off_list or 0}) AS level")
+    return PriceModel(levels, terms, usual_level or 0, inflation)
+
+
+def _without_typing_errors(lines: DataFrame, listed: DataFrame) -> DataFrame:
+    logs = materialize(
+        lines.selectExpr("product_id", "buyer_id", "order_year", f"{_log('unit_price')} AS paid")
+    )
+    # The list price has one vote, which settles who is right among very few lines.
+    usual = _fitted(logs.select("product_id", "paid").union(listed), "product_id", usual="paid")
+    is_plausible = f"abs(paid - usual) < {_log(str(_OUTLIER_FACTOR))}"
+    return materialize(logs.join(usual, "product_id").where(is_plausible).drop("usual"))
 
 
-def _trend(lines: DataFrame) -> tuple[int, int]:
-    """The latest year, and the yearly rise of what the same buyer pays for the same product."""
+def _inflation(lines: DataFrame) -> str:
+    """The year's factor as SQL, from the trend in what the same buyer pays for the same product."""
     spans = lines.groupBy("product_id", "buyer_id").agg(
         *named(
             latest="max(order_year)",
@@ -88,7 +95,7 @@ def _trend(lines: DataFrame) -> tuple[int, int]:
     )
     slope = "try_divide(sum(CAST(rise AS DECIMAL(28,3))), sum(CAST(run AS DECIMAL(28,3))))"
     latest, rise = spans.selectExpr("max(latest)", f"bigint({slope})").first()
-    return latest or 0, rise or 0
+    return f"{rise or 0}L * (order_year - {latest or 0})"
 
 
 def estimate_missing_prices(
@@ -98,7 +105,7 @@ def estimate_missing_prices(
     tables = open_tables(spark, location)
     cutoff = days_before_latest_order(tables, holdout_days)
     lines, is_example = sales_lines(tables), f"unit_price > 0 AND order_date <= {cutoff}"
-    model = PriceModel(lines.where(is_example), tables.read(CORE_PRODUCT))
+    model = learn_prices(lines.where(is_example), tables.read(CORE_PRODUCT))
     return model.estimate(lines.where(f"({is_example}) IS NOT TRUE")).selectExpr(
         "order_line_id",
         "IF(unit_price > 0, 'test', 'missing') AS row_kind",

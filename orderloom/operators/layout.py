@@ -29,6 +29,14 @@ def computed_once(rows: DataFrame, **expressions: str) -> DataFrame:
     return rows.selectExpr("*", f"inline(array({fields}))")
 
 
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """``distinct`` with a shuffle of its own, for use after a join on a key that may be hot.
+
+    A plain ``distinct`` relies on the join's partitioning, which keeps Spark from splitting it.
+    """
+    return rows.selectExpr(f"{struct_of(rows.columns)} AS _row").distinct().select("_row.*")
+
+
 def sieve(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """``history`` without most of the rows whose key is not in ``batch``; no match is lost.
 

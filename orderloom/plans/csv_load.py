@@ -12,7 +12,7 @@ from orderloom.plans.batch_load import LoadResult, apply_staged_batch, inserted_
 from orderloom.schema import CORE_TABLES, CSV_FILES, STAGING_TABLES, Field, Table
 from orderloom.session import run_together
 from orderloom.sources.inbox import read_csv_folder
-from orderloom.sources.scratch import materialize, materialize_columns
+from orderloom.sources.scratch import materialize_table
 from orderloom.warehouse.catalog import deploy
 from orderloom.warehouse.runs import logged_run
 from orderloom.warehouse.store import Warehouse, open_trial
@@ -37,8 +37,8 @@ def stage_csv_files(warehouse: Warehouse, files: DataFrame) -> None:
     A file loads whole or not at all. ``STAGING_REPORT`` then tells what became of each file and
     why, and the faulty records are in the quarantine.
     """
-    records = materialize_columns(split_records(files))
-    verdicts = materialize(file_verdicts(records))
+    records = materialize_table(split_records(files))
+    verdicts = materialize_table(file_verdicts(records))
 
     def reload(table: Table) -> None:
         warehouse.replace(table, typed_rows(records, verdicts, table))

@@ -28,9 +28,9 @@ from orderloom.schema import (
     Field,
     Table,
 )
-from orderloom.session import run_together
+from orderloom.session import run_together, single_row
 from orderloom.sources.inbox import read_edi_folder
-from orderloom.sources.scratch import materialize_columns, scratch_folder
+from orderloom.sources.scratch import materialize_table, scratch_folder
 from orderloom.sources.staging_csv import read_staging_csv, write_staging_csv
 from orderloom.warehouse.catalog import deploy
 from orderloom.warehouse.quarantine import quarantine, with_schema_faults
@@ -65,7 +65,7 @@ def parse_once(files: DataFrame, strict: bool = False) -> DataFrame:
     """Parse the files and store the result. Only rejected files keep their bytes."""
     bytes_if_rejected = F.expr("IF(reason IS NULL, NULL, file_bytes)")
     parsed = parse_files(files, strict).withColumn("file_bytes", bytes_if_rejected)
-    return materialize_columns(parsed)
+    return materialize_table(parsed)
 
 
 def staging_rows(parsed: DataFrame, *keep: str) -> dict[Table, DataFrame]:
@@ -98,10 +98,13 @@ def quarantine_unfit(warehouse: Warehouse, parsed: DataFrame, rows: dict[Table,
     )
 
 
-def export_staging_csv(files: DataFrame, output_folder: str, strict: bool = False) -> None:
+def export_staging_csv(
+    files: DataFrame, output_folder: str, strict: bool = False
+) -> dict[str, int]:
     """Write all that the files hold, unchecked, as the four staging CSV data sets.
 
-    The output folder also gets a quarantine of rejected files and a ``PARSE_LOG`` entry.
+    The output folder also gets a quarantine of rejected files, and a ``PARSE_LOG`` entry with the
+    counts of orders and lines that are returned.
     """
     records = Warehouse(files.sparkSession, output_folder)
     parsed = parse_once(files, strict)
@@ -114,14 +117,16 @@ def export_staging_csv(files: DataFrame, output_folder: str, strict: bool = Fals
         lambda: quarantine(records, EDI_FILES, parsed),
     )
     counts = named(order_count="count(*)", line_count="coalesce(sum(size(lines)), 0)")
-    records.append(PARSE_LOG, accepted(parsed).agg(*counts))
+    totals = accepted(parsed).agg(*counts).first().asDict()
+    records.append(PARSE_LOG, single_row(records.spark, **totals))
+    return totals
 
 
 def parse_edi_folder(
     spark: SparkSession, input_folder: str, output_folder: str, strict: bool = False
-) -> None:
+) -> dict[str, int]:
     """Turn the ``*.edi`` files of one folder into staging CSV data sets in another."""
-    export_staging_csv(read_edi_folder(spark, input_folder), output_folder, strict)
+    return export_staging_csv(read_edi_folder(spark, input_folder), output_folder, strict)
 
 
 def load_edi_files(warehouse: Warehouse, files: DataFrame, strict: bool = False) -> LoadResult:

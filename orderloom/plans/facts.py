@@ -56,6 +56,12 @@ def classify_headers(
     return resolved.selectExpr("*", f"{outcome} AS outcome")
 
 
+def taken_line_numbers(orders: DataFrame, loaded_lines: DataFrame) -> DataFrame:
+    """The distinct order and line numbers under which the given orders have lines."""
+    lines = sieve(loaded_lines.select("order_id", "line_no"), orders, "order_id")
+    return lines.join(orders, "order_id").select(ORDER_NO, "line_no").distinct()
+
+
 def classify_lines(
     staged: DataFrame,
     orders: DataFrame,
@@ -70,7 +76,7 @@ def classify_lines(
     key = [*per, *STG_ORDER_LINE.natural_key]
     lines = one_per_key(staged.select(*per, *STG_ORDER_LINE.columns), key)
     orders = sieve(orders, staged, ORDER_NO)
-    taken = sieve(loaded_lines.select("order_id", "line_no"), orders, "order_id").distinct()
+    taken = taken_line_numbers(orders, loaded_lines).selectExpr("*", "true AS is_taken")
     outcome = first_case(
         conflict="is_conflict",
         already_loaded="is_taken",
@@ -79,8 +85,8 @@ def classify_lines(
         inserted="true",
     )
     return (
-        lines.join(orders.selectExpr("*", "true AS order_known"), ORDER_NO, "left")
-        .join(taken.selectExpr("*", "true AS is_taken"), ["order_id", "line_no"], "left")
+        lines.join(taken, [ORDER_NO, "line_no"], "left")
+        .join(orders.selectExpr("*", "true AS order_known"), ORDER_NO, "left")
         .join(products.selectExpr("sku", "product_id", "true AS sku_known"), "sku", "left")
         .selectExpr("*", f"{outcome} AS outcome")
     )

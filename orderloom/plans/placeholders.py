@@ -18,14 +18,21 @@ from orderloom.schema import (
 from orderloom.warehouse.store import Tables, Warehouse, open_trial
 
 # A placeholder's name is one of these followed by the code.
-NAME_PREFIXES = {"customer": ("Buyer ", "Supplier "), "product": ("Product ",)}
+_NAME_PREFIXES = {"customer": ("Buyer ", "Supplier "), "product": ("Product ",)}
 
 _ORIGIN = Field("origin", "string")
 
 
+def has_placeholder_name(dimension: Dimension) -> str:
+    """Whether a dimension row is named by nothing but its code, with or without a prefix."""
+    prefixes = ("", *_NAME_PREFIXES[dimension.entity])
+    names = (f"concat('{prefix}', {dimension.code})" for prefix in prefixes)
+    return f"{dimension.name} IN ({', '.join(names)})"
+
+
 def missing_customers(headers: DataFrame, customers: DataFrame) -> DataFrame:
     """A placeholder for each code that only the headers name. A code in both roles is a buyer."""
-    buyer, supplier = NAME_PREFIXES["customer"]
+    buyer, supplier = _NAME_PREFIXES["customer"]
     mentions = headers.selectExpr(
         "stack(2, buyer_code, true, supplier_code, false) AS (customer_code, buys)"
     ).where("customer_code IS NOT NULL")
@@ -39,7 +46,7 @@ def missing_customers(headers: DataFrame, customers: DataFrame) -> DataFrame:
 
 def missing_products(lines: DataFrame, products: DataFrame) -> DataFrame:
     """A placeholder for each SKU that only the lines name."""
-    (prefix,) = NAME_PREFIXES["product"]
+    (prefix,) = _NAME_PREFIXES["product"]
     skus = lines.select("sku").distinct().join(products, "sku", "left_anti")
     return skus.selectExpr("sku", f"concat('{prefix}', sku) AS product_name", "'line' AS origin")
 

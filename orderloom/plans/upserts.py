@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.sql import first_case, literal, named
+from orderloom.functions.sql import first_case, named
 from orderloom.operators.keys import Outcomes
 from orderloom.plans.dimensions import after_merge, plan_merge, write_merge
-from orderloom.schema import CUSTOMERS, NOW, PRODUCTS, UPSERT_CALLS, Dimension
+from orderloom.schema import CUSTOMERS, PRODUCTS, UPSERT_CALLS, Dimension
+from orderloom.session import single_row
 from orderloom.sources.export import conform
-from orderloom.warehouse.runs import UPSERT_COMPLETE, error_message, log_finished_runs, this_moment
+from orderloom.warehouse.runs import UPSERT_COMPLETE, error_message, log_finished_runs
 from orderloom.warehouse.store import Warehouse, open_trial
 
 CALL_FAULT = first_case(
@@ -56,21 +58,21 @@ def apply_calls(warehouse: Warehouse, dimension: Dimension, calls: DataFrame) ->
     A call that was delivered twice counts once. One without a code or name fails alone.
     """
     own = calls.where(f"entity = '{dimension.entity}'").distinct()
-    started_at = this_moment()
+    started_at = datetime.now(UTC)
 
-    def log_calls(error: str) -> None:
-        outcomes = own.selectExpr(
-            f"IF({error} IS NULL, 'SUCCESS', 'FAILED') AS status",
-            f"coalesce({error}, {literal(UPSERT_COMPLETE[dimension.entity])}) AS message",
+    def log_calls(error: Column) -> None:
+        outcomes = own.select(
+            F.when(error.isNull(), "SUCCESS").otherwise("FAILED").alias("status"),
+            F.coalesce(error, F.lit(UPSERT_COMPLETE[dimension.entity])).alias("message"),
         )
         log_finished_runs(warehouse, outcomes, started_at)
 
     try:
         merge = apply_changes(warehouse, dimension, net_changes(own))
     except Exception as failure:
-        log_calls(error_message(failure))
+        log_calls(F.lit(error_message(failure)))
         raise
-    log_calls(f"concat('Call ', call_id, ' refused: ', {CALL_FAULT})")
+    log_calls(F.expr(f"concat('Call ', call_id, ' refused: ', {CALL_FAULT})"))
     return merge
 
 
@@ -96,10 +98,7 @@ def _apply_one(
     warehouse: Warehouse, dimension: Dimension, code: str, name: str, **attributes: object
 ) -> None:
     values = {"entity": dimension.entity, "entity_code": code, "entity_name": name} | attributes
-    call = warehouse.spark.range(1, numPartitions=1).select(
-        *named(call_id="id", called_at=NOW),
-        *(F.lit(value).alias(column) for column, value in values.items()),
-    )
+    call = single_row(warehouse.spark, call_id=0, called_at=datetime.now(UTC), **values)
     if not apply_calls(warehouse, dimension, conform(call, UPSERT_CALLS)).counts:
         raise ValueError(f"A {dimension.entity} needs a code and a name")
 

@@ -8,11 +8,21 @@ from orderloom.functions.sql import literal, named, ratio
 from orderloom.operators.graph import connected_components
 from orderloom.operators.ordered import middle_values
 from orderloom.operators.similarity import one_edit_links
-from orderloom.schema import CORE_CUSTOMER, CORE_ORDER, CORE_ORDER_LINE, CUSTOMERS, PRODUCTS
-from orderloom.sources.scratch import materialize
-from orderloom.warehouse.star import latest_order_date
+from orderloom.plans.placeholders import has_placeholder_name
+from orderloom.schema import (
+    CORE_CUSTOMER,
+    CORE_ORDER,
+    CORE_ORDER_LINE,
+    CUSTOMERS,
+    PRODUCTS,
+    Dimension,
+)
+from orderloom.sources.scratch import materialize, materialize_table
+from orderloom.warehouse.star import latest_order_date, order_values, sales_lines
 from orderloom.warehouse.store import open_tables
 
+_EACH_PARTY = "explode(array_distinct(array(buyer_id, supplier_id)))"
+
 
 def duplicate_orders(spark: SparkSession, location: str) -> DataFrame:
     """Orders entered again under another number: same parties, same date and the same lines.
@@ -37,7 +47,7 @@ def duplicate_orders(spark: SparkSession, location: str) -> DataFrame:
     original = "min(struct(created_at, order_id)).order_id"
     groups = orders.groupBy("entry").agg(*named(original_order_id=original, group_size="count(*)"))
     return (
-        orders.join(materialize(groups.where("group_size > 1")), "entry")
+        orders.join(materialize_table(groups.where("group_size > 1")), "entry")
         .where("order_id != original_order_id")
         .select("order_id", "external_order_no", "original_order_id", "group_size", "line_count")
     )
@@ -48,7 +58,7 @@ def unit_price_outliers(
 ) -> DataFrame:
     """Lines priced more than ``factor`` times above or below their product's median price."""
     priced = open_tables(spark, location).read(CORE_ORDER_LINE).where("unit_price > 0")
-    usual = materialize(
+    usual = materialize_table(
         middle_values(priced, ["product_id"], "unit_price")
         .where(f"value_count >= {min_lines}")
         .selectExpr("product_id", "(lower + upper) * 0.5 AS median")
@@ -70,9 +80,7 @@ def dormant_master_data(spark: SparkSession, location: str, idle_days: int = 365
     """Customers and products that no order has used in the last ``idle_days`` days, or ever."""
     tables = open_tables(spark, location)
     orders = tables.read(CORE_ORDER)
-    customer_uses = orders.selectExpr(
-        "order_date", "explode(array_distinct(array(buyer_id, supplier_id))) AS entity_id"
-    )
+    customer_uses = orders.selectExpr("order_date", f"{_EACH_PARTY} AS entity_id")
     ordered = tables.read(CORE_ORDER_LINE).selectExpr("order_id", "product_id AS entity_id")
     product_uses = ordered.distinct().join(orders, "order_id")
     entities = []
@@ -80,11 +88,7 @@ def dormant_master_data(spark: SparkSession, location: str, idle_days: int = 365
         usage = uses.groupBy("entity_id").agg(
             *named(last_used="max(order_date)", order_count="count(*)")
         )
-        rows = tables.read(dimension.table).selectExpr(
-            f"'{dimension.entity}' AS entity",
-            f"{dimension.table.id_column} AS entity_id",
-            f"{dimension.code} AS entity_code",
-        )
+        rows = _as_entities(tables.read(dimension.table), dimension)
         entities.append(rows.join(usage, "entity_id", "left"))
     return (
         DataFrame.union(*entities)
@@ -95,6 +99,33 @@ def dormant_master_data(spark: SparkSession, location: str, idle_days: int = 365
     )
 
 
+def placeholder_master_data(spark: SparkSession, location: str) -> DataFrame:
+    """Customers and products that still lack a real name, with the sales reported under each."""
+    tables = open_tables(spark, location)
+    by_customer = order_values(tables).selectExpr(
+        "line_count", "net_amount", f"{_EACH_PARTY} AS entity_id"
+    )
+    by_product = sales_lines(tables).selectExpr(
+        "1L AS line_count", "net_amount", "product_id AS entity_id"
+    )
+    totals = named(line_count="sum(line_count)", net_amount="sum(net_amount)")
+    entities = []
+    for dimension, sales in ((CUSTOMERS, by_customer), (PRODUCTS, by_product)):
+        unnamed = tables.read(dimension.table).where(has_placeholder_name(dimension))
+        sold = sales.groupBy("entity_id").agg(*totals)
+        entities.append(_as_entities(unnamed, dimension).join(sold, "entity_id", "left"))
+    listed = DataFrame.union(*entities).fillna(0, ["line_count", "net_amount"])
+    return listed.select("entity", "entity_id", "entity_code", "line_count", "net_amount")
+
+
+def _as_entities(rows: DataFrame, dimension: Dimension) -> DataFrame:
+    return rows.selectExpr(
+        f"'{dimension.entity}' AS entity",
+        f"{dimension.table.id_column} AS entity_id",
+        f"{dimension.code} AS entity_code",
+    )
+
+
 def duplicate_customer_clusters(spark: SparkSession, location: str) -> DataFrame:
     """Clusters of codes that are probably one firm: same place, and names at most one edit apart.
 

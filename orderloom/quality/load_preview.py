@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.functions.sql import NET_AMOUNT, named
 from orderloom.operators.keys import INSERTED
-from orderloom.operators.layout import sieve
+from orderloom.operators.layout import distinct_rows, sieve
 from orderloom.operators.versions import one_per_key
 from orderloom.plans.facts import ORDER_NO, classify_headers, classify_lines
-from orderloom.plans.placeholders import NAME_PREFIXES, placeholders
+from orderloom.plans.placeholders import has_placeholder_name, placeholders
 from orderloom.schema import (
     CORE_CUSTOMER,
     CORE_ORDER,
@@ -26,7 +26,7 @@ from orderloom.schema import (
     Table,
 )
 from orderloom.session import run_together
-from orderloom.sources.scratch import materialize
+from orderloom.sources.scratch import materialize, materialize_table
 from orderloom.warehouse.star import in_role
 from orderloom.warehouse.store import Tables, open_tables
 
@@ -56,7 +56,7 @@ def _merged_codes(tables: Tables, dimension: Dimension) -> DataFrame:
     staged = one_per_key(tables.read(dimension.staging).select(code, dimension.name), [code])
     named_once = staged.where("NOT is_conflict").select(code)
     merged = named_once.union(placeholders(tables, dimension).select(code))
-    return materialize(stored.join(merged, code, "full"))
+    return materialize_table(stored.join(merged, code, "full"))
 
 
 def _totals_by_outcome(
@@ -147,7 +147,7 @@ def _differences(
     by_field = both.where("staged != loaded").selectExpr(
         *key, f"stack({len(fields)}, {triples}) AS (field_name, staged_value, loaded_value)"
     )
-    return by_field.where("NOT staged_value <=> loaded_value").distinct()
+    return distinct_rows(by_field.where("NOT staged_value <=> loaded_value"))
 
 
 def placeholder_name_overwrites(spark: SparkSession, location: str) -> DataFrame:
@@ -156,8 +156,7 @@ def placeholder_name_overwrites(spark: SparkSession, location: str) -> DataFrame
     warnings = []
     for dimension in (CUSTOMERS, PRODUCTS):
         code, name = dimension.code, dimension.name
-        prefixed = (f"concat('{prefix}', {code})" for prefix in NAME_PREFIXES[dimension.entity])
-        real = tables.read(dimension.table).where(f"{name} NOT IN ({code}, {', '.join(prefixed)})")
+        real = tables.read(dimension.table).where(f"NOT {has_placeholder_name(dimension)}")
         coming = placeholders(tables, dimension).withColumnRenamed(name, "placeholder_name")
         warnings.append(
             real.join(coming, code).selectExpr(
@@ -169,3 +168,34 @@ def placeholder_name_overwrites(spark: SparkSession, location: str) -> DataFrame
             )
         )
     return reduce(DataFrame.union, warnings)
+
+
+def miskeyed_staging_keys(spark: SparkSession, location: str) -> DataFrame:
+    """Staged codes, SKUs and order numbers that are new only by their case or outer spaces.
+
+    Keys compare exactly, so loading these would create twins. Each comes with the smallest loaded
+    key that it resembles and the number of its ``mentions`` in the staged headers and lines.
+    """
+    tables = open_tables(spark, location)
+
+    def keys(table: Table, *mentions: tuple[str, str]) -> DataFrame:
+        pairs = ", ".join(f"'{entity}', {column}" for entity, column in mentions)
+        stacked = tables.read(table).selectExpr(f"stack({len(mentions)}, {pairs}) AS (entity, key)")
+        return stacked.selectExpr("*", "upper(trim(key)) AS folded")
+
+    order, product = ("order", ORDER_NO), ("product", "sku")
+    staged = materialize(
+        keys(STG_ORDER_HEADER, order, ("customer", "buyer_code"), ("customer", "supplier_code"))
+        .union(keys(STG_ORDER_LINE, order, product))
+        .groupBy("entity", "key", "folded")
+        .agg(*named(mentions="count(*)"))
+    )
+    loaded = keys(CORE_ORDER, order).union(keys(CORE_PRODUCT, product))
+    loaded = loaded.union(keys(CORE_CUSTOMER, ("customer", "customer_code")))
+    alike = materialize_table(sieve(loaded, staged, "folded"))
+    nearest = alike.groupBy("entity", "folded").agg(*named(loaded_key="min(key)"))
+    return (
+        staged.join(alike, ["entity", "key"], "left_anti")
+        .join(nearest, ["entity", "folded"])
+        .selectExpr("entity", "key AS staged_key", "loaded_key", "mentions")
+    )

@@ -1,13 +1,8 @@
 -- Fifths of the buyers by recency, frequency and value.
--- uses: order_totals
+-- uses: buyer_activity
 SELECT *,
        (1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER ())::INT
            AS recency_score,
        (1 + 5 * (rank() OVER (ORDER BY order_count) - 1) // count(*) OVER ())::INT frequency_score,
        (1 + 5 * (rank() OVER (ORDER BY net_amount) - 1) // count(*) OVER ())::INT AS value_score
-FROM (
-    SELECT buyer_id,
-           ((SELECT max(order_date) FROM core_order) - max(order_date))::INT AS recency_days,
-           count(*) AS order_count, sum(net_amount) AS net_amount
-    FROM order_totals GROUP BY buyer_id
-)
+FROM buyer_activity

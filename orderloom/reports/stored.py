@@ -9,10 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.sql import named
+from orderloom.operators.layout import sieve
 from orderloom.plans.batch_load import load_staged_batch
-from orderloom.schema import CORE_PRODUCT, CORE_TABLES, STAGING_TABLES, Field, Table
+from orderloom.schema import (
+    CORE_ORDER_LINE,
+    CORE_PRODUCT,
+    CORE_TABLES,
+    STAGING_TABLES,
+    Field,
+    Table,
+)
 from orderloom.sources.scratch import materialize, scratch_folder
-from orderloom.warehouse.star import dated_orders, sales_lines, wide_sales
+from orderloom.warehouse.star import dated_orders, wide_sales
 from orderloom.warehouse.store import Tables, Warehouse, open_tables, open_trial
 
 MONTHLY_SALES = Table(
@@ -75,17 +83,15 @@ def refresh_monthly_sales(warehouse: Warehouse, months: Collection[date] | None
 
     Months are recomputed rather than added to, so a repeated refresh counts nothing twice.
     """
+    sums = {"quantity": "sum(quantity)", "net_amount": "sum(net_amount)"}
+    orders, lines = _in_months(dated_orders(warehouse), months), warehouse.read(CORE_ORDER_LINE)
     per_product = (
-        _in_months(sales_lines(warehouse), months)
+        (lines if months is None else sieve(lines, orders, "order_id"))
+        .groupBy("order_id", "product_id")
+        .agg(*named(line_count="count(*)", **sums))
+        .join(orders, "order_id")
         .groupBy("order_month", "product_id")
-        .agg(
-            *named(
-                line_count="count(*)",
-                order_count="count(DISTINCT order_id)",
-                quantity="sum(quantity)",
-                net_amount="sum(net_amount)",
-            )
-        )
+        .agg(*named(line_count="sum(line_count)", order_count="count(*)", **sums))
     )
     summary = per_product.join(warehouse.read(CORE_PRODUCT), "product_id")
     warehouse.replace_parts(MONTHLY_SALES, summary.selectExpr("*", "string(order_month) AS part"))

@@ -8,13 +8,17 @@ from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # Split a hot key's partition in a join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A load compiles more than the default hundred plans, and a stream repeats them every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
 }
 
@@ -25,6 +29,12 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     return builder.config(map=SETTINGS | (settings or {})).getOrCreate()
 
 
+def single_row(spark: SparkSession, **values: object) -> DataFrame:
+    """One row with a column for each keyword, made without starting a Python worker."""
+    columns = (F.lit(value).alias(name) for name, value in values.items())
+    return spark.range(1, numPartitions=1).select(*columns)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent actions at once and return their results in order.
 

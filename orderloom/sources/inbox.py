@@ -3,32 +3,39 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderloom.functions.sql import literal
+from orderloom.functions.sql import literal, named
 from orderloom.functions.text import decode_utf8
 from orderloom.sources.filesystem import FileSystem
 
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
-def _files_below(spark: SparkSession, folder: str, name_pattern: str) -> DataFrame:
+
+def _files_below(
+    spark: SparkSession, folder: str, name_pattern: str, as_stream: bool = False
+) -> DataFrame:
     """Matching files at any depth, with their ``relative_path`` below the folder."""
     root = FileSystem(spark, folder).qualified(folder).rstrip("/")
-    files = spark.read.load(
-        root, format="binaryFile", pathGlobFilter=name_pattern, recursiveFileLookup=True
+    reader = (spark.readStream if as_stream else spark.read).format("binaryFile")
+    files = reader.load(
+        root, schema=_BINARY_FILE, pathGlobFilter=name_pattern, recursiveFileLookup=True
     )
     return files.selectExpr("*", f"substring(path, {len(root) + 2}) AS relative_path")
 
 
-def read_edi_folder(spark: SparkSession, folder: str, sender: str | None = None) -> DataFrame:
+def read_edi_folder(
+    spark: SparkSession, folder: str, sender: str | None = None, as_stream: bool = False
+) -> DataFrame:
     """The ``*.edi`` files of a folder, not of its subfolders, with the columns of ``edi_files``.
 
     A file counts as received when it was last modified.
     """
-    files = _files_below(spark, folder, "*.edi").where("NOT contains(relative_path, '/')")
-    return files.selectExpr(
-        "relative_path AS file_name",
-        f"CAST({'NULL' if sender is None else literal(sender)} AS STRING) AS sender",
-        "modificationTime AS received_at",
-        "content AS file_bytes",
+    files = _files_below(spark, folder, "*.edi", as_stream)
+    return files.where("NOT contains(relative_path, '/')").select(
+        *named(file_name="relative_path"),
+        F.lit(sender).cast("string").alias("sender"),
+        *named(received_at="modificationTime", file_bytes="content"),
     )
 
 

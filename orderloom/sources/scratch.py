@@ -56,15 +56,16 @@ def temporary_steps(spark: SparkSession) -> Iterator[None]:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, for all who read the result."""
     if _steps_folder.get():
-        return materialize_columns(rows)
+        return materialize_table(rows)
     _checkpoint_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def materialize_columns(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
-    """As ``materialize``, but as Parquet, for wide rows of which each reader needs a few columns.
+def materialize_table(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
+    """As ``materialize``, but as Parquet, read back in ``session`` or else in the rows' own.
 
-    The result belongs to ``session``, or else to the rows' own.
+    Writing takes longer. In return, readers skip the columns that they do not need, and the
+    optimizer learns the true size, so a join broadcasts the table exactly when it is small.
     """
     spark = session or rows.sparkSession
     path = f"{_steps_folder.get() or scratch_folder(spark, 'step')}/{uuid.uuid4().hex}"

@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.sources.scratch import materialize_columns, temporary_steps
+from orderloom.sources.scratch import materialize_table, temporary_steps
 from orderloom.warehouse.store import Warehouse
 
 BatchWriter = Callable[[DataFrame, str], None]
@@ -34,7 +34,7 @@ def start_stream(
         # The query's id keeps labels apart if the saved progress is ever discarded.
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with temporary_steps(spark):
-            rows = materialize_columns(batch, spark)
+            rows = materialize_table(batch, spark)
             if not rows.isEmpty():
                 write(rows, f"{name}-{query_id[:8]}-{batch_id:08d}")
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -31,14 +33,19 @@ def quarantine(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
     Entries that the quarantine holds already are not added again, so jobs can be repeated.
     """
     target = quarantine_of(table)
-    entries = conform(rows.where("reason IS NOT NULL"), target)
-    if warehouse.is_written(target):
-        entry = f"{struct_of(target.columns[:-1])} AS entry"
-        known = warehouse.read(target).selectExpr(entry).distinct()
-        entries = entries.selectExpr("*", entry).distinct().join(known, "entry", "left_anti")
-    else:
-        entries = entries.distinct()
-    warehouse.append(target, entries)
+    entry = f"{struct_of(c for c in target.columns if c != 'quarantined_at')} AS entry"
+    offered = conform(rows.where("reason IS NOT NULL"), target).selectExpr(entry).distinct()
+    new = offered.join(warehouse.read(target).selectExpr(entry), "entry", "left_anti")
+    warehouse.append(target, new.select("entry.*"))
+
+
+def quarantine_summary(warehouse: Warehouse, tables: Iterable[Table]) -> DataFrame:
+    """How many refused entries the quarantine holds for each of the tables, by reason."""
+    reasons = (
+        warehouse.read(quarantine_of(table)).selectExpr(f"'{table.name}' AS table_name", "reason")
+        for table in tables
+    )
+    return reduce(DataFrame.union, reasons).groupBy("table_name", "reason").count()
 
 
 def with_schema_faults(rows: DataFrame, table: Table) -> DataFrame:

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from orderloom.functions.sql import literal
 from orderloom.operators.keys import as_inserts
-from orderloom.schema import NOW, RUN_LOG
+from orderloom.schema import RUN_LOG
+from orderloom.session import single_row
 from orderloom.warehouse.store import Warehouse
 
 # The fixed texts with which successful runs end; the audit reports tell runs apart by them.
@@ -20,43 +21,33 @@ UPSERT_COMPLETE = {"customer": "Customer upserted", "product": "Product upserted
 _MESSAGE_LENGTH = RUN_LOG.fields[-1].max_length
 
 
-def this_moment() -> str:
-    """The present time as a SQL literal, for a time that several writes must share."""
-    return f"TIMESTAMP '{datetime.now(timezone.utc).isoformat()}'"
-
-
 def error_message(error: BaseException) -> str:
-    """An error as the SQL literal that the log keeps of it."""
-    return literal(f"{type(error).__name__}: {error}"[:_MESSAGE_LENGTH])
+    """As much of an error as the log keeps."""
+    return f"{type(error).__name__}: {error}"[:_MESSAGE_LENGTH]
 
 
 @contextmanager
-def logged_run(warehouse: Warehouse, success_message: str = LOAD_COMPLETE) -> Iterator[int]:
-    """Log the enclosed work as STARTED and then as SUCCESS, or as FAILED before re-raising."""
-    run_id, started_at = warehouse.highest_id(RUN_LOG) + 1, this_moment()
-
-    def record(status: str, finished_at: str, message: str) -> None:
-        row = warehouse.spark.range(1, numPartitions=1).selectExpr(
-            f"{run_id} AS run_id",
-            f"{started_at} AS started_at",
-            f"{finished_at} AS finished_at",
-            f"'{status}' AS status",
-            f"{message} AS message",
-        )
-        warehouse.append(RUN_LOG, row)
-
-    record("STARTED", "NULL", "NULL")
+def logged_run(warehouse: Warehouse) -> Iterator[datetime]:
+    """Log the enclosed load as STARTED and then as SUCCESS, or as FAILED before re-raising.
+
+    Gives the time at which the run started.
+    """
+    run = {"run_id": warehouse.highest_id(RUN_LOG) + 1, "started_at": datetime.now(UTC)}
+
+    def record(**state: object) -> None:
+        warehouse.append(RUN_LOG, single_row(warehouse.spark, **run, **state))
+
+    record(status="STARTED")
     try:
-        yield run_id
+        yield run["started_at"]
     except BaseException as error:
-        record("FAILED", NOW, error_message(error))
+        record(status="FAILED", finished_at=datetime.now(UTC), message=error_message(error))
         raise
-    record("SUCCESS", NOW, literal(success_message))
+    record(status="SUCCESS", finished_at=datetime.now(UTC), message=LOAD_COMPLETE)
 
 
-def log_finished_runs(warehouse: Warehouse, outcomes: DataFrame, started_at: str) -> None:
+def log_finished_runs(warehouse: Warehouse, outcomes: DataFrame, started_at: datetime) -> None:
     """Log one finished run for each row of ``outcomes``, which has ``status`` and ``message``."""
-    runs = outcomes.selectExpr(
-        "status", "message", f"{started_at} AS started_at", f"{NOW} AS finished_at"
-    )
-    warehouse.append(RUN_LOG, warehouse.assign_ids(RUN_LOG, as_inserts(runs)).rows)
+    times = {"started_at": F.lit(started_at), "finished_at": F.lit(datetime.now(UTC))}
+    runs = as_inserts(outcomes.withColumns(times))
+    warehouse.append(RUN_LOG, warehouse.assign_ids(RUN_LOG, runs).rows)

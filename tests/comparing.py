@@ -10,16 +10,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from orderloom.plain_sql import statement
-from orderloom.schema import CSV_FILES, EDI_FILES, UPSERT_CALLS, WAREHOUSE_TABLES
-
-INPUT_TABLES = (EDI_FILES, CSV_FILES, UPSERT_CALLS, *WAREHOUSE_TABLES)
+from tests.building import INPUT_TABLES
 
 
 def run_sql(location: str, sql: str) -> pa.Table:
     """The result of a DuckDB query over the tables of an export folder."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for table in INPUT_TABLES:
+        for table in INPUT_TABLES.values():
             path = Path(location, f"{table.name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {table.name} AS FROM '{files}'")
