@@ -77,10 +77,10 @@ class _Maker(Random):
     def edi_files(self) -> list[tuple]:
         contents = self.with_repeats([self.edi_bytes() for _ in range(200)])
         contents += [content.replace(b"'\n", b"'") for content in contents[:30]]
-        senders = ["a", "a", "A", "", None]
+        names = [f"{n}{self.mostly(['.edi'], ['.EDI', '.txt'])}" for n in range(len(contents))]
         return [
-            (f"{n}{self.mostly(['.edi'], ['.EDI', '.txt'])}", self.choice(senders), self.moment(), c)
-            for n, c in enumerate(contents)
+            (name, self.choice(["a", "a", "A", "", None]), self.moment(), content)
+            for name, content in zip(names, contents)
         ]
 
     def csv_text(self, names: list[str]) -> str:
