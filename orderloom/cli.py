@@ -25,19 +25,13 @@ from orderloom.session import build_session
 from orderloom.sources.inbox import read_csv_folder, read_edi_folder
 from orderloom.sources.scratch import materialize
 from orderloom.streaming.orders import start_edi_load
-from orderloom.warehouse.catalog import deploy, inventory, take_over
+from orderloom.warehouse.catalog import inventory, open_deployed, take_over
 from orderloom.warehouse.quarantine import quarantine_summary
 from orderloom.warehouse.store import Warehouse, open_tables
 
 _ROWS_SHOWN = 50
 
 
-def _deployed(spark: SparkSession, location: str) -> Warehouse:
-    warehouse = Warehouse(spark, location)
-    deploy(warehouse)
-    return warehouse
-
-
 def _show(rows: DataFrame) -> None:
     rows.show(_ROWS_SHOWN, truncate=False)
 
@@ -55,7 +49,7 @@ def _run(spark: SparkSession, inbox: str, warehouse: str, strict: bool) -> None:
 
 def _setup(spark: SparkSession, warehouse: str, take_over_from: str | None) -> None:
     """Create the missing tables and the views."""
-    deployed = _deployed(spark, warehouse)
+    deployed = open_deployed(spark, warehouse)
     if take_over_from:
         take_over(deployed, open_tables(spark, take_over_from))
     _show(inventory(deployed))
@@ -75,19 +69,19 @@ def _load_csv(spark: SparkSession, drops: str, warehouse: str) -> None:
 
 def _stage(spark: SparkSession, drops: str, warehouse: str) -> None:
     """Replace the staging tables' content by the CSV drops in and below a folder."""
-    deployed = _deployed(spark, warehouse)
+    deployed = open_deployed(spark, warehouse)
     stage_csv_files(deployed, read_csv_folder(spark, drops))
     _show_staged_files(deployed)
 
 
 def _load(spark: SparkSession, warehouse: str) -> None:
     """Load what the staging tables hold. This also resumes a load that stopped."""
-    print(json.dumps(load_staged_batch(_deployed(spark, warehouse)).summary()))
+    print(json.dumps(load_staged_batch(open_deployed(spark, warehouse)).summary()))
 
 
 def _append(spark: SparkSession, warehouse: str) -> int:
     """Append each staging table whole or not at all. Exits with 1 if any is refused."""
-    results = append_staged_batch(_deployed(spark, warehouse))
+    results = append_staged_batch(open_deployed(spark, warehouse))
     for result in results:
         print(result.target.name, f"{result.rows_appended} appended", *result.violations, sep="; ")
     return int(any(result.violations for result in results))
@@ -95,40 +89,41 @@ def _append(spark: SparkSession, warehouse: str) -> int:
 
 def _first_fill(spark: SparkSession, warehouse: str) -> None:
     """Append the staged rows that fit, with all their columns, and quarantine the others."""
-    append_sound_rows(_deployed(spark, warehouse))
+    append_sound_rows(open_deployed(spark, warehouse))
 
 
 def _backfill(spark: SparkSession, inbox: str, warehouse: str) -> None:
     """Load a backlog of EDIFACT files as if each day's had been loaded on that day."""
-    _show(backfill(_deployed(spark, warehouse), read_edi_folder(spark, inbox)).orderBy("run_day"))
+    days = backfill(open_deployed(spark, warehouse), read_edi_folder(spark, inbox))
+    _show(days.orderBy("run_day"))
 
 
 def _watch(spark: SparkSession, inbox: str, warehouse: str, every: str | None) -> None:
     """Load the EDIFACT files that are new since the last call, once or at an interval."""
     files = read_edi_folder(spark, inbox, as_stream=True)
-    start_edi_load(_deployed(spark, warehouse), files, every).awaitTermination()
+    start_edi_load(open_deployed(spark, warehouse), files, every).awaitTermination()
 
 
 def _upsert_customer(spark: SparkSession, warehouse: str, **customer: str | None) -> None:
     """Create or overwrite one customer."""
-    upsert_customer(_deployed(spark, warehouse), **customer)
+    upsert_customer(open_deployed(spark, warehouse), **customer)
 
 
 def _upsert_product(spark: SparkSession, warehouse: str, **product: str | Decimal | None) -> None:
     """Create or overwrite one product."""
-    upsert_product(_deployed(spark, warehouse), **product)
+    upsert_product(open_deployed(spark, warehouse), **product)
 
 
 def _apply_calls(spark: SparkSession, calls: str, warehouse: str) -> None:
     """Apply a Parquet table of upsert calls to both dimensions."""
-    deployed = _deployed(spark, warehouse)
+    deployed = open_deployed(spark, warehouse)
     for dimension in (CUSTOMERS, PRODUCTS):
         apply_calls(deployed, dimension, spark.read.schema(UPSERT_CALLS.ddl).parquet(calls))
 
 
 def _check(spark: SparkSession, warehouse: str) -> int:
     """Check the declared constraints and sum up the quarantine. Exits with 1 on a violation."""
-    deployed = _deployed(spark, warehouse)
+    deployed = open_deployed(spark, warehouse)
     checks = materialize(check_constraints(deployed))
     _show(checks)
     _show(quarantine_summary(deployed, (EDI_FILES, CSV_RECORDS, UPSERT_CALLS, *STAGING_TABLES)))
@@ -142,7 +137,7 @@ def _export(spark: SparkSession, warehouse: str, output: str, months: list[date]
 
 def _refresh(spark: SparkSession, warehouse: str, months: list[date] | None) -> None:
     """Recompute the stored summary of sales per month and product."""
-    refresh_monthly_sales(_deployed(spark, warehouse), months)
+    refresh_monthly_sales(open_deployed(spark, warehouse), months)
 
 
 def _report(spark: SparkSession, name: str, location: str, output: str | None) -> None:

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.flatfile.records import FILE_KEY, file_verdicts, split_records, value_faults
 from orderloom.functions.sql import first_case, named
 from orderloom.functions.text import to_int
-from orderloom.operators.layout import sieve
 from orderloom.schema import (
     CORE_ORDER,
     CORE_ORDER_LINE,
     CSV_FILES,
+    ORDER_NO,
     STG_CUSTOMER,
     STG_ORDER_HEADER,
     STG_ORDER_LINE,
@@ -22,6 +22,7 @@ from orderloom.schema import (
     Table,
 )
 from orderloom.sources.scratch import materialize, materialize_table
+from orderloom.warehouse.history import lines_of, orders_named_in
 from orderloom.warehouse.quarantine import quarantine, quarantine_of
 from orderloom.warehouse.store import Warehouse, open_tables, open_trial
 
@@ -59,22 +60,20 @@ def csv_drop_strict_check(spark: SparkSession, location: str) -> DataFrame:
     keys = _key_counts(files)
 
     def keys_of(table: Table) -> DataFrame:
-        return keys.where(f"file_name = '{table.csv_name}'").drop("file_name")
+        own = keys.where(f"file_name = '{table.csv_name}'")
+        return own.withColumnRenamed("key_text", table.natural_key[0])
 
-    orders = tables.read(CORE_ORDER).selectExpr("external_order_no AS key_text", "order_id")
-    orders = sieve(orders, keys, "key_text")
-    loaded_lines = sieve(tables.read(CORE_ORDER_LINE), orders, "order_id")
-    headers = keys_of(STG_ORDER_HEADER)
-    in_drop = headers.selectExpr("folder", "key_text", "true AS has_header")
+    headers, lines = keys_of(STG_ORDER_HEADER), keys_of(STG_ORDER_LINE)
+    orders = orders_named_in(tables.read(CORE_ORDER).select(ORDER_NO, "order_id"), headers, lines)
+    in_drop = headers.selectExpr("folder", ORDER_NO, "true AS has_header")
     offered = {
         "customers": keys_of(STG_CUSTOMER),
         "products": keys_of(STG_PRODUCT),
-        "orders": headers.join(orders, "key_text", "left_anti"),
-        "lines": keys_of(STG_ORDER_LINE)
-        .join(orders, "key_text", "left")
-        .join(in_drop, ["folder", "key_text"], "left")
+        "orders": headers.join(orders, ORDER_NO, "left_anti"),
+        "lines": lines.join(orders, ORDER_NO, "left")
+        .join(in_drop, ["folder", ORDER_NO], "left")
         .where("order_id IS NOT NULL OR has_header")
-        .join(loaded_lines, ["order_id", "line_no"], "left_anti"),
+        .join(lines_of(orders, tables.read(CORE_ORDER_LINE)), [ORDER_NO, "line_no"], "left_anti"),
     }
     steps = [rows.selectExpr("folder", f"'{step}'", "copies") for step, rows in offered.items()]
     every_drop = files.selectExpr("folder", "CAST(NULL AS STRING) AS step", "0L AS copies")

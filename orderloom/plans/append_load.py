@@ -11,7 +11,7 @@ from orderloom.functions.sql import first_case, named
 from orderloom.operators.keys import as_inserts
 from orderloom.operators.layout import sieve
 from orderloom.operators.versions import one_per_key
-from orderloom.plans.facts import ORDER_NO, insert_lines, insert_orders, with_party_ids
+from orderloom.plans.facts import insert_lines, insert_orders, with_party_ids
 from orderloom.plans.inserts import insert_classified
 from orderloom.schema import (
     CORE_CUSTOMER,
@@ -20,6 +20,7 @@ from orderloom.schema import (
     CORE_PRODUCT,
     CORE_TABLES,
     CUSTOMERS,
+    ORDER_NO,
     PRODUCTS,
     STAGING_TABLES,
     STG_CUSTOMER,
@@ -30,6 +31,7 @@ from orderloom.schema import (
     Table,
 )
 from orderloom.session import run_together
+from orderloom.warehouse.history import orders_named_in
 from orderloom.warehouse.star import wide_sales
 from orderloom.warehouse.store import Warehouse, open_trial
 
@@ -100,7 +102,7 @@ def append_staged_batch(warehouse: Warehouse) -> list[AppendResult]:
     headers = with_party_ids(read(STG_ORDER_HEADER), read(CORE_CUSTOMER))
     results.append(append_all_or_nothing(warehouse, CORE_ORDER, headers))
     staged, products = read(STG_ORDER_LINE), read(CORE_PRODUCT).select("sku", "product_id")
-    orders = sieve(read(CORE_ORDER).select(ORDER_NO, "order_id"), staged, ORDER_NO)
+    orders = orders_named_in(read(CORE_ORDER).select(ORDER_NO, "order_id"), staged)
     lines = staged.join(orders, ORDER_NO).join(products, "sku")
     return [*results, append_all_or_nothing(warehouse, CORE_ORDER_LINE, lines)]
 

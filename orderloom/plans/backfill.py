@@ -12,7 +12,7 @@ from orderloom.functions.sql import NET_AMOUNT, named, utc_day
 from orderloom.operators.keys import INSERTED
 from orderloom.plans.dimensions import add_missing
 from orderloom.plans.edi_load import parse_once, quarantine_unfit, staging_rows
-from orderloom.plans.facts import ORDER_NO, classify_headers, classify_lines
+from orderloom.plans.facts import classify_headers, classify_lines
 from orderloom.plans.inserts import insert_classified
 from orderloom.schema import (
     CORE_CUSTOMER,
@@ -22,6 +22,7 @@ from orderloom.schema import (
     CORE_TABLES,
     CUSTOMERS,
     EDI_FILES,
+    ORDER_NO,
     PRODUCTS,
     STG_CUSTOMER,
     STG_ORDER_HEADER,

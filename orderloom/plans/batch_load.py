@@ -6,19 +6,23 @@ therefore resumed by running it again.
 
 from __future__ import annotations
 
+import logging
 from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.functions.sql import named
 from orderloom.operators.keys import Outcomes
 from orderloom.plans.dimensions import merge_names
-from orderloom.plans.facts import ORDER_NO, insert_lines, insert_orders
+from orderloom.plans.facts import insert_lines, insert_orders
 from orderloom.plans.placeholders import complete_staging
 from orderloom.schema import (
+    CORE_ORDER,
     CORE_ORDER_LINE,
     CORE_TABLES,
     CUSTOMERS,
+    ORDER_NO,
     PRODUCTS,
     STAGING_TABLES,
     STG_ORDER_HEADER,
@@ -27,9 +31,12 @@ from orderloom.schema import (
 )
 from orderloom.session import run_together
 from orderloom.sources.export import conform
+from orderloom.warehouse.history import lines_of, orders_named_in
 from orderloom.warehouse.runs import logged_run
-from orderloom.warehouse.star import order_values, wide_sales
-from orderloom.warehouse.store import Warehouse, open_trial
+from orderloom.warehouse.star import wide_sales
+from orderloom.warehouse.store import Tables, Warehouse, open_trial
+
+logger = logging.getLogger(__name__)
 
 
 class LoadStopped(Exception):
@@ -77,7 +84,9 @@ def apply_staged_batch(warehouse: Warehouse, stop_after_orders: bool = False) ->
     if stop_after_orders:
         raise LoadStopped("Stopped on request after the orders were written")
     lines = insert_lines(warehouse)
-    return LoadResult(staged_headers, staged_lines, customers, products, orders, lines)
+    result = LoadResult(staged_headers, staged_lines, customers, products, orders, lines)
+    logger.info("Loaded into %s: %s", warehouse.location, result.summary())
+    return result
 
 
 def load_staged_batch(warehouse: Warehouse, stop_after_orders: bool = False) -> LoadResult:
@@ -125,20 +134,23 @@ def load_resume_after_stop(spark: SparkSession, location: str) -> DataFrame:
     for _ in range(2):
         load_staged_batch(warehouse)
 
-    headers, lines = warehouse.read(STG_ORDER_HEADER), warehouse.read(STG_ORDER_LINE)
-    mentioned = headers.select(ORDER_NO).union(lines.select(ORDER_NO)).distinct()
-    before = order_values(warehouse.source, keep_empty=True).selectExpr(
-        "order_id", "coalesce(line_count, 0) AS lines_before"
+    staged = warehouse.read(STG_ORDER_HEADER), warehouse.read(STG_ORDER_LINE)
+
+    def totals(tables: Tables, **measures: str) -> DataFrame:
+        orders = orders_named_in(tables.read(CORE_ORDER).select(ORDER_NO, "order_id"), *staged)
+        lines = lines_of(orders, tables.read(CORE_ORDER_LINE))
+        return orders.join(lines.groupBy(ORDER_NO).agg(*named(**measures)), ORDER_NO, "left")
+
+    before, after = run_together(
+        spark,
+        lambda: totals(warehouse.source, lines_before="count(*)"),
+        lambda: totals(warehouse, lines_after="count(*)", net_amount="sum(net_amount)"),
     )
-    return (
-        order_values(warehouse, keep_empty=True)
-        .join(mentioned, ORDER_NO, "left_semi")
-        .join(before, "order_id", "left")
-        .selectExpr(
-            ORDER_NO,
-            "lines_before IS NULL AS is_new",
-            "coalesce(lines_before, 0) AS lines_before",
-            "coalesce(line_count, 0) AS lines_after",
-            "coalesce(net_amount, 0) AS net_amount",
-        )
+    compared = after.drop("order_id").join(before, ORDER_NO, "left")
+    return compared.selectExpr(
+        ORDER_NO,
+        "order_id IS NULL AS is_new",
+        "coalesce(lines_before, 0) AS lines_before",
+        "coalesce(lines_after, 0) AS lines_after",
+        "coalesce(net_amount, 0) AS net_amount",
     )

@@ -13,7 +13,7 @@ from orderloom.schema import CORE_TABLES, CSV_FILES, STAGING_TABLES, Field, Tabl
 from orderloom.session import run_together
 from orderloom.sources.inbox import read_csv_folder
 from orderloom.sources.scratch import materialize_table
-from orderloom.warehouse.catalog import deploy
+from orderloom.warehouse.catalog import open_deployed
 from orderloom.warehouse.runs import logged_run
 from orderloom.warehouse.store import Warehouse, open_trial
 
@@ -62,8 +62,7 @@ def load_csv_folder(
     spark: SparkSession, staging_folder: str, warehouse_location: str
 ) -> LoadResult:
     """Load the CSV drops in and below a folder into the warehouse at a location."""
-    warehouse = Warehouse(spark, warehouse_location)
-    deploy(warehouse)
+    warehouse = open_deployed(spark, warehouse_location)
     return load_csv_files(warehouse, read_csv_folder(spark, staging_folder))
 
 

@@ -61,11 +61,15 @@ SALES_FACT_COLUMNS = (
 )
 
 
+def parsed_for_loading(files: DataFrame, strict: bool = False) -> DataFrame:
+    """The parsed files. Only rejected ones keep their bytes, for the quarantine."""
+    parsed = parse_files(files, strict).drop("stated_currency")
+    return parsed.withColumn("file_bytes", F.expr("IF(reason IS NULL, NULL, file_bytes)"))
+
+
 def parse_once(files: DataFrame, strict: bool = False) -> DataFrame:
-    """Parse the files and store the result. Only rejected files keep their bytes."""
-    bytes_if_rejected = F.expr("IF(reason IS NULL, NULL, file_bytes)")
-    parsed = parse_files(files, strict).withColumn("file_bytes", bytes_if_rejected)
-    return materialize_table(parsed)
+    """Parse the files and store the result, which each staging table then draws on."""
+    return materialize_table(parsed_for_loading(files, strict))
 
 
 def staging_rows(parsed: DataFrame, *keep: str) -> dict[Table, DataFrame]:
@@ -103,19 +107,18 @@ def export_staging_csv(
 ) -> dict[str, int]:
     """Write all that the files hold, unchecked, as the four staging CSV data sets.
 
-    The output folder also gets a quarantine of rejected files, and a ``PARSE_LOG`` entry with the
-    counts of orders and lines that are returned.
+    They replace earlier ones once all four are complete. The output folder also gets a quarantine
+    of rejected files, and a ``PARSE_LOG`` entry with the counts that are returned.
     """
     records = Warehouse(files.sparkSession, output_folder)
     parsed = parse_once(files, strict)
-    run_together(
-        records.spark,
-        *(
-            partial(write_staging_csv, rows, table, output_folder)
-            for table, rows in staging_rows(parsed).items()
-        ),
-        lambda: quarantine(records, EDI_FILES, parsed),
-    )
+    extracted = staging_rows(parsed)
+    with records.files.revising(output_folder) as draft:
+        run_together(
+            records.spark,
+            *(partial(write_staging_csv, rows, table, draft) for table, rows in extracted.items()),
+            lambda: quarantine(records, EDI_FILES, parsed),
+        )
     counts = named(order_count="count(*)", line_count="coalesce(sum(size(lines)), 0)")
     totals = accepted(parsed).agg(*counts).first().asDict()
     records.append(PARSE_LOG, single_row(records.spark, **totals))
@@ -132,22 +135,22 @@ def parse_edi_folder(
 def load_edi_files(warehouse: Warehouse, files: DataFrame, strict: bool = False) -> LoadResult:
     """Deploy the warehouse and load the files into it, as one logged run.
 
-    The rows that fit go through CSV data sets in the warehouse's ``staging_csv`` folder, which stay
-    there as a readable record of what the latest run staged.
+    The rows that fit go through CSV data sets below the warehouse's ``staging_csv`` folder, which
+    stay there as a readable record of what the run staged.
     """
-    csv_folder = f"{warehouse.location}/staging_csv"
 
-    def stage(table: Table, rows: DataFrame) -> None:
+    def stage(table: Table, rows: DataFrame, csv_folder: str) -> None:
         write_staging_csv(accepted(rows), table, csv_folder)
         warehouse.replace(table, read_staging_csv(warehouse.spark, table, csv_folder))
 
     deploy(warehouse)
-    with logged_run(warehouse):
+    with logged_run(warehouse) as started_at:
+        folder = f"{warehouse.location}/staging_csv/{started_at:%Y-%m-%d-%H%M%S-%f}"
         parsed = parse_once(files, strict)
         checked = staging_rows(parsed)
         run_together(
             warehouse.spark,
-            *(partial(stage, table, rows) for table, rows in checked.items()),
+            *(partial(stage, table, rows, folder) for table, rows in checked.items()),
             lambda: quarantine_unfit(warehouse, parsed, checked),
         )
         return apply_staged_batch(warehouse)

@@ -18,14 +18,14 @@ from orderloom.schema import (
     CORE_ORDER_LINE,
     CORE_PRODUCT,
     DEFAULT_CURRENCY,
+    ORDER_NO,
     STG_ORDER_HEADER,
     STG_ORDER_LINE,
 )
 from orderloom.sources.export import conform
+from orderloom.warehouse.history import lines_of, orders_named_in
 from orderloom.warehouse.store import Warehouse, open_trial
 
-ORDER_NO = "external_order_no"
-
 
 def with_party_ids(headers: DataFrame, customers: DataFrame) -> DataFrame:
     """Look up ``buyer_id`` and ``supplier_id``, and say whether each code is known."""
@@ -56,12 +56,6 @@ def classify_headers(
     return resolved.selectExpr("*", f"{outcome} AS outcome")
 
 
-def taken_line_numbers(orders: DataFrame, loaded_lines: DataFrame) -> DataFrame:
-    """The distinct order and line numbers under which the given orders have lines."""
-    lines = sieve(loaded_lines.select("order_id", "line_no"), orders, "order_id")
-    return lines.join(orders, "order_id").select(ORDER_NO, "line_no").distinct()
-
-
 def classify_lines(
     staged: DataFrame,
     orders: DataFrame,
@@ -75,8 +69,8 @@ def classify_lines(
     """
     key = [*per, *STG_ORDER_LINE.natural_key]
     lines = one_per_key(staged.select(*per, *STG_ORDER_LINE.columns), key)
-    orders = sieve(orders, staged, ORDER_NO)
-    taken = taken_line_numbers(orders, loaded_lines).selectExpr("*", "true AS is_taken")
+    orders = orders_named_in(orders, staged)
+    taken = lines_of(orders, loaded_lines).selectExpr(ORDER_NO, "line_no", "true AS is_taken")
     outcome = first_case(
         conflict="is_conflict",
         already_loaded="is_taken",
@@ -85,7 +79,7 @@ def classify_lines(
         inserted="true",
     )
     return (
-        lines.join(taken, [ORDER_NO, "line_no"], "left")
+        lines.join(taken.distinct(), [ORDER_NO, "line_no"], "left")
         .join(orders.selectExpr("*", "true AS order_known"), ORDER_NO, "left")
         .join(products.selectExpr("sku", "product_id", "true AS sku_known"), "sku", "left")
         .selectExpr("*", f"{outcome} AS outcome")

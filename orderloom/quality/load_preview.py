@@ -10,7 +10,7 @@ from orderloom.functions.sql import NET_AMOUNT, named
 from orderloom.operators.keys import INSERTED
 from orderloom.operators.layout import distinct_rows, sieve
 from orderloom.operators.versions import one_per_key
-from orderloom.plans.facts import ORDER_NO, classify_headers, classify_lines
+from orderloom.plans.facts import classify_headers, classify_lines
 from orderloom.plans.placeholders import has_placeholder_name, placeholders
 from orderloom.schema import (
     CORE_CUSTOMER,
@@ -19,6 +19,7 @@ from orderloom.schema import (
     CORE_PRODUCT,
     CUSTOMERS,
     DEFAULT_CURRENCY,
+    ORDER_NO,
     PRODUCTS,
     STG_ORDER_HEADER,
     STG_ORDER_LINE,
@@ -27,6 +28,7 @@ from orderloom.schema import (
 )
 from orderloom.session import run_together
 from orderloom.sources.scratch import materialize, materialize_table
+from orderloom.warehouse.history import lines_of, orders_named_in
 from orderloom.warehouse.star import in_role
 from orderloom.warehouse.store import Tables, open_tables
 
@@ -92,8 +94,7 @@ def load_lost_rows(spark: SparkSession, location: str) -> DataFrame:
         return keyed.where("missing_key IS NOT NULL").join(known, "missing_key", "left_anti")
 
     customers = known_codes(CUSTOMERS)
-    mentioned = headers.select(ORDER_NO).union(lines.select(ORDER_NO))
-    loaded = sieve(tables.read(CORE_ORDER).select(ORDER_NO), mentioned, ORDER_NO)
+    loaded = orders_named_in(tables.read(CORE_ORDER).select(ORDER_NO), headers, lines)
     new = headers.join(loaded, ORDER_NO, "left_anti").selectExpr("*", "int(NULL) AS line_no")
     loadable = headers.join(customers.toDF("buyer_code"), "buyer_code", "left_semi")
     orders = loaded.union(loadable.select(ORDER_NO).distinct()).toDF("missing_key")
@@ -114,17 +115,13 @@ def ignored_order_changes(spark: SparkSession, location: str) -> DataFrame:
     """Amendments that the insert-only load ignores: staged values that differ from loaded ones."""
     tables = open_tables(spark, location)
     headers, lines = tables.read(STG_ORDER_HEADER), tables.read(STG_ORDER_LINE)
-    orders, customers = tables.read(CORE_ORDER), tables.read(CORE_CUSTOMER)
-    loaded_headers = (
-        sieve(orders, headers, ORDER_NO)
-        .join(in_role(customers, "buyer"), "buyer_id", "left")
-        .join(in_role(customers, "supplier"), "supplier_id", "left")
-    )
-    line_orders = sieve(orders.select(ORDER_NO, "order_id"), lines, ORDER_NO)
-    loaded_lines = (
-        sieve(tables.read(CORE_ORDER_LINE), line_orders, "order_id")
-        .join(line_orders, "order_id")
-        .join(tables.read(CORE_PRODUCT), "product_id", "left")
+    orders = orders_named_in(tables.read(CORE_ORDER), headers, lines)
+    customers = tables.read(CORE_CUSTOMER)
+    loaded_headers = orders
+    for role in ("buyer", "supplier"):
+        loaded_headers = loaded_headers.join(in_role(customers, role), f"{role}_id", "left")
+    loaded_lines = lines_of(orders, tables.read(CORE_ORDER_LINE)).join(
+        tables.read(CORE_PRODUCT), "product_id", "left"
     )
     header_fields = {name: name for name in ("order_date", "buyer_code", "supplier_code")}
     header_fields["currency"] = f"coalesce(currency, {DEFAULT_CURRENCY})"

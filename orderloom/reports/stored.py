@@ -19,6 +19,7 @@ from orderloom.schema import (
     Field,
     Table,
 )
+from orderloom.sources.filesystem import FileSystem
 from orderloom.sources.scratch import materialize, scratch_folder
 from orderloom.warehouse.star import dated_orders, wide_sales
 from orderloom.warehouse.store import Tables, Warehouse, open_tables, open_trial
@@ -68,8 +69,8 @@ def export_sales(tables: Tables, folder: str, months: Collection[date] | None =
     exported months are replaced.
     """
     extract = _in_months(wide_sales(tables), months).select(*_EXTRACT_COLUMNS)
-    writer = extract.hint("rebalance", "order_month").write.partitionBy("order_month")
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(folder)
+    with FileSystem(tables.spark, folder).revising(folder) as draft:
+        extract.hint("rebalance", "order_month").write.partitionBy("order_month").parquet(draft)
     return tables.spark.read.schema(extract.schema).parquet(folder).select(*_EXTRACT_COLUMNS)
 
 

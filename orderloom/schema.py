@@ -6,6 +6,7 @@ from dataclasses import dataclass, replace
 
 from orderloom.functions.sql import NET_AMOUNT, literal
 
+ORDER_NO = "external_order_no"
 DECIMAL = "decimal(18,4)"
 DEFAULT_CURRENCY = literal("EUR")
 DEFAULT_UOM = literal("EA")
@@ -61,6 +62,12 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"{field.name} {field.type}" for field in self.fields)
 
+    @property
+    def id_owners(self) -> dict[str, Table]:
+        """Each column that holds surrogate ids, with the table whose ids they are."""
+        own = {self.id_column: self} if self.id_column else {}
+        return own | {key.column: key.target for key in self.foreign_keys}
+
     def extended(self, *fields: Field) -> Table:
         """The same stored table, seen with further columns."""
         return replace(self, fields=self.fields + fields)
@@ -114,15 +121,13 @@ STG_ORDER_HEADER = Table(
     "stg_order_header",
     "stg",
     (
-        Field(
-            "external_order_no", "string", required=True, max_length=64, csv_name="ExternalOrderNo"
-        ),
+        Field(ORDER_NO, "string", required=True, max_length=64, csv_name="ExternalOrderNo"),
         Field("order_date", "date", required=True, csv_name="OrderDate"),
         Field("buyer_code", "string", required=True, max_length=50, csv_name="BuyerCode"),
         Field("supplier_code", "string", max_length=50, csv_name="SupplierCode"),
         Field("currency", "string", max_length=3, csv_name="Currency"),
     ),
-    natural_key=("external_order_no",),
+    natural_key=(ORDER_NO,),
     csv_name="OrderHeader.csv",
 )
 
@@ -130,15 +135,13 @@ STG_ORDER_LINE = Table(
     "stg_order_line",
     "stg",
     (
-        Field(
-            "external_order_no", "string", required=True, max_length=64, csv_name="ExternalOrderNo"
-        ),
+        Field(ORDER_NO, "string", required=True, max_length=64, csv_name="ExternalOrderNo"),
         Field("line_no", "int", required=True, csv_name="LineNo"),
         Field("sku", "string", required=True, max_length=64, csv_name="SKU"),
         Field("quantity", DECIMAL, required=True, csv_name="Quantity"),
         Field("unit_price", DECIMAL, csv_name="UnitPrice"),
     ),
-    natural_key=("external_order_no", "line_no"),
+    natural_key=(ORDER_NO, "line_no"),
     csv_name="OrderLine.csv",
 )
 
@@ -205,7 +208,7 @@ CORE_ORDER = Table(
     "core",
     (
         Field("order_id", "bigint", required=True),
-        Field("external_order_no", "string", required=True, max_length=64),
+        Field(ORDER_NO, "string", required=True, max_length=64),
         Field("order_date", "date", required=True),
         Field("buyer_id", "bigint", required=True),
         Field("supplier_id", "bigint"),
@@ -213,7 +216,7 @@ CORE_ORDER = Table(
         Field("status", "string", required=True, max_length=32, default=literal("RECEIVED")),
         Field("created_at", "timestamp", required=True, default=NOW),
     ),
-    natural_key=("external_order_no",),
+    natural_key=(ORDER_NO,),
     id_column="order_id",
     foreign_keys=(
         ForeignKey("buyer", "buyer_id", CORE_CUSTOMER),

@@ -10,6 +10,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -22,6 +23,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_STREAMED_BYTES_PER_CORE = 256 * 2**20
+
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Results are the same in any other session."""
@@ -29,6 +32,12 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     return builder.config(map=SETTINGS | (settings or {})).getOrCreate()
 
 
+def file_stream(spark: SparkSession, schema: str) -> DataStreamReader:
+    """A reader of arriving files that works off a backlog in batches sized to the cluster."""
+    batch_bytes = _STREAMED_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
+
+
 def single_row(spark: SparkSession, **values: object) -> DataFrame:
     """One row with a column for each keyword, made without starting a Python worker."""
     columns = (F.lit(value).alias(name) for name, value in values.items())

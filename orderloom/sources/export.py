@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.schema import Table
+from orderloom.session import file_stream
 
 
 def conform(rows: DataFrame, table: Table) -> DataFrame:
@@ -34,9 +35,8 @@ class Export:
         rows = self.spark.read.schema(exported.ddl).parquet(self.folder_of(table))
         return rows if exported == table else conform(rows, table)
 
-    def stream(self, table: Table, **options: str) -> DataFrame:
-        """The table's files as a stream; ``options`` are those of Spark's file source."""
+    def stream(self, table: Table) -> DataFrame:
+        """The table's files as a stream."""
         # The file source insists on a folder unless it is given a pattern.
         pattern = f"{self.location}/{{{table.name}.parquet}}"
-        reader = self.spark.readStream.schema(table.as_exported().ddl).options(**options)
-        return conform(reader.parquet(pattern), table)
+        return conform(file_stream(self.spark, table.as_exported().ddl).parquet(pattern), table)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -22,7 +23,7 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
-    def names_in(self, folder: str, prefix: str) -> list[str]:
+    def names_in(self, folder: str, prefix: str = "") -> list[str]:
         """The sorted names in a folder that start with ``prefix``; none if it does not exist."""
         if not self.exists(folder):
             return []
@@ -59,3 +60,21 @@ class FileSystem:
         self._hadoop.mkdirs(destination.getParent())
         if not self._hadoop.rename(self._path(source), destination):
             raise OSError(f"Could not rename {source} to {target}")
+
+    @contextmanager
+    def revising(self, folder: str) -> Iterator[str]:
+        """Give a hidden folder to write to, whose entries are swapped in if the block succeeds."""
+        revision = f"{folder}/_revisions/{uuid.uuid4().hex}"
+        yield f"{revision}/new"
+        self.swap_in(revision, folder)
+
+    def swap_in(self, revision: str, folder: str) -> None:
+        """Move the entries of ``<revision>/new`` into a folder, one by one.
+
+        Those that they replace are kept in ``<revision>/old``. A broken-off swap can be repeated.
+        """
+        for name in self.names_in(f"{revision}/new"):
+            if not name.startswith(("_", ".")):
+                if self.exists(f"{folder}/{name}"):
+                    self.rename(f"{folder}/{name}", f"{revision}/old/{name}")
+                self.rename(f"{revision}/new/{name}", f"{folder}/{name}")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.sql import literal, named
 from orderloom.functions.text import decode_utf8
+from orderloom.session import file_stream
 from orderloom.sources.filesystem import FileSystem
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -17,10 +18,8 @@ def _files_below(
 ) -> DataFrame:
     """Matching files at any depth, with their ``relative_path`` below the folder."""
     root = FileSystem(spark, folder).qualified(folder).rstrip("/")
-    reader = (spark.readStream if as_stream else spark.read).format("binaryFile")
-    files = reader.load(
-        root, schema=_BINARY_FILE, pathGlobFilter=name_pattern, recursiveFileLookup=True
-    )
+    reader = file_stream(spark, _BINARY_FILE) if as_stream else spark.read
+    files = reader.load(root, "binaryFile", pathGlobFilter=name_pattern, recursiveFileLookup=True)
     return files.selectExpr("*", f"substring(path, {len(root) + 2}) AS relative_path")
 
 

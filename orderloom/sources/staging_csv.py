@@ -9,6 +9,8 @@ from orderloom.schema import Table
 _DIALECT = {
     "header": "true",
     "escape": '"',
+    # Left at its default, this is NUL, which the reader then drops from quoted values.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -18,13 +20,10 @@ _RECORDS_PER_PART = 2_000_000
 
 
 def write_staging_csv(rows: DataFrame, table: Table, folder: str) -> None:
-    """Write one staging table's data set into ``folder``, in place of an earlier one.
-
-    Null and the empty string both become an empty field.
-    """
+    """Write one staging table's data set into a folder. Null and '' both become an empty field."""
     fields = [f"nullif(CAST({f.name} AS STRING), '') AS {f.csv_name}" for f in table.fields]
     writer = rows.selectExpr(*fields).write.options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_PART)
-    writer.mode("overwrite").csv(f"{folder}/{table.csv_name}")
+    writer.csv(f"{folder}/{table.csv_name}")
 
 
 def read_staging_csv(spark: SparkSession, table: Table, folder: str) -> DataFrame:

@@ -12,14 +12,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.edi.orders import accepted
-from orderloom.edi.segments import IS_EDI_FILE
 from orderloom.functions.sql import first_case, literal, named, struct_of
 from orderloom.operators.keys import INSERTED
 from orderloom.operators.layout import sieve
 from orderloom.operators.versions import first_per_key, one_per_key
 from orderloom.plans.dimensions import add_missing
-from orderloom.plans.edi_load import SALES_FACT_COLUMNS, parse_once, quarantine_unfit, staging_rows
-from orderloom.plans.facts import ORDER_NO, with_party_ids
+from orderloom.plans.edi_load import (
+    SALES_FACT_COLUMNS,
+    parsed_for_loading,
+    quarantine_unfit,
+    staging_rows,
+)
+from orderloom.plans.facts import with_party_ids
 from orderloom.schema import (
     CORE_CUSTOMER,
     CORE_ORDER,
@@ -27,6 +31,7 @@ from orderloom.schema import (
     CORE_PRODUCT,
     CUSTOMERS,
     EDI_FILES,
+    ORDER_NO,
     PRODUCTS,
     STG_CUSTOMER,
     STG_ORDER_HEADER,
@@ -38,6 +43,7 @@ from orderloom.schema import (
 from orderloom.session import run_together
 from orderloom.sources.scratch import materialize
 from orderloom.streaming.runner import start_stream
+from orderloom.warehouse.history import lines_of, orders_named_in
 from orderloom.warehouse.runs import logged_run
 from orderloom.warehouse.star import wide_sales
 from orderloom.warehouse.store import Warehouse, open_trial
@@ -56,17 +62,16 @@ def start_edi_load(
 
     def write(arrived: DataFrame, label: str) -> None:
         with logged_run(warehouse):
-            load_arrived_files(warehouse, arrived, label)
+            _load_parsed_files(warehouse, arrived, label)
 
-    return start_stream(warehouse, "edi_load", files.where(IS_EDI_FILE), write, every)
+    return start_stream(warehouse, "edi_load", parsed_for_loading(files), write, every)
 
 
-def load_arrived_files(warehouse: Warehouse, files: DataFrame, label: str) -> None:
+def _load_parsed_files(warehouse: Warehouse, parsed: DataFrame, label: str) -> None:
     """Load one batch of files. Calling this again with the same label completes or repeats it."""
     orders_done, lines_done = (
         warehouse.finish_write(table, label) for table in (SOURCED_ORDER, SOURCED_LINE)
     )
-    parsed = parse_once(files)
     rows = staging_rows(parsed, "received_at")
     rows[STG_ORDER_LINE], *_ = run_together(
         warehouse.spark,
@@ -106,13 +111,13 @@ def _store_orders(warehouse: Warehouse, headers: DataFrame, label: str) -> None:
 
 
 def _store_lines(warehouse: Warehouse, lines: DataFrame, label: str) -> None:
-    orders = sieve(warehouse.read(CORE_ORDER).select(ORDER_NO, "order_id"), lines, ORDER_NO)
+    orders = orders_named_in(warehouse.read(CORE_ORDER).select(ORDER_NO, "order_id"), lines)
     offered = (
         first_per_key(lines.drop("reason"), STG_ORDER_LINE.natural_key, _RANK)
         .join(orders, ORDER_NO)
         .join(warehouse.read(CORE_PRODUCT).select("sku", "product_id"), "sku")
     )
-    stored = sieve(warehouse.read_with_parts(SOURCED_LINE), orders, "order_id")
+    stored = lines_of(orders, warehouse.read_with_parts(SOURCED_LINE))
     _keep_earliest(warehouse, SOURCED_LINE, offered, stored, label)
 
 

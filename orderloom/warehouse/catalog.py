@@ -54,6 +54,13 @@ def deploy(warehouse: Warehouse) -> None:
         _create_view(spark, warehouse.namespace("core"), view, net_amount="net_amount")
 
 
+def open_deployed(spark: SparkSession, warehouse_location: str) -> Warehouse:
+    """The warehouse at a location, with its tables and views in place."""
+    warehouse = Warehouse(spark, warehouse_location)
+    deploy(warehouse)
+    return warehouse
+
+
 def take_over(warehouse: Warehouse, source: Tables) -> None:
     """Fill each table that was never written from the source's table, without validation."""
     missing = [table for table in WAREHOUSE_TABLES if not warehouse.is_written(table)]

@@ -10,18 +10,21 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Collection, Sequence
+from functools import reduce
+from pyspark.sql import DataFrame, Observation, SparkSession
 
-from pyspark.sql import DataFrame, SparkSession
-
-from orderloom.functions.sql import literal
+from orderloom.functions.sql import literal, named
 from orderloom.operators.keys import Outcomes, number_inserts
-from orderloom.schema import CORE_TABLES, Field, Table
+from orderloom.schema import Field, Table
+from orderloom.session import file_stream
 from orderloom.sources.export import Export, conform
 from orderloom.sources.filesystem import FileSystem
 from orderloom.sources.scratch import scratch_folder
 
 PART = Field("part", "string")
 
+_HIGHEST_ID = "_highest_id-"
+
 
 class Warehouse:
     """The tables stored under one location, whose last name prefixes its catalog namespaces."""
@@ -70,28 +73,18 @@ class Warehouse:
             return self.spark.sql(f"SELECT {nulls} LIMIT 0")
         return self.spark.read.schema(parted.ddl).parquet(folder)
 
-    def stream(self, table: Table, **options: str) -> DataFrame:
+    def stream(self, table: Table) -> DataFrame:
         """The parts of an append-only table as a stream."""
         folder = self.folder_of(table)
         self.files.make_folder(folder)
-        reader = self.spark.readStream.schema(table.ddl).options(**options)
-        return reader.parquet(folder, recursiveFileLookup=True)
+        return file_stream(self.spark, table.ddl).parquet(folder, recursiveFileLookup=True)
 
     def highest_id(self, table: Table) -> int:
         """The greatest id that the table holds or that another table points to, at least 0.
 
-        Ids above it cannot capture a dangling foreign key.
+        Ids above it cannot capture a dangling foreign key. Writes note it, so no table is read.
         """
-        holders = [(table, [table.id_column])] + [
-            (other, [key.column for key in other.foreign_keys if key.target.name == table.name])
-            for other in CORE_TABLES
-        ]
-        ids = None
-        for holder, columns in holders:
-            if columns and self.is_written(holder):
-                held = self.read(holder).selectExpr(f"greatest(0L, {', '.join(columns)}) AS id")
-                ids = held if ids is None else ids.union(held)
-        return 0 if ids is None else ids.selectExpr("coalesce(max(id), 0)").first()[0]
+        return self._noted_id(table)
 
     def assign_ids(self, table: Table, rows: DataFrame, order_by: Sequence[str] = ()) -> Outcomes:
         """Give the table's next ids to the rows whose ``outcome`` is ``inserted``."""
@@ -100,7 +93,7 @@ class Warehouse:
     def append(self, table: Table, rows: DataFrame, label: str | None = None) -> None:
         """Add the rows as one part. Columns that they lack take their defaults."""
         draft = self._draft_folder(table)
-        conform(rows, table).write.parquet(draft)
+        self._write(table, conform(rows, table), draft)
         self.files.rename(draft, f"{self.folder_of(table)}/part={label or uuid.uuid4().hex}")
         self._tell_catalog(table)
 
@@ -108,7 +101,7 @@ class Warehouse:
         """Make the rows the table's whole content. They may be derived from the table itself."""
         draft = self._draft_folder(table)
         successor = self._version_folder(table, self._version(table) + 1)
-        conform(rows, table).write.parquet(f"{draft}/part={uuid.uuid4().hex}")
+        self._write(table, conform(rows, table), f"{draft}/part={uuid.uuid4().hex}")
         self.files.rename(draft, successor)
         self._tell_catalog(table)
 
@@ -123,7 +116,7 @@ class Warehouse:
         label = label or uuid.uuid4().hex
         draft = self._draft_folder(table)
         parted = conform(rows, table.extended(PART)).hint("rebalance", PART.name)
-        parted.write.partitionBy(PART.name).parquet(draft)
+        self._write(table, parted, draft, partition_by=PART.name)
         for part in emptied:
             self.files.make_folder(f"{draft}/part={part}")
         self.files.rename(draft, f"{self._revision_folder(table, label)}/new")
@@ -137,13 +130,32 @@ class Warehouse:
         folder, revision = self.folder_of(table), self._revision_folder(table, label)
         if not self.files.exists(f"{revision}/new"):
             return self.files.exists(f"{folder}/part={label}")
-        for part in self.files.names_in(f"{revision}/new", "part="):
-            if self.files.exists(f"{folder}/{part}"):
-                self.files.rename(f"{folder}/{part}", f"{revision}/old/{part}")
-            self.files.rename(f"{revision}/new/{part}", f"{folder}/{part}")
+        self.files.swap_in(revision, folder)
         self._tell_catalog(table)
         return True
 
+    def _write(
+        self, table: Table, rows: DataFrame, draft: str, partition_by: str | None = None
+    ) -> None:
+        """Write a draft, and note the highest ids in it before any reader can see them."""
+        highest = Observation()
+        maxima = named(**{column: f"coalesce(max({column}), 0)" for column in table.id_owners})
+        observed = rows.observe(highest, *maxima) if maxima else rows
+        observed.write.parquet(draft, partitionBy=partition_by)
+        for column, owner in table.id_owners.items():
+            self._note_id(owner, highest.get[column])
+
+    def _note_id(self, table: Table, value: int) -> None:
+        """Raise the table's highest id, which is kept in the name of an empty folder."""
+        note, known = f"{self._home(table)}/{_HIGHEST_ID}", self._noted_id(table)
+        if value > known:
+            self.files.make_folder(f"{note}{known}")
+            self.files.rename(f"{note}{known}", f"{note}{value}")
+
+    def _noted_id(self, table: Table) -> int:
+        notes = self.files.names_in(self._home(table), _HIGHEST_ID)
+        return max((int(note.removeprefix(_HIGHEST_ID)) for note in notes), default=0)
+
     def _home(self, table: Table) -> str:
         return f"{self.location}/{table.layer}/{table.name}"
 
@@ -177,7 +189,7 @@ class TrialWarehouse(Warehouse):
     def __init__(self, source: Tables, tables: Collection[Table] = ()):
         super().__init__(source.spark, scratch_folder(source.spark, "trial"))
         self.source = source
-        self._inherited = {table.name for table in tables}
+        self._inherited = {table.name: table for table in tables}
 
     def is_written(self, table: Table) -> bool:
         return self._inherits(table) or super().is_written(table)
@@ -188,6 +200,16 @@ class TrialWarehouse(Warehouse):
         inherited = self.source.read(table)
         return inherited.union(super().read(table)) if super().is_written(table) else inherited
 
+    def highest_id(self, table: Table) -> int:
+        """As for any warehouse, except that the source's tables have to be searched for it."""
+        searches = [
+            self.source.read(holder).selectExpr(f"greatest(0L, {', '.join(columns)}) AS id")
+            for holder in self._inherited.values()
+            if (columns := [c for c, owner in holder.id_owners.items() if owner.name == table.name])
+        ]
+        found = searches and reduce(DataFrame.union, searches).selectExpr("max(id)").first()[0]
+        return max(found or 0, super().highest_id(table))
+
     def _inherits(self, table: Table) -> bool:
         return table.name in self._inherited and self._version(table) == 0
 

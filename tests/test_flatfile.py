@@ -10,6 +10,7 @@ from orderloom.flatfile.checks import CSV_RECORDS
 from orderloom.flatfile.records import split_records, value_faults
 from orderloom.plans.csv_load import STAGING_REPORT, stage_csv_files
 from orderloom.schema import CSV_FILES, STG_CUSTOMER, STG_ORDER_LINE, STG_PRODUCT
+from orderloom.sources.filesystem import FileSystem
 from orderloom.sources.inbox import read_csv_folder
 from orderloom.sources.staging_csv import read_staging_csv, write_staging_csv
 from orderloom.warehouse.quarantine import quarantine_of
@@ -19,9 +20,10 @@ from tests.comparing import tuples
 
 def awkward_customers(count):
     random = Random(2)
-    pieces = ["a", "𝄞", " ", ",", '"', '""', "\n", "\r\n", "\r", "\\", "#", "'"]
-    texts = ("".join(random.choices(pieces, k=random.randrange(4))) for _ in range(3 * count))
-    return [(f"{n:04}", *(next(texts) or None for _ in range(3))) for n in range(count)]
+    pieces = ["a", "𝄞", " ", ",", '"', '""', "\n", "\r\n", "\r", "\\", "#", "'", "\0", "\ufeff"]
+    texts = ("".join(random.choices(pieces, k=random.randrange(4))) for _ in range(4 * count))
+    rows = ((f"{next(texts)}{n}", *(next(texts) or None for _ in range(3))) for n in range(count))
+    return sorted(rows)
 
 
 def test_records_are_split_as_python_writes_them(spark):
@@ -34,8 +36,9 @@ def test_records_are_split_as_python_writes_them(spark):
 
 def test_written_values_survive_both_readers(spark, tmp_path):
     customers = awkward_customers(500)
-    write_staging_csv(frame(spark, STG_CUSTOMER, [("old", "old")]), STG_CUSTOMER, str(tmp_path))
-    write_staging_csv(frame(spark, STG_CUSTOMER, customers), STG_CUSTOMER, str(tmp_path))
+    for rows in ([("old", "old")], customers):
+        with FileSystem(spark, str(tmp_path)).revising(str(tmp_path)) as draft:
+            write_staging_csv(frame(spark, STG_CUSTOMER, rows), STG_CUSTOMER, draft)
     assert tuples(read_staging_csv(spark, STG_CUSTOMER, str(tmp_path))) == customers
     records = split_records(read_csv_folder(spark, str(tmp_path))).where("record_no > 0")
     assert sorted(tuple(record.texts) for record in records.collect()) == customers
