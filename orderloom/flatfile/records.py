@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.sql import first_case, literal, named
 from orderloom.functions.text import to_type
-from orderloom.operators.layout import computed_once
+from orderloom.operators.layout import computed_once, spread
 from orderloom.schema import STAGING_TABLES, Field, Table
 
 FILE_KEY = ["folder", "file_name"]
@@ -89,7 +89,7 @@ def split_records(files: DataFrame) -> DataFrame:
     ``record_count`` and with the first unknown or repeated name as ``header_fault``.
     """
     records = (
-        _chunks(files.where(F.col("file_name").isin(_CSV_NAMES)))
+        _chunks(spread(files.where(F.col("file_name").isin(_CSV_NAMES))))
         .selectExpr("*", "posexplode_outer(chunk) AS (before, record)")
         .selectExpr(
             "*",

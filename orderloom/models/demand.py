@@ -43,10 +43,8 @@ def forecast_demand(demand: DataFrame, first_month: int, horizon: int) -> DataFr
     seasons = _seasonal_factors(dict(history.groupBy("month").sum("lines").collect()))
     settings = list(product(_DECAYS, _SHRINKS))
     rehearsal = _smoothed(history, seasons, first_month - horizon, horizon, _DECAYS)
-    errors = rehearsal.selectExpr(
-        *(f"sum(CAST(abs({_forecast(*s)} - actual) AS DECIMAL(28,4)))" for s in settings)
-    ).first()
-    _, (decay, shrink) = min(zip((error or 0 for error in errors), settings))
+    errors = rehearsal.selectExpr(*(f"sum(abs({_forecast(*s)} - actual))" for s in settings))
+    _, (decay, shrink) = min(zip((round(error or 0, 3) for error in errors.first()), settings))
     return _smoothed(demand, seasons, first_month, horizon, (decay,)).selectExpr(
         "product_id", "month", "actual", "latest", f"{_forecast(decay, shrink)} AS forecast"
     )
@@ -71,12 +69,11 @@ def _smoothed(
     sums, levels = {}, {}
     for decay in decays:
         tag, weight = _DECAYS.index(decay), f"pow({decay}, {first - 1} - month) / {season}"
-        # Decimal sums do not depend on the order of their terms, so forecasts are repeatable.
         for measure in ("quantity", "lines"):
-            sums[f"{measure}_{tag}"] = f"sum(CAST({measure} * {weight} AS DECIMAL(38,9))) {earlier}"
+            sums[f"{measure}_{tag}"] = f"sum({measure} * {weight}) {earlier}"
         months_weighed = f"(1 - pow({decay}, {first} - since)) / (1 - {decay}D)"
         levels[f"rate_{tag}"] = f"{season} * lines_{tag} / ({months_weighed})"
-        levels[f"size_{tag}"] = f"coalesce(try_divide(double(quantity_{tag}), lines_{tag}), 0)"
+        levels[f"size_{tag}"] = f"coalesce(try_divide(quantity_{tag}, lines_{tag}), 0)"
 
     def quantity_in(month: int) -> str:
         return f"coalesce(sum(quantity) FILTER (WHERE month = {month}), 0)"
@@ -94,8 +91,9 @@ def _smoothed(
 
 
 def _forecast(decay: float, shrink: float) -> str:
+    """The expected lines, less the shrink, times their usual quantity, to four decimals."""
     tag = _DECAYS.index(decay)
-    return f"greatest(rate_{tag} - {shrink}D, 0) * size_{tag}"
+    return f"rint(1e4 * greatest(rate_{tag} - {shrink}D, 0) * size_{tag}) / 1e4"
 
 
 def forecast_product_demand(spark: SparkSession, location: str, horizon: int = 3) -> DataFrame:

@@ -22,6 +22,8 @@ _CITIES = ["Ulm", "Ulm", "Ulm", "ulm", "", None]
 _COUNTRIES = ["DE", "DE", "de", "DEU", None]
 _QUANTITIES = ["1", "2", "2.5", "0", "-1", "0.0001", "9999999999.9999"]
 _PRICES = ["0.125", "0.125", "0.625", "0.025", "10", "1000", "0", "-0.005", None]
+# Orders with one buyer and date, which only their lines can tell apart.
+_TWIN_ORDERS = range(200, 225)
 _GAPS = ["", "", "\n", "\r\n", "\n  ", " ", " \t", "'", " ' "]
 _ODD_NUMBERS = [" 7 ", "+.5", "5.", "1e2", "1E-5", "0.00005", "2,5", "", "nan", "1_0", "1e14", "٣"]
 _ODD_DATES = ["690101", "680229", "20260131", "00010101", "00000101", "20260230", "2026011", ""]
@@ -130,7 +132,8 @@ class _Maker(Random):
 
     def core_order(self) -> list[tuple]:
         parties = [1, 1, 1, 1, 2, 155, *range(1, 90, 3)]
-        return [
+        alike = [(n, f"T{n}", DAY, 1, None, None, "RECEIVED", minutes(n % 3)) for n in _TWIN_ORDERS]
+        return alike + [
             (2 * n + 1, number, self.day())
             + self.row(parties, [*parties, *[None] * 20], ["EUR", "CHF", None], ["RECEIVED"])
             + (self.moment(),)
@@ -144,6 +147,9 @@ class _Maker(Random):
             for line_no, product_id in enumerate(products, start=1):
                 amounts = (1, None) if len(products) == 1 else self.row(_QUANTITIES, _PRICES)
                 lines.append((len(lines) + 5, order_id, line_no, product_id, *amounts))
+        for order_id in _TWIN_ORDERS:
+            for line_no in range(self.randrange(4)):
+                lines.append((len(lines) + 5, order_id, line_no, 1, 1, self.choice([0, None])))
         return lines
 
     def stg_order_header(self) -> list[tuple]:
