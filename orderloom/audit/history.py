@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.operators.ordered import with_preceding
 from orderloom.plans.upserts import CALL_FAULT
 from orderloom.schema import CORE_CUSTOMER, UPSERT_CALLS, Field, Table
-from orderloom.warehouse.store import open_trial
+from orderloom.warehouse.store import Warehouse, open_trial
 
 CUSTOMER_HISTORY = Table(
     "customer_history",
@@ -49,9 +49,13 @@ def customer_versions(customers: DataFrame, calls: DataFrame) -> DataFrame:
     )
 
 
+def store_customer_history(warehouse: Warehouse, customers: DataFrame, calls: DataFrame) -> None:
+    """Rebuild ``CUSTOMER_HISTORY`` from the customers as they were before the calls."""
+    warehouse.replace(CUSTOMER_HISTORY, customer_versions(customers, calls))
+
+
 def customer_history(spark: SparkSession, location: str) -> DataFrame:
     """Rebuild and store the versions of every customer, each with the time in which it held."""
-    warehouse = open_trial(spark, location, CORE_CUSTOMER, UPSERT_CALLS)
-    versions = customer_versions(warehouse.read(CORE_CUSTOMER), warehouse.read(UPSERT_CALLS))
-    warehouse.replace(CUSTOMER_HISTORY, versions)
+    warehouse = open_trial(spark, location)
+    store_customer_history(warehouse, *map(warehouse.source.read, (CORE_CUSTOMER, UPSERT_CALLS)))
     return warehouse.read(CUSTOMER_HISTORY)

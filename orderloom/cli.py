@@ -20,17 +20,45 @@ from orderloom.plans.edi_load import load_edi_folder, parse_edi_folder
 from orderloom.plans.upserts import apply_calls, upsert_customer, upsert_product
 from orderloom.quality.constraints import check_constraints
 from orderloom.reports.stored import export_sales, refresh_monthly_sales
-from orderloom.schema import CUSTOMERS, EDI_FILES, PRODUCTS, STAGING_TABLES, UPSERT_CALLS
+from orderloom.schema import (
+    CORE_ORDER,
+    CORE_ORDER_LINE,
+    CUSTOMERS,
+    EDI_FILES,
+    PRODUCTS,
+    RUN_LOG,
+    STAGING_TABLES,
+    UPSERT_CALLS,
+)
 from orderloom.session import build_session
 from orderloom.sources.inbox import read_csv_folder, read_edi_folder
 from orderloom.sources.scratch import materialize
+from orderloom.streaming.alerts import start_run_alerts
+from orderloom.streaming.inbox import (
+    start_hourly_intake,
+    start_resend_filter,
+    start_sender_sessions,
+)
+from orderloom.streaming.master_data import start_master_upserts
 from orderloom.streaming.orders import start_edi_load
+from orderloom.streaming.runner import wait_for
+from orderloom.streaming.sales import start_daily_supplier_sales
 from orderloom.warehouse.catalog import inventory, open_deployed, take_over
 from orderloom.warehouse.quarantine import quarantine_summary
 from orderloom.warehouse.store import Warehouse, open_tables
 
 _ROWS_SHOWN = 50
 
+# Each stream with the tables that it follows.
+_STREAMS = {
+    "master-upserts": (start_master_upserts, UPSERT_CALLS),
+    "hourly-intake": (start_hourly_intake, EDI_FILES),
+    "resend-filter": (start_resend_filter, EDI_FILES),
+    "sender-sessions": (start_sender_sessions, EDI_FILES),
+    "daily-supplier-sales": (start_daily_supplier_sales, CORE_ORDER, CORE_ORDER_LINE),
+    "run-alerts": (start_run_alerts, RUN_LOG),
+}
+
 
 def _show(rows: DataFrame) -> None:
     rows.show(_ROWS_SHOWN, truncate=False)
@@ -104,6 +132,13 @@ def _watch(spark: SparkSession, inbox: str, warehouse: str, every: str | None) -
     start_edi_load(open_deployed(spark, warehouse), files, every).awaitTermination()
 
 
+def _stream(spark: SparkSession, name: str, source: str, warehouse: str, every: str | None) -> None:
+    """Keep a table current from the growing tables of an export or a warehouse."""
+    start, *tables = _STREAMS[name]
+    inputs = map(open_tables(spark, source).stream, tables)
+    wait_for(start(open_deployed(spark, warehouse), *inputs, every))
+
+
 def _upsert_customer(spark: SparkSession, warehouse: str, **customer: str | None) -> None:
     """Create or overwrite one customer."""
     upsert_customer(open_deployed(spark, warehouse), **customer)
@@ -178,7 +213,13 @@ def _parser() -> argparse.ArgumentParser:
     command(_append, "warehouse")
     command(_first_fill, "warehouse")
     command(_backfill, "inbox", "warehouse")
-    command(_watch, "inbox", "warehouse").add_argument("--every", help="such as '1 minute'")
+
+    stream = command(_stream)
+    stream.add_argument("name", choices=_STREAMS)
+    stream.add_argument("source")
+    stream.add_argument("warehouse")
+    for streaming in (command(_watch, "inbox", "warehouse"), stream):
+        streaming.add_argument("--every", help="keep running, at an interval such as '1 minute'")
 
     customer = command(_upsert_customer, "warehouse", "code", "name")
     customer.add_argument("--city")

@@ -113,7 +113,8 @@ def _lines() -> str:
     item_number = literal(r"\A[^+']*\+[^+']*\+([^+:']*)")
 
     def amount(prefix: str) -> str:
-        stated = f"transform({seg.values('line', prefix, ':')}, item -> {to_decimal('item')})"
+        number = f"IF(is_unusual, {to_decimal('item')}, CAST(item AS {DECIMAL}))"
+        stated = f"transform({seg.values('line', prefix, ':')}, item -> {number})"
         return f"coalesce(try_element_at({stated}, -1), 0)"
 
     return f"""transform({seg.groups("segments", seg.LINE)}, (line, before) -> struct(

@@ -21,6 +21,11 @@ def literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def doubles(numbers: Iterable[float]) -> str:
+    """The numbers as a SQL array of doubles, without loss of precision."""
+    return f"array({', '.join(f'{number!r}D' for number in numbers)})"
+
+
 def struct_of(columns: Iterable[str]) -> str:
     """A struct of the columns. Structs compare field by field, with null equal to null."""
     return f"struct({', '.join(columns)})"

@@ -7,12 +7,13 @@ forecasting the last months before the forecast itself. Only a few dozen totals
 
 from __future__ import annotations
 
-from itertools import product
+from collections.abc import Sequence
 from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.functions.sql import named
+from orderloom.functions.sql import doubles, named
+from orderloom.operators.layout import computed_once
 from orderloom.schema import CORE_ORDER
 from orderloom.sources.scratch import materialize
 from orderloom.warehouse.star import sales_lines
@@ -27,10 +28,18 @@ _MONTH_NO = "12 * year(order_date) + month(order_date) - 1"
 
 
 def monthly_demand(tables: Tables) -> DataFrame:
-    """The ``quantity`` and the number of ``lines`` ordered of each product in each ``month``."""
-    ordered = sales_lines(tables).where("quantity > 0")
-    by_month = ordered.groupBy("product_id", *named(month=_MONTH_NO))
-    return by_month.agg(*named(quantity="sum(quantity)", lines="count(*)"))
+    """Each product's ``months``, in order, with the quantity and the number of lines ordered.
+
+    The calendar bounds this array, however many lines a product has.
+    """
+    return (
+        sales_lines(tables)
+        .where("quantity > 0")
+        .groupBy("product_id", *named(month=_MONTH_NO))
+        .agg(*named(quantity="sum(quantity)", lines="count(*)"))
+        .groupBy("product_id")
+        .agg(*named(months="sort_array(collect_list(struct(month, quantity, lines)))"))
+    )
 
 
 def forecast_demand(demand: DataFrame, first_month: int, horizon: int) -> DataFrame:
@@ -39,15 +48,15 @@ def forecast_demand(demand: DataFrame, first_month: int, horizon: int) -> DataFr
     Months are counted from January of year 0. Each product with earlier demand gets its
     ``forecast`` per ``month``, next to the ``actual`` demand and the ``latest`` one before.
     """
-    history = demand.where(f"month < {first_month}")
+    history = demand.selectExpr("inline(months)").where(f"month < {first_month}")
     seasons = _seasonal_factors(dict(history.groupBy("month").sum("lines").collect()))
-    settings = list(product(_DECAYS, _SHRINKS))
-    rehearsal = _smoothed(history, seasons, first_month - horizon, horizon, _DECAYS)
-    errors = rehearsal.selectExpr(*(f"sum(abs({_forecast(*s)} - actual))" for s in settings))
-    _, (decay, shrink) = min(zip((round(error or 0, 3) for error in errors.first()), settings))
-    return _smoothed(demand, seasons, first_month, horizon, (decay,)).selectExpr(
-        "product_id", "month", "actual", "latest", f"{_forecast(decay, shrink)} AS forecast"
+    rehearsal = _forecasts(demand, seasons, first_month - horizon, horizon, _DECAYS, _SHRINKS)
+    errors = rehearsal.groupBy("decay", "shrink").agg(
+        *named(error="round(sum(abs(forecast - actual)), 3)")
     )
+    ranked = errors.select("error", "decay", "shrink").collect()
+    _, decay, shrink = min(ranked, default=(0, _DECAYS[0], _SHRINKS[0]))
+    return _forecasts(demand, seasons, first_month, horizon, [decay], [shrink])
 
 
 def _seasonal_factors(volumes: dict[int, int]) -> list[float]:
@@ -60,42 +69,42 @@ def _seasonal_factors(volumes: dict[int, int]) -> list[float]:
     return [fmean(seen) if seen else 1.0 for seen in ratios]
 
 
-def _smoothed(
-    demand: DataFrame, seasons: list[float], first: int, horizon: int, decays: tuple[float, ...]
+def _forecasts(
+    demand: DataFrame,
+    seasons: Sequence[float],
+    first: int,
+    horizon: int,
+    decays: Sequence[float],
+    shrinks: Sequence[float],
 ) -> DataFrame:
-    """Per product and coming month, for each decay, the expected lines and quantity per line."""
-    season = f"array({', '.join(f'{factor!r}D' for factor in seasons)})[month % 12]"
-    earlier = f"FILTER (WHERE month < {first})"
-    sums, levels = {}, {}
-    for decay in decays:
-        tag, weight = _DECAYS.index(decay), f"pow({decay}, {first - 1} - month) / {season}"
-        for measure in ("quantity", "lines"):
-            sums[f"{measure}_{tag}"] = f"sum({measure} * {weight}) {earlier}"
-        months_weighed = f"(1 - pow({decay}, {first} - since)) / (1 - {decay}D)"
-        levels[f"rate_{tag}"] = f"{season} * lines_{tag} / ({months_weighed})"
-        levels[f"size_{tag}"] = f"coalesce(try_divide(quantity_{tag}, lines_{tag}), 0)"
-
-    def quantity_in(month: int) -> str:
-        return f"coalesce(sum(quantity) FILTER (WHERE month = {month}), 0)"
-
-    actuals = f"array({', '.join(quantity_in(first + step) for step in range(horizon))})"
-    products = demand.groupBy("product_id").agg(
-        *named(since="min(month)", latest=quantity_in(first - 1), actuals=actuals, **sums)
+    """Under each setting: the lines to expect, less the shrink, times their usual quantity."""
+
+    def smoothed(measure: str) -> str:
+        weight = f"pow(decay, {first - 1} - m.month) / {doubles(seasons)}[m.month % 12]"
+        return f"aggregate(past, 0D, (total, m) -> total + m.{measure} * {weight})"
+
+    def quantity_in(month: str | int) -> str:
+        return f"coalesce(get(filter(months, m -> m.month = {month}), 0).quantity, 0)"
+
+    known = demand.where(f"months[0].month < {first}").selectExpr(
+        "*", f"filter(months, m -> m.month < {first}) AS past"
+    )
+    levels = computed_once(
+        known.selectExpr("*", f"explode({doubles(decays)}) AS decay"),
+        lines=smoothed("lines"),
+        quantity=smoothed("quantity"),
+        total_weight=f"(1 - pow(decay, {first} - months[0].month)) / (1 - decay)",
     )
+    coming = levels.selectExpr("*", f"explode(sequence({first}, {first + horizon - 1})) AS month")
+    expected_lines = f"{doubles(seasons)}[month % 12] * lines / total_weight"
+    forecast = f"greatest({expected_lines} - shrink, 0) * coalesce(try_divide(quantity, lines), 0)"
     return (
-        products.where(f"since < {first}")
-        .selectExpr("*", "posexplode(actuals) AS (step, actual)")
-        .selectExpr("*", f"{first} + step AS month")
-        .select("product_id", "month", "actual", "latest", *named(**levels))
+        coming.select("*", *named(actual=quantity_in("month"), latest=quantity_in(first - 1)))
+        .selectExpr("*", f"explode({doubles(shrinks)}) AS shrink")
+        .selectExpr("*", f"{forecast} AS forecast")
     )
 
 
-def _forecast(decay: float, shrink: float) -> str:
-    """The expected lines, less the shrink, times their usual quantity, to four decimals."""
-    tag = _DECAYS.index(decay)
-    return f"rint(1e4 * greatest(rate_{tag} - {shrink}D, 0) * size_{tag}) / 1e4"
-
-
 def forecast_product_demand(spark: SparkSession, location: str, horizon: int = 3) -> DataFrame:
     """Forecast the latest months from those before, next to the real and the naive figure."""
     tables = open_tables(spark, location)
@@ -104,7 +113,7 @@ def forecast_product_demand(spark: SparkSession, location: str, horizon: int = 3
     return forecast_demand(demand, last_month - horizon + 1, horizon).selectExpr(
         "product_id",
         "make_date(month DIV 12, month % 12 + 1, 1) AS order_month",
-        "actual AS actual_quantity",
-        "latest AS naive_quantity",
+        "CAST(actual AS DECIMAL(38,4)) AS actual_quantity",
+        "CAST(latest AS DECIMAL(38,4)) AS naive_quantity",
         "forecast AS forecast_quantity",
     )

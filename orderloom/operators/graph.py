@@ -10,7 +10,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from orderloom.functions.sql import named
+from orderloom.functions.sql import doubles, named
 from orderloom.sources.scratch import materialize, materialize_counted
 
 _STEPS_PER_WRITE = 5
@@ -110,8 +110,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     for _ in range(iterations):
         flowing = sum(mass.get(step, 0.0) * amount for step, amount in enumerate(added, start=1))
         added.insert(0, (1 - flowing) / max(node_count, 1))
-    weights = f"array({', '.join(f'{amount!r}D' for amount in added)})"
-    received = flows.groupBy("node").agg(*named(received=f"sum({weights}[step] * amount)"))
+    received = flows.groupBy("node").agg(*named(received=f"sum({doubles(added)}[step] * amount)"))
     return nodes.join(received, "node", "left").selectExpr(
         "node", "in_degree", f"{added[0]!r}D + coalesce(received, 0) AS rank"
     )

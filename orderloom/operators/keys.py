@@ -41,7 +41,9 @@ def number_inserts(
     shift them, and only one count per partition and outcome leaves the cluster.
     """
     is_insert = f"outcome = '{INSERTED}'"
-    inserts_first = rows.sortWithinPartitions(F.expr(f"NOT {is_insert}"), *order_by)
+    # Spark sorts much faster when the first sort key already tells most rows apart.
+    keys = [F.expr(f"IF({is_insert}, {column}, NULL)").asc_nulls_last() for column in order_by]
+    inserts_first = rows.sortWithinPartitions(*keys, F.expr(f"NOT {is_insert}"))
     placed, after = run_together(
         rows.sparkSession,
         lambda: materialize(inserts_first.withColumn("_position", F.monotonically_increasing_id())),

@@ -7,8 +7,14 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.sql import named, struct_of
 
-# The sieve's bitmap has at most this many 64-bit words, however large the batch is.
-_SIEVE_WORDS = 2**21
+# The sieve's bitmap, in 64-bit words, is sized to the session but never to the data.
+_SIEVE_WORDS_PER_PARTITION = 2**14
+_MAX_SIEVE_WORDS = 2**22
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the rows' session shuffles into."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def spread(files: DataFrame) -> DataFrame:
@@ -53,7 +59,8 @@ def sieved_out(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 
 
 def _probed(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    word = f"pmod(xxhash64({key}), {_SIEVE_WORDS}) AS _word"
+    words = _SIEVE_WORDS_PER_PARTITION * shuffle_partitions(rows)
+    word = f"pmod(xxhash64({key}), {min(words, _MAX_SIEVE_WORDS)}) AS _word"
     bit = f"shiftleft(1L, pmod(hash({key}), 64))"
     bitmap = batch.groupBy(F.expr(word)).agg(*named(_bits=f"bit_or({bit})"))
     probed = rows.selectExpr("*", word).join(F.broadcast(bitmap), "_word", "left")

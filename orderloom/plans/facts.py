@@ -53,7 +53,8 @@ def classify_headers(
         inserted="true",
     )
     resolved = with_party_ids(headers.join(loaded, ORDER_NO, "left"), customers)
-    return resolved.selectExpr("*", f"{outcome} AS outcome")
+    ids = ("order_id", "buyer_id", "supplier_id")
+    return resolved.selectExpr(*per, *STG_ORDER_HEADER.columns, *ids, f"{outcome} AS outcome")
 
 
 def classify_lines(
@@ -83,6 +84,7 @@ def classify_lines(
         .join(orders.selectExpr("*", "true AS order_known"), ORDER_NO, "left")
         .join(products.selectExpr("sku", "product_id", "true AS sku_known"), "sku", "left")
         .selectExpr("*", f"{outcome} AS outcome")
+        .drop("is_conflict", "is_taken", "order_known", "sku_known")
     )
 
 

@@ -15,6 +15,8 @@ from orderloom.warehouse.store import Warehouse
 
 # Any other outcome is a reason to quarantine the staged rows behind it.
 _IN_ORDER = (INSERTED, "updated", "already_loaded")
+# Up to this many refused keys are sent to the staged rows, which spares those a shuffle.
+_MAX_BROADCAST_KEYS = 500_000
 
 
 def insert_classified(
@@ -56,4 +58,6 @@ def quarantine_refused(
         key = [*per, *staging.natural_key]
         refused = outcomes.rows.where(F.col("outcome").isin(reasons))
         refused = refused.selectExpr(*key, "outcome AS reason")
+        if sum(outcomes.counts[reason] for reason in reasons) <= _MAX_BROADCAST_KEYS:
+            refused = F.broadcast(refused)
         quarantine(warehouse, staging, staged.drop("reason").join(refused, key))

@@ -20,6 +20,20 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
     )
 
 
+def read_parquet(
+    spark: SparkSession, path: str, table: Table, as_stream: bool = False
+) -> DataFrame:
+    """A Parquet file or folder under the table's declared schema, with its computed columns."""
+    exported = table.as_exported()
+    if as_stream:
+        # The file source insists on a folder unless it is given a pattern.
+        parent, slash, name = path.rstrip("/").rpartition("/")
+        rows = file_stream(spark, exported.ddl).parquet(f"{parent}{slash}{{{name}}}")
+    else:
+        rows = spark.read.schema(exported.ddl).parquet(path)
+    return rows if exported == table else conform(rows, table)
+
+
 class Export:
     """Read-only tables in a folder, read under their declared schemas."""
 
@@ -31,12 +45,7 @@ class Export:
         return f"{self.location}/{table.name}.parquet"
 
     def read(self, table: Table) -> DataFrame:
-        exported = table.as_exported()
-        rows = self.spark.read.schema(exported.ddl).parquet(self.folder_of(table))
-        return rows if exported == table else conform(rows, table)
+        return read_parquet(self.spark, self.folder_of(table), table)
 
     def stream(self, table: Table) -> DataFrame:
-        """The table's files as a stream."""
-        # The file source insists on a folder unless it is given a pattern.
-        pattern = f"{self.location}/{{{table.name}.parquet}}"
-        return conform(file_stream(self.spark, table.as_exported().ddl).parquet(pattern), table)
+        return read_parquet(self.spark, self.folder_of(table), table, as_stream=True)

@@ -1,18 +1,27 @@
-"""Folders of delivered files, read as one row per file."""
+"""Delivered files, read as one row per file.
+
+They lie in a folder or, where there are too many to list one by one, are packed into a Parquet
+table. A path that ends in ``.parquet`` is taken for such a table.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from orderloom.functions.sql import literal, named
+from orderloom.functions.sql import literal
 from orderloom.functions.text import decode_utf8
+from orderloom.schema import CSV_FILES, EDI_FILES
 from orderloom.session import file_stream
+from orderloom.sources.export import read_parquet
 from orderloom.sources.filesystem import FileSystem
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+def _is_packed(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
+
+
 def _files_below(
     spark: SparkSession, folder: str, name_pattern: str, as_stream: bool = False
 ) -> DataFrame:
@@ -23,18 +32,19 @@ def _files_below(
     return files.selectExpr("*", f"substring(path, {len(root) + 2}) AS relative_path")
 
 
-def read_edi_folder(
-    spark: SparkSession, folder: str, sender: str | None = None, as_stream: bool = False
-) -> DataFrame:
+def read_edi_folder(spark: SparkSession, folder: str, as_stream: bool = False) -> DataFrame:
     """The ``*.edi`` files of a folder, not of its subfolders, with the columns of ``edi_files``.
 
-    A file counts as received when it was last modified.
+    A file in a folder has no sender, and counts as received when it was last modified.
     """
+    if _is_packed(folder):
+        return read_parquet(spark, folder, EDI_FILES, as_stream)
     files = _files_below(spark, folder, "*.edi", as_stream)
-    return files.where("NOT contains(relative_path, '/')").select(
-        *named(file_name="relative_path"),
-        F.lit(sender).cast("string").alias("sender"),
-        *named(received_at="modificationTime", file_bytes="content"),
+    return files.where("NOT contains(relative_path, '/')").selectExpr(
+        "relative_path AS file_name",
+        "CAST(NULL AS STRING) AS sender",
+        "modificationTime AS received_at",
+        "content AS file_bytes",
     )
 
 
@@ -44,6 +54,8 @@ def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     ``folder`` is the drop's relative path, ``.`` for the folder itself. A data set that Spark wrote
     as ``OrderLine.csv/part-*.csv`` gives one row per part, all under the data set's name.
     """
+    if _is_packed(folder):
+        return read_parquet(spark, folder, CSV_FILES)
     layout = literal(r"^(?:(.*?)/)??([^/]+\.csv)(?:/part-[^/]+)?$")
     return _files_below(spark, folder, "*.csv").selectExpr(
         f"coalesce(nullif(regexp_extract(relative_path, {layout}, 1), ''), '.') AS folder",

@@ -69,7 +69,8 @@ def materialize_table(rows: DataFrame, session: SparkSession | None = None) -> D
     """
     spark = session or rows.sparkSession
     path = f"{_steps_folder.get() or scratch_folder(spark, 'step')}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    # Building dictionaries takes longer than they could save in the life of such a table.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -17,7 +17,7 @@ from orderloom.schema import (
     Table,
 )
 from orderloom.session import run_together
-from orderloom.streaming.runner import start_stream
+from orderloom.streaming.runner import start_stream, wait_for
 from orderloom.warehouse.quarantine import quarantine
 from orderloom.warehouse.store import Tables, Warehouse, open_trial
 
@@ -91,6 +91,5 @@ def called_master_data(warehouse: Warehouse, before: Tables) -> DataFrame:
 def stream_master_upserts(spark: SparkSession, location: str) -> DataFrame:
     """Stream the upsert calls into the dimensions, in a trial, and return the rows they set."""
     warehouse = open_trial(spark, location, CORE_CUSTOMER, CORE_PRODUCT)
-    for query in start_master_upserts(warehouse, warehouse.source.stream(UPSERT_CALLS)):
-        query.awaitTermination()
+    wait_for(start_master_upserts(warehouse, warehouse.source.stream(UPSERT_CALLS)))
     return called_master_data(warehouse, warehouse.source)

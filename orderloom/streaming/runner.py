@@ -41,3 +41,14 @@ def start_stream(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = updates.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
     return writer.start(checkpointLocation=f"{warehouse.location}/progress/{name}")
+
+
+def wait_for(started: StreamingQuery | list[StreamingQuery]) -> None:
+    """Wait until a job's queries have ended. If one fails, stop the others and raise its error."""
+    queries = started if isinstance(started, list) else [started]
+    try:
+        while queries:
+            queries = [query for query in queries if not query.awaitTermination(1)]
+    finally:
+        for query in queries:
+            query.stop()

@@ -23,8 +23,6 @@ from orderloom.sources.scratch import scratch_folder
 
 PART = Field("part", "string")
 
-_HIGHEST_ID = "_highest_id-"
-
 
 class Warehouse:
     """The tables stored under one location, whose last name prefixes its catalog namespaces."""
@@ -84,7 +82,7 @@ class Warehouse:
 
         Ids above it cannot capture a dangling foreign key. Writes note it, so no table is read.
         """
-        return self._noted_id(table)
+        return max([0, *map(int, self.files.names_in(self._id_notes(table)))])
 
     def assign_ids(self, table: Table, rows: DataFrame, order_by: Sequence[str] = ()) -> Outcomes:
         """Give the table's next ids to the rows whose ``outcome`` is ``inserted``."""
@@ -143,22 +141,15 @@ class Warehouse:
         observed = rows.observe(highest, *maxima) if maxima else rows
         observed.write.parquet(draft, partitionBy=partition_by)
         for column, owner in table.id_owners.items():
-            self._note_id(owner, highest.get[column])
-
-    def _note_id(self, table: Table, value: int) -> None:
-        """Raise the table's highest id, which is kept in the name of an empty folder."""
-        note, known = f"{self._home(table)}/{_HIGHEST_ID}", self._noted_id(table)
-        if value > known:
-            self.files.make_folder(f"{note}{known}")
-            self.files.rename(f"{note}{known}", f"{note}{value}")
-
-    def _noted_id(self, table: Table) -> int:
-        notes = self.files.names_in(self._home(table), _HIGHEST_ID)
-        return max((int(note.removeprefix(_HIGHEST_ID)) for note in notes), default=0)
+            self.files.make_folder(f"{self._id_notes(owner)}/{highest.get[column]}")
 
     def _home(self, table: Table) -> str:
         return f"{self.location}/{table.layer}/{table.name}"
 
+    def _id_notes(self, table: Table) -> str:
+        """Holds an empty folder named for the highest of the table's ids in each write."""
+        return f"{self._home(table)}/_ids"
+
     def _version(self, table: Table) -> int:
         versions = self.files.names_in(self._home(table), "v")
         return int(versions[-1][1:]) if versions else 0

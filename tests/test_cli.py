@@ -11,6 +11,7 @@ from orderloom.cli import main
 from orderloom.plans.edi_load import PARSE_LOG
 from orderloom.reports.stored import MONTHLY_SALES
 from orderloom.schema import CORE_CUSTOMER, CORE_PRODUCT, UPSERT_CALLS
+from orderloom.streaming.alerts import RUN_ALERTS
 from orderloom.warehouse.star import wide_sales
 from orderloom.warehouse.store import Warehouse
 from tests.building import NOON, arrow_table, order_file
@@ -91,3 +92,20 @@ def test_taking_over_an_export_with_its_faults(spark, warehouse, awkward_tables)
     view = spark.table(f"{warehouse.namespace('core')}.v_fact_sales")
     assert_same(view, expected("fact_sales_view", awkward_tables))
     assert run("check", warehouse.location) == 1
+
+
+def test_files_packed_into_a_table(awkward_tables, tmp_path, capsys):
+    run("parse", f"{awkward_tables}/edi_files.parquet", tmp_path / "staging")
+    assert json.loads(capsys.readouterr().out) == {
+        "order_count": len(expected("edi_order_headers", awkward_tables)),
+        "line_count": len(expected("edi_order_lines", awkward_tables)),
+    }
+
+
+def test_alerts_from_the_warehouse_own_log(inbox, warehouse):
+    (inbox / "comma.edi").write_bytes(order_file("N3", (1, "S", "2,5", 1)))
+    for runs in (1, 2):
+        with pytest.raises(Exception, match="bad_quantity"):
+            run("run", inbox, warehouse.location, "--strict")
+        run("stream", "run-alerts", warehouse.location, warehouse.location)
+        assert tuples(warehouse.read(RUN_ALERTS).select("alert")) == [("failed",)] * runs

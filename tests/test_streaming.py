@@ -45,16 +45,6 @@ def feed(spark, tmp_path):
     return Feed(spark, tmp_path / "feed")
 
 
-def finish(started):
-    """Wait for all queries, and raise the error of any that failed."""
-    first, *others = started if isinstance(started, list) else [started]
-    try:
-        first.awaitTermination()
-    finally:
-        if others:
-            finish(others)
-
-
 @pytest.fixture
 def run_roughly(feed, warehouse, monkeypatch):
     """Feed the awkward tables to a job in shuffled portions, with a new start for each.
@@ -79,8 +69,8 @@ def run_roughly(feed, warehouse, monkeypatch):
                 with monkeypatch.context() as patch:
                     patch.setattr(f"{start.__module__}.start_stream", start_doomed)
                     with pytest.raises(StreamingQueryException, match="power cut"):
-                        finish(start(warehouse, *map(feed.stream, tables)))
-            finish(start(warehouse, *map(feed.stream, tables)))
+                        runner.wait_for(start(warehouse, *map(feed.stream, tables)))
+            runner.wait_for(start(warehouse, *map(feed.stream, tables)))
 
     return run
 
@@ -100,7 +90,7 @@ def test_an_earlier_file_that_comes_late_corrects_rows_under_their_ids(feed, war
     for name, minute, quantity in (("later.edi", 5, 1), ("earlier.edi", 0, 2)):
         content = order_file("N", (1, "S", quantity, 3))
         feed.deliver(EDI_FILES, [(name, None, minutes(minute), content)])
-        finish(orders.start_edi_load(warehouse, feed.stream(EDI_FILES)))
+        runner.wait_for(orders.start_edi_load(warehouse, feed.stream(EDI_FILES)))
     assert tuples(warehouse.read(CORE_ORDER_LINE)) == [(1, 1, 1, 1, 2, 3, 6)]
 
 
@@ -139,7 +129,7 @@ def test_stored_table(run_roughly, warehouse, awkward_tables, statement, start,
 def test_a_late_file_joins_two_sessions_across_midnight(feed, warehouse):
     for times in ([690, 750], [720]):
         feed.deliver(EDI_FILES, [(f"{time}.edi", "a", minutes(time), b"x") for time in times])
-        finish(inbox.start_sender_sessions(warehouse, feed.stream(EDI_FILES)))
+        runner.wait_for(inbox.start_sender_sessions(warehouse, feed.stream(EDI_FILES)))
     sessions = warehouse.read(inbox.SENDER_SESSIONS)
     assert tuples(sessions) == [("a", minutes(690), minutes(750), 3, 3)]
 
@@ -147,7 +137,7 @@ def test_a_late_file_joins_two_sessions_across_midnight(feed, warehouse):
 def test_an_alert_is_withdrawn_when_the_run_turns_out_to_have_ended(feed, warehouse):
     def alerts_after(*rows):
         feed.deliver(RUN_LOG, rows)
-        finish(alerts.start_run_alerts(warehouse, feed.stream(RUN_LOG)))
+        runner.wait_for(alerts.start_run_alerts(warehouse, feed.stream(RUN_LOG)))
         return tuples(warehouse.read(alerts.RUN_ALERTS).select("run_id", "alert"))
 
     assert alerts_after((1, minutes(0), None, "STARTED")) == []

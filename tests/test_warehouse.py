@@ -8,7 +8,7 @@ from urllib.parse import urlparse
 import pytest
 
 from orderloom.schema import CORE_CUSTOMER, CORE_ORDER, RUN_LOG, STG_CUSTOMER
-from orderloom.session import run_together
+from orderloom.session import run_together, single_row
 from orderloom.sources.scratch import materialize, temporary_steps
 from orderloom.warehouse.catalog import deploy, inventory
 from orderloom.warehouse.runs import logged_run
@@ -79,6 +79,14 @@ def test_the_highest_id_includes_dangling_ones(warehouse):
     assert [warehouse.highest_id(t) for t in (CORE_CUSTOMER, CORE_ORDER, RUN_LOG)] == [70, 40, 0]
 
 
+def test_writes_side_by_side_agree_on_the_highest_id(spark, warehouse):
+    def append_order_of(buyer_id):
+        return lambda: warehouse.append(CORE_ORDER, single_row(spark, buyer_id=buyer_id))
+
+    run_together(spark, *map(append_order_of, range(-3, 13)))
+    assert warehouse.highest_id(CORE_CUSTOMER) == 12
+
+
 def test_views_follow_later_writes_and_a_second_deployment_keeps_rows(spark, warehouse):
     deploy(warehouse)
     view = f"{warehouse.namespace('core')}.v_dim_customer"
