@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.sql import first_case
-from orderloom.operators.keys import INSERTED, Outcomes
+from orderloom.operators.keys import INSERTED, Outcomes, number_inserts
 from orderloom.operators.layout import sieve
 from orderloom.operators.versions import one_per_key
 from orderloom.plans.inserts import insert_classified
@@ -24,7 +24,7 @@ from orderloom.schema import (
 )
 from orderloom.sources.export import conform
 from orderloom.warehouse.history import lines_of, orders_named_in
-from orderloom.warehouse.store import Warehouse, open_trial
+from orderloom.warehouse.store import Warehouse, open_tables, open_trial
 
 
 def with_party_ids(headers: DataFrame, customers: DataFrame) -> DataFrame:
@@ -131,11 +131,15 @@ def assign_surrogate_keys(spark: SparkSession, location: str) -> DataFrame:
 
     New numbers are numbered in sorted order, so the ids do not depend on how the data is split.
     """
-    warehouse = open_trial(spark, location, STG_ORDER_HEADER, CORE_ORDER)
-    staged = warehouse.read(STG_ORDER_HEADER).select(ORDER_NO)
-    known = sieve(warehouse.read(CORE_ORDER).select(ORDER_NO, "order_id"), staged, ORDER_NO)
+    tables = open_tables(spark, location)
+    staged, orders = tables.read(STG_ORDER_HEADER).select(ORDER_NO), tables.read(CORE_ORDER)
+    known = sieve(orders.select(ORDER_NO, "order_id"), staged, ORDER_NO)
     outcome = first_case(already_loaded="order_id IS NOT NULL", inserted="true")
     numbers = staged.distinct().join(known, ORDER_NO, "left")
-    in_order = numbers.selectExpr("*", f"{outcome} AS outcome").repartitionByRange(ORDER_NO)
-    keyed = warehouse.assign_ids(CORE_ORDER, in_order, [ORDER_NO])
+    keyed = number_inserts(
+        numbers.selectExpr("*", f"{outcome} AS outcome").repartitionByRange(ORDER_NO),
+        "order_id",
+        highest_id=lambda: orders.selectExpr("coalesce(max(order_id), 0)").first()[0],
+        order_by=[ORDER_NO],
+    )
     return keyed.rows.selectExpr(ORDER_NO, "order_id", f"outcome = '{INSERTED}' AS is_new")

@@ -23,6 +23,9 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
+    def has_entries(self, folder: str) -> bool:
+        return self.exists(folder) and len(self._hadoop.listStatus(self._path(folder))) > 0
+
     def names_in(self, folder: str, prefix: str = "") -> list[str]:
         """The sorted names in a folder that start with ``prefix``; none if it does not exist."""
         if not self.exists(folder):

@@ -41,7 +41,7 @@ from orderloom.schema import (
     Table,
 )
 from orderloom.session import run_together
-from orderloom.sources.scratch import materialize
+from orderloom.sources.scratch import materialize_table
 from orderloom.streaming.runner import start_stream
 from orderloom.warehouse.history import lines_of, orders_named_in
 from orderloom.warehouse.runs import logged_run
@@ -75,7 +75,7 @@ def _load_parsed_files(warehouse: Warehouse, parsed: DataFrame, label: str) -> N
     rows = staging_rows(parsed, "received_at")
     rows[STG_ORDER_LINE], *_ = run_together(
         warehouse.spark,
-        lambda: materialize(_judged_by_file(rows[STG_ORDER_LINE], rows[STG_ORDER_HEADER])),
+        lambda: _judged_by_file(parsed, rows[STG_ORDER_LINE], rows[STG_ORDER_HEADER]),
         lambda: add_missing(warehouse, CUSTOMERS, accepted(rows[STG_CUSTOMER])),
         lambda: add_missing(warehouse, PRODUCTS, accepted(rows[STG_PRODUCT])),
     )
@@ -89,16 +89,20 @@ def _load_parsed_files(warehouse: Warehouse, parsed: DataFrame, label: str) -> N
     run_together(warehouse.spark, store_facts, lambda: quarantine_unfit(warehouse, parsed, rows))
 
 
-def _judged_by_file(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Also give a ``reason`` to lines whose header is unfit or whose file has them in conflict."""
+def _judged_by_file(parsed: DataFrame, lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Also give a ``reason`` to lines whose header is unfit or whose file has them in conflict.
+
+    Only the few files that repeat a line number are searched for conflicts.
+    """
     key = ["file_name", "line_no"]
-    versions = one_per_key(accepted(lines).select("file_name", *STG_ORDER_LINE.columns), key)
-    conflicts = versions.where("is_conflict").select(*key, "is_conflict")
+    repeating = parsed.where("size(array_distinct(lines.line_no)) < size(lines)")
+    suspects = accepted(staging_rows(repeating)[STG_ORDER_LINE]).drop("line_position", "reason")
+    conflicts = one_per_key(suspects, key).where("is_conflict").select(*key, "is_conflict")
     unfit = headers.where("reason IS NOT NULL").selectExpr("file_name", "true AS header_unfit")
     reason = first_case(unfit_header="header_unfit", conflict="is_conflict")
     return (
-        lines.join(conflicts, key, "left")
-        .join(unfit, "file_name", "left")
+        lines.join(materialize_table(conflicts), key, "left")
+        .join(materialize_table(unfit), "file_name", "left")
         .select(*_RANK, *STG_ORDER_LINE.columns, *named(reason=f"coalesce(reason, {reason})"))
     )
 

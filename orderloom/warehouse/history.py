@@ -24,5 +24,6 @@ def lines_of(orders: DataFrame, lines: DataFrame) -> DataFrame:
     Ids rise from load to load and batches mostly concern recent orders, so a lower bound on the id
     lets the scan skip older files by their statistics.
     """
-    recent = lines.where(F.col("order_id") >= orders.selectExpr("min(order_id)").scalar())
+    oldest = orders.selectExpr("min(order_id)").first()[0]
+    recent = lines.where(F.col("order_id") >= F.lit(oldest))
     return sieve(recent, orders, "order_id").join(orders, "order_id")

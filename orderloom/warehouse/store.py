@@ -56,7 +56,7 @@ class Warehouse:
 
     def is_written(self, table: Table) -> bool:
         """Whether the table may hold rows. It is answered without a Spark job."""
-        return bool(self.parts(table))
+        return self.files.has_entries(self.folder_of(table))
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now. Later appends and replacements do not show in the result."""
@@ -66,7 +66,7 @@ class Warehouse:
         """The stored rows, each with the name of the ``part`` that holds it."""
         parted = table.extended(PART)
         folder = self.folder_of(table)
-        if not self.files.names_in(folder, "part="):
+        if not self.files.has_entries(folder):
             nulls = ", ".join(f"CAST(NULL AS {f.type}) AS {f.name}" for f in parted.fields)
             return self.spark.sql(f"SELECT {nulls} LIMIT 0")
         return self.spark.read.schema(parted.ddl).parquet(folder)

@@ -8,8 +8,9 @@ import pytest
 
 from orderloom.edi.orders import order_headers, order_lines, with_order
 from orderloom.jobs import jobs
-from orderloom.schema import EDI_FILES
+from orderloom.schema import CORE_ORDER_LINE, EDI_FILES
 from orderloom.sources.export import Export
+from orderloom.warehouse.history import lines_of
 
 
 @pytest.fixture
@@ -46,6 +47,12 @@ def test_filters_on_the_sales_view_reach_the_files(spark, sample_tables, plan_of
     assert "EqualTo(buyer_id,1)" in plan_of(view.where("buyer_id = 1"))
 
 
+def test_a_batch_of_recent_orders_skips_older_lines(spark, sample_tables, plan_of):
+    lines = Export(spark, sample_tables).read(CORE_ORDER_LINE)
+    plan = plan_of(lines_of(spark.range(5000, 5010).toDF("order_id"), lines))
+    assert "GreaterThanOrEqual(order_id,5000)" in plan
+
+
 @pytest.mark.usefixtures("without_broadcasts")
 @pytest.mark.parametrize(
     "job",
