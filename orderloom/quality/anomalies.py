@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.functions.sql import literal, named, ratio
 from orderloom.operators.graph import connected_components
+from orderloom.operators.layout import sieve
 from orderloom.operators.ordered import middle_values
 from orderloom.operators.similarity import one_edit_links
 from orderloom.plans.placeholders import has_placeholder_name
@@ -14,6 +15,7 @@ from orderloom.schema import (
     CORE_ORDER,
     CORE_ORDER_LINE,
     CUSTOMERS,
+    ORDER_NO,
     PRODUCTS,
     Dimension,
 )
@@ -27,29 +29,34 @@ _EACH_PARTY = "explode(array_distinct(array(buyer_id, supplier_id)))"
 def duplicate_orders(spark: SparkSession, location: str) -> DataFrame:
     """Orders entered again under another number: same parties, same date and the same lines.
 
-    An order's lines are compared by two independent sums of 64-bit hashes. A sum ignores order,
-    counts repeats and is built up piecewise, so no order's lines are ever gathered in one place.
+    Where parties and date agree, the lines are compared by two independent sums of 64-bit hashes.
+    A sum ignores order, counts repeats and is built up piecewise, so no order's lines are ever
+    gathered in one place.
     """
     tables = open_tables(spark, location)
+    head = "struct(buyer_id, supplier_id, order_date) AS head"
+    headed = tables.read(CORE_ORDER).selectExpr("order_id", ORDER_NO, "created_at", head)
+    shared_heads = headed.groupBy("head").count().where("count > 1")
+    suspects = materialize_table(sieve(headed, shared_heads, "head"))
     line = "product_id, quantity, unit_price, unit_price IS NULL"
     digests = named(
         line_count="count(*)",
         first_sum=f"sum(CAST(xxhash64(1, {line}) AS DECIMAL(28,0)))",
         second_sum=f"sum(CAST(xxhash64(2, {line}) AS DECIMAL(28,0)))",
     )
-    contents = tables.read(CORE_ORDER_LINE).groupBy("order_id").agg(*digests)
-    entry = "struct(buyer_id, supplier_id, order_date, line_count, first_sum, second_sum) AS entry"
+    lines = sieve(tables.read(CORE_ORDER_LINE), suspects, "order_id")
+    entry = "struct(head, line_count, first_sum, second_sum) AS entry"
     orders = materialize(
-        tables.read(CORE_ORDER)
-        .join(contents, "order_id")
-        .selectExpr("order_id", "external_order_no", "created_at", "line_count", entry)
+        suspects.join(lines.groupBy("order_id").agg(*digests), "order_id").selectExpr(
+            "order_id", ORDER_NO, "created_at", "line_count", entry
+        )
     )
     original = "min(struct(created_at, order_id)).order_id"
     groups = orders.groupBy("entry").agg(*named(original_order_id=original, group_size="count(*)"))
     return (
         orders.join(materialize_table(groups.where("group_size > 1")), "entry")
         .where("order_id != original_order_id")
-        .select("order_id", "external_order_no", "original_order_id", "group_size", "line_count")
+        .select("order_id", ORDER_NO, "original_order_id", "group_size", "line_count")
     )
 
 
