@@ -94,17 +94,18 @@ def append_all_or_nothing(warehouse: Warehouse, target: Table, rows: DataFrame)
 def append_staged_batch(warehouse: Warehouse) -> list[AppendResult]:
     """Offer each staging table to its core table. A refusal does not stop the later steps."""
     read = warehouse.read
-    results = run_together(
-        warehouse.spark,
-        lambda: append_all_or_nothing(warehouse, CORE_CUSTOMER, read(STG_CUSTOMER)),
-        lambda: append_all_or_nothing(warehouse, CORE_PRODUCT, read(STG_PRODUCT)),
-    )
-    headers = with_party_ids(read(STG_ORDER_HEADER), read(CORE_CUSTOMER))
-    results.append(append_all_or_nothing(warehouse, CORE_ORDER, headers))
-    staged, products = read(STG_ORDER_LINE), read(CORE_PRODUCT).select("sku", "product_id")
-    orders = orders_named_in(read(CORE_ORDER).select(ORDER_NO, "order_id"), staged)
-    lines = staged.join(orders, ORDER_NO).join(products, "sku")
-    return [*results, append_all_or_nothing(warehouse, CORE_ORDER_LINE, lines)]
+    with warehouse.turn():
+        results = run_together(
+            warehouse.spark,
+            lambda: append_all_or_nothing(warehouse, CORE_CUSTOMER, read(STG_CUSTOMER)),
+            lambda: append_all_or_nothing(warehouse, CORE_PRODUCT, read(STG_PRODUCT)),
+        )
+        headers = with_party_ids(read(STG_ORDER_HEADER), read(CORE_CUSTOMER))
+        results.append(append_all_or_nothing(warehouse, CORE_ORDER, headers))
+        staged, products = read(STG_ORDER_LINE), read(CORE_PRODUCT).select("sku", "product_id")
+        orders = orders_named_in(read(CORE_ORDER).select(ORDER_NO, "order_id"), staged)
+        lines = staged.join(orders, ORDER_NO).join(products, "sku")
+        return [*results, append_all_or_nothing(warehouse, CORE_ORDER_LINE, lines)]
 
 
 def append_sound_rows(warehouse: Warehouse) -> None:
@@ -113,13 +114,14 @@ def append_sound_rows(warehouse: Warehouse) -> None:
     This suits a first fill: it is the one load that brings staged places, units and list prices
     into the dimensions. Currencies stay as they are staged.
     """
-    run_together(
-        warehouse.spark,
-        lambda: _append_master_data(warehouse, CUSTOMERS),
-        lambda: _append_master_data(warehouse, PRODUCTS),
-    )
-    insert_orders(warehouse, default_currency=False)
-    insert_lines(warehouse)
+    with warehouse.turn():
+        run_together(
+            warehouse.spark,
+            lambda: _append_master_data(warehouse, CUSTOMERS),
+            lambda: _append_master_data(warehouse, PRODUCTS),
+        )
+        insert_orders(warehouse, default_currency=False)
+        insert_lines(warehouse)
 
 
 def _append_master_data(warehouse: Warehouse, dimension: Dimension) -> None:

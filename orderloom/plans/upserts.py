@@ -68,7 +68,8 @@ def apply_calls(warehouse: Warehouse, dimension: Dimension, calls: DataFrame) ->
         log_finished_runs(warehouse, outcomes, started_at)
 
     try:
-        merge = apply_changes(warehouse, dimension, net_changes(own))
+        with warehouse.turn():
+            merge = apply_changes(warehouse, dimension, net_changes(own))
     except Exception as failure:
         log_calls(F.lit(error_message(failure)))
         raise

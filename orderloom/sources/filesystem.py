@@ -36,6 +36,10 @@ class FileSystem:
     def make_folder(self, path: str) -> None:
         self._hadoop.mkdirs(self._path(path))
 
+    def make_marker(self, path: str) -> None:
+        """Create an empty file, failing if it exists. Of two who try at once, one succeeds."""
+        self._hadoop.create(self._path(path), False).close()
+
     def make_temporary_folder(self, path: str) -> None:
         """Create a new folder that goes away when the application ends."""
         self._make_new_folder(path)

@@ -45,11 +45,12 @@ def start_master_upserts(
     refused = calls.selectExpr("*", f"{CALL_FAULT} AS reason").where("reason IS NOT NULL")
 
     def merge(changes: DataFrame, _label: str) -> None:
-        run_together(
-            warehouse.spark,
-            lambda: apply_changes(warehouse, CUSTOMERS, changes),
-            lambda: apply_changes(warehouse, PRODUCTS, changes),
-        )
+        with warehouse.turn():
+            run_together(
+                warehouse.spark,
+                lambda: apply_changes(warehouse, CUSTOMERS, changes),
+                lambda: apply_changes(warehouse, PRODUCTS, changes),
+            )
         warehouse.append(APPLIED_CALLS, changes)
 
     def set_aside(faulty: DataFrame, _label: str) -> None:

@@ -63,11 +63,12 @@ def open_deployed(spark: SparkSession, warehouse_location: str) -> Warehouse:
 
 def take_over(warehouse: Warehouse, source: Tables) -> None:
     """Fill each table that was never written from the source's table, without validation."""
-    missing = [table for table in WAREHOUSE_TABLES if not warehouse.is_written(table)]
-    run_together(
-        warehouse.spark,
-        *(partial(warehouse.append, table, source.read(table)) for table in missing),
-    )
+    with warehouse.turn():
+        missing = [table for table in WAREHOUSE_TABLES if not warehouse.is_written(table)]
+        run_together(
+            warehouse.spark,
+            *(partial(warehouse.append, table, source.read(table)) for table in missing),
+        )
 
 
 def inventory(warehouse: Warehouse) -> DataFrame:

@@ -30,20 +30,21 @@ def error_message(error: BaseException) -> str:
 def logged_run(warehouse: Warehouse) -> Iterator[datetime]:
     """Log the enclosed load as STARTED and then as SUCCESS, or as FAILED before re-raising.
 
-    Gives the time at which the run started.
+    The load gets the warehouse's turn to write, and the time at which it started.
     """
-    run = {"run_id": warehouse.highest_id(RUN_LOG) + 1, "started_at": datetime.now(UTC)}
 
     def record(**state: object) -> None:
         warehouse.append(RUN_LOG, single_row(warehouse.spark, **run, **state))
 
-    record(status="STARTED")
-    try:
-        yield run["started_at"]
-    except BaseException as error:
-        record(status="FAILED", finished_at=datetime.now(UTC), message=error_message(error))
-        raise
-    record(status="SUCCESS", finished_at=datetime.now(UTC), message=LOAD_COMPLETE)
+    with warehouse.turn():
+        run = {"run_id": warehouse.highest_id(RUN_LOG) + 1, "started_at": datetime.now(UTC)}
+        record(status="STARTED")
+        try:
+            yield run["started_at"]
+        except BaseException as error:
+            record(status="FAILED", finished_at=datetime.now(UTC), message=error_message(error))
+            raise
+        record(status="SUCCESS", finished_at=datetime.now(UTC), message=LOAD_COMPLETE)
 
 
 def log_finished_runs(warehouse: Warehouse, outcomes: DataFrame, started_at: datetime) -> None:

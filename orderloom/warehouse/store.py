@@ -2,14 +2,16 @@
 
 A table lies in ``<location>/<layer>/<table>/v<number>/part=<label>/``. Every write goes to a
 hidden draft that is renamed into place when it is complete: as one more part for an append, as the
-next version for a replacement. Nothing is ever deleted, and one job writes a warehouse at a time.
+next version for a replacement. Nothing is ever deleted.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import reduce
 from pyspark.sql import DataFrame, Observation, SparkSession
 
@@ -23,6 +25,13 @@ from orderloom.sources.scratch import scratch_folder
 
 PART = Field("part", "string")
 
+# While a job has its turn to write: the marker that the next job's turn would create.
+_next_turn: ContextVar[str | None] = ContextVar("next_turn", default=None)
+
+
+class Superseded(Exception):
+    """Another job began to write the warehouse, so what this one has read may be out of date."""
+
 
 class Warehouse:
     """The tables stored under one location, whose last name prefixes its catalog namespaces."""
@@ -88,6 +97,23 @@ class Warehouse:
         """Give the table's next ids to the rows whose ``outcome`` is ``inserted``."""
         return number_inserts(rows, table.id_column, lambda: self.highest_id(table), order_by)
 
+    @contextmanager
+    def turn(self) -> Iterator[None]:
+        """Be the only writer of the staging and core tables for the length of the block.
+
+        The job that started last wins, and an earlier one fails with ``Superseded`` at its next
+        write. Unlike a lock, this leaves nothing to release after a crash.
+        """
+        taken = self.files.names_in(f"{self.location}/_turns", "t")
+        number = int(taken[-1][1:]) + 1 if taken else 1
+        own, following = (f"{self.location}/_turns/t{n:010d}" for n in (number, number + 1))
+        self.files.make_marker(own)
+        token = _next_turn.set(following)
+        try:
+            yield
+        finally:
+            _next_turn.reset(token)
+
     def append(self, table: Table, rows: DataFrame, label: str | None = None) -> None:
         """Add the rows as one part. Columns that they lack take their defaults."""
         draft = self._draft_folder(table)
@@ -142,6 +168,9 @@ class Warehouse:
         observed.write.parquet(draft, partitionBy=partition_by)
         for column, owner in table.id_owners.items():
             self.files.make_folder(f"{self._id_notes(owner)}/{highest.get[column]}")
+        rival = _next_turn.get()
+        if rival and table.layer in ("stg", "core") and self.files.exists(rival):
+            raise Superseded(f"Another job now writes {self.location}; {table.name} is unchanged")
 
     def _home(self, table: Table) -> str:
         return f"{self.location}/{table.layer}/{table.name}"

@@ -29,6 +29,7 @@ from orderloom.schema import (
     UPSERT_CALLS,
 )
 from orderloom.warehouse.quarantine import quarantine_of, quarantine_summary
+from orderloom.warehouse.store import Superseded, Warehouse
 from tests.building import DAY, NOON, fill, frame, minutes, order_file
 from tests.comparing import tuples
 
@@ -131,6 +132,22 @@ def test_a_stopped_or_failed_load_is_resumed_under_the_same_ids(staged, monkeypa
     assert statuses(staged) == ["FAILED", "FAILED", "SUCCESS"]
 
 
+def test_of_two_overlapping_loads_only_the_later_one_writes(spark, staged, monkeypatch):
+    assign_ids = staged.assign_ids
+
+    def overtaken_before_the_lines(table, *arguments):
+        numbered = assign_ids(table, *arguments)
+        if table == CORE_ORDER_LINE:
+            load_staged_batch(Warehouse(spark, staged.location))
+        return numbered
+
+    monkeypatch.setattr(staged, "assign_ids", overtaken_before_the_lines)
+    with pytest.raises(Superseded):
+        load_staged_batch(staged)
+    assert stored(staged, CORE_ORDER_LINE, "order_line_id") == [(20,), (21,), (22,)]
+    assert statuses(staged) == ["FAILED", "SUCCESS"]
+
+
 def test_a_refused_append_does_not_stop_the_later_ones(loaded):
     fill(
         loaded,
