@@ -48,7 +48,8 @@ def sieve(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 
     An incremental load looks a batch up in a far larger table. Testing that table against a bitmap
     of the batch's hashed keys as it is scanned keeps the rest of it out of the join's shuffle. The
-    bitmap has a fixed greatest size, so a huge batch only lets more rows through.
+    bitmap has a fixed greatest size, so a huge batch only lets more rows through. The key must have
+    the same type on both sides.
     """
     return _probed(history, batch, key).where("_hit != 0").drop("_hit")
 

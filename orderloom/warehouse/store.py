@@ -13,6 +13,7 @@ from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import reduce
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from orderloom.functions.sql import literal, named
@@ -82,6 +83,8 @@ class Warehouse:
 
     def stream(self, table: Table) -> DataFrame:
         """The parts of an append-only table as a stream."""
+        if self._version(table) or self.files.has_entries(self._revision_folder(table, "")):
+            raise ValueError(f"{table.name} has been rewritten, so a stream would see rows twice")
         folder = self.folder_of(table)
         self.files.make_folder(folder)
         return file_stream(self.spark, table.ddl).parquet(folder, recursiveFileLookup=True)
@@ -91,7 +94,7 @@ class Warehouse:
 
         Ids above it cannot capture a dangling foreign key. Writes note it, so no table is read.
         """
-        return max([0, *map(int, self.files.names_in(self._id_notes(table)))])
+        return self._noted_id(table)
 
     def assign_ids(self, table: Table, rows: DataFrame, order_by: Sequence[str] = ()) -> Outcomes:
         """Give the table's next ids to the rows whose ``outcome`` is ``inserted``."""
@@ -167,7 +170,7 @@ class Warehouse:
         observed = rows.observe(highest, *maxima) if maxima else rows
         observed.write.parquet(draft, partitionBy=partition_by)
         for column, owner in table.id_owners.items():
-            self.files.make_folder(f"{self._id_notes(owner)}/{highest.get[column]}")
+            self._note_id(owner, highest.get[column])
         rival = _next_turn.get()
         if rival and table.layer in ("stg", "core") and self.files.exists(rival):
             raise Superseded(f"Another job now writes {self.location}; {table.name} is unchanged")
@@ -175,9 +178,14 @@ class Warehouse:
     def _home(self, table: Table) -> str:
         return f"{self.location}/{table.layer}/{table.name}"
 
-    def _id_notes(self, table: Table) -> str:
-        """Holds an empty folder named for the highest of the table's ids in each write."""
-        return f"{self._home(table)}/_ids"
+    def _note_id(self, table: Table, value: int) -> None:
+        """Notes are file names and are only ever added, so writes side by side cannot clash."""
+        if value > self._noted_id(table):
+            self.files.make_marker(f"{self._home(table)}/_ids/{value}-{uuid.uuid4().hex}")
+
+    def _noted_id(self, table: Table) -> int:
+        notes = self.files.names_in(f"{self._home(table)}/_ids")
+        return max((int(note.partition("-")[0]) for note in notes), default=0)
 
     def _version(self, table: Table) -> int:
         versions = self.files.names_in(self._home(table), "v")
@@ -222,13 +230,16 @@ class TrialWarehouse(Warehouse):
 
     def highest_id(self, table: Table) -> int:
         """As for any warehouse, except that the source's tables have to be searched for it."""
-        searches = [
-            self.source.read(holder).selectExpr(f"greatest(0L, {', '.join(columns)}) AS id")
-            for holder in self._inherited.values()
-            if (columns := [c for c, owner in holder.id_owners.items() if owner.name == table.name])
-        ]
-        found = searches and reduce(DataFrame.union, searches).selectExpr("max(id)").first()[0]
-        return max(found or 0, super().highest_id(table))
+        searches = []
+        for holder in self._inherited.values():
+            columns = [name for name, owner in holder.id_owners.items() if owner.name == table.name]
+            if columns:
+                held = f"greatest(0L, {', '.join(columns)}) AS id"
+                searches.append(self.source.read(holder).selectExpr(held))
+        if not searches:
+            return super().highest_id(table)
+        found = reduce(DataFrame.union, searches).selectExpr("coalesce(max(id), 0)").first()[0]
+        return max(found, super().highest_id(table))
 
     def _inherits(self, table: Table) -> bool:
         return table.name in self._inherited and self._version(table) == 0

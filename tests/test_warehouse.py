@@ -60,6 +60,15 @@ def test_a_broken_off_swap_of_parts_is_completed(spark, warehouse, monkeypatch):
     assert codes(warehouse) == ["c", "x", "y"]
 
 
+@pytest.mark.parametrize("rewrite", [Warehouse.replace, Warehouse.replace_parts])
+def test_only_append_only_tables_can_be_streamed(spark, warehouse, rewrite):
+    warehouse.append(STG_CUSTOMER, customers(spark, "a"))
+    assert warehouse.stream(STG_CUSTOMER).isStreaming
+    rewrite(warehouse, STG_CUSTOMER, warehouse.read_with_parts(STG_CUSTOMER))
+    with pytest.raises(ValueError, match="rewritten"):
+        warehouse.stream(STG_CUSTOMER)
+
+
 def test_a_trial_leaves_its_source_alone(spark, warehouse):
     warehouse.append(STG_CUSTOMER, customers(spark, "a"))
     trial = TrialWarehouse(warehouse, [STG_CUSTOMER])
@@ -79,6 +88,16 @@ def test_the_highest_id_includes_dangling_ones(warehouse):
     assert [warehouse.highest_id(t) for t in (CORE_CUSTOMER, CORE_ORDER, RUN_LOG)] == [70, 40, 0]
 
 
+def test_a_copy_of_the_files_alone_continues_the_ids(spark, warehouse, tmp_path):
+    fill(warehouse, core_customer=[(3, "C", "C")])
+    home, copy = Path(urlparse(warehouse.location).path), tmp_path / "copy"
+    for file in filter(Path.is_file, home.rglob("*")):
+        target = copy / file.relative_to(home)
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes(file.read_bytes())
+    assert Warehouse(spark, str(copy)).highest_id(CORE_CUSTOMER) == 3
+
+
 def test_writes_side_by_side_agree_on_the_highest_id(spark, warehouse):
     def append_order_of(buyer_id):
         return lambda: warehouse.append(CORE_ORDER, single_row(spark, buyer_id=buyer_id))
