@@ -1,5 +1,6 @@
 -- Each staged row under the first outcome that applies to it.
--- uses: customer_names_after_load orders_after_load product_names_after_load undisputed_headers undisputed_lines
+-- uses: customer_names_after_load orders_after_load product_names_after_load
+-- uses: undisputed_headers undisputed_lines
 WITH headers AS (
     SELECT CASE
         WHEN row_number() OVER (

@@ -37,7 +37,8 @@ class Feed(Export):
     def deliver(self, table, rows):
         home = self.folder / f"{table.name}.parquet"
         home.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(table, rows), home / f"{len(list(home.iterdir()))}.parquet")
+        pq.write_table(arrow_table(table, rows), self.folder / "incomplete")
+        (self.folder / "incomplete").rename(home / f"{len(list(home.iterdir()))}.parquet")
 
 
 @pytest.fixture
@@ -94,6 +95,32 @@ def test_an_earlier_file_that_comes_late_corrects_rows_under_their_ids(feed, war
     assert tuples(warehouse.read(CORE_ORDER_LINE)) == [(1, 1, 1, 1, 2, 3, 6)]
 
 
+def test_a_batch_that_broke_off_between_orders_and_lines_is_completed(feed, warehouse, monkeypatch):
+    feed.deliver(EDI_FILES, [("a.edi", None, minutes(0), order_file("N", (1, "S", 2, 3)))])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(orders, "_store_lines", lambda *_: 1 / 0)
+        runner.wait_for(orders.start_edi_load(warehouse, feed.stream(EDI_FILES)))
+    (order,) = tuples(warehouse.read(CORE_ORDER))
+
+    runner.wait_for(orders.start_edi_load(warehouse, feed.stream(EDI_FILES)))
+    assert tuples(warehouse.read(CORE_ORDER)) == [order]
+    assert tuples(warehouse.read(CORE_ORDER_LINE)) == [(1, 1, 1, 1, 2, 3, 6)]
+    ended = warehouse.read(RUN_LOG).where("finished_at IS NOT NULL").select("run_id", "status")
+    assert tuples(ended) == [(1, "FAILED"), (2, "SUCCESS")]
+
+
+def test_a_stream_with_an_interval_keeps_running(feed, warehouse):
+    feed.deliver(EDI_FILES, [])
+    query = inbox.start_hourly_intake(warehouse, feed.stream(EDI_FILES), every="1 second")
+    try:
+        for count in (1, 2):
+            feed.deliver(EDI_FILES, [(f"{count}.txt", None, minutes(count), b"x")])
+            query.processAllAvailable()
+            assert tuples(warehouse.read(inbox.HOURLY_INTAKE).select("file_count")) == [(count,)]
+    finally:
+        query.stop()
+
+
 def test_master_upserts(run_roughly, spark, warehouse, awkward_tables):
     before = Export(spark, awkward_tables)
     for table in (CORE_CUSTOMER, CORE_PRODUCT):
