@@ -7,6 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 
 from orderloom.functions.sql import named
+from orderloom.operators.layout import sieve
 from orderloom.operators.ordered import with_preceding
 from orderloom.session import run_together
 from orderloom.sources.scratch import materialize
@@ -24,7 +25,8 @@ def one_edit_links(rows: DataFrame) -> DataFrame:
     """
     texts = materialize(rows.groupBy("block", "text").agg(*named(target="min(node)")))
     equal = rows.join(texts, ["block", "text"]).selectExpr("node AS source", "target")
-    places = texts.selectExpr("*", "explode(sequence(0, 2 * length(text))) AS place")
+    suspects = _sharing_a_half(texts)
+    places = suspects.selectExpr("*", "explode(sequence(0, 2 * length(text))) AS place")
     spelling = "concat(block, left(text, place DIV 2), '*', substring(text, (place + 3) DIV 2))"
     spellings = places.selectExpr("target AS source", f"unhex(sha2({spelling}, 256)) AS spelling")
     # The texts of one spelling are distinct, so there are no more of them than characters.
@@ -32,6 +34,16 @@ def one_edit_links(rows: DataFrame) -> DataFrame:
     return equal.union(near)
 
 
+def _sharing_a_half(texts: DataFrame) -> DataFrame:
+    """The texts that may have a match: one edit always spares a half of the shorter text."""
+    half = "xxhash64(block, shorter, '{side}', {side}(text, shorter DIV 2))"
+    both_halves = f"explode(array({half.format(side='left')}, {half.format(side='right')})) AS half"
+    lengths = texts.selectExpr("*", "explode(array(length(text) - 1, length(text))) AS shorter")
+    halves = lengths.selectExpr(*texts.columns, both_halves)
+    shared = halves.groupBy("half").count().where("count > 1")
+    return sieve(halves, shared, "half").drop("half").distinct()
+
+
 def similar_sets(members: DataFrame, min_jaccard: Fraction, min_size: int) -> DataFrame:
     """All pairs of owners whose sets of items reach ``min_jaccard``, which must be above 0.
 
