@@ -5,22 +5,29 @@ from __future__ import annotations
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cache
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-import orderloom
-
 Job = Callable[[SparkSession, str], DataFrame]
 
+_PACKAGES = "audit edi flatfile models network plans quality reports streaming warehouse".split()
+
+
+def _modules() -> Iterator[ModuleType]:
+    for name in _PACKAGES:
+        package = importlib.import_module(f"orderloom.{name}")
+        for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            yield importlib.import_module(entry.name)
+
 
 @cache
 def jobs() -> dict[str, Job]:
     """Every public function of ``(spark, location)``. None of them changes data at the location."""
     found = {}
-    for entry in pkgutil.walk_packages(orderloom.__path__, "orderloom."):
-        module = importlib.import_module(entry.name)
+    for module in _modules():
         for name, function in inspect.getmembers(module, inspect.isfunction):
             signature = inspect.signature(function)
             takes_location = list(signature.parameters)[:2] == ["spark", "location"]

@@ -40,6 +40,14 @@ class FileSystem:
         """Create an empty file, failing if it exists. Of two who try at once, one succeeds."""
         self._hadoop.create(self._path(path), False).close()
 
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Create a small file, failing if it exists."""
+        stream = self._hadoop.create(self._path(path), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def make_temporary_folder(self, path: str) -> None:
         """Create a new folder that goes away when the application ends."""
         self._make_new_folder(path)
