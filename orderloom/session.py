@@ -33,9 +33,14 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
 
 
 def file_stream(spark: SparkSession, schema: str) -> DataStreamReader:
-    """A reader of arriving files that works off a backlog in batches sized to the cluster."""
+    """A reader of arriving files that works off a backlog in batches sized to the cluster.
+
+    Spark would skip a file that was last modified a week before the newest, as a moved or restored
+    one may be. Taking files of any age means that the stream remembers every name.
+    """
     batch_bytes = _STREAMED_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
+    reader = spark.readStream.schema(schema)
+    return reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
 
 
 def single_row(spark: SparkSession, **values: object) -> DataFrame:
