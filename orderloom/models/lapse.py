@@ -1,11 +1,15 @@
 """The chance that a buyer stops ordering, by logistic regression.
 
-The model looks at the buyers as they stood one horizon ago, learns from who has ordered since, and
-is then applied to the buyers as they stand now.
+The model looks at the buyers as they stood one and two periods ago, learns from who ordered in the
+period that followed, and is then applied to the buyers as they stand now. A period is the horizon
+or, if that is shorter, a third of the history.
 """
 
 from __future__ import annotations
 
+import logging
+import math
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +21,8 @@ from orderloom.sources.scratch import materialize
 from orderloom.warehouse.star import days_before_latest_order
 from orderloom.warehouse.store import open_tables
 
+logger = logging.getLogger(__name__)
+
 _FEATURES = (
     "sqrt(recency_days)",
     "log(orders_before)",
@@ -46,19 +52,31 @@ def buyers_as_of(orders: DataFrame, day: str, horizon_days: int) -> DataFrame:
 
 def lapse_probabilities(orders: DataFrame, day: str, horizon_days: int) -> DataFrame:
     """``buyers_as_of`` the day with a ``lapse_probability`` that no later order influences."""
-    known = orders.where(f"order_date <= {day}")
-    earlier = buyers_as_of(known, f"date_sub({day}, {horizon_days})", horizon_days)
+    history_days = orders.selectExpr(f"datediff({day}, min(order_date))").first()[0] or 0
+    period = max(min(horizon_days, history_days // 3), 1)
+    earlier = (
+        buyers_as_of(
+            orders.where(f"order_date <= date_sub({day}, {back})"),
+            f"date_sub({day}, {back + period})",
+            period,
+        )
+        for back in (0, period)
+    )
     features = array_to_vector(F.expr(f"array({', '.join(_FEATURES)})")).alias("features")
-    examples = materialize(earlier.select(features, *named(label="double(has_lapsed)")))
+    examples = DataFrame.union(*earlier).select(features, *named(label="double(has_lapsed)"))
+    examples = materialize(examples)
     total, lapsed = examples.selectExpr("count(*)", "count_if(label = 1)").first()
-    buyers = buyers_as_of(orders, day, horizon_days)
     if lapsed in (0, total):
-        # With one outcome only there is nothing to tell apart, so all get the smoothed share.
-        return buyers.withColumn("lapse_probability", F.lit((lapsed + 1) / (total + 2)))
-    model = LogisticRegression(regParam=1 / total, tol=1e-4).fit(examples)
-    terms = (f"{weight}D * {feature}" for weight, feature in zip(model.coefficients, _FEATURES))
-    log_odds = " + ".join([f"{model.intercept}D", *terms])
-    return buyers.selectExpr("*", f"1 / (1 + exp(-({log_odds}))) AS lapse_probability")
+        logger.warning("The history shows only one outcome, so lapses are judged by recency alone")
+        terms = [f"{math.log((lapsed + 1) / (total - lapsed + 1))}D", "log1p(recency_days / 30)"]
+    else:
+        model = LogisticRegression(regParam=1 / total, tol=1e-4).fit(examples)
+        weighted = (f"{weight}D * {name}" for weight, name in zip(model.coefficients, _FEATURES))
+        terms = [f"{model.intercept}D", *weighted]
+    # If buyers' paces spread exponentially, the odds of silence fall in proportion to its length.
+    log_odds = " + ".join([*terms, f"{math.log(period / horizon_days)}D"])
+    probability = f"1 / (1 + exp(-({log_odds}))) AS lapse_probability"
+    return buyers_as_of(orders, day, period).selectExpr("*", probability)
 
 
 def predict_buyer_lapse(spark: SparkSession, location: str, horizon_days: int = 180) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from pathlib import Path
 
 import numpy as np
@@ -9,13 +10,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from orderloom.models.demand import forecast_product_demand
-from orderloom.models.lapse import predict_buyer_lapse
+from orderloom.models.lapse import lapse_probabilities, predict_buyer_lapse
 from orderloom.models.prices import estimate_missing_prices
-from orderloom.models.recommendations import recommend_products
+from orderloom.models.recommendations import recommend, recommend_products
 from orderloom.models.segments import segment_buyers, with_segments
 from orderloom.schema import CORE_TABLES
-from tests.building import columns
-from tests.comparing import assert_same, expected, run_sql
+from tests.building import DAY, columns
+from tests.comparing import assert_same, expected, run_sql, tuples
 
 LATEST = "(SELECT max(order_date) FROM core_order)"
 
@@ -36,6 +37,25 @@ def test_recommendations_beat_the_best_sellers(spark, sample_tables):
     assert hits >= 2 * offers[offers.popular_rank <= 10].is_hit.sum()
 
 
+def test_recommendations_draw_on_whole_orders_and_on_the_best_seller(spark):
+    # Product 0 is on all 81 orders and meets each other product once. Buyer 9 has only bought it.
+    rows = [(n, 1, product) for n in range(80) for product in (0, n + 1)] + [(80, 9, 0)]
+    rows += [(81, 2, product) for product in (100, 101, 102)] + [(82, 3, 100)]
+    order_ids, buyer_ids, product_ids = zip(*rows)
+    purchases = columns(spark, order_id=order_ids, buyer_id=buyer_ids, product_id=product_ids)
+    numbered, renumbered = (
+        recommend(purchases.selectExpr("*", f"{line_no} AS line_no"), count=2)
+        for line_no in ("product_id", "hash(product_id)")
+    )
+    assert_same(numbered, renumbered)
+    assert tuples(numbered.where("buyer_id > 2")) == [
+        (3, 1, 101, pytest.approx(0.5**0.5)),
+        (3, 2, 102, pytest.approx(0.5**0.5)),
+        (9, 1, 1, pytest.approx(1 / 9)),
+        (9, 2, 2, pytest.approx(1 / 9)),
+    ]
+
+
 def test_segments_are_tighter_than_fifths_by_value(spark, sample_tables):
     scores = expected("buyer_rfm_scores", sample_tables).to_pandas()
     buyers = as_pandas(segment_buyers(spark, sample_tables)).merge(scores)
@@ -58,15 +78,30 @@ def test_equal_buyers_share_a_segment(spark, order_counts):
     assert with_segments(buyers).select("segment").distinct().count() == len(set(order_counts))
 
 
-def test_lapse_probabilities_rank_well_and_are_calibrated(spark, sample_tables):
-    buyers = as_pandas(predict_buyer_lapse(spark, sample_tables))
+@pytest.mark.parametrize(
+    ("scale", "days", "error_share"), [("sf0.01", 9999, 0.8), ("sf0.1", 350, 1), ("sf0.1", 270, 1)]
+)
+def test_lapse_probabilities_rank_well_and_are_calibrated(
+    spark, sample_tables, tmp_path, scale, days, error_share
+):
+    tables = str(Path(sample_tables).with_name(scale))
+    history = run_sql(tables, f"FROM core_order WHERE order_date > {LATEST} - {days}")
+    pq.write_table(history, tmp_path / "core_order.parquet")
+    buyers = as_pandas(predict_buyer_lapse(spark, str(tmp_path)))
     lapsed = buyers.has_lapsed
 
     def area_under_curve(scores):
         return (scores.rank()[lapsed].mean() - (lapsed.sum() + 1) / 2) / (~lapsed).sum()
 
     assert area_under_curve(buyers.lapse_probability) >= area_under_curve(buyers.recency_days)
-    assert ((buyers.lapse_probability - lapsed) ** 2).mean() < 0.8 * lapsed.var(ddof=0)
+    assert ((buyers.lapse_probability - lapsed) ** 2).mean() < error_share * lapsed.var(ddof=0)
+
+
+def test_with_nothing_to_learn_from_the_lapse_probability_rises_with_recency(spark):
+    orders = columns(spark, buyer_id=[1, 2], order_date=[DAY, DAY - timedelta(days=1)])
+    estimates = lapse_probabilities(orders, f"DATE'{DAY}'", 180)
+    (_, recent), (_, earlier) = tuples(estimates.select("buyer_id", "lapse_probability"))
+    assert 0 < recent < earlier < 1
 
 
 def test_estimated_prices_beat_the_median_price(spark, sample_tables):
