@@ -67,8 +67,8 @@ def _chunks(files: DataFrame) -> DataFrame:
     )
     bad_names = """filter(header, (name, place) ->
         NOT array_contains(declared, name) OR array_position(header, name) <= place)"""
-    chunks = f"""transform(sequence(1, greatest(size(records), 1), {_RECORDS_PER_CHUNK}),
-        start -> slice(records, start, {_RECORDS_PER_CHUNK}))"""
+    chunk_no = f"explode(sequence(0, int(record_count DIV {_RECORDS_PER_CHUNK}))) AS chunk_no"
+    chunk = f"slice(records, {_RECORDS_PER_CHUNK} * chunk_no + 1, {_RECORDS_PER_CHUNK}) AS chunk"
     described = computed_once(
         headed,
         record_count="greatest(size(records) - 1, 0)",
@@ -76,7 +76,7 @@ def _chunks(files: DataFrame) -> DataFrame:
         places="transform(declared, name -> int(array_position(header, name)) - 1)",
     )
     about_file = [*FILE_KEY, "record_count", "bad_name", "places"]
-    chunked = described.selectExpr(*about_file, f"posexplode({chunks}) AS (chunk_no, chunk)")
+    chunked = described.selectExpr("*", chunk_no).selectExpr(*about_file, "chunk_no", chunk)
     return chunked.hint("rebalance", *FILE_KEY, "chunk_no")
 
 

@@ -21,6 +21,11 @@ def literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def parquet_files(path: str) -> str:
+    """A Parquet file or folder as a table of a query. It is listed anew for every run."""
+    return "parquet.`" + path.replace("`", "``") + "`"
+
+
 def doubles(numbers: Iterable[float]) -> str:
     """The numbers as a SQL array of doubles, without loss of precision."""
     return f"array({', '.join(f'{number!r}D' for number in numbers)})"

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators.layout import unsplit_if_tiny
 from orderloom.session import run_together
-from orderloom.sources.scratch import materialize
+from orderloom.sources.scratch import materialize_table
 
 INSERTED = "inserted"
 
@@ -21,10 +23,14 @@ _ROW_IN_PARTITION = f"(_position & {2**33 - 1})"
 
 
 class Outcomes(NamedTuple):
-    """Stored rows with an ``outcome`` column, and how many rows each outcome has."""
+    """Stored rows with an ``outcome`` column, and how many rows each outcome has.
+
+    ``offered`` is how many rows they stand for, by their ``row_count`` if they have one.
+    """
 
     rows: DataFrame
     counts: Counter[str]
+    offered: int
 
     @property
     def inserted(self) -> DataFrame:
@@ -44,15 +50,17 @@ def number_inserts(
     # Spark sorts much faster when the first sort key already tells most rows apart.
     keys = [F.expr(f"IF({is_insert}, {column}, NULL)").asc_nulls_last() for column in order_by]
     inserts_first = rows.sortWithinPartitions(*keys, F.expr(f"NOT {is_insert}"))
-    placed, after = run_together(
-        rows.sparkSession,
-        lambda: materialize(inserts_first.withColumn("_position", F.monotonically_increasing_id())),
-        highest_id,
-    )
-
-    counts, inserts = Counter(), Counter()
-    for partition, outcome, size in placed.groupBy(F.expr(_PARTITION), "outcome").count().collect():
+    positioned = inserts_first.withColumn("_position", F.monotonically_increasing_id())
+    store = partial(materialize_table, positioned)
+    placed, after = run_together(rows.sparkSession, store, highest_id)
+
+    counts, inserts, offered = Counter(), Counter(), 0
+    weight = "row_count" if "row_count" in rows.columns else "1 AS row_count"
+    places = unsplit_if_tiny(placed.selectExpr(f"{_PARTITION} AS partition", "outcome", weight))
+    tally = places.groupBy("partition", "outcome").agg(F.count("*"), F.sum("row_count"))
+    for partition, outcome, size, row_count in tally.collect():
         counts[outcome] += size
+        offered += row_count
         if outcome == INSERTED:
             inserts[partition] = size
     sizes = (inserts[partition] for partition in range(max(inserts, default=0)))
@@ -61,7 +69,7 @@ def number_inserts(
     new_id = f"get(array({first_ids}), {_PARTITION}) + {_ROW_IN_PARTITION}"
     old_id = id_column if id_column in rows.columns else "NULL"
     numbered = placed.withColumn(id_column, F.expr(f"IF({is_insert}, {new_id}, {old_id})"))
-    return Outcomes(numbered.drop("_position"), counts)
+    return Outcomes(numbered.drop("_position"), counts, offered)
 
 
 def as_inserts(rows: DataFrame) -> DataFrame:

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from itertools import batched, chain
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.sql import named, struct_of
 
+TINY_BYTES = 2**20
+SMALL_BYTES = 32 * 2**20
+
+_MAX_RANGES = 8
 # The sieve's bitmap, in 64-bit words, is sized to the session but never to the data.
 _SIEVE_WORDS_PER_PARTITION = 2**14
 _MAX_SIEVE_WORDS = 2**22
@@ -54,6 +60,42 @@ def sieve(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return _probed(history, batch, key).where("_hit != 0").drop("_hit")
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The size that the optimizer derives from the rows' files; huge where it knows none."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether shuffling the rows costs less than narrowing them first."""
+    return _estimated_bytes(rows) <= SMALL_BYTES
+
+
+def unsplit_if_tiny(rows: DataFrame) -> DataFrame:
+    """Keep up to a megabyte in one partition, so that grouping it needs no shuffle and no job."""
+    return rows.coalesce(1) if _estimated_bytes(rows) <= TINY_BYTES else rows
+
+
+def sieve_if_large(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """As ``sieve``, but without its two jobs where there is little to save."""
+    return history if is_small(history) else sieve(history, batch, key)
+
+
+def id_ranges(rows: DataFrame, column: str) -> str:
+    """A condition of a few ranges that holds for all ids in a column, for a scan to skip files by.
+
+    Ids are collected as bands a hundredth of their value wide, of which there are at most 4,033.
+    The ranges leave out the widest gaps, so a few stray ids do not draw in all between them.
+    """
+    band = F.expr(f"floor(64 * log2(greatest({column}, 1)))")
+    bands = rows.dropna(subset=column).groupBy(band).agg(F.min(column), F.max(column)).collect()
+    if not bands:
+        return "false"
+    lows, highs = zip(*sorted((low, high) for _, low, high in bands))
+    gaps = sorted(zip(highs, lows[1:]), key=lambda gap: gap[0] - gap[1])[: _MAX_RANGES - 1]
+    ends = [lows[0], *chain.from_iterable(sorted(gaps)), highs[-1]]
+    return " OR ".join(f"{column} BETWEEN {low}L AND {high}L" for low, high in batched(ends, 2))
+
+
 def sieved_out(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows that ``sieve`` drops. None of them has a key of ``batch``."""
     return _probed(rows, batch, key).where("coalesce(_hit, 0) = 0").drop("_hit")

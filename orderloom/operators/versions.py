@@ -7,16 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from orderloom.functions.sql import named, struct_of
+from orderloom.operators.layout import unsplit_if_tiny
 
 
 def one_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per key, with ``is_conflict`` set where the key's rows differ in any column.
+    """One row per key with its ``row_count``, and ``is_conflict`` if its rows differ at all.
 
     Null differs from a value and equals null. A conflicting key shows its smallest version.
     """
     version = struct_of(column for column in rows.columns if column not in key)
-    bounds = rows.groupBy(*key).agg(*named(smallest=f"min({version})", largest=f"max({version})"))
-    return bounds.selectExpr(*key, "smallest.*", "smallest != largest AS is_conflict")
+    measures = named(smallest=f"min({version})", largest=f"max({version})", row_count="count(*)")
+    bounds = unsplit_if_tiny(rows).groupBy(*key).agg(*measures)
+    return bounds.selectExpr(*key, "smallest.*", "smallest != largest AS is_conflict", "row_count")
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:

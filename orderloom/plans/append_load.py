@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.functions.sql import first_case, named
 from orderloom.operators.keys import as_inserts
-from orderloom.operators.layout import sieve
+from orderloom.operators.layout import sieve_if_large
 from orderloom.operators.versions import one_per_key
 from orderloom.plans.facts import insert_lines, insert_orders, with_party_ids
 from orderloom.plans.inserts import insert_classified
@@ -71,11 +71,22 @@ def _required_among(rows: DataFrame, target: Table) -> list[str]:
 
 def append_all_or_nothing(warehouse: Warehouse, target: Table, rows: DataFrame) -> AppendResult:
     """Append the rows with new ids, unless any of them breaks a null or unique constraint."""
+    with warehouse.turn(target):
+        result = _judge_append(warehouse, target, rows)
+        if result.violations:
+            logger.warning("Nothing appended to %s: %s", target.name, "; ".join(result.violations))
+        elif result.candidates:
+            warehouse.append(target, warehouse.assign_ids(target, as_inserts(rows)).rows)
+        return result
+
+
+def _judge_append(warehouse: Warehouse, target: Table, rows: DataFrame) -> AppendResult:
     key = list(target.natural_key)
     has_null = " OR ".join(f"{column} IS NULL" for column in _required_among(rows, target))
     per_key = rows.groupBy(key).agg(*named(copies="count(*)", nulls=f"count_if({has_null})"))
     stored = warehouse.read(target)
-    taken = sieve(stored.select(key), rows, key[0]).distinct().selectExpr("*", "true AS is_taken")
+    taken = sieve_if_large(stored.select(key), rows, key[0])
+    taken = taken.distinct().selectExpr("*", "true AS is_taken")
     totals = per_key.join(taken, key, "left").selectExpr(
         "sum(copies)",
         "sum(nulls)",
@@ -83,12 +94,7 @@ def append_all_or_nothing(warehouse: Warehouse, target: Table, rows: DataFrame)
         "sum(copies) FILTER (WHERE is_taken)",
     )
     counts, rows_before = run_together(warehouse.spark, totals.first, stored.count)
-    result = AppendResult(target, *(count or 0 for count in counts), rows_before)
-    if result.violations:
-        logger.warning("Nothing appended to %s: %s", target.name, "; ".join(result.violations))
-    elif result.candidates:
-        warehouse.append(target, warehouse.assign_ids(target, as_inserts(rows)).rows)
-    return result
+    return AppendResult(target, *(count or 0 for count in counts), rows_before)
 
 
 def append_staged_batch(warehouse: Warehouse) -> list[AppendResult]:
@@ -132,10 +138,11 @@ def _append_master_data(warehouse: Warehouse, dimension: Dimension) -> None:
         **{f"missing_{column}": f"{column} IS NULL" for column in _required_among(staged, table)},
         inserted="true",
     )
-    known = warehouse.read(table).select(dimension.code, table.id_column)
-    rows = one_per_key(staged, [dimension.code]).join(known, dimension.code, "left")
-    classified = rows.selectExpr("*", f"{outcome} AS outcome")
-    insert_classified(warehouse, table, classified, dimension.staging, staged)
+    with warehouse.turn(table):
+        known = warehouse.read(table).select(dimension.code, table.id_column)
+        rows = one_per_key(staged, [dimension.code]).join(known, dimension.code, "left")
+        classified = rows.selectExpr("*", f"{outcome} AS outcome")
+        insert_classified(warehouse, table, classified, dimension.staging, staged)
 
 
 def plain_append_load(spark: SparkSession, location: str) -> DataFrame:

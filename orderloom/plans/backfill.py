@@ -33,7 +33,7 @@ from orderloom.schema import (
 )
 from orderloom.session import run_together
 from orderloom.sources.scratch import materialize
-from orderloom.warehouse.runs import log_finished_runs, logged_run
+from orderloom.warehouse.runs import log_milestones, logged_run
 from orderloom.warehouse.store import Warehouse, open_trial
 
 # Backfilled orders are stored with their day. Without it, a repeated or resumed backfill would take
@@ -49,7 +49,7 @@ def backfill(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     its order is loaded by its day; one that came too early is quarantined. Each day is logged as a
     run, and the returned table has the days' totals.
     """
-    with logged_run(warehouse) as started_at:
+    with logged_run(warehouse):
         parsed = parse_once(files.selectExpr("*", f"{utc_day('received_at')} AS run_day"))
         rows = staging_rows(parsed, *_PER_DAY)
         run_together(
@@ -64,7 +64,7 @@ def backfill(warehouse: Warehouse, files: DataFrame) -> DataFrame:
         message = """format_string('Backfilled %s: %d orders, %d lines, %d files rejected',
             string(run_day), orders_inserted, lines_inserted, rejected_files)"""
         outcomes = days.select(*named(status="'SUCCESS'", message=message))
-        log_finished_runs(warehouse, outcomes, started_at)
+        log_milestones(warehouse, outcomes)
         return days
 
 

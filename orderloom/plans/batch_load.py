@@ -45,10 +45,8 @@ class LoadStopped(Exception):
 
 @dataclass(frozen=True)
 class LoadResult:
-    """How many rows were staged, and what became of each key."""
+    """What became of each staged key."""
 
-    staged_headers: int
-    staged_lines: int
     customers: Outcomes
     products: Outcomes
     orders: Outcomes
@@ -62,7 +60,7 @@ class LoadResult:
     def summary(self) -> dict[str, object]:
         """The counts as plain values, for printing or monitoring."""
         steps = ("customers", "products", "orders", "lines")
-        staged = {"staged_headers": self.staged_headers, "staged_lines": self.staged_lines}
+        staged = {"staged_headers": self.orders.offered, "staged_lines": self.lines.offered}
         return staged | {step: dict(getattr(self, step).counts) for step in steps}
 
 
@@ -74,17 +72,15 @@ def apply_staged_batch(warehouse: Warehouse, stop_after_orders: bool = False) ->
         return merge_names(warehouse, dimension)
 
     # Orders wait for the customers only, so the products are merged alongside both.
-    staged_headers, staged_lines, (customers, orders), products = run_together(
+    (customers, orders), products = run_together(
         warehouse.spark,
-        lambda: warehouse.read(STG_ORDER_HEADER).count(),
-        lambda: warehouse.read(STG_ORDER_LINE).count(),
         lambda: (complete_and_merge(CUSTOMERS), insert_orders(warehouse)),
         lambda: complete_and_merge(PRODUCTS),
     )
     if stop_after_orders:
         raise LoadStopped("Stopped on request after the orders were written")
     lines = insert_lines(warehouse)
-    result = LoadResult(staged_headers, staged_lines, customers, products, orders, lines)
+    result = LoadResult(customers, products, orders, lines)
     logger.info("Loaded into %s: %s", warehouse.location, result.summary())
     return result
 

@@ -43,12 +43,13 @@ def stage_csv_files(warehouse: Warehouse, files: DataFrame) -> None:
     def reload(table: Table) -> None:
         warehouse.replace(table, typed_rows(records, verdicts, table))
 
-    run_together(
-        warehouse.spark,
-        *(partial(reload, table) for table in STAGING_TABLES),
-        lambda: warehouse.replace(STAGING_REPORT, load_report(files, verdicts)),
-        lambda: quarantine_faulty_records(warehouse, records),
-    )
+    with warehouse.turn():
+        run_together(
+            warehouse.spark,
+            *(partial(reload, table) for table in STAGING_TABLES),
+            lambda: warehouse.replace(STAGING_REPORT, load_report(files, verdicts)),
+            lambda: quarantine_faulty_records(warehouse, records),
+        )
 
 
 def load_csv_files(warehouse: Warehouse, files: DataFrame) -> LoadResult:

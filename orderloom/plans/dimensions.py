@@ -8,11 +8,12 @@ from orderloom.functions.sql import first_case
 from orderloom.operators.keys import INSERTED, Outcomes, as_inserts
 from orderloom.operators.versions import one_per_key
 from orderloom.plans.inserts import quarantine_refused
-from orderloom.schema import CUSTOMERS, NOW, PRODUCTS, Dimension, Field
-from orderloom.session import run_together
+from orderloom.schema import CUSTOMERS, NOW, PRODUCTS, Dimension, Field, Table
 from orderloom.warehouse.store import Warehouse, open_trial
 
 _CHANGED = f"outcome IN ('updated', '{INSERTED}')"
+_REWRITE_SHARE = 0.1
+_MAX_UPDATES = 100
 
 
 def plan_merge(warehouse: Warehouse, dimension: Dimension, changes: DataFrame) -> Outcomes:
@@ -46,27 +47,38 @@ def plan_merge(warehouse: Warehouse, dimension: Dimension, changes: DataFrame) -
     return warehouse.assign_ids(table, rows, table.natural_key)
 
 
-def write_merge(warehouse: Warehouse, dimension: Dimension, merge: Outcomes) -> None:
-    """Store a planned merge. The dimension is rewritten only if one of its rows is updated."""
+def merge_changes(warehouse: Warehouse, dimension: Dimension, changes: DataFrame) -> Outcomes:
+    """Plan a merge and store it, in the dimension's turn.
+
+    Only the changed rows are written, unless they are many or many updates have piled up. The
+    dimension is then written anew, which spares its readers from applying them.
+    """
     table = dimension.table
-    changed = merge.rows.where(_CHANGED).select(table.columns)
-    if merge.counts["updated"]:
-        untouched = warehouse.read(table).join(changed, dimension.code, "left_anti")
-        warehouse.replace(table, untouched.unionByName(changed))
-    elif merge.counts[INSERTED]:
-        warehouse.append(table, changed)
+    with warehouse.turn(table):
+        merge = plan_merge(warehouse, dimension, changes)
+        changed = merge.rows.where(_CHANGED).select(table.columns)
+        if merge.counts["updated"] and _is_due_for_rewrite(warehouse, table, merge):
+            untouched = warehouse.read(table).join(changed, dimension.code, "left_anti")
+            warehouse.replace(table, untouched.unionByName(changed))
+        elif merge.counts["updated"]:
+            warehouse.update(table, changed)
+        elif merge.counts[INSERTED]:
+            warehouse.append(table, changed)
+        return merge
+
+
+def _is_due_for_rewrite(warehouse: Warehouse, table: Table, merge: Outcomes) -> bool:
+    """Ids have few gaps, so the highest stands in for a count of the rows."""
+    changes_many = merge.counts["updated"] > _REWRITE_SHARE * warehouse.highest_id(table)
+    return changes_many or warehouse.update_count(table) >= _MAX_UPDATES
 
 
 def merge_names(warehouse: Warehouse, dimension: Dimension) -> Outcomes:
     """Merge the staged codes and names; a code staged with different names is quarantined."""
     staged = warehouse.read(dimension.staging)
     names = one_per_key(staged.select(dimension.code, dimension.name), [dimension.code])
-    merge = plan_merge(warehouse, dimension, names)
-    run_together(
-        warehouse.spark,
-        lambda: write_merge(warehouse, dimension, merge),
-        lambda: quarantine_refused(warehouse, merge, dimension.staging, staged),
-    )
+    merge = merge_changes(warehouse, dimension, names)
+    quarantine_refused(warehouse, merge, dimension.staging, staged)
     return merge
 
 
@@ -74,10 +86,11 @@ def add_missing(warehouse: Warehouse, dimension: Dimension, candidates: DataFram
     """Insert the candidates, one per code, that the dimension lacks, with code and name only."""
     table = dimension.table
     names = as_inserts(candidates.select(dimension.code, dimension.name))
-    missing = names.join(warehouse.read(table), dimension.code, "left_anti")
-    added = warehouse.assign_ids(table, missing)
-    if added.counts[INSERTED]:
-        warehouse.append(table, added.rows)
+    with warehouse.turn(table):
+        missing = names.join(warehouse.read(table), dimension.code, "left_anti")
+        added = warehouse.assign_ids(table, missing)
+        if added.counts[INSERTED]:
+            warehouse.append(table, added.rows)
 
 
 def after_merge(

@@ -16,6 +16,7 @@ from orderloom.edi.orders import (
     products,
 )
 from orderloom.functions.sql import named
+from orderloom.operators.layout import unsplit_if_tiny
 from orderloom.plans.batch_load import LoadResult, apply_staged_batch
 from orderloom.schema import (
     EDI_FILES,
@@ -69,7 +70,7 @@ def parsed_for_loading(files: DataFrame, strict: bool = False) -> DataFrame:
 
 def parse_once(files: DataFrame, strict: bool = False) -> DataFrame:
     """Parse the files and store the result, which each staging table then draws on."""
-    return materialize_table(parsed_for_loading(files, strict))
+    return unsplit_if_tiny(materialize_table(parsed_for_loading(files, strict)))
 
 
 def staging_rows(parsed: DataFrame, *keep: str) -> dict[Table, DataFrame]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.sql import first_case
 from orderloom.operators.keys import INSERTED, Outcomes, number_inserts
-from orderloom.operators.layout import sieve
+from orderloom.operators.layout import sieve_if_large
 from orderloom.operators.versions import one_per_key
 from orderloom.plans.inserts import insert_classified
 from orderloom.schema import (
@@ -45,7 +45,7 @@ def classify_headers(
     Rows are compared only with those that agree in the columns ``per``.
     """
     headers = one_per_key(staged.select(*per, *STG_ORDER_HEADER.columns), [*per, ORDER_NO])
-    loaded = sieve(orders.select(ORDER_NO, "order_id"), staged, ORDER_NO)
+    loaded = sieve_if_large(orders.select(ORDER_NO, "order_id"), staged, ORDER_NO)
     outcome = first_case(
         conflict="is_conflict",
         already_loaded="order_id IS NOT NULL",
@@ -53,8 +53,8 @@ def classify_headers(
         inserted="true",
     )
     resolved = with_party_ids(headers.join(loaded, ORDER_NO, "left"), customers)
-    ids = ("order_id", "buyer_id", "supplier_id")
-    return resolved.selectExpr(*per, *STG_ORDER_HEADER.columns, *ids, f"{outcome} AS outcome")
+    found = ("order_id", "buyer_id", "supplier_id", "row_count")
+    return resolved.selectExpr(*per, *STG_ORDER_HEADER.columns, *found, f"{outcome} AS outcome")
 
 
 def classify_lines(
@@ -133,7 +133,7 @@ def assign_surrogate_keys(spark: SparkSession, location: str) -> DataFrame:
     """
     tables = open_tables(spark, location)
     staged, orders = tables.read(STG_ORDER_HEADER).select(ORDER_NO), tables.read(CORE_ORDER)
-    known = sieve(orders.select(ORDER_NO, "order_id"), staged, ORDER_NO)
+    known = sieve_if_large(orders.select(ORDER_NO, "order_id"), staged, ORDER_NO)
     outcome = first_case(already_loaded="order_id IS NOT NULL", inserted="true")
     numbers = staged.distinct().join(known, ORDER_NO, "left")
     keyed = number_inserts(

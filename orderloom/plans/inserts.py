@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.keys import INSERTED, Outcomes
+from orderloom.operators.layout import unsplit_if_tiny
 from orderloom.schema import Table
 from orderloom.session import run_together
 from orderloom.warehouse.quarantine import quarantine
@@ -59,5 +60,5 @@ def quarantine_refused(
         refused = outcomes.rows.where(F.col("outcome").isin(reasons))
         refused = refused.selectExpr(*key, "outcome AS reason")
         if sum(outcomes.counts[reason] for reason in reasons) <= _MAX_BROADCAST_KEYS:
-            refused = F.broadcast(refused)
+            staged, refused = unsplit_if_tiny(staged), F.broadcast(refused)
         quarantine(warehouse, staging, staged.drop("reason").join(refused, key))

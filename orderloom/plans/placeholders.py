@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.functions.sql import named
+from orderloom.operators.layout import unsplit_if_tiny
 from orderloom.schema import (
     CUSTOMERS,
     PRODUCTS,
@@ -30,14 +31,18 @@ def has_placeholder_name(dimension: Dimension) -> str:
     return f"{dimension.name} IN ({', '.join(names)})"
 
 
+def _unstaged(mentions: DataFrame, staged: DataFrame, code: str) -> DataFrame:
+    """Of pairs of a code and whether it ``buys``, the codes that are not staged, in one shuffle."""
+    roles = mentions.toDF(code, "buys").union(staged.selectExpr(code, "NULL")).dropna(subset=code)
+    flags = named(buys="any(buys)", is_staged="any(buys IS NULL)")
+    return unsplit_if_tiny(roles).groupBy(code).agg(*flags).where("NOT is_staged")
+
+
 def missing_customers(headers: DataFrame, customers: DataFrame) -> DataFrame:
     """A placeholder for each code that only the headers name. A code in both roles is a buyer."""
     buyer, supplier = _NAME_PREFIXES["customer"]
-    mentions = headers.selectExpr(
-        "stack(2, buyer_code, true, supplier_code, false) AS (customer_code, buys)"
-    ).where("customer_code IS NOT NULL")
-    codes = mentions.groupBy("customer_code").agg(*named(buys="any(buys)"))
-    return codes.join(customers, "customer_code", "left_anti").selectExpr(
+    mentions = headers.selectExpr("stack(2, buyer_code, true, supplier_code, false)")
+    return _unstaged(mentions, customers, "customer_code").selectExpr(
         "customer_code",
         f"concat(IF(buys, '{buyer}', '{supplier}'), customer_code) AS customer_name",
         "IF(buys, 'buyer', 'supplier') AS origin",
@@ -47,16 +52,15 @@ def missing_customers(headers: DataFrame, customers: DataFrame) -> DataFrame:
 def missing_products(lines: DataFrame, products: DataFrame) -> DataFrame:
     """A placeholder for each SKU that only the lines name."""
     (prefix,) = _NAME_PREFIXES["product"]
-    skus = lines.select("sku").distinct().join(products, "sku", "left_anti")
+    skus = _unstaged(lines.selectExpr("sku", "false"), products, "sku")
     return skus.selectExpr("sku", f"concat('{prefix}', sku) AS product_name", "'line' AS origin")
 
 
 def placeholders(tables: Tables, dimension: Dimension) -> DataFrame:
     """The code, name and ``origin`` of the rows that a dimension's staging table lacks."""
-    staged_codes = tables.read(dimension.staging).select(dimension.code).distinct()
     if dimension == CUSTOMERS:
-        return missing_customers(tables.read(STG_ORDER_HEADER), staged_codes)
-    return missing_products(tables.read(STG_ORDER_LINE), staged_codes)
+        return missing_customers(tables.read(STG_ORDER_HEADER), tables.read(STG_CUSTOMER))
+    return missing_products(tables.read(STG_ORDER_LINE), tables.read(STG_PRODUCT))
 
 
 def complete_staging(warehouse: Warehouse, dimension: Dimension) -> None:

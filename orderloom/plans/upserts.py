@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
 from datetime import UTC, datetime
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.functions.sql import first_case, named
 from orderloom.operators.keys import Outcomes
-from orderloom.plans.dimensions import after_merge, plan_merge, write_merge
+from orderloom.plans.dimensions import after_merge, merge_changes
 from orderloom.schema import CUSTOMERS, PRODUCTS, UPSERT_CALLS, Dimension
 from orderloom.session import single_row
 from orderloom.sources.export import conform
-from orderloom.warehouse.runs import UPSERT_COMPLETE, error_message, log_finished_runs
+from orderloom.warehouse.runs import UPSERT_COMPLETE, logged_together
 from orderloom.warehouse.store import Warehouse, open_trial
 
 CALL_FAULT = first_case(
@@ -47,9 +47,18 @@ def apply_changes(warehouse: Warehouse, dimension: Dimension, changes: DataFrame
         *dimension.attributes,
         "calls_applied",
     )
-    merge = plan_merge(warehouse, dimension, own)
-    write_merge(warehouse, dimension, merge)
-    return merge
+    return merge_changes(warehouse, dimension, own)
+
+
+def logged_calls(warehouse: Warehouse, calls: DataFrame) -> AbstractContextManager[None]:
+    """Log each distinct call as a run of its own, before and after the block applies them."""
+    texts = " ".join(f"WHEN '{entity}' THEN '{text}'" for entity, text in UPSERT_COMPLETE.items())
+    refusal = f"concat('Call ', call_id, ' refused: ', {CALL_FAULT})"
+    endings = named(
+        status=f"IF({CALL_FAULT} IS NULL, 'SUCCESS', 'FAILED')",
+        message=f"coalesce({refusal}, CASE entity {texts} END)",
+    )
+    return logged_together(warehouse, calls.select(UPSERT_CALLS.columns).distinct().select(endings))
 
 
 def apply_calls(warehouse: Warehouse, dimension: Dimension, calls: DataFrame) -> Outcomes:
@@ -57,24 +66,9 @@ def apply_calls(warehouse: Warehouse, dimension: Dimension, calls: DataFrame) ->
 
     A call that was delivered twice counts once. One without a code or name fails alone.
     """
-    own = calls.where(f"entity = '{dimension.entity}'").distinct()
-    started_at = datetime.now(UTC)
-
-    def log_calls(error: Column) -> None:
-        outcomes = own.select(
-            F.when(error.isNull(), "SUCCESS").otherwise("FAILED").alias("status"),
-            F.coalesce(error, F.lit(UPSERT_COMPLETE[dimension.entity])).alias("message"),
-        )
-        log_finished_runs(warehouse, outcomes, started_at)
-
-    try:
-        with warehouse.turn():
-            merge = apply_changes(warehouse, dimension, net_changes(own))
-    except Exception as failure:
-        log_calls(F.lit(error_message(failure)))
-        raise
-    log_calls(F.expr(f"concat('Call ', call_id, ' refused: ', {CALL_FAULT})"))
-    return merge
+    own = calls.where(f"entity = '{dimension.entity}'")
+    with logged_calls(warehouse, own):
+        return apply_changes(warehouse, dimension, net_changes(own.distinct()))
 
 
 def upsert_customer(

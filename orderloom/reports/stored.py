@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderloom.functions.sql import named
-from orderloom.operators.layout import sieve
 from orderloom.plans.batch_load import load_staged_batch
 from orderloom.schema import (
     CORE_ORDER_LINE,
@@ -21,6 +19,7 @@ from orderloom.schema import (
 )
 from orderloom.sources.filesystem import FileSystem
 from orderloom.sources.scratch import materialize, scratch_folder
+from orderloom.warehouse.history import lines_near
 from orderloom.warehouse.star import dated_orders, wide_sales
 from orderloom.warehouse.store import Tables, Warehouse, open_tables, open_trial
 
@@ -58,8 +57,25 @@ _EXTRACT_COLUMNS = (
 )
 
 
-def _in_months(rows: DataFrame, months: Collection[date] | None) -> DataFrame:
-    return rows if months is None else rows.where(F.col("order_month").isin(list(months)))
+def _facts_of(tables: Tables, months: Collection[date] | None) -> tuple[DataFrame, DataFrame]:
+    """The orders of some months, or of all, and the lines that may be theirs.
+
+    Both scans get plain ranges, of dates and of order ids, by which they skip other months' files.
+    """
+    orders, lines = dated_orders(tables), tables.read(CORE_ORDER_LINE)
+    if months is None:
+        return orders, lines
+    following = {(month + timedelta(days=31)).replace(day=1) for month in months}
+    spans = zip(sorted(set(months) - following), sorted(following - set(months)))
+    within = (f"order_date >= DATE'{start}' AND order_date < DATE'{end}'" for start, end in spans)
+    orders = orders.where(" OR ".join(within) or "false")
+    return orders, lines_near(orders, lines)
+
+
+def sales_extract(tables: Tables, months: Collection[date] | None = None) -> DataFrame:
+    """The star as one wide table, for the months given by their first days or for all."""
+    orders, lines = _facts_of(tables, months)
+    return wide_sales(tables, lines, orders).select(*_EXTRACT_COLUMNS)
 
 
 def export_sales(tables: Tables, folder: str, months: Collection[date] | None = None) -> DataFrame:
@@ -68,7 +84,7 @@ def export_sales(tables: Tables, folder: str, months: Collection[date] | None =
     ``months`` limits the export to those months, given by their first days. Only the subfolders of
     exported months are replaced.
     """
-    extract = _in_months(wide_sales(tables), months).select(*_EXTRACT_COLUMNS)
+    extract = sales_extract(tables, months)
     with FileSystem(tables.spark, folder).revising(folder) as draft:
         extract.hint("rebalance", "order_month").write.partitionBy("order_month").parquet(draft)
     return tables.spark.read.schema(extract.schema).parquet(folder).select(*_EXTRACT_COLUMNS)
@@ -79,23 +95,30 @@ def sales_extract_by_month(spark: SparkSession, location: str) -> DataFrame:
     return export_sales(open_tables(spark, location), scratch_folder(spark, "sales_extract"))
 
 
-def refresh_monthly_sales(warehouse: Warehouse, months: Collection[date] | None = None) -> None:
-    """Compute ``MONTHLY_SALES`` afresh for some months, or for all, and leave the others alone.
-
-    Months are recomputed rather than added to, so a repeated refresh counts nothing twice.
-    """
+def monthly_sales(tables: Tables, months: Collection[date] | None = None) -> DataFrame:
+    """The sales of each product in the months given by their first days, or in all."""
     sums = {"quantity": "sum(quantity)", "net_amount": "sum(net_amount)"}
-    orders, lines = _in_months(dated_orders(warehouse), months), warehouse.read(CORE_ORDER_LINE)
-    per_product = (
-        (lines if months is None else sieve(lines, orders, "order_id"))
-        .groupBy("order_id", "product_id")
+    orders, lines = _facts_of(tables, months)
+    return (
+        lines.groupBy("order_id", "product_id")
         .agg(*named(line_count="count(*)", **sums))
         .join(orders, "order_id")
         .groupBy("order_month", "product_id")
         .agg(*named(line_count="sum(line_count)", order_count="count(*)", **sums))
+        .join(tables.read(CORE_PRODUCT), "product_id")
+        .select(MONTHLY_SALES.columns)
     )
-    summary = per_product.join(warehouse.read(CORE_PRODUCT), "product_id")
-    warehouse.replace_parts(MONTHLY_SALES, summary.selectExpr("*", "string(order_month) AS part"))
+
+
+def refresh_monthly_sales(warehouse: Warehouse, months: Collection[date] | None = None) -> None:
+    """Compute ``MONTHLY_SALES`` afresh for some months, or for all, and leave the others alone.
+
+    Months are recomputed rather than added to, so a repeated refresh counts nothing twice.
+    """
+    summary = monthly_sales(warehouse, months).selectExpr("*", "string(order_month) AS part")
+    with warehouse.turn(MONTHLY_SALES):
+        renewed = warehouse.parts(MONTHLY_SALES) if months is None else list(map(str, months))
+        warehouse.replace_parts(MONTHLY_SALES, summary, emptied=renewed)
 
 
 def monthly_sales_refresh(spark: SparkSession, location: str) -> DataFrame:

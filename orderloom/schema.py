@@ -68,6 +68,11 @@ class Table:
         own = {self.id_column: self} if self.id_column else {}
         return own | {key.column: key.target for key in self.foreign_keys}
 
+    @property
+    def declared(self) -> Table:
+        """The warehouse table of this name, without any extension."""
+        return next(table for table in WAREHOUSE_TABLES if table.name == self.name)
+
     def extended(self, *fields: Field) -> Table:
         """The same stored table, seen with further columns."""
         return replace(self, fields=self.fields + fields)
@@ -257,6 +262,12 @@ RUN_LOG = Table(
     id_column="run_id",
 )
 
+# Streamed rows also store the file that they came from, and backfilled orders their day. A job
+# that rewrites orders or lines works on these tables, so that it keeps both.
+SOURCE_FILE = (Field("received_at", "timestamp"), Field("file_name", "string"))
+STORED_ORDER = CORE_ORDER.extended(*SOURCE_FILE, Field("run_day", "date"))
+STORED_LINE = CORE_ORDER_LINE.extended(*SOURCE_FILE)
+
 STAGING_TABLES = (STG_ORDER_HEADER, STG_ORDER_LINE, STG_CUSTOMER, STG_PRODUCT)
 CORE_TABLES = (CORE_CUSTOMER, CORE_PRODUCT, CORE_ORDER, CORE_ORDER_LINE)
 WAREHOUSE_TABLES = (*STAGING_TABLES, *CORE_TABLES, RUN_LOG)

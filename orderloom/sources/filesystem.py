@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
+import time
 import uuid
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from pathlib import Path
+from urllib.parse import quote
 
+from py4j.protocol import Py4JJavaError
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
+def arrow_location(path: str) -> tuple[fs.FileSystem, str]:
+    """A qualified Hadoop path as the file system and the path by which Python tasks reach it."""
+    return fs.FileSystem.from_uri(quote(path, safe="/:@").replace("s3a://", "s3://", 1))
+
+
 class FileSystem:
     """The Hadoop file system that holds ``location``."""
 
@@ -23,8 +34,13 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
+    def age(self, path: str) -> float:
+        """The seconds since a file was last written."""
+        modified = self._hadoop.getFileStatus(self._path(path)).getModificationTime()
+        return time.time() - modified / 1000
+
     def has_entries(self, folder: str) -> bool:
-        return self.exists(folder) and len(self._hadoop.listStatus(self._path(folder))) > 0
+        return self.exists(folder) and self._hadoop.listStatusIterator(self._path(folder)).hasNext()
 
     def names_in(self, folder: str, prefix: str = "") -> list[str]:
         """The sorted names in a folder that start with ``prefix``; none if it does not exist."""
@@ -33,16 +49,37 @@ class FileSystem:
         names = (entry.getPath().getName() for entry in self._hadoop.listStatus(self._path(folder)))
         return sorted(name for name in names if name.startswith(prefix))
 
+    def last_number(self, path_of: Callable[[int], str]) -> int:
+        """How many of the paths numbered 1, 2, 3, ... exist, found by bisection and not listed."""
+        beyond = 1
+        while self.exists(path_of(beyond)):
+            beyond *= 2
+        unsure = range(beyond // 2 + 1, beyond)
+        return beyond // 2 + bisect_left(unsure, True, key=lambda n: not self.exists(path_of(n)))
+
     def make_folder(self, path: str) -> None:
         self._hadoop.mkdirs(self._path(path))
 
-    def make_marker(self, path: str) -> None:
-        """Create an empty file, failing if it exists. Of two who try at once, one succeeds."""
-        self._hadoop.create(self._path(path), False).close()
+    def claim(self, path: str) -> bool:
+        """Create an empty file unless it exists. Of two who try at once, one succeeds."""
+        qualified = self.qualified(path)
+        try:
+            if qualified.startswith("file:"):
+                # Hadoop's local file system looks and creates in two steps.
+                local = Path(qualified.removeprefix("file:"))
+                local.parent.mkdir(parents=True, exist_ok=True)
+                local.touch(exist_ok=False)
+            else:
+                self._hadoop.create(self._path(path), False).close()
+        except (FileExistsError, Py4JJavaError):
+            if not self.exists(path):
+                raise
+            return False
+        return True
 
     def write_bytes(self, path: str, content: bytes) -> None:
-        """Create a small file, failing if it exists."""
-        stream = self._hadoop.create(self._path(path), False)
+        """Write a small file."""
+        stream = self._hadoop.create(self._path(path), True)
         try:
             stream.write(content)
         finally:
@@ -68,28 +105,57 @@ class FileSystem:
         self.make_folder(path)
 
     def rename(self, source: str, target: str) -> None:
-        """Give a folder a name that nothing has yet."""
+        """Give a file or folder a name that nothing has yet."""
         if self.exists(target):
             raise FileExistsError(target)
         destination = self._path(target)
         self._hadoop.mkdirs(destination.getParent())
-        if not self._hadoop.rename(self._path(source), destination):
+        try:
+            is_done = self._hadoop.rename(self._path(source), destination)
+        except Py4JJavaError as error:
+            raise OSError(f"Could not rename {source} to {target}") from error
+        if not is_done:
             raise OSError(f"Could not rename {source} to {target}")
 
     @contextmanager
     def revising(self, folder: str) -> Iterator[str]:
         """Give a hidden folder to write to, whose entries are swapped in if the block succeeds."""
-        revision = f"{folder}/_revisions/{uuid.uuid4().hex}"
-        yield f"{revision}/new"
-        self.swap_in(revision, folder)
-
-    def swap_in(self, revision: str, folder: str) -> None:
-        """Move the entries of ``<revision>/new`` into a folder, one by one.
-
-        Those that they replace are kept in ``<revision>/old``. A broken-off swap can be repeated.
-        """
-        for name in self.names_in(f"{revision}/new"):
-            if not name.startswith(("_", ".")):
-                if self.exists(f"{folder}/{name}"):
-                    self.rename(f"{folder}/{name}", f"{revision}/old/{name}")
-                self.rename(f"{revision}/new/{name}", f"{folder}/{name}")
+        revisions = Revisions(self, folder, f"{folder}/_revisions")
+        revisions.finish()
+        draft = f"{folder}/_revisions/_draft-{uuid.uuid4().hex}"
+        yield f"{draft}/new"
+        revisions.commit(draft, uuid.uuid4().hex)
+
+
+class Revisions:
+    """Replacing some entries of a folder, with a record of each replacement below ``records``.
+
+    One rename commits a revision, after which its entries are swapped in one by one. If that breaks
+    off, the rest are in ``pending``, where readers find them and the next writer finishes the swap.
+    """
+
+    def __init__(self, files: FileSystem, folder: str, records: str):
+        self._files, self._folder, self._records = files, folder, records
+        self._open = f"{records}/open"
+        self.pending = f"{self._open}/new"
+
+    def commit(self, draft: str, label: str) -> None:
+        """Swap in the entries of ``<draft>/new``. Those that they replace stay in the record."""
+        self.finish()
+        self._files.claim(f"{draft}/label={label}")
+        self._files.rename(draft, self._open)
+        self.finish()
+
+    def finish(self) -> None:
+        files = self._files
+        for marker in files.names_in(self._open, "label="):
+            for name in files.names_in(self.pending):
+                if not name.startswith(("_", ".")):
+                    if files.exists(f"{self._folder}/{name}"):
+                        files.rename(f"{self._folder}/{name}", f"{self._open}/old/{name}")
+                    files.rename(f"{self.pending}/{name}", f"{self._folder}/{name}")
+            files.rename(self._open, f"{self._records}/{marker.removeprefix('label=')}")
+
+    def include(self, label: str = "") -> bool:
+        """Whether a revision with this label is finished or, without one, whether any was made."""
+        return self._files.exists(f"{self._records}/{label}")

@@ -2,10 +2,17 @@
 
 They lie in a folder or, where there are too many to list one by one, are packed into a Parquet
 table. A path that ends in ``.parquet`` is taken for such a table.
+
+Spark's file source passes over empty files and names that start with ``_`` or ``.``, and cannot
+open one with a colon. A folder is therefore listed directly, and tasks read the listed files.
 """
 
 from __future__ import annotations
 
+import math
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.functions.sql import literal
@@ -13,52 +20,119 @@ from orderloom.functions.text import decode_utf8
 from orderloom.schema import CSV_FILES, EDI_FILES
 from orderloom.session import file_stream
 from orderloom.sources.export import read_parquet
-from orderloom.sources.filesystem import FileSystem
+from orderloom.sources.filesystem import FileSystem, arrow_location
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING = pa.schema(
+    {"file_name": pa.string(), "size": pa.int64(), "received_at": pa.timestamp("us", "UTC")}
+)
+_BYTES_PER_TASK = 64 * 2**20
+# Opening a file takes about as long as reading this much.
+_OPENING_BYTES = 2**14
 
+_IS_EDI = "endswith(file_name, '.edi')"
+_ESCAPES_STREAMS = "(size = 0 OR file_name RLIKE '^[_.]|:')"
+_IN_UNFINISHED_WRITE = "file_name RLIKE '(^|/)(_revisions|_temporary)/'"
 
-def _is_packed(path: str) -> bool:
+
+def is_packed(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def _files_below(
-    spark: SparkSession, folder: str, name_pattern: str, as_stream: bool = False
-) -> DataFrame:
-    """Matching files at any depth, with their ``relative_path`` below the folder."""
-    root = FileSystem(spark, folder).qualified(folder).rstrip("/")
-    reader = file_stream(spark, _BINARY_FILE) if as_stream else spark.read
-    files = reader.load(root, "binaryFile", pathGlobFilter=name_pattern, recursiveFileLookup=True)
-    return files.selectExpr("*", f"substring(path, {len(root) + 2}) AS relative_path")
+class _Listing:
+    """The ``files`` of a folder, each with its relative path as ``file_name``."""
+
+    def __init__(self, spark: SparkSession, folder: str, recursive: bool = False):
+        self._store, root = arrow_location(FileSystem(spark, folder).qualified(folder))
+        self._root = root.rstrip("/")
+        entries = self._store.get_file_info(fs.FileSelector(root, recursive=recursive))
+        rows = [
+            (entry.path.removeprefix(f"{self._root}/"), entry.size, entry.mtime_ns // 10**6 * 1000)
+            for entry in entries
+            if entry.is_file
+        ]
+        columns = pa.array(rows, pa.struct(_LISTING)).flatten()
+        self.files = spark.createDataFrame(pa.table(columns, _LISTING.names))
+        work = sum(size + _OPENING_BYTES for _, size, _ in rows)
+        cores = min(spark.sparkContext.defaultParallelism, len(rows))
+        self._tasks = max(math.ceil(work / _BYTES_PER_TASK), cores, 1)
+
+    def read(self, chosen: DataFrame) -> DataFrame:
+        """Add their ``file_bytes`` to some of the files."""
+        store, root = self._store, self._root
+
+        def content(name: str) -> bytes:
+            with store.open_input_stream(f"{root}/{name}", compression=None) as stream:
+                return stream.read()
+
+        def fetch(batches):
+            for batch in batches:
+                contents = map(content, batch["file_name"].to_pylist())
+                yield batch.append_column("file_bytes", pa.array(contents, pa.binary()))
 
+        dealt_out = chosen.repartition(self._tasks, "file_name")
+        return dealt_out.mapInArrow(fetch, f"{chosen.schema.toDDL()}, file_bytes binary")
 
-def read_edi_folder(spark: SparkSession, folder: str, as_stream: bool = False) -> DataFrame:
-    """The ``*.edi`` files of a folder, not of its subfolders, with the columns of ``edi_files``.
+
+def _as_edi_files(files: DataFrame) -> DataFrame:
+    return files.selectExpr("file_name", "string(NULL) AS sender", "received_at", "file_bytes")
+
+
+def read_edi_folder(spark: SparkSession, folder: str, with_others: bool = False) -> DataFrame:
+    """Every ``*.edi`` file of a folder, with the columns of ``edi_files``. Subfolders are not read.
 
     A file in a folder has no sender, and counts as received when it was last modified.
+    ``with_others`` adds the files with other names, without their bytes.
     """
-    if _is_packed(folder):
-        return read_parquet(spark, folder, EDI_FILES, as_stream)
-    files = _files_below(spark, folder, "*.edi", as_stream)
-    return files.where("NOT contains(relative_path, '/')").selectExpr(
-        "relative_path AS file_name",
-        "CAST(NULL AS STRING) AS sender",
-        "modificationTime AS received_at",
-        "content AS file_bytes",
+    if is_packed(folder):
+        return read_parquet(spark, folder, EDI_FILES)
+    listing = _Listing(spark, folder)
+    files = listing.read(listing.files.where(_IS_EDI))
+    if with_others:
+        files = files.union(listing.files.where(f"NOT {_IS_EDI}").selectExpr("*", "X''"))
+    return _as_edi_files(files)
+
+
+def stream_edi_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """``read_edi_folder`` as a stream, without the files that ``unstreamed_edi_files`` gives."""
+    if is_packed(folder):
+        return read_parquet(spark, folder, EDI_FILES, as_stream=True)
+    root = FileSystem(spark, folder).qualified(folder).rstrip("/")
+    options = {"pathGlobFilter": "*.edi", "recursiveFileLookup": True}
+    files = file_stream(spark, _BINARY_FILE).load(root, "binaryFile", **options)
+    # Conditions on the metadata are settled before any file is opened.
+    depth = len([step for step in root.split("/") if step])
+    on_top = f"size(split(_metadata.file_path, '/+')) = {depth + 1}"
+    return _as_edi_files(
+        files.where(f"{on_top} AND NOT contains(_metadata.file_name, ':')").selectExpr(
+            "substring_index(path, '/', -1) AS file_name",
+            "modificationTime AS received_at",
+            "content AS file_bytes",
+        )
     )
 
 
+def unstreamed_edi_files(spark: SparkSession, folder: str, known: DataFrame) -> DataFrame:
+    """The files that ``stream_edi_folder`` cannot give and whose names ``known`` lacks."""
+    listing = _Listing(spark, folder)
+    missed = listing.files.where(f"{_IS_EDI} AND {_ESCAPES_STREAMS}")
+    return _as_edi_files(listing.read(missed.join(known, "file_name", "left_anti")))
+
+
 def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV files of one drop, or of all drops below a folder, with the columns of ``csv_files``.
 
     ``folder`` is the drop's relative path, ``.`` for the folder itself. A data set that Spark wrote
-    as ``OrderLine.csv/part-*.csv`` gives one row per part, all under the data set's name.
+    as ``OrderLine.csv/part-*.csv`` gives one row per part, all under the data set's name. Only the
+    working folders of writers, ``_revisions`` and ``_temporary``, are left out.
     """
-    if _is_packed(folder):
+    if is_packed(folder):
         return read_parquet(spark, folder, CSV_FILES)
-    layout = literal(r"^(?:(.*?)/)??([^/]+\.csv)(?:/part-[^/]+)?$")
-    return _files_below(spark, folder, "*.csv").selectExpr(
-        f"coalesce(nullif(regexp_extract(relative_path, {layout}, 1), ''), '.') AS folder",
-        f"regexp_extract(relative_path, {layout}, 2) AS file_name",
-        f"{decode_utf8('content')} AS file_text",
+    listing = _Listing(spark, folder, recursive=True)
+    chosen = listing.files.where(f"endswith(file_name, '.csv') AND NOT {_IN_UNFINISHED_WRITE}")
+    layout = literal(r"(?s)^(?:(.*?)/)??([^/]*\.csv)(?:/part-[^/]+)?$")
+    return listing.read(chosen).selectExpr(
+        f"coalesce(nullif(regexp_extract(file_name, {layout}, 1), ''), '.') AS folder",
+        f"regexp_extract(file_name, {layout}, 2) AS file_name",
+        f"{decode_utf8('file_bytes')} AS file_text",
     )

@@ -6,7 +6,7 @@ are lost. The subfolders made here are removed when the application ends.
 
 from __future__ import annotations
 
-import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -18,16 +18,21 @@ from orderloom.functions.sql import named
 from orderloom.sources.filesystem import FileSystem
 
 _steps_folder: ContextVar[str | None] = ContextVar("steps_folder", default=None)
+_choosing_folder = threading.Lock()
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
-    """The application's checkpoint folder. Only a local session may leave it unset."""
+    """The application's checkpoint folder. If none is set, it is made in the SQL warehouse."""
     context = spark.sparkContext
-    if not context.getCheckpointDir():
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="orderloom-"))
+    with _choosing_folder:
+        if not context.getCheckpointDir():
+            folder = spark.conf.get("spark.checkpoint.dir", None)
+            if not folder:
+                folder = f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch-{uuid.uuid4().hex}"
+                if folder.startswith("file:") and not context.master.startswith("local"):
+                    raise RuntimeError("Set spark.checkpoint.dir to a folder that executors share")
+                FileSystem(spark, folder).make_temporary_folder(folder)
+            context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 

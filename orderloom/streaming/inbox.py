@@ -97,8 +97,9 @@ def start_resend_filter(
     def write(arrived: DataFrame, _label: str) -> None:
         arrived = arrived.selectExpr("*", content)
         passed = sieve(warehouse.read(DISTINCT_FILES).selectExpr(content), arrived, "content")
-        firsts = first_per_key(arrived, ["content"], ["received_at", "file_name"])
-        warehouse.append(DISTINCT_FILES, firsts.join(passed, "content", "left_anti"))
+        new = arrived.join(passed, "content", "left_anti")
+        key, arrival = ["sender", "content_sha256"], ["received_at", "file_name"]
+        warehouse.append(DISTINCT_FILES, first_per_key(new, key, arrival))
 
     return start_stream(warehouse, "resend_filter", hashed, write, every)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.functions.sql import named
-from orderloom.plans.upserts import CALL_FAULT, apply_changes, net_changes
+from orderloom.plans.upserts import CALL_FAULT, apply_changes, logged_calls, net_changes
 from orderloom.schema import (
     CORE_CUSTOMER,
     CORE_PRODUCT,
@@ -17,7 +17,7 @@ from orderloom.schema import (
     Table,
 )
 from orderloom.session import run_together
-from orderloom.streaming.runner import start_stream, wait_for
+from orderloom.streaming.runner import start_stream, totals_and_arrivals, wait_for
 from orderloom.warehouse.quarantine import quarantine
 from orderloom.warehouse.store import Tables, Warehouse, open_trial
 
@@ -35,31 +35,28 @@ APPLIED_CALLS = Table(
 
 def start_master_upserts(
     warehouse: Warehouse, calls: DataFrame, every: str | None = None
-) -> list[StreamingQuery]:
-    """Start one stream that merges the sound calls and one that quarantines the others.
+) -> StreamingQuery:
+    """Log every call as a run, merge the sound ones and quarantine the others.
 
     Spark keeps each code's net change as state and passes it on whenever a call for it arrives, so
     a late, older call merges the same values again and a replayed batch does no harm.
     """
     calls = calls.where(f"entity IN ('{CUSTOMERS.entity}', '{PRODUCTS.entity}')")
-    refused = calls.selectExpr("*", f"{CALL_FAULT} AS reason").where("reason IS NOT NULL")
 
-    def merge(changes: DataFrame, _label: str) -> None:
-        with warehouse.turn():
+    def merge(batch: DataFrame, _label: str) -> None:
+        changes, arrived = batch.where("is_total"), batch.where("NOT is_total")
+        judged = arrived.selectExpr("*", f"{CALL_FAULT} AS reason")
+        with logged_calls(warehouse, arrived):
             run_together(
                 warehouse.spark,
                 lambda: apply_changes(warehouse, CUSTOMERS, changes),
                 lambda: apply_changes(warehouse, PRODUCTS, changes),
+                lambda: quarantine(warehouse, UPSERT_CALLS, judged),
             )
-        warehouse.append(APPLIED_CALLS, changes)
+            warehouse.append(APPLIED_CALLS, changes)
 
-    def set_aside(faulty: DataFrame, _label: str) -> None:
-        quarantine(warehouse, UPSERT_CALLS, faulty)
-
-    return [
-        start_stream(warehouse, "master_upserts", net_changes(calls), merge, every),
-        start_stream(warehouse, "refused_calls", refused, set_aside, every),
-    ]
+    updates = totals_and_arrivals(net_changes(calls), calls)
+    return start_stream(warehouse, "master_upserts", updates, merge, every)
 
 
 def called_master_data(warehouse: Warehouse, before: Tables) -> DataFrame:

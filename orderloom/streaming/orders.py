@@ -2,19 +2,19 @@
 
 An order and each of its lines come from the first file, by ``received_at`` and name, that has them.
 Stored rows remember their file. If an earlier file turns up late, the rows are corrected under
-their old ids, and only the parts that hold them are rewritten.
+their old ids, and no other row is rewritten.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.edi.orders import accepted
-from orderloom.functions.sql import first_case, literal, named, struct_of
+from orderloom.functions.sql import first_case, named, struct_of
 from orderloom.operators.keys import INSERTED
-from orderloom.operators.layout import sieve
 from orderloom.operators.versions import first_per_key, one_per_key
 from orderloom.plans.dimensions import add_missing
 from orderloom.plans.edi_load import (
@@ -26,33 +26,58 @@ from orderloom.plans.edi_load import (
 from orderloom.plans.facts import with_party_ids
 from orderloom.schema import (
     CORE_CUSTOMER,
-    CORE_ORDER,
-    CORE_ORDER_LINE,
     CORE_PRODUCT,
     CUSTOMERS,
     EDI_FILES,
     ORDER_NO,
     PRODUCTS,
+    SOURCE_FILE,
     STG_CUSTOMER,
     STG_ORDER_HEADER,
     STG_ORDER_LINE,
     STG_PRODUCT,
+    STORED_LINE,
+    STORED_ORDER,
     Field,
     Table,
 )
 from orderloom.session import run_together
-from orderloom.sources.scratch import materialize_table
-from orderloom.streaming.runner import start_stream
+from orderloom.sources.inbox import is_packed, stream_edi_folder, unstreamed_edi_files
+from orderloom.sources.scratch import materialize_counted, materialize_table, temporary_steps
+from orderloom.streaming.runner import start_stream, wait_for
 from orderloom.warehouse.history import lines_of, orders_named_in
 from orderloom.warehouse.runs import logged_run
 from orderloom.warehouse.star import wide_sales
 from orderloom.warehouse.store import Warehouse, open_trial
 
-_SOURCE = (Field("received_at", "timestamp"), Field("file_name", "string"))
-_RANK = [field.name for field in _SOURCE]
+_RANK = [field.name for field in SOURCE_FILE]
+
+# Copies of the files in a watched folder that Spark's file source cannot give.
+_UNSTREAMED_FILES = replace(EDI_FILES, name="unstreamed_edi_files")
+_SWEEP_SECONDS = 60
+
+
+def watch_edi_folder(warehouse: Warehouse, folder: str, every: str | None = None) -> None:
+    """Load every ``*.edi`` file that is new in a folder, once or for good at an interval."""
+    files = stream_edi_folder(warehouse.spark, folder)
+    if is_packed(folder):
+        wait_for(start_edi_load(warehouse, files, every))
+        return
 
-SOURCED_ORDER = CORE_ORDER.extended(*_SOURCE)
-SOURCED_LINE = CORE_ORDER_LINE.extended(*_SOURCE)
+    def sweep() -> None:
+        with temporary_steps(warehouse.spark):
+            new = unstreamed_edi_files(warehouse.spark, folder, warehouse.read(_UNSTREAMED_FILES))
+            missed, count = materialize_counted(new)
+            if count:
+                warehouse.append(_UNSTREAMED_FILES, missed)
+
+    sweep()
+    query = start_edi_load(warehouse, files.union(warehouse.stream(_UNSTREAMED_FILES)), every)
+    try:
+        while not query.awaitTermination(_SWEEP_SECONDS):
+            sweep()
+    finally:
+        query.stop()
 
 
 def start_edi_load(
@@ -60,18 +85,15 @@ def start_edi_load(
 ) -> StreamingQuery:
     """Load each batch of arriving files as one logged run."""
 
-    def write(arrived: DataFrame, label: str) -> None:
+    def write(arrived: DataFrame, _label: str) -> None:
         with logged_run(warehouse):
-            _load_parsed_files(warehouse, arrived, label)
+            _load_parsed_files(warehouse, arrived)
 
     return start_stream(warehouse, "edi_load", parsed_for_loading(files), write, every)
 
 
-def _load_parsed_files(warehouse: Warehouse, parsed: DataFrame, label: str) -> None:
-    """Load one batch of files. Calling this again with the same label completes or repeats it."""
-    orders_done, lines_done = (
-        warehouse.finish_write(table, label) for table in (SOURCED_ORDER, SOURCED_LINE)
-    )
+def _load_parsed_files(warehouse: Warehouse, parsed: DataFrame) -> None:
+    """Load one batch of files. Every step skips what is stored, so a replay only completes it."""
     rows = staging_rows(parsed, "received_at")
     rows[STG_ORDER_LINE], *_ = run_together(
         warehouse.spark,
@@ -81,10 +103,8 @@ def _load_parsed_files(warehouse: Warehouse, parsed: DataFrame, label: str) -> N
     )
 
     def store_facts() -> None:
-        if not orders_done:
-            _store_orders(warehouse, accepted(rows[STG_ORDER_HEADER]), label)
-        if not lines_done:
-            _store_lines(warehouse, accepted(rows[STG_ORDER_LINE]), label)
+        orders = _store_orders(warehouse, accepted(rows[STG_ORDER_HEADER]))
+        _store_lines(warehouse, accepted(rows[STG_ORDER_LINE]), orders)
 
     run_together(warehouse.spark, store_facts, lambda: quarantine_unfit(warehouse, parsed, rows))
 
@@ -107,63 +127,56 @@ def _judged_by_file(parsed: DataFrame, lines: DataFrame, headers: DataFrame) ->
     )
 
 
-def _store_orders(warehouse: Warehouse, headers: DataFrame, label: str) -> None:
+def _store_orders(warehouse: Warehouse, headers: DataFrame) -> DataFrame:
+    """Returns the number and id of all the batch's orders, from one scan of the loaded ones."""
     firsts = first_per_key(headers.drop("reason"), STG_ORDER_HEADER.natural_key, _RANK)
-    stored = sieve(warehouse.read_with_parts(SOURCED_ORDER), headers, ORDER_NO)
+    stored = orders_named_in(warehouse.read(STORED_ORDER), headers)
     offered = with_party_ids(firsts, warehouse.read(CORE_CUSTOMER))
-    _keep_earliest(warehouse, SOURCED_ORDER, offered, stored, label)
+    inserted = _keep_earliest(warehouse, STORED_ORDER, offered, stored)
+    return stored.select(ORDER_NO, "order_id").union(inserted.select(ORDER_NO, "order_id"))
 
 
-def _store_lines(warehouse: Warehouse, lines: DataFrame, label: str) -> None:
-    orders = orders_named_in(warehouse.read(CORE_ORDER).select(ORDER_NO, "order_id"), lines)
+def _store_lines(warehouse: Warehouse, lines: DataFrame, orders: DataFrame) -> None:
     offered = (
         first_per_key(lines.drop("reason"), STG_ORDER_LINE.natural_key, _RANK)
         .join(orders, ORDER_NO)
         .join(warehouse.read(CORE_PRODUCT).select("sku", "product_id"), "sku")
     )
-    stored = lines_of(orders, warehouse.read_with_parts(SOURCED_LINE))
-    _keep_earliest(warehouse, SOURCED_LINE, offered, stored, label)
+    _keep_earliest(warehouse, STORED_LINE, offered, lines_of(orders, warehouse.read(STORED_LINE)))
 
 
 def _keep_earliest(
-    warehouse: Warehouse, table: Table, offered: DataFrame, stored: DataFrame, label: str
-) -> None:
-    """Insert the offered rows whose key is new, and let those from an earlier file take over.
+    warehouse: Warehouse, table: Table, offered: DataFrame, stored: DataFrame
+) -> DataFrame:
+    """Insert and return the offered rows with a new key. Those from an earlier file take over.
 
     Rows that a batch load wrote name no file and are never changed.
     """
     key, rank = list(table.natural_key), struct_of(_RANK)
     kept = [column for column in (table.id_column, "created_at") if column in table.columns]
-    previous = stored.selectExpr(*key, "part", f"{rank} AS old_rank", f"{struct_of(kept)} AS old")
+    previous = stored.selectExpr(*key, f"{rank} AS old_rank", f"{struct_of(kept)} AS old")
 
     def value(field: Field) -> str:
         if field.name in kept:
             return f"coalesce(old.{field.name}, {field.default})"
         return field.name if field.name in offered.columns else field.default
 
-    outcome = first_case(
-        inserted="part IS NULL", updated=f"{rank} < old_rank", already_loaded="true"
-    )
+    outcome = first_case(inserted="old IS NULL", updated=f"{rank} < old_rank")
     classified = offered.join(previous, key, "left").selectExpr(
-        *(f"{value(field)} AS {field.name}" for field in table.fields),
-        f"coalesce(part, {literal(label)}) AS part",
+        *(f"CAST({value(field)} AS {field.type}) AS {field.name}" for field in table.fields),
         f"{outcome} AS outcome",
     )
-    changes = classified.where("outcome != 'already_loaded'")
-    changes = warehouse.assign_ids(table, changes, key)
+    changes = warehouse.assign_ids(table, classified.where("outcome IS NOT NULL"), key)
     if changes.counts["updated"]:
-        corrected = changes.rows.where("outcome = 'updated'")
-        parts = [row.part for row in corrected.select("part").distinct().collect()]
-        neighbours = warehouse.read_with_parts(table).where(F.col("part").isin(parts))
-        unchanged = neighbours.join(corrected, table.id_column, "left_anti")
-        warehouse.replace_parts(table, unchanged.unionByName(changes.rows.drop("outcome")), label)
-    elif changes.counts[INSERTED]:
-        warehouse.append(table, changes.rows, label)
+        warehouse.update(table, changes.rows.where("outcome = 'updated'"))
+    if changes.counts[INSERTED]:
+        warehouse.append(table, changes.inserted)
+    return changes.inserted
 
 
 def streamed_sales(warehouse: Warehouse) -> DataFrame:
     """The stored sales with codes in place of ids, each line with the file that it came from."""
-    sales = wide_sales(warehouse, warehouse.read(SOURCED_LINE))
+    sales = wide_sales(warehouse, warehouse.read(STORED_LINE))
     return sales.select(*SALES_FACT_COLUMNS, "file_name")
 
 

@@ -43,6 +43,13 @@ def start_stream(
     return writer.start(checkpointLocation=f"{warehouse.location}/progress/{name}")
 
 
+def totals_and_arrivals(totals: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """A stream whose batches hold the changed totals, as ``is_total``, and the rows behind them."""
+    return totals.selectExpr("*", "true AS is_total").unionByName(
+        arrivals.selectExpr("*", "false AS is_total"), allowMissingColumns=True
+    )
+
+
 def wait_for(started: StreamingQuery | list[StreamingQuery]) -> None:
     """Wait until a job's queries have ended. If one fails, stop the others and raise its error."""
     queries = started if isinstance(started, list) else [started]

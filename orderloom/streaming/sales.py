@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.functions.sql import ORDER_MONTH, named
 from orderloom.schema import CORE_ORDER, CORE_ORDER_LINE, Field, Table
-from orderloom.streaming.runner import start_stream
+from orderloom.streaming.runner import start_stream, totals_and_arrivals
 from orderloom.warehouse.store import Warehouse, open_trial
 
 DAILY_SUPPLIER_SALES = Table(
@@ -23,57 +23,64 @@ DAILY_SUPPLIER_SALES = Table(
     ),
 )
 
-# Every total that an order has had so far. Its current one is the one with the most lines.
-_ORDER_PROGRESS = Table(
-    "order_progress",
-    "reports",
-    (
-        Field("order_id", "bigint"),
-        Field("order_month", "date", default=ORDER_MONTH),
-        Field("order_date", "date"),
-        Field("supplier_id", "bigint"),
-        Field("line_count", "bigint"),
-        Field("net_amount", "decimal(38,2)"),
-    ),
-)
-
 
 def start_daily_supplier_sales(
     warehouse: Warehouse, orders: DataFrame, lines: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``DAILY_SUPPLIER_SALES`` current, rewriting only the months that a batch touches.
+    """Keep ``DAILY_SUPPLIER_SALES`` current by adding each batch's differences to its days.
 
     A join of the two streams would have to keep every line for ever. Aggregating their union keeps
-    one small row per order instead, whether the order or its lines come first.
+    one small row per order instead, whether the order or its lines come first. A batch reads no
+    earlier order or line, only the stored days of the months that it touches.
     """
-    events = orders.select("order_id", "order_date", "supplier_id").unionByName(
-        lines.select("order_id", "net_amount"), allowMissingColumns=True
-    )
+    heads = orders.selectExpr("order_id", "order_date", "supplier_id", "1L AS heads")
+    amounts = lines.selectExpr("order_id", "1L AS line_count", "net_amount")
+    events = heads.unionByName(amounts, allowMissingColumns=True)
     totals = events.groupBy("order_id").agg(
-        *named(
-            order_date="max(order_date)",
-            supplier_id="max(supplier_id)",
-            line_count="count(net_amount)",
-            net_amount="sum(net_amount)",
-        )
+        *named(order_date="max(order_date)", supplier_id="max(supplier_id)"),
+        *(F.sum(column).alias(column) for column in ("heads", "line_count", "net_amount")),
     )
 
-    def write(changed: DataFrame, _label: str) -> None:
-        warehouse.append(_ORDER_PROGRESS, changed.sortWithinPartitions("order_date"))
-        months = [row[0] for row in changed.selectExpr(ORDER_MONTH).distinct().collect()]
+    def write(batch: DataFrame, label: str) -> None:
+        if warehouse.finish_write(DAILY_SUPPLIER_SALES, label):
+            return
+        month = f"string({ORDER_MONTH}) AS part"
+        touched = batch.where("is_total AND heads > 0 AND line_count > 0").selectExpr(month)
+        months = [row.part for row in touched.distinct().collect()]
+        stored = warehouse.read_with_parts(DAILY_SUPPLIER_SALES).where(F.col("part").isin(months))
         days = (
-            warehouse.read(_ORDER_PROGRESS)
-            .where(F.col("order_month").isin(months))
-            .groupBy("order_id", "order_date", "supplier_id")
-            .agg(*named(lines="max(line_count)", net="max_by(net_amount, line_count)"))
-            .groupBy("order_date", "supplier_id")
-            .agg(*named(order_count="count(*)", line_count="sum(lines)", net_amount="sum(net)"))
-            .selectExpr("*", f"string({ORDER_MONTH}) AS part")
+            stored.unionByName(_differences(batch).selectExpr("*", month))
+            .groupBy("part", "order_date", "supplier_id")
+            .agg(*(F.sum(column).alias(column) for column in DAILY_SUPPLIER_SALES.columns[2:]))
         )
-        warehouse.replace_parts(DAILY_SUPPLIER_SALES, days)
+        warehouse.replace_parts(DAILY_SUPPLIER_SALES, days, label)
+
+    updates = totals_and_arrivals(totals, events)
+    return start_stream(warehouse, "daily_supplier_sales", updates, write, every)
+
+
+def _differences(batch: DataFrame) -> DataFrame:
+    """What each order adds to its day: all its lines if it is new, else those that are new."""
+
+    def total(column: str) -> str:
+        return f"sum(IF(is_total, coalesce({column}, 0), 0))"
+
+    def arrived(column: str) -> str:
+        return f"sum(IF(is_total, 0, coalesce({column}, 0)))"
 
-    complete = totals.where("order_date IS NOT NULL AND line_count > 0")
-    return start_stream(warehouse, "daily_supplier_sales", complete, write, every)
+    def added(column: str) -> str:
+        return f"IF({total('heads')} = {arrived('heads')}, {total(column)}, {arrived(column)})"
+
+    orders = batch.groupBy("order_id").agg(
+        *named(
+            order_date="max(order_date)",
+            supplier_id="max(supplier_id)",
+            order_count=f"bigint({added('line_count')} = {total('line_count')})",
+            line_count=added("line_count"),
+            net_amount=added("net_amount"),
+        )
+    )
+    return orders.where("order_date IS NOT NULL AND line_count > 0").drop("order_id")
 
 
 def stream_daily_supplier_sales(spark: SparkSession, location: str) -> DataFrame:

@@ -7,7 +7,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.functions.sql import NET_AMOUNT, literal
+from orderloom.functions.sql import NET_AMOUNT, literal, parquet_files
 from orderloom.schema import (
     CORE_CUSTOMER,
     CORE_ORDER,
@@ -18,8 +18,9 @@ from orderloom.schema import (
 )
 from orderloom.session import run_together
 from orderloom.sources.export import Export
+from orderloom.sources.filesystem import FileSystem
 from orderloom.sources.scratch import scratch_folder
-from orderloom.warehouse.store import Tables, Warehouse, open_tables, open_trial
+from orderloom.warehouse.store import Tables, Warehouse, no_rows, open_tables, open_trial
 
 VIEWS = {
     "v_dim_customer": """
@@ -47,9 +48,7 @@ def deploy(warehouse: Warehouse) -> None:
         if not warehouse.owns_namespace(layer):
             raise ValueError(f"Namespace {namespace} belongs to a warehouse at another location")
     for table in WAREHOUSE_TABLES:
-        folder = warehouse.folder_of(table)
-        warehouse.files.make_folder(folder)
-        _create_table(spark, warehouse.namespace(table.layer), table, folder)
+        warehouse.register(table)
     for view in VIEWS:
         _create_view(spark, warehouse.namespace("core"), view, net_amount="net_amount")
 
@@ -63,12 +62,14 @@ def open_deployed(spark: SparkSession, warehouse_location: str) -> Warehouse:
 
 def take_over(warehouse: Warehouse, source: Tables) -> None:
     """Fill each table that was never written from the source's table, without validation."""
+
+    def fill(table: Table) -> None:
+        with warehouse.turn(table):
+            if not warehouse.is_written(table):
+                warehouse.append(table, source.read(table))
+
     with warehouse.turn():
-        missing = [table for table in WAREHOUSE_TABLES if not warehouse.is_written(table)]
-        run_together(
-            warehouse.spark,
-            *(partial(warehouse.append, table, source.read(table)) for table in missing),
-        )
+        run_together(warehouse.spark, *(partial(fill, table) for table in WAREHOUSE_TABLES))
 
 
 def inventory(warehouse: Warehouse) -> DataFrame:
@@ -130,7 +131,11 @@ def _attach(export: Export, tables: tuple[Table, ...]) -> str:
     if not spark.catalog.databaseExists(namespace):
         _create_namespace(spark, namespace, scratch_folder(spark, "namespace"))
     for table in tables:
-        _create_table(spark, namespace, table.as_exported(), export.folder_of(table))
+        exported, path = table.as_exported(), export.folder_of(table)
+        typed = ", ".join(f"CAST({f.name} AS {f.type}) AS {f.name}" for f in exported.fields)
+        has_files = FileSystem(spark, path).has_entries(path)
+        query = f"SELECT {typed} FROM {parquet_files(path)}" if has_files else no_rows(exported)
+        spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{table.name} AS {query}")
     return namespace
 
 
@@ -138,18 +143,6 @@ def _create_namespace(spark: SparkSession, namespace: str, folder: str) -> None:
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {literal(folder)}")
 
 
-def _create_table(spark: SparkSession, namespace: str, table: Table, folder: str) -> None:
-    """Create an external table, or point an existing one at the folder's present files."""
-    name = f"{namespace}.{table.name}"
-    if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(folder)}")
-    else:
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({table.ddl}) USING parquet "
-            f"OPTIONS (recursiveFileLookup true) LOCATION {literal(folder)}"
-        )
-
-
 def _create_view(spark: SparkSession, namespace: str, view: str, net_amount: str) -> None:
     query = VIEWS[view].format(core=namespace, net_amount=net_amount)
     spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{view} AS {query}")

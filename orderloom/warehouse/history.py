@@ -5,25 +5,29 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from orderloom.operators.layout import sieve
+from orderloom.operators.layout import id_ranges, is_small, sieve, sieve_if_large, unsplit_if_tiny
 from orderloom.schema import ORDER_NO
 from orderloom.sources.scratch import materialize_table
 
 
 def orders_named_in(orders: DataFrame, *batch: DataFrame) -> DataFrame:
     """The loaded orders whose numbers occur in the batch, stored for repeated use."""
-    numbers = reduce(DataFrame.union, (rows.select(ORDER_NO) for rows in batch)).distinct()
-    return materialize_table(sieve(orders, numbers, ORDER_NO).join(numbers, ORDER_NO, "left_semi"))
+    numbers = reduce(DataFrame.union, (rows.select(ORDER_NO) for rows in batch))
+    numbers = unsplit_if_tiny(numbers).distinct()
+    candidates = sieve_if_large(orders, numbers, ORDER_NO)
+    return materialize_table(candidates.join(numbers, ORDER_NO, "left_semi"))
 
 
-def lines_of(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """The loaded lines of some orders, with the orders' columns.
+def lines_near(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines of some orders, and few others.
 
-    Ids rise from load to load and batches mostly concern recent orders, so a lower bound on the id
-    lets the scan skip older files by their statistics.
+    Lines are stored in order of their orders' ids, which rise from load to load, so a few ranges of
+    ids let the scan skip most files by their statistics.
     """
-    oldest = orders.selectExpr("min(order_id)").first()[0]
-    recent = lines.where(F.col("order_id") >= F.lit(oldest))
-    return sieve(recent, orders, "order_id").join(orders, "order_id")
+    return sieve(lines.where(id_ranges(orders, "order_id")), orders, "order_id")
+
+
+def lines_of(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """The loaded lines of some orders, with the orders' columns."""
+    return (lines if is_small(lines) else lines_near(orders, lines)).join(orders, "order_id")

@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from orderloom.functions.sql import first_case, struct_of
+from orderloom.operators.layout import unsplit_if_tiny
 from orderloom.schema import NOW, Field, Table
 from orderloom.sources.export import conform
 from orderloom.warehouse.store import Warehouse
@@ -19,24 +20,39 @@ _NOTES = (
     Field("bad_value", "string"),
     Field("quarantined_at", "timestamp", default=NOW),
 )
+_EXACT_FORMS = {"timestamp": "unix_micros({})", "binary": "sha2({}, 256)"}
 
 
 def quarantine_of(table: Table) -> Table:
-    """The table that takes the refused rows of ``table``."""
-    notes = [note for note in _NOTES if note.name not in table.columns]
-    return replace(table.extended(*notes), name=f"refused_{table.name}", layer="quarantine")
+    """The table that takes the refused rows of ``table``. ``entry_digest`` identifies an entry."""
+    noted = table.extended(*(note for note in _NOTES if note.name not in table.columns))
+    entry = struct_of(
+        _EXACT_FORMS.get(field.type, "{}").format(field.name) + f" AS {field.name}"
+        for field in noted.fields
+        if field.name != "quarantined_at"
+    )
+    digest = Field("entry_digest", "string", default=f"sha2(to_json({entry}), 256)")
+    return replace(noted.extended(digest), name=f"refused_{table.name}", layer="quarantine")
+
+
+def quarantine_entries(table: Table, rows: DataFrame) -> DataFrame:
+    """The rows that have a ``reason``, with the columns of the table's quarantine."""
+    target = quarantine_of(table)
+    undigested = replace(target, fields=target.fields[:-1])
+    return conform(conform(rows.where("reason IS NOT NULL"), undigested), target)
 
 
 def quarantine(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
     """Keep those rows meant for ``table`` that have a ``reason``.
 
-    Entries that the quarantine holds already are not added again, so jobs can be repeated.
+    Entries that the quarantine holds already are not added again, so jobs can be repeated. Only
+    their digests are read for that.
     """
     target = quarantine_of(table)
-    entry = f"{struct_of(c for c in target.columns if c != 'quarantined_at')} AS entry"
-    offered = conform(rows.where("reason IS NOT NULL"), target).selectExpr(entry).distinct()
-    new = offered.join(warehouse.read(target).selectExpr(entry), "entry", "left_anti")
-    warehouse.append(target, new.select("entry.*"))
+    with warehouse.turn(target):
+        held = warehouse.read(target).select("entry_digest")
+        offered = quarantine_entries(table, unsplit_if_tiny(rows)).distinct()
+        warehouse.append(target, offered.join(held, "entry_digest", "left_anti"))
 
 
 def quarantine_summary(warehouse: Warehouse, tables: Iterable[Table]) -> DataFrame:

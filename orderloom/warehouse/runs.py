@@ -6,10 +6,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.keys import as_inserts
+from orderloom.operators.keys import INSERTED, as_inserts
 from orderloom.schema import RUN_LOG
 from orderloom.session import single_row
 from orderloom.warehouse.store import Warehouse
@@ -27,28 +27,63 @@ def error_message(error: BaseException) -> str:
 
 
 @contextmanager
-def logged_run(warehouse: Warehouse) -> Iterator[datetime]:
-    """Log the enclosed load as STARTED and then as SUCCESS, or as FAILED before re-raising.
+def logged_run(warehouse: Warehouse, success: str = LOAD_COMPLETE) -> Iterator[datetime]:
+    """Log the enclosed work as STARTED and then as SUCCESS, or as FAILED before re-raising.
 
-    The load gets the warehouse's turn to write, and the time at which it started.
+    It gets the loads' turn to write, and the time at which it started.
     """
 
     def record(**state: object) -> None:
         warehouse.append(RUN_LOG, single_row(warehouse.spark, **run, **state))
 
     with warehouse.turn():
-        run = {"run_id": warehouse.highest_id(RUN_LOG) + 1, "started_at": datetime.now(UTC)}
-        record(status="STARTED")
+        with warehouse.turn(RUN_LOG):
+            run = {"run_id": warehouse.highest_id(RUN_LOG) + 1, "started_at": datetime.now(UTC)}
+            record(status="STARTED")
         try:
             yield run["started_at"]
         except BaseException as error:
             record(status="FAILED", finished_at=datetime.now(UTC), message=error_message(error))
             raise
-        record(status="SUCCESS", finished_at=datetime.now(UTC), message=LOAD_COMPLETE)
+        record(status="SUCCESS", finished_at=datetime.now(UTC), message=success)
 
 
-def log_finished_runs(warehouse: Warehouse, outcomes: DataFrame, started_at: datetime) -> None:
-    """Log one finished run for each row of ``outcomes``, which has ``status`` and ``message``."""
-    times = {"started_at": F.lit(started_at), "finished_at": F.lit(datetime.now(UTC))}
-    runs = as_inserts(outcomes.withColumns(times))
-    warehouse.append(RUN_LOG, warehouse.assign_ids(RUN_LOG, runs).rows)
+@contextmanager
+def logged_together(warehouse: Warehouse, runs: DataFrame) -> Iterator[None]:
+    """Log a run for each row as STARTED, and afterwards with the row's ``status`` and ``message``.
+
+    If the block fails, so do all of them. They are one piece of work and cannot race each other,
+    so they share its time end to end: each gets a microsecond, and the last one all the rest.
+    """
+    with warehouse.turn(RUN_LOG):
+        first_id, began = warehouse.highest_id(RUN_LOG) + 1, F.lit(datetime.now(UTC))
+        numbered = warehouse.assign_ids(RUN_LOG, as_inserts(runs))
+        place = F.col("run_id") - first_id
+
+        def moment(micros: Column) -> Column:
+            return F.timestamp_micros(F.unix_micros(began) + micros)
+
+        def record(**state: Column) -> None:
+            timed = numbered.rows.withColumns({"started_at": moment(place)} | state)
+            warehouse.append(RUN_LOG, timed)
+
+        record(status=F.lit("STARTED"), message=F.lit(None))
+
+    def ending() -> Column:
+        is_last = place == numbered.counts[INSERTED] - 1
+        return F.greatest(moment(place + 1), F.when(is_last, F.lit(datetime.now(UTC))))
+
+    try:
+        yield
+    except Exception as error:
+        record(finished_at=ending(), status=F.lit("FAILED"), message=F.lit(error_message(error)))
+        raise
+    record(finished_at=ending())
+
+
+def log_milestones(warehouse: Warehouse, milestones: DataFrame) -> None:
+    """Log each row's ``status`` and ``message`` as a run that starts and ends at this moment."""
+    now = F.lit(datetime.now(UTC))
+    runs = as_inserts(milestones.withColumns({"started_at": now, "finished_at": now}))
+    with warehouse.turn(RUN_LOG):
+        warehouse.append(RUN_LOG, warehouse.assign_ids(RUN_LOG, runs).rows)

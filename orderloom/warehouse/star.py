@@ -8,6 +8,9 @@ from orderloom.functions.sql import ORDER_MONTH, named
 from orderloom.schema import CORE_CUSTOMER, CORE_ORDER, CORE_ORDER_LINE, CORE_PRODUCT
 from orderloom.warehouse.store import Tables
 
+# One row for an order's buyer and one for its supplier, unless they are the same.
+EACH_PARTY = "explode(array_distinct(array(buyer_id, supplier_id)))"
+
 
 def dated_orders(tables: Tables) -> DataFrame:
     """The orders with their ``order_month`` (its first day) and ``order_year``."""
@@ -56,14 +59,16 @@ def in_role(customers: DataFrame, role: str) -> DataFrame:
     )
 
 
-def wide_sales(tables: Tables, lines: DataFrame | None = None) -> DataFrame:
-    """Lines (all, by default) with their order, buyer, supplier and product.
+def wide_sales(
+    tables: Tables, lines: DataFrame | None = None, orders: DataFrame | None = None
+) -> DataFrame:
+    """Lines with their order, buyer, supplier and product; by default all lines of all orders.
 
     A null or dangling customer or product id gives nulls and never drops the line.
     """
     customers = tables.read(CORE_CUSTOMER)
     orders = (
-        dated_orders(tables)
+        (dated_orders(tables) if orders is None else orders)
         .join(in_role(customers, "buyer"), "buyer_id", "left")
         .join(in_role(customers, "supplier"), "supplier_id", "left")
     )

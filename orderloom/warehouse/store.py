@@ -1,37 +1,49 @@
 """Warehouse tables as plain Parquet folders that readers never see half written.
 
-A table lies in ``<location>/<layer>/<table>/v<number>/part=<label>/``. Every write goes to a
+A table lies in ``<location>/<layer>/<table>/v<number>/part=<name>/``. Every write goes to a
 hidden draft that is renamed into place when it is complete: as one more part for an append, as the
-next version for a replacement. Nothing is ever deleted.
+next version for a replacement. An update stores the new states of its rows beside the version, in
+``v<number>-updates/update_no=<n>/``, and readers take the latest. Nothing is ever deleted.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Collection, Iterator, Sequence
-from contextlib import contextmanager
-from contextvars import ContextVar
-from functools import reduce
+from collections.abc import Collection, Sequence
+from contextlib import AbstractContextManager, suppress
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
-from orderloom.functions.sql import literal, named
+from orderloom.functions.sql import literal, named, parquet_files, struct_of
 from orderloom.operators.keys import Outcomes, number_inserts
-from orderloom.schema import Field, Table
+from orderloom.schema import CORE_ORDER, CORE_ORDER_LINE, Field, Table
 from orderloom.session import file_stream
 from orderloom.sources.export import Export, conform
-from orderloom.sources.filesystem import FileSystem
+from orderloom.sources.filesystem import FileSystem, Revisions
 from orderloom.sources.scratch import scratch_folder
+from orderloom.warehouse.turns import current_turn, take_turn
 
 PART = Field("part", "string")
 
-# While a job has its turn to write: the marker that the next job's turn would create.
-_next_turn: ContextVar[str | None] = ContextVar("next_turn", default=None)
+_UPDATE_NO = Field("update_no", "int")
 
 
-class Superseded(Exception):
-    """Another job began to write the warehouse, so what this one has read may be out of date."""
+def no_rows(table: Table) -> str:
+    """A query for the table's columns that gives no rows."""
+    nulls = ", ".join(f"CAST(NULL AS {field.type}) AS {field.name}" for field in table.fields)
+    return f"SELECT {nulls} LIMIT 0"
+
+
+def _latest_states(table: Table, rows: str, updates: str) -> str:
+    columns, key = ", ".join(table.columns), table.id_column
+    return f"""
+        SELECT {columns} FROM {rows} ANTI JOIN {updates} USING ({key})
+        UNION ALL
+        SELECT state.* FROM (
+            SELECT max_by({struct_of(table.columns)}, update_no) AS state
+            FROM {updates} GROUP BY {key})"""
 
 
 class Warehouse:
@@ -64,27 +76,46 @@ class Warehouse:
         folders = self.files.names_in(self.folder_of(table), "part=")
         return [folder.removeprefix("part=") for folder in folders]
 
+    def update_count(self, table: Table) -> int:
+        """How many updates readers have to apply until the table is next replaced."""
+        return self.files.last_number(partial(self._update_folder, self.folder_of(table)))
+
     def is_written(self, table: Table) -> bool:
         """Whether the table may hold rows. It is answered without a Spark job."""
         return self.files.has_entries(self.folder_of(table))
 
     def read(self, table: Table) -> DataFrame:
-        """The table as it is now. Later appends and replacements do not show in the result."""
+        """The table as it is now. Later writes do not show in the result."""
+        folder = self.folder_of(table)
+        rows, updates = self._before_updates(table), f"{folder}-updates"
+        if not self.files.has_entries(updates):
+            return rows
+        if self.folder_of(table) != folder:
+            # The table was replaced meanwhile, so these updates may be older than the rows.
+            return self.read(table)
+        states = self.spark.read.schema(table.extended(_UPDATE_NO).ddl).parquet(updates)
+        return self.spark.sql(_latest_states(table, "{rows}", "{states}"), rows=rows, states=states)
+
+    def _before_updates(self, table: Table) -> DataFrame:
         return self.read_with_parts(table).drop(PART.name)
 
     def read_with_parts(self, table: Table) -> DataFrame:
-        """The stored rows, each with the name of the ``part`` that holds it."""
+        """The rows of a table without updates, each with the name of the ``part`` that holds it."""
         parted = table.extended(PART)
-        folder = self.folder_of(table)
-        if not self.files.has_entries(folder):
-            nulls = ", ".join(f"CAST(NULL AS {f.type}) AS {f.name}" for f in parted.fields)
-            return self.spark.sql(f"SELECT {nulls} LIMIT 0")
-        return self.spark.read.schema(parted.ddl).parquet(folder)
+
+        def rows_in(folder: str) -> DataFrame:
+            if not self.files.has_entries(folder):
+                return self.spark.sql(no_rows(parted))
+            return self.spark.read.schema(parted.ddl).parquet(folder)
+
+        rows, pending = rows_in(self.folder_of(table)), self._revisions(table).pending
+        waiting = [name.removeprefix("part=") for name in self.files.names_in(pending, "part=")]
+        return rows.where(~rows.part.isin(waiting)).union(rows_in(pending)) if waiting else rows
 
     def stream(self, table: Table) -> DataFrame:
         """The parts of an append-only table as a stream."""
-        if self._version(table) or self.files.has_entries(self._revision_folder(table, "")):
-            raise ValueError(f"{table.name} has been rewritten, so a stream would see rows twice")
+        if self._version(table) or self.update_count(table) or self._revisions(table).include():
+            raise ValueError(f"{table.name} has been rewritten, which a stream cannot follow")
         folder = self.folder_of(table)
         self.files.make_folder(folder)
         return file_stream(self.spark, table.ddl).parquet(folder, recursiveFileLookup=True)
@@ -94,35 +125,26 @@ class Warehouse:
 
         Ids above it cannot capture a dangling foreign key. Writes note it, so no table is read.
         """
-        return self._noted_id(table)
+        return self._highest_note(table)[0]
 
     def assign_ids(self, table: Table, rows: DataFrame, order_by: Sequence[str] = ()) -> Outcomes:
         """Give the table's next ids to the rows whose ``outcome`` is ``inserted``."""
         return number_inserts(rows, table.id_column, lambda: self.highest_id(table), order_by)
 
-    @contextmanager
-    def turn(self) -> Iterator[None]:
-        """Be the only writer of the staging and core tables for the length of the block.
+    def turn(self, table: Table = CORE_ORDER) -> AbstractContextManager[None]:
+        """Wait until no other job changes the table, and be its only writer within the block.
 
-        The job that started last wins, and an earlier one fails with ``Superseded`` at its next
-        write. Unlike a lock, this leaves nothing to release after a crash.
+        Staging, orders and lines share one turn, which a load holds throughout. Every other table
+        has its own, taken only for the step that changes it, and never before the loads' turn.
         """
-        taken = self.files.names_in(f"{self.location}/_turns", "t")
-        number = int(taken[-1][1:]) + 1 if taken else 1
-        own, following = (f"{self.location}/_turns/t{n:010d}" for n in (number, number + 1))
-        self.files.make_marker(own)
-        token = _next_turn.set(following)
-        try:
-            yield
-        finally:
-            _next_turn.reset(token)
-
-    def append(self, table: Table, rows: DataFrame, label: str | None = None) -> None:
+        return take_turn(self.files, self._queue(table))
+
+    def append(self, table: Table, rows: DataFrame) -> None:
         """Add the rows as one part. Columns that they lack take their defaults."""
-        draft = self._draft_folder(table)
+        draft, is_first = self._draft_folder(table), not Warehouse.is_written(self, table)
         self._write(table, conform(rows, table), draft)
-        self.files.rename(draft, f"{self.folder_of(table)}/part={label or uuid.uuid4().hex}")
-        self._tell_catalog(table)
+        self.files.rename(draft, f"{self.folder_of(table)}/part={uuid.uuid4().hex}")
+        self._tell_catalog(table, has_moved=is_first)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make the rows the table's whole content. They may be derived from the table itself."""
@@ -130,36 +152,75 @@ class Warehouse:
         successor = self._version_folder(table, self._version(table) + 1)
         self._write(table, conform(rows, table), f"{draft}/part={uuid.uuid4().hex}")
         self.files.rename(draft, successor)
-        self._tell_catalog(table)
+        self._tell_catalog(table, has_moved=True)
+
+    def update(self, table: Table, rows: DataFrame) -> None:
+        """Store whole rows in place of any that have their ids. No other row is rewritten."""
+        draft, number = self._draft_folder(table), self.update_count(table) + 1
+        self._write(table, conform(rows, table), draft)
+        self.files.rename(draft, self._update_folder(self.folder_of(table), number))
+        self._tell_catalog(table, has_moved=number == 1)
 
     def replace_parts(
         self, table: Table, rows: DataFrame, label: str | None = None, emptied: Collection[str] = ()
     ) -> None:
         """Replace or add the parts that the rows name in their ``part`` column, and no others.
 
-        Parts listed in ``emptied`` are replaced even if no row names them. The new parts are all
-        written first and then swapped in one by one; ``finish_write`` completes a broken-off swap.
+        Parts listed in ``emptied`` are replaced even if no row names them. After a crash, readers
+        get either all the old parts or all the new ones.
         """
-        label = label or uuid.uuid4().hex
         draft = self._draft_folder(table)
         parted = conform(rows, table.extended(PART)).hint("rebalance", PART.name)
-        self._write(table, parted, draft, partition_by=PART.name)
+        self._write(table, parted, f"{draft}/new", partition_by=PART.name)
         for part in emptied:
-            self.files.make_folder(f"{draft}/part={part}")
-        self.files.rename(draft, f"{self._revision_folder(table, label)}/new")
-        self.finish_write(table, label)
+            self.files.make_folder(f"{draft}/new/part={part}")
+        self._revisions(table).commit(draft, label or uuid.uuid4().hex)
 
     def finish_write(self, table: Table, label: str) -> bool:
-        """Whether a write with this label was committed, completing it first where needed.
+        """Whether parts were replaced under this label, completing that first where needed.
 
         A job that may be replayed asks this before it reads the table to prepare the same write.
         """
-        folder, revision = self.folder_of(table), self._revision_folder(table, label)
-        if not self.files.exists(f"{revision}/new"):
-            return self.files.exists(f"{folder}/part={label}")
-        self.files.swap_in(revision, folder)
-        self._tell_catalog(table)
-        return True
+        revisions = self._revisions(table)
+        revisions.finish()
+        return revisions.include(label)
+
+    def register(self, table: Table) -> None:
+        """Enter the table in the catalog, or point its entry at the present folders.
+
+        Sessions remember the files of an external table. A core table is therefore entered as a
+        query on its folders, which every reader lists anew each time.
+        """
+        name, entered = f"{self.namespace(table.layer)}.{table.name}", None
+        while (source := self._source(table)) != entered:
+            if table.layer == "core":
+                verb = "ALTER" if self.spark.catalog.tableExists(name) else "CREATE OR REPLACE"
+                self.spark.sql(f"{verb} VIEW {name} AS {source}")
+            elif self.spark.catalog.tableExists(name):
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(source)}")
+            else:
+                self.files.make_folder(source)
+                self.spark.sql(
+                    f"CREATE TABLE IF NOT EXISTS {name} ({table.ddl}) USING parquet "
+                    f"OPTIONS (recursiveFileLookup true) LOCATION {literal(source)}"
+                )
+            entered = source
+
+    def _source(self, table: Table) -> str:
+        folder = self.folder_of(table)
+        if table.layer != "core":
+            return folder
+        if not self.files.has_entries(folder):
+            return no_rows(table)
+        if self.update_count(table):
+            return _latest_states(table, parquet_files(folder), parquet_files(f"{folder}-updates"))
+        return f"SELECT {', '.join(table.columns)} FROM {parquet_files(folder)}"
+
+    def _tell_catalog(self, table: Table, has_moved: bool) -> None:
+        name = f"{self.namespace(table.layer)}.{table.name}"
+        is_stale = has_moved or table.layer != "core"
+        if is_stale and self.owns_namespace(table.layer) and self.spark.catalog.tableExists(name):
+            self.register(table.declared)
 
     def _write(
         self, table: Table, rows: DataFrame, draft: str, partition_by: str | None = None
@@ -169,67 +230,82 @@ class Warehouse:
         maxima = named(**{column: f"coalesce(max({column}), 0)" for column in table.id_owners})
         observed = rows.observe(highest, *maxima) if maxima else rows
         observed.write.parquet(draft, partitionBy=partition_by)
+        if turn := current_turn(self._queue(table)):
+            turn.confirm()
         for column, owner in table.id_owners.items():
             self._note_id(owner, highest.get[column])
-        rival = _next_turn.get()
-        if rival and table.layer in ("stg", "core") and self.files.exists(rival):
-            raise Superseded(f"Another job now writes {self.location}; {table.name} is unchanged")
 
     def _home(self, table: Table) -> str:
         return f"{self.location}/{table.layer}/{table.name}"
 
-    def _note_id(self, table: Table, value: int) -> None:
-        """Notes are file names and are only ever added, so writes side by side cannot clash."""
-        if value > self._noted_id(table):
-            self.files.make_marker(f"{self._home(table)}/_ids/{value}-{uuid.uuid4().hex}")
+    def _queue(self, table: Table) -> str:
+        is_loaded = table.layer == "stg" or table.name in (CORE_ORDER.name, CORE_ORDER_LINE.name)
+        return f"{self.location}/_turns/{'loads' if is_loaded else table.name}"
 
-    def _noted_id(self, table: Table) -> int:
-        notes = self.files.names_in(f"{self._home(table)}/_ids")
-        return max((int(note.partition("-")[0]) for note in notes), default=0)
+    def _note_id(self, table: Table, value: int) -> None:
+        """The note is a file name that only ever rises. Whoever loses a race adds another."""
+        highest, note = self._highest_note(table)
+        if value <= highest:
+            return
+        raised = f"{self._home(table)}/_ids/{value}-{uuid.uuid4().hex}"
+        if note:
+            with suppress(OSError):
+                self.files.rename(note, raised)
+        self.files.claim(raised)
+
+    def _highest_note(self, table: Table) -> tuple[int, str | None]:
+        folder = f"{self._home(table)}/_ids"
+        names = self.files.names_in(folder)
+        return max(((int(n.partition("-")[0]), f"{folder}/{n}") for n in names), default=(0, None))
 
     def _version(self, table: Table) -> int:
-        versions = self.files.names_in(self._home(table), "v")
-        return int(versions[-1][1:]) if versions else 0
+        """The highest version. Old ones may be expired, as long as their empty folders stay."""
+        return self.files.last_number(partial(self._version_folder, table))
 
     def _version_folder(self, table: Table, version: int) -> str:
         return f"{self._home(table)}/v{version:08d}"
 
-    def _draft_folder(self, table: Table) -> str:
-        return f"{self._home(table)}/_draft-{uuid.uuid4().hex}"
+    @staticmethod
+    def _update_folder(version_folder: str, number: int) -> str:
+        return f"{version_folder}-updates/{_UPDATE_NO.name}={number}"
 
-    def _revision_folder(self, table: Table, label: str) -> str:
-        return f"{self._home(table)}/_revisions/{label}"
+    def _draft_folder(self, table: Table) -> str:
+        turn = current_turn(self._queue(table))
+        return f"{turn.drafts if turn else self._home(table)}/_draft-{uuid.uuid4().hex}"
 
-    def _tell_catalog(self, table: Table) -> None:
-        name = f"{self.namespace(table.layer)}.{table.name}"
-        if self.owns_namespace(table.layer) and self.spark.catalog.tableExists(name):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(self.folder_of(table))}")
-            self.spark.catalog.refreshTable(name)
+    def _revisions(self, table: Table) -> Revisions:
+        return Revisions(self.files, self.folder_of(table), f"{self._home(table)}/_revisions")
 
 
 class TrialWarehouse(Warehouse):
     """A scratch warehouse that starts from some tables of a source, without copying them.
 
     Jobs run on it exactly as on a real warehouse while the source stays untouched: a table reads as
-    the source's rows plus what was appended here, until it is replaced here.
+    the source's rows plus what was written here, until it is replaced here.
     """
 
     def __init__(self, source: Tables, tables: Collection[Table] = ()):
         super().__init__(source.spark, scratch_folder(source.spark, "trial"))
         self.source = source
         self._inherited = {table.name: table for table in tables}
+        self._source_ids: dict[str, int] = {}
 
     def is_written(self, table: Table) -> bool:
         return self._inherits(table) or super().is_written(table)
 
-    def read(self, table: Table) -> DataFrame:
+    def _before_updates(self, table: Table) -> DataFrame:
         if not self._inherits(table):
-            return super().read(table)
-        inherited = self.source.read(table)
-        return inherited.union(super().read(table)) if super().is_written(table) else inherited
+            return super()._before_updates(table)
+        rows = self.source.read(table)
+        return rows.union(super()._before_updates(table)) if super().is_written(table) else rows
 
     def highest_id(self, table: Table) -> int:
-        """As for any warehouse, except that the source's tables have to be searched for it."""
+        """As for any warehouse, except that the source's tables are searched for it, once."""
+        if table.name not in self._source_ids:
+            self._source_ids[table.name] = self._highest_source_id(table)
+        return max(self._source_ids[table.name], super().highest_id(table))
+
+    def _highest_source_id(self, table: Table) -> int:
         searches = []
         for holder in self._inherited.values():
             columns = [name for name, owner in holder.id_owners.items() if owner.name == table.name]
@@ -237,9 +313,8 @@ class TrialWarehouse(Warehouse):
                 held = f"greatest(0L, {', '.join(columns)}) AS id"
                 searches.append(self.source.read(holder).selectExpr(held))
         if not searches:
-            return super().highest_id(table)
-        found = reduce(DataFrame.union, searches).selectExpr("coalesce(max(id), 0)").first()[0]
-        return max(found, super().highest_id(table))
+            return 0
+        return reduce(DataFrame.union, searches).selectExpr("coalesce(max(id), 0)").first()[0]
 
     def _inherits(self, table: Table) -> bool:
         return table.name in self._inherited and self._version(table) == 0

@@ -9,7 +9,10 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from orderloom.audit.runs import current_runs
 from orderloom.plain_sql import statement
+from orderloom.schema import CORE_TABLES, RUN_LOG, Table
+from orderloom.warehouse.store import Warehouse
 from tests.building import INPUT_TABLES
 
 
@@ -50,3 +53,18 @@ def _close(got: object, want: object) -> bool:
     if isinstance(got, float) and isinstance(want, float):
         return math.isclose(got, want, rel_tol=1e-9, abs_tol=1e-12)
     return got == want
+
+
+def stored(warehouse: Warehouse, table: Table, *expressions: str) -> list[tuple]:
+    return tuples(warehouse.read(table).selectExpr(*expressions))
+
+
+def content(warehouse: Warehouse) -> list[list[tuple]]:
+    """The rows of each core table, without the time of their last update."""
+    return [tuples(warehouse.read(table).drop("updated_at")) for table in CORE_TABLES]
+
+
+def statuses(warehouse: Warehouse) -> list[str]:
+    """The current status of each logged run, in order of their ids."""
+    runs = current_runs(warehouse.read(RUN_LOG))
+    return [status for _, status in tuples(runs.select("run_id", "status"))]

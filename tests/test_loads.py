@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from contextvars import Context
 from datetime import date
 from decimal import Decimal
 
 import pytest
 
-from orderloom.audit.runs import current_runs
-from orderloom.plans import batch_load
+from orderloom.audit.runs import audit_overlapping_runs
+from orderloom.operators import layout
+from orderloom.plans import batch_load, dimensions, upserts
 from orderloom.plans.append_load import append_sound_rows, append_staged_batch
 from orderloom.plans.backfill import backfill
 from orderloom.plans.batch_load import LoadStopped, load_staged_batch
@@ -20,7 +22,6 @@ from orderloom.schema import (
     CORE_CUSTOMER,
     CORE_ORDER,
     CORE_ORDER_LINE,
-    CORE_TABLES,
     CUSTOMERS,
     EDI_FILES,
     RUN_LOG,
@@ -28,10 +29,12 @@ from orderloom.schema import (
     STG_CUSTOMER,
     UPSERT_CALLS,
 )
+from orderloom.sources.filesystem import FileSystem
+from orderloom.warehouse import turns
 from orderloom.warehouse.quarantine import quarantine_of, quarantine_summary
-from orderloom.warehouse.store import Superseded, Warehouse
+from orderloom.warehouse.store import Warehouse
 from tests.building import DAY, NOON, fill, frame, minutes, order_file
-from tests.comparing import tuples
+from tests.comparing import content, statuses, stored, tuples
 
 DECEMBER, JANUARY = date(2025, 12, 1), date(2026, 1, 1)
 
@@ -72,20 +75,10 @@ def staged(loaded):
     return loaded
 
 
-def stored(warehouse, table, *expressions):
-    return tuples(warehouse.read(table).selectExpr(*expressions))
-
-
-def content(warehouse):
-    return [tuples(warehouse.read(table).drop("updated_at")) for table in CORE_TABLES]
-
-
-def statuses(warehouse):
-    runs = current_runs(warehouse.read(RUN_LOG))
-    return [status for _, status in tuples(runs.select("run_id", "status"))]
-
-
-def test_a_staged_batch_is_loaded_once(staged):
+@pytest.mark.parametrize("limits", [(), ("TINY_BYTES", "SMALL_BYTES")], ids=["tiny", "as if large"])
+def test_a_staged_batch_is_loaded_once(staged, monkeypatch, limits):
+    for limit in limits:
+        monkeypatch.setattr(layout, limit, 0)
     assert load_staged_batch(staged).summary() == {
         "staged_headers": 6,
         "staged_lines": 4,
@@ -132,17 +125,18 @@ def test_a_stopped_or_failed_load_is_resumed_under_the_same_ids(staged, monkeypa
     assert statuses(staged) == ["FAILED", "FAILED", "SUCCESS"]
 
 
-def test_of_two_overlapping_loads_only_the_later_one_writes(spark, staged, monkeypatch):
+def test_a_stalled_load_is_taken_over_and_writes_no_more(spark, staged, monkeypatch):
     assign_ids = staged.assign_ids
 
     def overtaken_before_the_lines(table, *arguments):
         numbered = assign_ids(table, *arguments)
         if table == CORE_ORDER_LINE:
-            load_staged_batch(Warehouse(spark, staged.location))
+            monkeypatch.setattr(turns, "STALE_AFTER_SECONDS", 0)
+            Context().run(load_staged_batch, Warehouse(spark, staged.location))
         return numbered
 
     monkeypatch.setattr(staged, "assign_ids", overtaken_before_the_lines)
-    with pytest.raises(Superseded):
+    with pytest.raises(turns.Superseded):
         load_staged_batch(staged)
     assert stored(staged, CORE_ORDER_LINE, "order_line_id") == [(20,), (21,), (22,)]
     assert statuses(staged) == ["FAILED", "SUCCESS"]
@@ -191,9 +185,33 @@ def test_each_upsert_call_is_logged_once(spark, loaded):
     assert content(loaded)[0] == [(7, "B", "Last", None, None, NOON)]
     assert stored(loaded, RUN_LOG, "status", "message") == [
         ("FAILED", "Call 3 refused: missing_entity_name"),
+        *[("STARTED", None)] * 3,
         *[("SUCCESS", "Customer upserted")] * 2,
     ]
-    assert stored(loaded, RUN_LOG, "run_id") == [(1,), (2,), (3,)]
+    assert stored(loaded, RUN_LOG, "run_id") == [(1,), (1,), (2,), (2,), (3,), (3,)]
+    assert audit_overlapping_runs(spark, loaded.location).isEmpty()
+
+
+@pytest.mark.parametrize(("end", "status"), [(SystemExit, "STARTED"), (OSError, "FAILED")])
+def test_an_upsert_that_is_killed_or_fails_leaves_a_record(loaded, monkeypatch, end, status):
+    def break_off(*_):
+        raise end
+
+    monkeypatch.setattr(upserts, "merge_changes", break_off)
+    with pytest.raises(end):
+        upsert_customer(loaded, "B", "Never")
+    assert statuses(loaded) == [status]
+
+
+def test_a_one_row_upsert_writes_one_row_until_updates_pile_up(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(dimensions, "_MAX_UPDATES", 2)
+    fill(warehouse, core_customer=[(n, f"C{n}", "Old", None, None, NOON) for n in range(1, 1001)])
+    for name, rows_written in (("First", 1), ("Second", 1), ("Third", 1000)):
+        earlier = set(warehouse.read(CORE_CUSTOMER).inputFiles())
+        upsert_customer(warehouse, "C7", name)
+        customers = warehouse.read(CORE_CUSTOMER)
+        assert spark.read.parquet(*set(customers.inputFiles()) - earlier).count() == rows_written
+        assert dict(tuples(customers.groupBy("customer_name").count())) == {name: 1, "Old": 999}
 
 
 def test_single_upserts(loaded):
@@ -268,3 +286,18 @@ def test_only_the_named_months_are_renewed(spark, loaded, tmp_path):
     summary = stored(loaded, MONTHLY_SALES, "order_month", "line_count", "order_count")
     assert summary == [(DECEMBER, 1, 1), (JANUARY, 2, 1)]
     assert tuples(extract.groupBy("order_month").count()) == [(DECEMBER, 1), (JANUARY, 2)]
+
+
+def test_a_month_that_a_broken_export_left_out_returns_with_the_next(loaded, tmp_path, monkeypatch):
+    folder, rename = str(tmp_path / "extract"), FileSystem.rename
+
+    def fail_on_new_month(files, source, target):
+        if "/new/order_month=" in source:
+            raise OSError("lost the connection")
+        rename(files, source, target)
+
+    export_sales(loaded, folder)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(FileSystem, "rename", fail_on_new_month)
+        export_sales(loaded, folder, [DECEMBER])
+    assert tuples(export_sales(loaded, folder, [JANUARY]).select("order_month")) == [(DECEMBER,)]

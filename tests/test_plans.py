@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 
 import pytest
 
 from orderloom.edi.orders import order_headers, order_lines, with_order
 from orderloom.jobs import jobs
+from orderloom.operators import layout
+from orderloom.reports.stored import monthly_sales, sales_extract
 from orderloom.schema import CORE_ORDER_LINE, EDI_FILES
 from orderloom.sources.export import Export
 from orderloom.warehouse.history import lines_of
@@ -47,12 +50,32 @@ def test_filters_on_the_sales_view_reach_the_files(spark, sample_tables, plan_of
     assert "EqualTo(buyer_id,1)" in plan_of(view.where("buyer_id = 1"))
 
 
-def test_a_batch_of_recent_orders_skips_older_lines(spark, sample_tables, plan_of):
+def test_a_batch_of_recent_orders_skips_older_lines(spark, sample_tables, plan_of, monkeypatch):
+    monkeypatch.setattr(layout, "SMALL_BYTES", 0)
     lines = Export(spark, sample_tables).read(CORE_ORDER_LINE)
     plan = plan_of(lines_of(spark.range(5000, 5010).toDF("order_id"), lines))
     assert "GreaterThanOrEqual(order_id,5000)" in plan
 
 
+def test_one_old_order_does_not_draw_in_all_later_lines(spark):
+    ids = spark.range(90_000, 90_100).union(spark.range(7, 8))
+    assert spark.range(100_000).where(layout.id_ranges(ids, "id")).count() == 101
+    scattered = spark.range(-50, 100_000, 997)
+    assert scattered.where(layout.id_ranges(scattered, "id")).count() == scattered.count()
+
+
+@pytest.mark.parametrize("report", [monthly_sales, sales_extract])
+def test_one_month_filters_both_fact_scans(spark, sample_tables, plan_of, report):
+    plan = plan_of(report(Export(spark, sample_tables), [date(2025, 12, 1)]))
+    scans = re.findall(r"(core_order|core_order_line)\.parquet\]\nPushedFilters: (.*)", plan)
+    ranges = {
+        "core_order": r"GreaterThanOrEqual\(order_date,2025-12-01\), LessThan\(order_date,2026-01",
+        "core_order_line": r"GreaterThanOrEqual\(order_id,\d+\), ?LessThanOrEqual\(order_id,\d+",
+    }
+    assert {table for table, _ in scans} == ranges.keys()
+    assert all(re.search(ranges[table], filters) for table, filters in scans)
+
+
 @pytest.mark.usefixtures("without_broadcasts")
 @pytest.mark.parametrize(
     "job",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from random import Random
 
 import pyarrow.parquet as pq
@@ -17,18 +18,19 @@ from orderloom.schema import (
     RUN_LOG,
     UPSERT_CALLS,
 )
+from orderloom.session import file_stream
 from orderloom.sources.export import Export
 from orderloom.streaming import alerts, inbox, master_data, orders, runner, sales
 from orderloom.warehouse.quarantine import quarantine_of
 from tests.awkward import awkward_rows
-from tests.building import arrow_table, minutes, order_file
-from tests.comparing import assert_same, expected, tuples
+from tests.building import NOON, arrow_table, minutes, order_file
+from tests.comparing import assert_same, expected, statuses, tuples
 
 DELIVERIES = 3
 
 
 class Feed(Export):
-    """Tables that grow by one file with each delivery."""
+    """Tables that grow by one file with each delivery, last modified a year before the previous."""
 
     def __init__(self, spark, folder):
         super().__init__(spark, str(folder))
@@ -38,7 +40,9 @@ class Feed(Export):
         home = self.folder / f"{table.name}.parquet"
         home.mkdir(parents=True, exist_ok=True)
         pq.write_table(arrow_table(table, rows), self.folder / "incomplete")
-        (self.folder / "incomplete").rename(home / f"{len(list(home.iterdir()))}.parquet")
+        number = len(list(home.iterdir()))
+        os.utime(self.folder / "incomplete", (NOON.timestamp() - number * 365 * 86400,) * 2)
+        (self.folder / "incomplete").rename(home / f"{number}.parquet")
 
 
 @pytest.fixture
@@ -95,6 +99,35 @@ def test_an_earlier_file_that_comes_late_corrects_rows_under_their_ids(feed, war
     assert tuples(warehouse.read(CORE_ORDER_LINE)) == [(1, 1, 1, 1, 2, 3, 6)]
 
 
+def test_a_batch_looks_the_loaded_orders_up_once(feed, warehouse, monkeypatch):
+    read, tables_read = warehouse.read, []
+    monkeypatch.setattr(warehouse, "read", lambda t: tables_read.append(t.name) or read(t))
+    feed.deliver(EDI_FILES, [("a.edi", None, NOON, order_file("N", (1, "S", 2, 3)))])
+    runner.wait_for(orders.start_edi_load(warehouse, feed.stream(EDI_FILES)))
+    assert tables_read.count(CORE_ORDER.name) == 1
+
+
+def test_the_order_load_and_the_upserts_run_side_by_side(spark, feed, warehouse):
+    for n in range(3):
+        content = order_file(f"N{n}", (1, f"S{n}", 2, 3), buyer=f"B{n}")
+        feed.deliver(EDI_FILES, [(f"{n}.edi", None, NOON, content)])
+        codes = [("customer", f"B{n}"), ("customer", f"C{n}"), ("product", f"S{2 - n}")]
+        feed.deliver(UPSERT_CALLS, [(9 * n + k, NOON, *c, "Named") for k, c in enumerate(codes)])
+
+    def file_by_file(table):
+        reader = file_stream(spark, table.ddl).option("maxBytesPerTrigger", 1)
+        return reader.parquet(feed.folder_of(table))
+
+    load = orders.start_edi_load(warehouse, file_by_file(EDI_FILES))
+    runner.wait_for([load, master_data.start_master_upserts(warehouse, file_by_file(UPSERT_CALLS))])
+    for table, count in ((CORE_CUSTOMER, 6), (CORE_PRODUCT, 3)):
+        ids, _, names, *_ = zip(*tuples(warehouse.read(table)))
+        assert (ids, set(names)) == (tuple(range(1, count + 1)), {"Named"})
+    sold = orders.streamed_sales(warehouse).select("buyer_code", "sku")
+    assert tuples(sold) == [(f"B{n}", f"S{n}") for n in range(3)]
+    assert statuses(warehouse) == ["SUCCESS"] * (3 + 9)
+
+
 def test_a_batch_that_broke_off_between_orders_and_lines_is_completed(feed, warehouse, monkeypatch):
     feed.deliver(EDI_FILES, [("a.edi", None, minutes(0), order_file("N", (1, "S", 2, 3)))])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):

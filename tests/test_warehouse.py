@@ -5,15 +5,25 @@ from __future__ import annotations
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
-from orderloom.schema import CORE_CUSTOMER, CORE_ORDER, RUN_LOG, STG_CUSTOMER
+from orderloom.plans.dimensions import add_missing
+from orderloom.schema import (
+    CORE_CUSTOMER,
+    CORE_ORDER,
+    CORE_ORDER_LINE,
+    CORE_PRODUCT,
+    CUSTOMERS,
+    RUN_LOG,
+    STG_CUSTOMER,
+)
 from orderloom.session import run_together, single_row
 from orderloom.sources.scratch import materialize, temporary_steps
-from orderloom.warehouse.catalog import deploy, inventory
+from orderloom.warehouse.catalog import deploy, dim_customer_view, inventory
 from orderloom.warehouse.runs import logged_run
 from orderloom.warehouse.store import TrialWarehouse, Warehouse
-from tests.building import DAY, NOON, columns, fill, frame
+from tests.building import DAY, NOON, arrow_table, columns, fill, frame
 from tests.comparing import tuples
 
 
@@ -43,7 +53,7 @@ def test_a_failed_write_leaves_no_trace(spark, warehouse, write):
     assert codes(warehouse) == ["a"]
 
 
-def test_a_broken_off_swap_of_parts_is_completed(spark, warehouse, monkeypatch):
+def test_a_broken_off_swap_of_parts_hides_no_rows_and_is_completed(spark, warehouse, monkeypatch):
     warehouse.replace_parts(STG_CUSTOMER, columns(spark, customer_code="abc", part="123"))
     rename = warehouse.files.rename
 
@@ -55,6 +65,7 @@ def test_a_broken_off_swap_of_parts_is_completed(spark, warehouse, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(warehouse.files, "rename", fail_on_second_part)
         warehouse.replace_parts(STG_CUSTOMER, columns(spark, customer_code="xy", part="12"), "fix")
+    assert codes(warehouse) == ["c", "x", "y"]
     assert warehouse.finish_write(STG_CUSTOMER, "fix")
     assert not warehouse.finish_write(STG_CUSTOMER, "never-begun")
     assert codes(warehouse) == ["c", "x", "y"]
@@ -119,6 +130,76 @@ def test_views_follow_later_writes_and_a_second_deployment_keeps_rows(spark, war
     assert tuples(filled) == [("core_customer", 2), ("v_dim_customer", 2)]
 
 
+def test_another_session_sees_appends_updates_and_replacements(spark, warehouse):
+    def add_order(n):
+        for table, row in {
+            CORE_CUSTOMER: (n, f"C{n}", "Acme"),
+            CORE_PRODUCT: (n, f"S{n}", "Bolt"),
+            CORE_ORDER: (n, f"N{n}", DAY, n),
+            CORE_ORDER_LINE: (n, n, 1, n, 1, 1),
+        }.items():
+            warehouse.append(table, frame(spark, table, [row]))
+
+    def seen():
+        views = ("v_dim_customer", "v_dim_product", "v_fact_sales")
+        return [tuples(reader.table(f"{warehouse.namespace('core')}.{view}")) for view in views]
+
+    deploy(warehouse)
+    reader = spark.newSession()
+    for count in range(3):
+        assert list(map(len, seen())) == [count] * 3
+        add_order(count)
+    for name in ("Nut", "Screw"):
+        warehouse.update(CORE_PRODUCT, frame(spark, CORE_PRODUCT, [(1, "S1", name)]))
+        fill(warehouse, core_customer=[(1, "C1", name)])
+        customer_rows, product_rows, _ = seen()
+        assert [row[2] for row in customer_rows + product_rows] == [name, "Bolt", name, "Bolt"]
+
+
+def test_a_view_of_an_export_sees_the_files_that_it_gains(spark, tmp_path):
+    folder = tmp_path / "core_customer.parquet"
+    frame(spark, CORE_CUSTOMER, [(1, "C", "Acme")]).write.parquet(str(folder))
+    earlier = set(spark.catalog.listDatabases())
+    assert dim_customer_view(spark, str(tmp_path)).count() == 1
+    (namespace,) = set(spark.catalog.listDatabases()) - earlier
+    pq.write_table(arrow_table(CORE_CUSTOMER, [(2, "D", "Dyn")]), folder / "more.parquet")
+    assert spark.table(f"{namespace.name}.v_dim_customer").count() == 2
+
+
+def test_writers_of_one_table_take_turns(spark, warehouse):
+    def add(code):
+        own = Warehouse(spark, warehouse.location)
+        return lambda: add_missing(own, CUSTOMERS, customers(spark, code, "shared"))
+
+    run_together(spark, *map(add, "abcd"))
+    ids, stored_codes, *_ = zip(*tuples(warehouse.read(CORE_CUSTOMER)))
+    assert (ids, sorted(stored_codes)) == ((1, 2, 3, 4, 5), [*"abcd", "shared"])
+
+
+def test_a_run_lists_no_more_after_ten_thousand_earlier_ones(spark, warehouse, monkeypatch):
+    names_in, listed = warehouse.files.names_in, []
+
+    def counted(*arguments):
+        listed.extend(names := names_in(*arguments))
+        return names
+
+    def names_listed_by_a_run():
+        listed.clear()
+        with logged_run(warehouse):
+            warehouse.replace(STG_CUSTOMER, customers(spark, "a"))
+        return len(listed)
+
+    monkeypatch.setattr(warehouse.files, "names_in", counted)
+    _, at_first, *later = (names_listed_by_a_run() for _ in range(4))
+    home = Path(urlparse(warehouse.location).path)
+    for number in range(5, 10_001):
+        (home / f"stg/stg_customer/v{number:08d}").mkdir()
+        for marker in (f"t{number:010d}", f"t{number:010d}-done"):
+            (home / "_turns/loads" / marker).touch()
+    assert {*later, names_listed_by_a_run()} == {at_first}
+    assert warehouse.folder_of(STG_CUSTOMER).endswith("v00010001")
+
+
 def test_two_warehouses_cannot_share_namespaces(spark, warehouse, tmp_path):
     deploy(warehouse)
     namesake = tmp_path / "elsewhere" / warehouse.location.rsplit("/", 1)[-1]
