@@ -12,13 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.flatfile.checks import CSV_RECORDS
 from orderloom.jobs import jobs
+from orderloom.plans.amendments import amend
 from orderloom.plans.append_load import append_sound_rows, append_staged_batch
 from orderloom.plans.backfill import backfill
 from orderloom.plans.batch_load import load_staged_batch
 from orderloom.plans.csv_load import STAGING_REPORT, load_csv_folder, stage_csv_files
 from orderloom.plans.edi_load import load_edi_folder, parse_edi_folder
+from orderloom.plans.replay import replay_quarantine
+from orderloom.plans.upkeep import compact, merge_duplicate_customers, repair_references
 from orderloom.plans.upserts import apply_calls, upsert_customer, upsert_product
 from orderloom.quality.constraints import check_constraints
+from orderloom.quality.inbox_ledger import check_inbox_folder
 from orderloom.reports.stored import export_sales, refresh_monthly_sales
 from orderloom.schema import (
     CORE_ORDER,
@@ -40,7 +44,7 @@ from orderloom.streaming.inbox import (
     start_sender_sessions,
 )
 from orderloom.streaming.master_data import start_master_upserts
-from orderloom.streaming.orders import start_edi_load
+from orderloom.streaming.orders import watch_edi_folder
 from orderloom.streaming.runner import wait_for
 from orderloom.streaming.sales import start_daily_supplier_sales
 from orderloom.warehouse.catalog import inventory, open_deployed, take_over
@@ -128,8 +132,7 @@ def _backfill(spark: SparkSession, inbox: str, warehouse: str) -> None:
 
 def _watch(spark: SparkSession, inbox: str, warehouse: str, every: str | None) -> None:
     """Load the EDIFACT files that are new since the last call, once or at an interval."""
-    files = read_edi_folder(spark, inbox, as_stream=True)
-    start_edi_load(open_deployed(spark, warehouse), files, every).awaitTermination()
+    watch_edi_folder(open_deployed(spark, warehouse), inbox, every)
 
 
 def _stream(spark: SparkSession, name: str, source: str, warehouse: str, every: str | None) -> None:
@@ -156,12 +159,46 @@ def _apply_calls(spark: SparkSession, calls: str, warehouse: str) -> None:
         apply_calls(deployed, dimension, spark.read.schema(UPSERT_CALLS.ddl).parquet(calls))
 
 
+def _replay(spark: SparkSession, warehouse: str) -> None:
+    """Load the quarantined lines whose order and product have arrived since."""
+    print(json.dumps(replay_quarantine(spark, warehouse).counts))
+
+
+def _amend(spark: SparkSession, warehouse: str) -> None:
+    """Correct loaded orders and lines with the differing values that are staged."""
+    _show(amend(open_deployed(spark, warehouse)).groupBy("outcome").count())
+
+
+def _repair(spark: SparkSession, warehouse: str) -> None:
+    """Quarantine the orders and lines whose ids point to nothing, and clear unknown suppliers."""
+    repairs = repair_references(open_deployed(spark, warehouse))
+    _show(repairs.groupBy("table_name", "reason").agg({"*": "count", "sales_removed": "sum"}))
+
+
+def _consolidate(spark: SparkSession, warehouse: str) -> None:
+    """Merge the customers that are one firm, and move their orders to the one that stays."""
+    _show(merge_duplicate_customers(open_deployed(spark, warehouse)))
+
+
+def _compact(spark: SparkSession, warehouse: str) -> None:
+    """Write the core tables anew, so that readers need not list many parts or apply updates."""
+    compact(open_deployed(spark, warehouse))
+
+
+def _ledger(spark: SparkSession, inbox: str, warehouse: str) -> int:
+    """Account for every file of a folder. Exits with 1 if an order or a line is missing."""
+    ledger = check_inbox_folder(spark, inbox, warehouse)
+    _show(ledger.groupBy("outcome").agg({"*": "count", "missing_amount": "sum"}))
+    return int(not ledger.where("outcome IN ('order_missing', 'lines_missing')").isEmpty())
+
+
 def _check(spark: SparkSession, warehouse: str) -> int:
     """Check the declared constraints and sum up the quarantine. Exits with 1 on a violation."""
     deployed = open_deployed(spark, warehouse)
     checks = materialize(check_constraints(deployed))
     _show(checks)
-    _show(quarantine_summary(deployed, (EDI_FILES, CSV_RECORDS, UPSERT_CALLS, *STAGING_TABLES)))
+    refusable = (EDI_FILES, CSV_RECORDS, UPSERT_CALLS, *STAGING_TABLES, CORE_ORDER, CORE_ORDER_LINE)
+    _show(quarantine_summary(deployed, refusable))
     return int(not checks.where("violations > 0").isEmpty())
 
 
@@ -230,7 +267,9 @@ def _parser() -> argparse.ArgumentParser:
     product.add_argument("--list-price", type=Decimal)
     command(_apply_calls, "calls", "warehouse")
 
-    command(_check, "warehouse")
+    for upkeep in (_replay, _amend, _repair, _consolidate, _compact, _check):
+        command(upkeep, "warehouse")
+    command(_ledger, "inbox", "warehouse")
     for monthly in (command(_export, "warehouse", "output"), command(_refresh, "warehouse")):
         monthly.add_argument("--months", nargs="+", type=_month, metavar="YYYY-MM")
     report = command(_report)

@@ -20,11 +20,9 @@ from orderloom.schema import (
     Dimension,
 )
 from orderloom.sources.scratch import materialize, materialize_table
-from orderloom.warehouse.star import latest_order_date, order_values, sales_lines
+from orderloom.warehouse.star import EACH_PARTY, latest_order_date, order_values, sales_lines
 from orderloom.warehouse.store import open_tables
 
-_EACH_PARTY = "explode(array_distinct(array(buyer_id, supplier_id)))"
-
 
 def duplicate_orders(spark: SparkSession, location: str) -> DataFrame:
     """Orders entered again under another number: same parties, same date and the same lines.
@@ -87,7 +85,7 @@ def dormant_master_data(spark: SparkSession, location: str, idle_days: int = 365
     """Customers and products that no order has used in the last ``idle_days`` days, or ever."""
     tables = open_tables(spark, location)
     orders = tables.read(CORE_ORDER)
-    customer_uses = orders.selectExpr("order_date", f"{_EACH_PARTY} AS entity_id")
+    customer_uses = orders.selectExpr("order_date", f"{EACH_PARTY} AS entity_id")
     ordered = tables.read(CORE_ORDER_LINE).selectExpr("order_id", "product_id AS entity_id")
     product_uses = ordered.distinct().join(orders, "order_id")
     entities = []
@@ -110,7 +108,7 @@ def placeholder_master_data(spark: SparkSession, location: str) -> DataFrame:
     """Customers and products that still lack a real name, with the sales reported under each."""
     tables = open_tables(spark, location)
     by_customer = order_values(tables).selectExpr(
-        "line_count", "net_amount", f"{_EACH_PARTY} AS entity_id"
+        "line_count", "net_amount", f"{EACH_PARTY} AS entity_id"
     )
     by_product = sales_lines(tables).selectExpr(
         "1L AS line_count", "net_amount", "product_id AS entity_id"
@@ -138,11 +136,14 @@ def duplicate_customer_clusters(spark: SparkSession, location: str) -> DataFrame
 
     Case, spaces and punctuation in names are ignored. Placeholder names take no part.
     """
+    return customer_clusters(open_tables(spark, location).read(CORE_CUSTOMER))
+
+
+def customer_clusters(customers: DataFrame) -> DataFrame:
+    """The customers that have a near twin, each with its cluster's smallest id and size."""
     not_alphanumeric = literal(r"[^\p{L}\p{Nd}]")
     customers = (
-        open_tables(spark, location)
-        .read(CORE_CUSTOMER)
-        .where("city IS NOT NULL AND country IS NOT NULL")
+        customers.where("city IS NOT NULL AND country IS NOT NULL")
         .where("NOT endswith(customer_name, customer_code)")
         .selectExpr(
             "customer_id AS node",

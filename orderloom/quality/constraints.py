@@ -7,7 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.functions.sql import literal, named, struct_of
-from orderloom.schema import CORE_TABLES, STAGING_TABLES, Field, Table
+from orderloom.schema import CORE_TABLES, STAGING_TABLES, Field, ForeignKey, Table
 from orderloom.session import run_together
 from orderloom.sources.scratch import materialize_counted
 from orderloom.warehouse.store import Tables, Warehouse, open_tables, open_trial
@@ -32,12 +32,16 @@ def violating_rows(tables: Tables, table: Table) -> dict[str, DataFrame]:
         "length": rows.where(" OR ".join(too_long) or "false"),
     }
     for key in table.foreign_keys:
-        ids = tables.read(key.target).selectExpr(f"{key.target.id_column} AS {key.column}")
-        pointing = rows.where(f"{key.column} IS NOT NULL")
-        checks[f"{key.role}_reference"] = pointing.join(ids, key.column, "left_anti")
+        checks[f"{key.role}_reference"] = dangling_rows(tables, table, key)
     return checks
 
 
+def dangling_rows(tables: Tables, table: Table, key: ForeignKey) -> DataFrame:
+    """The rows whose foreign key is not null and points to no row."""
+    ids = tables.read(key.target).selectExpr(f"{key.target.id_column} AS {key.column}")
+    return tables.read(table).where(f"{key.column} IS NOT NULL").join(ids, key.column, "left_anti")
+
+
 def _sharing(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
     """The rows whose key another row has too. A sound table has only its key columns read."""
     keyed = rows.selectExpr("*", f"{struct_of(key)} AS _key")

@@ -115,7 +115,12 @@ def ignored_order_changes(spark: SparkSession, location: str) -> DataFrame:
     """Amendments that the insert-only load ignores: staged values that differ from loaded ones."""
     tables = open_tables(spark, location)
     headers, lines = tables.read(STG_ORDER_HEADER), tables.read(STG_ORDER_LINE)
-    orders = orders_named_in(tables.read(CORE_ORDER), headers, lines)
+    return staged_changes(tables, orders_named_in(tables.read(CORE_ORDER), headers, lines))
+
+
+def staged_changes(tables: Tables, orders: DataFrame) -> DataFrame:
+    """Each field, of some loaded orders or their lines, for which another value is staged."""
+    headers, lines = tables.read(STG_ORDER_HEADER), tables.read(STG_ORDER_LINE)
     customers = tables.read(CORE_CUSTOMER)
     loaded_headers = orders
     for role in ("buyer", "supplier"):

@@ -83,6 +83,22 @@ def test_inserts_with_new_ids(statement, entity, result, location):
     assert_same(result.drop_columns(id_column), expected(statement, location))
 
 
+@pytest.mark.parametrize("job", ["quarantine_replay"])
+def test_replayed_lines_with_new_ids(result, location):
+    is_loaded, ids = pc.equal(result["outcome"], "loaded"), result["order_line_id"]
+    assert ids.is_valid().to_pylist() == is_loaded.to_pylist()
+    assert_fresh_ids(ids.filter(is_loaded), location, "core_order_line", "order_line_id")
+    assert_same(result.drop_columns("order_line_id"), expected("lines_after_replay", location))
+
+
+@pytest.mark.parametrize("job", ["concurrent_load_and_upserts"])
+def test_master_data_from_two_writers(result, location):
+    wanted = expected("master_data_after_both_streams", location)
+    assert_same(result.drop_columns("entity_id"), wanted.drop_columns("entity_id"))
+    assert all(old[2] in (None, new[2]) for new, old in zip(tuples(result), tuples(wanted)))
+    assert len(set(tuples(result.select(["entity", "entity_id"])))) == len(result)
+
+
 @pytest.mark.parametrize("job", ["stream_drop_resent_files"])
 def test_one_real_file_per_content(result, location):
     contents = result.drop_columns(["file_name", "received_at"])
