@@ -91,7 +91,7 @@ class MergeTable:
         return tokens[made], np.searchsorted(made, offsets)
 
     def _leftmost(self, places: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Those of the best pairs that merge now. Of overlapping ones, as in "aaa", the left wins."""
+        """The best pairs that merge now. Of overlapping ones, as in "aaa", the left wins."""
         if not self._joins_all:
             return places[arrays.runs(np.searchsorted(bounds, places, "right"))[:-1]]
         chains = arrays.runs(places - np.arange(len(places)))

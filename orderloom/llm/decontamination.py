@@ -111,7 +111,8 @@ class HammingIndex:
         hits = np.flatnonzero(self._is_listed.take(keys))
         firsts = self._offsets[keys[hits]]
         sizes = self._offsets[keys[hits] + 1] - firsts
-        query, entry = np.repeat(hits // _BLOCKS, sizes), self._entries[arrays.ranges(firsts, sizes)]
+        query = np.repeat(hits // _BLOCKS, sizes)
+        entry = self._entries[arrays.ranges(firsts, sizes)]
         is_near = np.bitwise_count(queries[query] ^ self._fingerprints[entry]) <= self._radius
         return query[is_near], entry[is_near]
 

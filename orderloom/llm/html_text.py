@@ -130,7 +130,7 @@ def build_style_trees(pages: DataFrame) -> DataFrame:
 
 
 class _Roles:
-    """What the markup leaves of a page: ``eligible`` elements, within ``main`` if one is declared."""
+    """What the markup leaves of a page: ``eligible`` elements, within any declared ``main``."""
 
     def __init__(self, page: Page):
         self._elements = page.elements

@@ -100,7 +100,8 @@ class LanguageModel:
         bits = np.zeros((len(self.trees), len(texts)))
         for grams, offsets in _grams(texts, self.order):
             coded = pa.array(grams).dictionary_encode()
-            distinct, numbers = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
+            distinct = coded.dictionary.to_numpy()
+            numbers = coded.indices.to_numpy().astype(np.intp)
             ascending, costs = np.argsort(distinct), np.zeros(len(distinct))
             for row, tree in enumerate(self.trees.values()):
                 costs[ascending] = tree.code_lengths(distinct[ascending])
@@ -154,7 +155,7 @@ def train_language_model(
     """Count contexts of up to ``order`` bytes over every whole ``text`` that has a ``lang``.
 
     The model is broadcast, so it is bounded: beyond ``max_grams`` entries, each language drops its
-    rarest ones, which then cost an escape. Repeated rows count each time, and null texts not at all.
+    rarest ones, which then cost an escape. Repeated rows count each time; null texts do not.
     """
     if not 0 <= order <= _MAX_ORDER:
         raise ValueError(f"order must be from 0 to {_MAX_ORDER}")

@@ -139,7 +139,9 @@ def _fetch_bytes(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(_rows(batch, rows, **fields) | {"bytes": content})
 
 
-def _whole_groups(incoming: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+def _whole_groups(
+    incoming: Iterator[pa.RecordBatch],
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Re-cut sorted pieces so that no group is torn, and give the groups' offsets as well."""
     pending = []
     for batch in incoming:
@@ -184,7 +186,7 @@ def _equal_windows(
 def _sort_groups(
     incoming: Iterator[pa.RecordBatch], windows: _Windows, level: int
 ) -> Iterator[pa.RecordBatch]:
-    """Give the repeated stretches, with null ``bytes``, and the pieces that split groups pass on."""
+    """The repeated stretches, with null ``bytes``, and the pieces that split groups pass on."""
     step = max(windows.anchor_offsets // _REFINEMENT**level, 1)
     for batch, groups in _whole_groups(incoming):
         pieces = _Pieces(batch, windows)
@@ -214,7 +216,7 @@ class _Pieces:
         return self._described(rows, start, stop, *nothing)
 
     def narrowed(self, chosen: np.ndarray, least: int, seed: int) -> pa.RecordBatch:
-        """Pieces for a band of the matrix from row ``least``, keyed by what its windows all hold."""
+        """Pieces for a band of the matrix from row ``least``, keyed by its common core."""
         rows, start, stop = self._extent(chosen, least)
         core = self.anchors[rows] - least
         cores = _cut(self.data, core, core + self._length - len(chosen) + 1).to_pylist()
@@ -260,8 +262,8 @@ def _repeated_stretches(documents: DataFrame, min_length: int, max_group: int) -
     pieces = map_batches(texts.join(wanted, ROW_KEY), _fetch_bytes, _PIECES)
     for level in count(1):
         grouped = pieces.repartition("key", "part").sortWithinPartitions("key", "part")
-        result = map_partitions(grouped, partial(_sort_groups, windows=windows, level=level), _PIECES)
-        passed_on = Observation()
+        sorter, passed_on = partial(_sort_groups, windows=windows, level=level), Observation()
+        result = map_partitions(grouped, sorter, _PIECES)
         result = store(result.observe(passed_on, F.count("bytes").alias("pieces")))
         found.append(result.where("bytes IS NULL").select(*ROW_KEY, "start", "stop"))
         if not passed_on.get["pieces"]:

@@ -18,14 +18,13 @@ from itertools import chain, count
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from orderloom.llm.runtime import map_batches, map_partitions, read_table, store
-from orderloom.sources.filesystem import FileSystem
+from orderloom.sources.filesystem import FileSystem, arrow_location
 from orderloom.sources.scratch import scratch_folder
 
 CHUNK_BYTES = 2**16
@@ -54,11 +53,6 @@ _CHUNK = pa.schema(
 )
 
 
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system and the path in it, for a path as Hadoop spells it."""
-    return fs.FileSystem.from_uri(quote(path, safe="/:@"))
-
-
 def _record_id(page_id: int | None, url: str | None, digest: str) -> str:
     """An id that a revisit can work out for itself, and that a repeated task gives again."""
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, repr((page_id, url, digest)))}>"
@@ -106,7 +100,7 @@ def _write_archive(
     """Write a partition to a hidden draft, and rename it. A repeated task gives the same name."""
     if (first := next(batches, None)) is None:
         return
-    files, base = _locate(folder)
+    files, base = arrow_location(folder)
     name = f"part-{TaskContext.get().partitionId():06d}.warc.gz"
     draft, records = f"{base}/_draft-{uuid.uuid4().hex}", 0
     with files.open_output_stream(draft, compression=None, buffer_size=_BATCH_BYTES) as out:
@@ -208,7 +202,7 @@ def _read_chunks(stream: io.BufferedReader, chunk_bytes: int) -> Iterator[dict]:
 
 
 def _archive_chunks(archive: str, chunk_bytes: int, strict: bool) -> Iterator[dict]:
-    files, path = _locate(archive)
+    files, path = arrow_location(archive)
     with io.BufferedReader(files.open_input_stream(path), CHUNK_BYTES) as stream:
         try:
             yield from _read_chunks(stream, chunk_bytes)

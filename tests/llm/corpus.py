@@ -54,8 +54,8 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
 
 def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """Rows of ``long`` and ``string`` columns, in three partitions."""
-    fields = [field.split() for field in schema.split(",")]
-    types = pa.schema({name: pa.int64() if kind == "long" else pa.string() for name, kind in fields})
+    kinds = {"long": pa.int64(), "string": pa.string()}
+    types = pa.schema({name: kinds[kind] for name, kind in map(str.split, schema.split(","))})
     table = pa.Table.from_pylist([dict(zip(types.names, row)) for row in rows], types)
     return spark.createDataFrame(table).repartition(3)
 

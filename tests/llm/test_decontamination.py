@@ -23,7 +23,7 @@ def benchmark(spark, items):
 
 def found(table, items, search=Search()):
     matches = find_benchmark_items(table, items, search).selectExpr("doc_id", "inline(matches)")
-    return {(row.doc_id, row.item_id): (row.similarity, row.first_word) for row in matches.collect()}
+    return {(m.doc_id, m.item_id): (m.similarity, m.first_word) for m in matches.collect()}
 
 
 def shingles(words):
@@ -41,7 +41,8 @@ def test_sliding_fingerprints_equal_direct_votes(size):
     features = np.random.default_rng(0).integers(0, 2**64, 700, np.uint64)
     bits = np.unpackbits(features.view(np.uint8)).reshape(-1, 64)
     votes = np.array([2 * bits[at : at + size].sum(axis=0) > size for at in range(701 - size)])
-    assert BitCounts(features, size).fingerprints(size, 700).tobytes() == np.packbits(votes).tobytes()
+    sliding = BitCounts(features, size).fingerprints(size, 700)
+    assert sliding.tobytes() == np.packbits(votes).tobytes()
 
 
 @pytest.mark.parametrize("radius", [0, 3, 8, 11])

@@ -31,7 +31,7 @@ SINGLE_PAGES = [
         "Title Fish & chips €5 a day Unclosed One Two On comments <p> &amp;",
     ),
     (
-        "<div><a href=/>Home</a> | <a href=/b>News</a></div><div><p>Plain <a href=/c>story</a> here",
+        "<div><a href=/>Home</a> | <a href=b>News</a></div><div><p>Plain <a href=/c>story</a> here",
         "Plain story here",
     ),
     ("<form><div class=menu>Menu</div><div><h1>All</h1><p>in a form</div></form>", "All in a form"),

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from orderloom.llm.language import document_languages, identify_language, train_language_model
+from orderloom.llm.runtime import read_table
 from tests.llm.corpus import bag, documents, frame, odd_rows, prose
 
 SCHEMA = "text string, lang string"
@@ -93,7 +94,7 @@ def test_empty_tables(spark, model):
 
 
 def test_held_out_documents_are_identified(spark, sample_tables):
-    truth = dict(bag(spark.read.parquet(f"{sample_tables}/documents.parquet"), "doc_id", "lang").keys())
+    truth = dict(read_table(spark, sample_tables, "documents", "doc_id", "lang").collect())
     rows = document_languages(spark, sample_tables).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row in rows)
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]) > 0.97

@@ -29,7 +29,7 @@ def test_similarity_is_the_cosine_of_tf_idf_vectors():
 
 @pytest.mark.parametrize("name", sorted(LONGEST))
 def test_a_wrapped_header_is_recognised(name):
-    notice = f"Copyright 2020 Example Ltd. All rights reserved.\n\n{textwrap.fill(LONGEST[name], 72)}"
+    notice = f"Copyright 2020 Example. All rights reserved.\n\n{textwrap.fill(LONGEST[name], 72)}"
     source = textwrap.indent(notice, " * ", lambda line: True) + "\n */\nint main(void) { run(); }"
     assert INDEX.identify(source)[0] == name
 

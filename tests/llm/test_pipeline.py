@@ -21,8 +21,8 @@ PLANTED = {
 
 
 def as_documents(spark, rows, *clashing):
-    table = documents(spark, rows, "lang", "source")
-    return table.selectExpr("*", "bigint(length(text)) AS n_chars", *(f"0 AS {c}" for c in clashing))
+    table = documents(spark, rows, "lang", "source", *clashing)
+    return table.selectExpr("*", "bigint(length(text)) AS n_chars")
 
 
 @pytest.fixture(scope="module")

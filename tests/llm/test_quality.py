@@ -20,7 +20,7 @@ def base_statistics(text):
     lines = [line for line in (text or "").split("\n") if WORD.search(line)]
     windows = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
     seen = Counter(windows)
-    repeats = len({at + k for at, window in enumerate(windows) if seen[window] > 1 for k in range(8)})
+    repeats = len({at + k for at, own in enumerate(windows) if seen[own] > 1 for k in range(8)})
     return (
         len(words),
         sum(map(len, words)),

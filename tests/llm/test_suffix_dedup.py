@@ -27,8 +27,8 @@ def brute_force(rows, length):
 
 
 def marked(table, *parameters):
-    rows = mark_repeats(table, *parameters).select("doc_id", "removed_spans", "kept_bytes").collect()
-    return Counter((i, tuple(map(tuple, spans)), bytes(kept)) for i, spans, kept in rows)
+    rows = mark_repeats(table, *parameters).select("doc_id", "removed_spans", "kept_bytes")
+    return Counter((i, tuple(map(tuple, spans)), bytes(kept)) for i, spans, kept in rows.collect())
 
 
 @pytest.mark.parametrize("base", [BASE, 1], ids=["good hash", "colliding hash"])
