@@ -96,7 +96,9 @@ class _Batch:
         offsets = self.words.offsets
         previous = np.roll(self.word_hashes, 1)
         previous[offsets[:-1][self.n_words > 0]] = 1
-        for grams in (self.word_hashes, mix(previous) + self.word_hashes):
+        # All pairs of one word with itself share a bucket, so stutter is learned for any word.
+        pairs = np.where(previous == self.word_hashes, 0, mix(previous) + self.word_hashes)
+        for grams in (self.word_hashes, pairs):
             buckets = (grams >> (64 - _FEATURE_BITS)).view(np.int64)
             yield buckets, offsets, _FEATURE_SCALE / np.maximum(self.n_words, 1)
 

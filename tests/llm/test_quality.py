@@ -8,7 +8,7 @@ import pytest
 
 from orderloom.llm.logistic import SparseRows, fit_calibrated, sigmoid
 from orderloom.llm.quality import drop_low_quality, score_quality, train_quality_model
-from tests.llm.corpus import bag, documents, frame, odd_rows, prose
+from tests.llm.corpus import SYLLABLES, bag, documents, frame, odd_rows, prose
 
 BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 LABELS = "doc_id long, quality long"
@@ -80,6 +80,17 @@ def test_a_score_covers_the_whole_text_and_nothing_else(spark, model):
     assert probability[2] < 0.5 < probability[1]
 
 
+def test_stutter_is_recognised_in_words_that_were_never_labelled(spark):
+    def text(seed, syllables):
+        words = prose(seed, 40, syllables).split()
+        return " ".join(word for word in words for _ in range(1 if seed % 2 else 2))
+
+    labelled = documents(spark, [(seed, text(seed, SYLLABLES)) for seed in range(60)])
+    model = train_quality_model(labelled, frame(spark, [(s, s % 2) for s in range(60)], LABELS))
+    unseen = documents(spark, [(seed, text(seed, list("wxyzfgj"))) for seed in range(10)])
+    assert sorted(bag(drop_low_quality(unseen, model), "doc_id")) == [(1,), (3,), (5,), (7,), (9,)]
+
+
 def test_probabilities_are_calibrated_on_noisy_labels():
     draw = np.random.default_rng(0)
     columns = np.column_stack((draw.integers(0, 2, 6000), draw.integers(2, 3000, (6000, 5))))
