@@ -6,8 +6,8 @@ is the entropy of its layouts, and its *content importance* is one minus the ent
 text blocks spread over the pages (Yi, Liu and Li, "Eliminating noisy information in Web pages for
 data mining", 2003). Both come from counts that Spark adds up, so no task sees a whole host.
 
-Entropy cannot expose what varies by design, such as adverts and comments, and says little about a
-small site. Markup that declares such a role therefore sets a branch's importance to zero.
+Entropy cannot expose all that varies by design, such as comments, and says little about a small
+site. Markup that declares such a role therefore sets a branch's importance to zero.
 """
 
 from __future__ import annotations
@@ -39,8 +39,12 @@ _HOST = r"^\s*(?:[a-zA-Z][\w+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 
 
 class _Node(NamedTuple):
-    """A node of the style tree. The defaults describe one that only a single page has."""
+    """A node of the style tree. The defaults describe one that only a single page has.
 
+    ``size`` is the mean length of its own text on a page.
+    """
+
+    size: float
     layouts: int = 1
     presentation: float = 1.0
     content: float = 1.0
@@ -116,14 +120,15 @@ def build_style_trees(pages: DataFrame) -> DataFrame:
             layouts="count_if(is_layout)",
             layout_spread=spread("is_layout"),
             text_spread=spread("NOT is_layout"),
+            characters="sum(IF(is_layout, 0, weight))",
             pages="sum(pages) FILTER (WHERE is_layout)",
         )
     )
     nodes = store(measured.where("pages > 1"))
     sites = nodes.where(f"node = {_ROOT}").selectExpr("site", "pages AS site_pages")
     entry = (
-        f"struct(node, layouts, {importance('layout_spread')} AS presentation,"
-        f" {importance('text_spread')} AS content)"
+        "struct(node, characters / pages AS size, layouts,"
+        f" {importance('layout_spread')} AS presentation, {importance('text_spread')} AS content)"
     )
     common = nodes.join(sites, "site").where(f"pages >= {_MIN_PAGE_SHARE} * site_pages")
     return store(common.groupBy("site").agg(*named(tree=f"collect_list({entry})")))
@@ -203,41 +208,80 @@ class _Roles:
         return is_mostly_links and element.kind.is_block and element not in self.titled
 
 
-def _important_elements(page: Page, tree: dict[int, _Node], threshold: float) -> set[Element]:
-    """The elements whose text stays.
+class _Pruning:
+    """One page held against its site's tree.
 
-    A branch's composite importance joins its presentation with the importance of all text below
-    it. The section with the most important text and the way to it are never removed. If even that
-    is unimportant but has a title, the page is a copy of its site's others, and all of it stays.
+    Its *core* is the section that, across the site, has the most important text.
     """
-    roles = _Roles(page)
-    paths, section_of = _sections(page)
-    nodes = {section: tree.get(path, _Node()) for section, path in paths.items()}
-    own_size = dict.fromkeys(nodes, 0)
-    for element in roles.eligible:
-        own_size[section_of[element]] += roles.own[element]
-    own = {section: node.importance(node.content) for section, node in nodes.items()}
-    core = max(nodes, key=lambda section: own[section] * own_size[section])
-    if own[core] < threshold and (roles.main or page.elements[0] in roles.titled):
-        return roles.eligible
-
-    size = dict(own_size)
-    mass = {section: node.content * size[section] for section, node in nodes.items()}
-    composite, leads_to_core = {}, {core}
-    for section, node in reversed(nodes.items()):
-        composite[section] = node.importance(mass[section] / max(size[section], 1))
-        if above := section_of.get(section.parent):
-            size[above] += size[section]
-            mass[above] += size[section] * composite[section]
-            if section in leads_to_core:
-                leads_to_core.add(above)
-    standing = {None}
-    for section in nodes:
-        is_important = section in leads_to_core or composite[section] >= threshold
-        if is_important and section_of.get(section.parent) in standing:
-            standing.add(section)
-    kept = {section for section in nodes if section in standing and own[section] >= threshold}
-    return {element for element in roles.eligible if section_of[element] in kept}
+
+    def __init__(self, page: Page, tree: dict[int, _Node], threshold: float):
+        self._threshold, self._roles = threshold, _Roles(page)
+        self._is_titled = page.elements[0] in self._roles.titled
+        paths, self._section_of = _sections(page)
+        self._above = {section: self._section_of.get(section.parent) for section in paths}
+        self._sizes = dict.fromkeys(paths, 0)
+        for element in self._roles.eligible:
+            self._sizes[self._section_of[element]] += self._roles.own[element]
+        self._nodes = {at: tree.get(path) or _Node(self._sizes[at]) for at, path in paths.items()}
+        self._own = {at: node.importance(node.content) for at, node in self._nodes.items()}
+        self._core = max(paths, key=lambda s: (self._sizes[s] > 0) * self._usual_weight(s))
+
+    def kept_elements(self) -> set[Element]:
+        """The elements whose text stays.
+
+        If even the core is unimportant but looks like an article, the page is a copy of its site's
+        others, and the tree can say nothing about it.
+        """
+        roles = self._roles
+        if self._own[self._core] < self._threshold and (roles.main or self._is_titled):
+            return roles.eligible
+        kept = {at for at in self._important_branches() if self._own[at] >= self._threshold}
+        if not roles.main:
+            kept -= self._slots_beside_the_article(kept)
+        return {element for element in roles.eligible if self._section_of[element] in kept}
+
+    def _usual_weight(self, section: Element) -> float:
+        return self._own[section] * self._nodes[section].size
+
+    def _with_ancestors(self, sections: set[Element]) -> set[Element]:
+        for section, above in reversed(self._above.items()):
+            if above and section in sections:
+                sections.add(above)
+        return sections
+
+    def _important_branches(self) -> set[Element]:
+        """The sections that remain once every branch of low composite importance is cut off.
+
+        That joins a section's presentation with the importance of all text in and below it. The
+        way to the core is never cut.
+        """
+        size, composite = dict(self._sizes), {}
+        mass = {section: node.content * size[section] for section, node in self._nodes.items()}
+        for section, node in reversed(self._nodes.items()):
+            composite[section] = node.importance(mass[section] / max(size[section], 1))
+            if above := self._above[section]:
+                size[above] += size[section]
+                mass[above] += size[section] * composite[section]
+        standing = self._with_ancestors({self._core})
+        for section, above in self._above.items():
+            if above in standing and composite[section] >= self._threshold:
+                standing.add(section)
+        return standing
+
+    def _slots_beside_the_article(self, kept: set[Element]) -> set[Element]:
+        """Minor sections whose text varies in a fixed layout, as that of rotating adverts does.
+
+        Those in the smallest branch with both the core and a title are part of the article.
+        """
+        titles = {self._section_of[e] for e in self._roles.eligible if e.kind.tag == "h1"} & kept
+        holders = self._with_ancestors({self._core}) & self._with_ancestors(titles)
+        article = {next((at for at in reversed(self._above) if at in holders), self._core)}
+        for section, above in self._above.items():
+            if above in article:
+                article.add(section)
+        minor = self._threshold * self._usual_weight(self._core)
+        fixed = (at for at in kept - article if self._nodes[at].presentation < self._threshold)
+        return {section for section in fixed if self._usual_weight(section) < minor}
 
 
 def _main_texts(sites: pa.Array, trees: pa.Array, pages: pa.Array, threshold: float) -> pa.Array:
@@ -246,7 +290,7 @@ def _main_texts(sites: pa.Array, trees: pa.Array, pages: pa.Array, threshold: fl
         if site not in known:
             known[site] = {entry.pop("node"): _Node(**entry) for entry in tree.as_py() or ()}
         page = dom.parse(html.as_py())
-        kept = _important_elements(page, known[site], threshold) | {None}
+        kept = _Pruning(page, known[site], threshold).kept_elements() | {None}
         texts.append(" ".join("".join([text for at, text in page.texts if at in kept]).split()))
     return pa.array(texts, pa.string())
 

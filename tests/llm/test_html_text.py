@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
+from html import unescape
 
 import pytest
 
 from orderloom.llm.html_text import build_style_trees, extract_main_text
+from orderloom.llm.runtime import read_table
 from tests.llm.corpus import bag, frame, prose
 
 PAGES = "page_id long, url string, html string"
@@ -77,6 +80,22 @@ def test_the_style_tree_removes_a_template_that_markup_does_not_reveal(spark):
     assert got == {i: " ".join([*articles[i], "The end."]) for i in range(12)}
 
 
+@pytest.mark.parametrize("hide_roles", [False, True])
+def test_sample_articles_are_extracted_exactly(spark, sample_tables, hide_roles):
+    pages = read_table(spark, sample_tables, "pages", "page_id", "url", "html").collect()
+    sizes = Counter(page.url.split("/")[2] for page in pages)
+    rows, wanted = [], {}
+    for page_id, url, html in pages:
+        article = re.search("(?s)<article>(.*)</article>", html)[1]
+        if hide_roles:
+            html = re.sub(r"(</?)(nav|article|footer|div)\b[^>]*>", r"\1div>", html)
+        if not hide_roles or sizes[url.split("/")[2]] >= 5:
+            rows.append((page_id, url, html))
+            wanted[page_id] = " ".join(unescape(re.sub("<[^>]*>", " ", article)).split())
+    assert len(wanted) > 100
+    assert texts(spark, rows) == wanted
+
+
 def test_copies_of_one_article_keep_their_text(spark):
     html = f"<nav>Menu</nav><article><h1>Same</h1><div>{flat(5, 40)}</div></article>"
     rows = [(i, f"http://site.example/{i}", html) for i in range(9)]
