@@ -47,11 +47,21 @@ def _terms(text: str) -> Counter:
     return Counter([*words, *pairwise(words)])
 
 
+def _numbers(text: str) -> set[str]:
+    return {word.removesuffix(".0") for word in _words(text) if word[0].isdigit()}
+
+
+def _stated_version(license_id: str, template: str) -> str:
+    """The version with which a licence's id ends, if its template states that; else empty."""
+    return min(_numbers(license_id.rpartition("-")[2]) & _numbers(template), default="")
+
+
 class TemplateIndex:
     """An inverted index of the templates' unit vectors over words and word pairs.
 
     A term weighs more the fewer licences use it, so names and versions decide between notices that
-    are otherwise alike. A term that no template has weighs like a common one.
+    are otherwise alike. A term that no template has weighs like a common one. A template that
+    states a version matches only passages that state it too.
     """
 
     def __init__(self, templates: Sequence[tuple[str, str]], min_similarity: float):
@@ -61,6 +71,7 @@ class TemplateIndex:
         self._licenses, texts = zip(*sorted(templates))
         # Texts without a legal cue word are passed over, unless some template lacks one too.
         self._cue = _CUE if all(re.search(_CUE, text) for text in texts) else ""
+        self._versions = np.array(list(map(_stated_version, self._licenses, texts)))
         counts = [_terms(text) for text in texts]
         self._sizes = [len(terms) for terms in counts]
         uses = {(term, name) for name, terms in zip(self._licenses, counts) for term in terms}
@@ -91,7 +102,7 @@ class TemplateIndex:
 
         @lru_cache(maxsize=1024)
         def nearest(passage: str) -> tuple[int, float]:
-            cosines = self.similarities(passage)
+            cosines = self.similarities(passage) * np.isin(self._versions, ["", *_numbers(passage)])
             return int(cosines.argmax()), float(cosines.max())
 
         return nearest

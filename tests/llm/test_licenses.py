@@ -43,8 +43,9 @@ def test_a_wrapped_header_is_recognised(name):
         (f"{prose(3, 100_000)}\nAll rights reserved.", ALL_RIGHTS_RESERVED),
         ("You need a licence to drive, and permission to park under the bridge.", None),
         ("Licensed under the Frobnitz Corporate License.", None),
+        ("This work is licensed under the GNU General Public License, version 1.", None),
     ],
-    ids=range(6),
+    ids=range(7),
 )
 def test_notices_are_found_anywhere_and_nowhere_else(text, name):
     assert (INDEX.identify(text) or [None])[0] == name
