@@ -62,7 +62,7 @@ class FileSystem:
 
     def claim(self, path: str) -> bool:
         """Create an empty file unless it exists. Of two who try at once, one succeeds."""
-        qualified = self.qualified(path)
+        qualified = path if path.startswith("file:") else self.qualified(path)
         try:
             if qualified.startswith("file:"):
                 # Hadoop's local file system looks and creates in two steps.
