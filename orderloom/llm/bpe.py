@@ -2,7 +2,8 @@
 
 A task lays the symbols of many words out in one flat array and merges them in rounds. In each
 round every word joins its pair of lowest rank; ranks come from a binary search over the sorted
-pair keys. Words are encoded once per batch, however often they occur, and nothing is shuffled.
+pair keys. A very long word also joins the lowest pair of each neighbourhood, so that its rounds do
+not grow with its length. Words are encoded once per batch, and nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -55,6 +56,10 @@ class MergeTable:
         last_made[self._merged] = ranks = np.arange(len(keys))
         # If no merge opens the way to an earlier one, a word can join all its best pairs at once.
         self._joins_all = bool(np.all(np.maximum(last_made[left], last_made[right]) < ranks))
+        lengths = [1] * len(last_made)
+        for first, second, merged in rules.reshape(-1, 3).tolist():
+            lengths[merged] = lengths[first] + lengths[second]
+        self._longest_token = max(lengths)
 
     def _rank_pairs(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
         keys = symbols[places].astype(np.int64) << 32 | symbols[places + 1]
@@ -77,7 +82,10 @@ class MergeTable:
             finished = np.flatnonzero(~goes_on)
             tokens[origin[finished]] = symbols[finished]
 
-            places = self._leftmost(np.flatnonzero((ranks == lowest) & goes_on), bounds)
+            is_due = (ranks == lowest) & goes_on
+            if self._joins_all and np.diff(bounds).max() > 3 * self._longest_token:
+                is_due |= self._unrivalled(ranks)
+            places = self._leftmost(np.flatnonzero(is_due), bounds)
             symbols[places], ranks[places] = self._merged[ranks[places]], _NO_MERGE
             ends_word[places], goes_on[places + 1] = ends_word[places + 1], False
             is_new = np.zeros(len(symbols), bool)
@@ -90,6 +98,22 @@ class MergeTable:
         made = np.flatnonzero(tokens >= 0)
         return tokens[made], np.searchsorted(made, offsets)
 
+    def _unrivalled(self, ranks: np.ndarray) -> np.ndarray:
+        """The pairs that are sure to merge, whatever happens in the rest of their word.
+
+        Only a token that grows from a pair of lower rank could take one of their symbols first,
+        and no such pair is within a token's length. A run of equal pairs merges from its start.
+        """
+        reach = self._longest_token
+        blocks = np.pad(np.minimum.reduceat(ranks, np.arange(0, len(ranks), reach)), 1, mode="edge")
+        nearby = np.minimum.reduce([blocks[:-2], blocks[1:-1], blocks[2:]])
+        is_lowest = (ranks == np.repeat(nearby, reach)[: len(ranks)]) & (ranks != _NO_MERGE)
+        places = np.flatnonzero(is_lowest)
+        chains = arrays.runs(places - np.arange(len(places)))
+        starts = np.repeat(places[chains[:-1]], np.diff(chains))
+        is_lowest[places] = ranks[starts - 1] != ranks[starts]
+        return is_lowest
+
     def _leftmost(self, places: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The best pairs that merge now. Of overlapping ones, as in "aaa", the left wins."""
         if not self._joins_all:

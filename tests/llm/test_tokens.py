@@ -6,9 +6,11 @@ import base64
 import hashlib
 import os
 import random
+import string
 from collections import Counter
 from functools import cache
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -97,6 +99,29 @@ def test_merges_that_enable_earlier_ones_apply_one_at_a_time():
         assert tokens.tolist() == [token.id for token in models.BPE(ids, rules).tokenize(word)]
 
 
+@pytest.mark.parametrize("name", JSON_FILES)
+@pytest.mark.parametrize("alphabet", [string.ascii_lowercase, "aeo", "-=*._", "日本語のテキスト"])
+def test_very_long_words_encode_as_in_the_library(name, alphabet):
+    draw = random.Random(1)
+    texts = [
+        "".join(draw.choice(alphabet) * draw.choice(runs) for _ in range(count))
+        for runs, count in (([1], 20_000), ([1, 1, 2, 3, 33, 130, 401], 300))
+    ]
+    codec = bpe.Codec(vocabulary.read_tokenizer_file(name))
+    got = [ids for _, some in codec.encode(pa.array(texts)) for ids in some.to_pylist()]
+    assert got == list(map(whole_text_encoder(name), texts))
+
+
+def test_a_longer_word_needs_hardly_more_merge_steps():
+    codec, steps = bpe.Codec(vocabulary.read_tokenizer_file(bpe.WORD_BPE)), []
+    for length in (2_000, 100_000):
+        word = "".join(random.Random(0).choices(string.ascii_lowercase, k=length))
+        with patch.object(codec._merges, "_leftmost", wraps=codec._merges._leftmost) as step:
+            list(codec.encode(pa.array([word])))
+        steps.append(step.call_count)
+    assert steps[1] < 1.5 * steps[0]
+
+
 def test_decoding_skips_what_is_no_id(spark):
     lists = spark.sql("FROM VALUES (array(64, NULL, -1, 999999, 65)), (NULL) AS t(token_ids)")
     assert set(bag(bpe.decode(lists, "byte_bpe_50k.json"), "decoded")) == {("ab",), ("",)}
