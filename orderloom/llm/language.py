@@ -6,29 +6,48 @@ the language whose frozen tree codes it in the fewest bits. Escapes follow metho
 
 A *gram* of order k is a byte with the k bytes before it, packed into one number with the oldest
 byte lowest. Shifting it right by eight bits shortens its context and keeps sorted grams sorted.
+
+The trees grow with the corpus and are never pruned. A code length is a sum over the contexts that a
+text visits, so it can be taken in two parts: the most used contexts are broadcast, and any beyond
+a fixed bound stay in a table, which is joined with the few bytes that reach them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.functions.sql import named
 from orderloom.llm import arrays
-from orderloom.llm.runtime import map_batches, per_text, read_table, store, text_of, with_fields
+from orderloom.llm.runtime import (
+    arrow_column,
+    map_batches,
+    read_table,
+    spare_name,
+    store,
+    text_of,
+    with_fields,
+)
 from orderloom.llm.words import eight_bytes_at
 
 UNDETERMINED = "und"
 
 _MAX_ORDER = 6
 _BYTES_AT_ONCE = 2**20
+# Code lengths that are closer than this differ only by rounding, and tie.
+_ROUNDING_BITS_PER_BYTE = 1e-9
 _PAST_ALL_KEYS = np.iinfo(np.int64).max
+# A key of the table of rare contexts is a context or a gram, with its kind from this bit up.
+_KIND_BIT = 8 * (_MAX_ORDER + 1)
+_BITS_BY_LANGUAGE = "array<struct<lang: string, bits: double>>"
 
 
 @dataclass(frozen=True)
@@ -75,6 +94,9 @@ class ContextTree:
     def __len__(self) -> int:
         return sum(len(symbols.keys) - 1 for symbols, _ in self._levels)
 
+    def contexts(self, order: int) -> np.ndarray:
+        return self._levels[order][1].keys[:-1]
+
     def code_lengths(self, grams: np.ndarray) -> np.ndarray:
         """The bits that code the newest byte of each gram of the highest order."""
         bits, uncoded = np.zeros(len(grams)), np.arange(len(grams))
@@ -90,13 +112,18 @@ class ContextTree:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The trees of all learned languages, in the order of their names."""
+    """The trees of all learned languages, in the order of their names.
+
+    Contexts that did not fit into ``trees`` are in ``rare``, as the ``bits`` by which each use of a
+    ``key`` changes a code length in ``lang``.
+    """
 
     order: int
     trees: dict[str, ContextTree]
+    rare: DataFrame | None = None
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
-        """The bits of each whole text, with a row for each language."""
+        """The bits of each whole text under ``trees``, with a row for each language."""
         bits = np.zeros((len(self.trees), len(texts)))
         for grams, offsets in _grams(texts, self.order):
             coded = pa.array(grams).dictionary_encode()
@@ -108,6 +135,33 @@ class LanguageModel:
                 bits[row] += arrays.sums(costs.take(numbers), offsets)
         return bits
 
+    @cached_property
+    def _contexts(self) -> list[np.ndarray]:
+        return [
+            np.unique(np.concatenate([tree.contexts(depth) for tree in self.trees.values()]))
+            for depth in range(self.order + 1)
+        ]
+
+    def keys_beyond_trees(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """How often each text uses contexts that none of ``trees`` has, and their grams."""
+        for grams, offsets in _grams(batch["text"], self.order):
+            rows = arrays.owners(offsets)
+            for depth in reversed(range(self.order + 1)):
+                is_beyond = ~np.isin(grams % 256**depth, self._contexts[depth])
+                grams, rows = grams[is_beyond], rows[is_beyond]
+                for kind, keys in enumerate((grams % 256**depth, grams), start=2 * depth):
+                    ascending = np.lexsort((keys, rows))
+                    equal = arrays.runs(rows[ascending], keys[ascending])
+                    firsts = ascending[equal[:-1]]
+                    yield pa.record_batch(
+                        {
+                            "digest": batch["digest"].take(rows[firsts]),
+                            "key": keys[firsts] | kind << _KIND_BIT,
+                            "uses": np.diff(equal),
+                        }
+                    )
+                grams = grams >> 8
+
 
 def _grams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """In portions, the gram that ends at every byte, and the offsets of the texts among them.
@@ -139,14 +193,49 @@ def _count_grams(batch: pa.RecordBatch, order: int) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams, "n": counts})
 
 
-def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
-    """The grams above the lowest count that keeps each language within its share of the bound."""
-    graded = counts.withColumn("grade", F.expr("floor(4 * log2(n))"))
-    sizes = store(graded.groupBy("lang", "grade").count())
-    share = max_grams // max(sizes.select("lang").distinct().count(), 1)
-    so_far = "sum(count) OVER (PARTITION BY lang ORDER BY grade DESC) AS so_far"
-    grades = sizes.selectExpr("lang", "grade", so_far).where(f"so_far <= {share}")
-    return graded.join(F.broadcast(grades), ["lang", "grade"], "left_semi").drop("grade")
+def _graded(counts: DataFrame) -> DataFrame:
+    """Add each gram's ``context``, and a ``grade`` that rises with its use in all languages.
+
+    A context is used at least as often as any longer one, so the top grades form whole trees.
+    """
+    grams = counts.selectExpr("*", "gram % shiftleft(1L, 8 * depth) AS context")
+    grades = grams.groupBy("depth", "context").agg(*named(grade="floor(4 * log2(sum(n)))"))
+    return store(grams.join(grades, ["depth", "context"]))
+
+
+def _highest_rare_grade(graded: DataFrame, max_grams: int) -> int:
+    """The first grade from the top, of at most 253, with which the grams exceed the bound."""
+    grades, sizes = zip(*sorted(graded.groupBy("grade").count().collect(), reverse=True))
+    return grades[np.searchsorted(np.cumsum(sizes), max_grams, "right")]
+
+
+def _rare_costs(graded: DataFrame, rare_grade: int) -> DataFrame:
+    """What the contexts up to a grade add to the code lengths that the shorter ones give.
+
+    Every visit pays the context's escape. A byte that the context knows gets that back, along with
+    its cost in the next shorter context, and pays its own.
+    """
+    node = "OVER (PARTITION BY lang, depth, context)"
+    chances = store(graded.selectExpr("*", f"n / sum(n + 1) {node} AS chance"))
+    shorter = chances.selectExpr("lang", "depth + 1 AS depth", "gram AS tail", "chance AS excluded")
+    escape = f"count(*) {node} / sum(n + 1) {node} / (1 - sum(excluded) {node})"
+    rare = (
+        chances.where(f"grade <= {rare_grade}")
+        .selectExpr("*", "shiftright(gram, 8) AS tail")
+        .join(shorter, ["lang", "depth", "tail"], "left")
+        .fillna(1 / 256, "excluded")
+        .selectExpr("*", f"{escape} AS escaping", f"gram = min(gram) {node} AS is_first")
+    )
+    visits = rare.where("is_first").selectExpr(
+        "lang", f"context | shiftleft(2L * depth, {_KIND_BIT}) AS key", "-log2(escaping) AS bits"
+    )
+    known = rare.selectExpr(
+        "lang",
+        f"gram | shiftleft(2L * depth + 1, {_KIND_BIT})",
+        "log2(escaping * excluded / chance)",
+    )
+    # Decimals add up to the same in any order.
+    return store(visits.union(known).withColumn("bits", F.col("bits").cast("decimal(15, 11)")))
 
 
 def train_language_model(
@@ -154,8 +243,8 @@ def train_language_model(
 ) -> LanguageModel:
     """Count contexts of up to ``order`` bytes over every whole ``text`` that has a ``lang``.
 
-    The model is broadcast, so it is bounded: beyond ``max_grams`` entries, each language drops its
-    rarest ones, which then cost an escape. Repeated rows count each time; null texts do not.
+    At most ``max_grams`` entries are broadcast and the others stay in a table, which changes the
+    speed of scoring but not its result. Repeated rows count each time; null texts do not.
     """
     if not 0 <= order <= _MAX_ORDER:
         raise ValueError(f"order must be from 0 to {_MAX_ORDER}")
@@ -165,31 +254,57 @@ def train_language_model(
         partial(_count_grams, order=order),
         "lang string, gram long, n long",
     )
-    counts = (
+    counts = store(
         longest.groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"))
         .withColumn("depth", F.explode(F.lit(list(range(order + 1)))))
         .groupBy("lang", "depth", F.expr(f"shiftright(gram, 8 * ({order} - depth)) AS gram"))
         .agg(F.sum("n").alias("n"))
     )
-    table = _most_frequent(store(counts), max_grams).toArrow()
+    sizes, rare = dict(counts.groupBy("lang").count().collect()), None
+    if sum(sizes.values()) > max_grams:
+        graded = _graded(counts)
+        rare_grade = _highest_rare_grade(graded, max_grams)
+        counts, rare = graded.where(f"grade > {rare_grade}"), _rare_costs(graded, rare_grade)
+    table = counts.select("lang", "depth", "gram", "n").toArrow()
     trees = {}
-    for lang in sorted(table["lang"].unique().to_pylist()):
+    for lang in sorted(sizes):
         own = table.filter(pc.equal(table["lang"], lang)).sort_by("gram")
         depths, grams, times = (own[column].to_numpy() for column in ("depth", "gram", "n"))
         levels = (depths == depth for depth in range(order + 1))
         trees[lang] = ContextTree([(grams[level], times[level]) for level in levels])
-    return LanguageModel(order, trees)
+    return LanguageModel(order, trees, rare)
+
+
+def _with_rare_bits(
+    documents: DataFrame, rare: DataFrame, shared: Broadcast, name: str
+) -> DataFrame:
+    """Add the list of what the rare contexts add to each text's code lengths, by language."""
+    digest = F.unhex(F.sha2(text_of(), 256))
+    uses = map_batches(
+        documents.select(text_of().alias("text")).distinct().withColumn("digest", digest),
+        lambda batch: shared.value.keys_beyond_trees(batch),
+        "digest binary, key long, uses long",
+    )
+    added = uses.join(rare, "key").groupBy("digest", "lang").agg(*named(bits="sum(uses * bits)"))
+    listed = added.groupBy("digest").agg(F.expr("collect_list(struct(lang, double(bits) AS bits))"))
+    key = spare_name()
+    keyed = documents.withColumn(key, digest)
+    return keyed.join(store(listed.toDF(key, name)), key, "left").drop(key)
 
 
-def _predictions(texts: pa.Array, model: LanguageModel) -> pa.Array:
+def _predictions(texts: pa.Array, rare_bits: pa.Array, model: LanguageModel) -> pa.Array:
     bits = model.code_lengths(texts) if model.trees else np.zeros((1, len(texts)))
+    langs, added = rare_bits.flatten().flatten()
+    trees = pc.index_in(langs, pa.array(list(model.trees), langs.type)).to_numpy()
+    bits[trees, rare_bits.value_parent_indices().to_numpy()] += added.to_numpy()
     has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
     is_decided, fewest = has_letter & bool(model.trees), bits.min(axis=0)
     names = pa.array([*model.trees, UNDETERMINED])
     n_bytes = np.maximum(pc.binary_length(texts).to_numpy(), 1)
+    best = (bits <= fewest + _ROUNDING_BITS_PER_BYTE * n_bytes).argmax(axis=0)
     return arrays.structs(
-        lang_pred=names.take(np.where(is_decided, bits.argmin(axis=0), len(model.trees))),
+        lang_pred=names.take(np.where(is_decided, best, len(model.trees))),
         score=is_decided / np.exp2(fewest - bits).sum(axis=0),
         bits_per_byte=pa.array(fewest / n_bytes, mask=~is_decided),
     )
@@ -203,13 +318,19 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     with score 0, as is every text if nothing was learned. Every row is judged alone and by its text
     only. Columns that have one of the three names already are replaced.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-    prediction = per_text(
-        lambda texts: _predictions(texts, shared.value),
+    shared = documents.sparkSession.sparkContext.broadcast(replace(model, rare=None))
+    added = spare_name()
+    if model.rare is None:
+        documents = documents.withColumn(added, F.lit(None).cast(_BITS_BY_LANGUAGE))
+    else:
+        documents = _with_rare_bits(documents, model.rare, shared, added)
+    prediction = arrow_column(
+        lambda texts, rare_bits: _predictions(texts, rare_bits, shared.value),
         "lang_pred string, score double, bits_per_byte double",
-        batch_bytes=_BYTES_AT_ONCE,
+        text_of(),
+        F.col(added),
     )
-    return with_fields(documents, prediction)
+    return with_fields(documents, prediction).drop(added)
 
 
 def document_languages(spark: SparkSession, location: str) -> DataFrame:

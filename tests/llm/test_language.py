@@ -51,6 +51,11 @@ def model(spark):
     return train_language_model(frame(spark, [*TRAINING, (None, "dd"), ("x", None)], SCHEMA))
 
 
+@pytest.fixture(scope="module")
+def split_model(spark):
+    return train_language_model(frame(spark, TRAINING, SCHEMA), max_grams=150)
+
+
 def test_code_lengths_equal_textbook_ppm(model):
     texts = ["", "k", "ka", "unseen ☃ bytes", *(prose(50, 40, own) for own in SYLLABLES.values())]
     assert list(model.trees) == list(SYLLABLES)
@@ -64,15 +69,28 @@ def test_a_text_longer_than_a_portion_is_coded_whole(model):
     assert many == pytest.approx(once + 299_999 * (twice - once), rel=1e-9)
 
 
-def test_a_pruned_model_is_bounded_and_still_a_distribution(spark):
-    pruned = train_language_model(frame(spark, TRAINING, SCHEMA), order=3, max_grams=150)
-    for context in (b"kal", b"zzz", b"\xff\xff\xff"):
-        grams = np.arange(256) << 24 | int.from_bytes(context, "little")
-        for tree in pruned.trees.values():
-            assert len(tree) <= 50
+def test_the_broadcast_part_is_bounded_and_still_a_distribution(split_model):
+    assert 0 < sum(map(len, split_model.trees.values())) <= 150
+    for context in (b"kalo", b"zzzz", b"\xff\xff\xff\xff"):
+        grams = np.arange(256) << 32 | int.from_bytes(context, "little")
+        for tree in split_model.trees.values():
             assert np.exp2(-tree.code_lengths(grams)).sum() == pytest.approx(1)
 
 
+def test_contexts_that_are_not_broadcast_still_count_exactly(spark, model, split_model):
+    rows = [*odd_rows(), *enumerate(prose(50, 40, own) for own in SYLLABLES.values()), (7, "ka lo")]
+    table = documents(spark, rows, "digest", "key", "lang", "bits")
+    order = [("doc_id", "ascending"), ("text", "ascending")]
+    whole, split = (
+        identify_language(table, own).toArrow().sort_by(order) for own in (model, split_model)
+    )
+    measures = ["score", "bits_per_byte"]
+    assert model.rare is None and split_model.rare is not None
+    assert split.drop_columns(measures).to_pylist() == whole.drop_columns(measures).to_pylist()
+    for measure in measures:
+        assert split[measure].to_pylist() == pytest.approx(whole[measure].to_pylist(), abs=1e-8)
+
+
 def test_odd_rows_get_defined_answers(spark, model):
     rows = [*odd_rows(), (1, "12 + 34 = ?")]
     identified = identify_language(documents(spark, rows, "score", "lang_pred"), model)
