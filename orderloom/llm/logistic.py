@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -17,6 +17,8 @@ from orderloom.llm.arrays import offsets_of, sums
 _FOLDS = 3
 _MAX_STEPS = 40
 _MEMORY = 8
+# Each feature is taken to occur in this many more rows, labelled like the sample as a whole.
+_PRIOR_ROWS = 4
 
 
 @dataclass(frozen=True)
@@ -34,6 +36,12 @@ class SparseRows:
         offsets = offsets_of(lengths[wanted])
         return SparseRows(offsets, self.columns[kept], self.values[kept], self.width)
 
+    def columns_from(self, first: int) -> SparseRows:
+        kept = self.columns >= first
+        offsets = offsets_of(sums(kept, self.offsets))
+        columns = self.columns[kept] - first
+        return SparseRows(offsets, columns, self.values[kept], self.width - first)
+
     def times(self, weights: np.ndarray) -> np.ndarray:
         return sums(weights.astype(np.float32)[self.columns] * self.values, self.offsets)
 
@@ -47,12 +55,17 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
 
-def fit_calibrated(rows: SparseRows, labels: np.ndarray, ridge: float) -> tuple[np.ndarray, float]:
+def fit_calibrated(
+    rows: SparseRows, labels: np.ndarray, ridge: float, focus: int = 0
+) -> tuple[np.ndarray, float]:
     """Weights and a bias under which the sigmoid of a row's margin is its chance of label 1.
 
     One model is fitted per fold. Their margins on the rows they did not see fix a slope and a
     shift (Platt scaling), which are folded into their mean. With fewer than two rows of either
     label nothing can be held out, and all rows get the smoothed share of label 1.
+
+    Where a few rare features cause label 1, give a ``focus``: each feature is then scaled by that
+    power of its log odds ratio (Wang and Manning, "Baselines and bigrams", 2012).
     """
     ones, zeros = int(labels.sum()), int((~labels).sum())
     if min(ones, zeros) < 2:
@@ -61,7 +74,7 @@ def fit_calibrated(rows: SparseRows, labels: np.ndarray, ridge: float) -> tuple[
     mean, unseen_margins = np.zeros(rows.width + 1), np.zeros(len(labels))
     for fold in range(_FOLDS):
         seen = folds != fold
-        model = _fit(rows.where(seen), labels[seen], ridge)
+        model = _fit_focused(rows.where(seen), labels[seen], ridge, focus)
         unseen_margins[~seen] = rows.where(~seen).times(model[:-1]) + model[-1]
         mean += model / _FOLDS
     targets = np.where(labels, (ones + 1) / (ones + 2), 1 / (zeros + 2))
@@ -70,6 +83,18 @@ def fit_calibrated(rows: SparseRows, labels: np.ndarray, ridge: float) -> tuple[
     return slope * mean[:-1], float(slope * mean[-1] + shift)
 
 
+def _fit_focused(rows: SparseRows, labels: np.ndarray, ridge: float, focus: int) -> np.ndarray:
+    if not focus:
+        return _fit(rows, labels, ridge)
+    in_ones, in_zeros = (
+        np.bincount(rows.where(own).columns, minlength=rows.width) / own.mean() + _PRIOR_ROWS
+        for own in (labels, ~labels)
+    )
+    scales = np.maximum(np.log(in_ones / in_zeros), 0).astype(np.float32) ** focus
+    scaled = replace(rows, values=rows.values * scales[rows.columns])
+    return _fit(scaled, labels, ridge) * np.append(scales, 1)
+
+
 def _fit(rows: SparseRows, targets: np.ndarray, ridge: float) -> np.ndarray:
     """The weights, followed by the bias, that minimise log loss plus the weights' penalty."""
 

@@ -1,8 +1,9 @@
 """Quality filtering: two base rules, then a calibrated classifier over hashed n-grams.
 
 The base rules reject texts that are very short or mostly repeat themselves, which no linear model
-of n-gram shares can see. The classifier learns all else from labelled documents. Scoring is one
-pass over the corpus without a shuffle; only the model's fixed-size weights are broadcast.
+of n-gram shares can see. The classifier learns all else from labelled documents. A well-written
+text can still be abusive, so a ``toxic`` label gets weights and a threshold of its own. Scoring is
+one pass over the corpus without a shuffle; only the model's fixed-size weights are broadcast.
 """
 
 from __future__ import annotations
@@ -26,26 +27,38 @@ MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW = 8
 KEEP_PROBABILITY = 0.5
 HIGH_PROBABILITY = 0.9
+TOXIC_PROBABILITY = 0.5
 
 _SYMBOLS = b"#*$%&|<>"
-_FEATURE_BITS = 17
+_HASH_BITS = 17
+# Single words have the upper half of the buckets to themselves.
+_FIRST_WORD_BUCKET = 2**_HASH_BITS
+_FEATURE_BITS = _HASH_BITS + 1
 _CHARACTER_GRAMS = (2, 3)
 # Shares of n-grams are small numbers. This brings their weights to the size of the bias.
 _FEATURE_SCALE = 10.0
 _RIDGE = 0.3
+_TOXIC_RIDGE, _TOXIC_FOCUS = 0.03, 3
 
 _SCORES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
-    " base_failed boolean, kept boolean, quality_probability double, quality_tier string"
+    " base_failed boolean, kept boolean, quality_probability double, quality_tier string,"
+    " toxic_probability double, is_toxic boolean"
 )
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Calibrated weights, one for each hash bucket."""
+    """Calibrated weights: for quality one per hash bucket, for toxicity one per word bucket."""
 
     weights: np.ndarray
     bias: float
+    toxic_weights: np.ndarray
+    toxic_bias: float
+
+
+def _buckets(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> (64 - _HASH_BITS)).view(np.int64)
 
 
 class _Batch:
@@ -55,7 +68,9 @@ class _Batch:
         self.texts = texts
         self.words = Words.of(texts)
         self.word_hashes = self.words.hashes()
+        self.word_buckets = _buckets(self.word_hashes)
         self.n_words = np.diff(self.words.offsets)
+        self.word_value = _FEATURE_SCALE / np.maximum(self.n_words, 1)
         self.n_repeat_words = self._repeat_words()
         self.base_failed = (self.n_words < MIN_WORDS) | (
             100 * self.n_repeat_words > MAX_REPEAT_PERCENT * self.n_words
@@ -98,9 +113,8 @@ class _Batch:
         previous[offsets[:-1][self.n_words > 0]] = 1
         # All pairs of one word with itself share a bucket, so stutter is learned for any word.
         pairs = np.where(previous == self.word_hashes, 0, mix(previous) + self.word_hashes)
-        for grams in (self.word_hashes, pairs):
-            buckets = (grams >> (64 - _FEATURE_BITS)).view(np.int64)
-            yield buckets, offsets, _FEATURE_SCALE / np.maximum(self.n_words, 1)
+        yield _FIRST_WORD_BUCKET + self.word_buckets, offsets, self.word_value
+        yield _buckets(pairs), offsets, self.word_value
 
         # The line breaks between the texts keep each one's n-grams free of its neighbours.
         gap = max(_CHARACTER_GRAMS) - 1
@@ -113,7 +127,7 @@ class _Batch:
                 grams += characters[start + gap - back : stop + gap - back]
                 grams *= np.uint32(0x9E3779B1)
                 if back + 1 in _CHARACTER_GRAMS:
-                    yield grams >> (32 - _FEATURE_BITS), offsets, _FEATURE_SCALE / lengths
+                    yield grams >> (32 - _HASH_BITS), offsets, _FEATURE_SCALE / lengths
 
 
 def _examples(texts: pa.Array) -> pa.Array:
@@ -143,10 +157,14 @@ def train_quality_model(
     features together, chosen by a hash of their ids. Labels without an id or a value are ignored,
     as are documents that the base rules reject anyway. Of an id's several labels the lowest counts.
     Without examples the model gives every text 0.5, so that only the base rules reject.
+
+    The column ``toxic`` (0 or 1) is optional, and its highest value counts. Unless the sample has
+    two examples of either value, no text is taken for toxic.
     """
     verdicts = labels.dropna(subset=["doc_id", "quality"]).groupBy("doc_id")
+    toxic = F.col("toxic") if "toxic" in labels.columns else F.lit(None).cast("int")
     chosen = (
-        verdicts.agg((F.min("quality") > 0).alias("is_good"))
+        verdicts.agg((F.min("quality") > 0).alias("is_good"), (F.max(toxic) > 0).alias("is_toxic"))
         .join(documents.select("doc_id"), "doc_id", "left_semi")
         .orderBy(F.xxhash64("doc_id"))
         .limit(max_rows)
@@ -154,8 +172,8 @@ def train_quality_model(
     sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     example = per_text(_examples, "base_failed boolean, buckets array<int>, shares array<float>")
     turn = F.xxhash64("doc_id", "text").alias("turn")
-    examples = store(with_fields(sample.select(turn, "is_good", "text"), example).drop("text"))
-    examples = examples.where("NOT base_failed")
+    examples = with_fields(sample.select(turn, "is_good", "is_toxic", "text"), example)
+    examples = store(examples.drop("text")).where("NOT base_failed")
 
     sizes = examples.select("turn", F.size("buckets")).orderBy("turn").limit(max_rows).collect()
     fitting = int(np.searchsorted(np.cumsum([size for _, size in sizes]), max_values, "right"))
@@ -168,7 +186,14 @@ def train_quality_model(
         2**_FEATURE_BITS,
     )
     weights, bias = fit_calibrated(rows, table["is_good"].to_numpy(), _RIDGE)
-    return QualityModel(weights.astype(np.float32), bias)
+    return QualityModel(weights.astype(np.float32), bias, *_fit_toxic(rows, table["is_toxic"]))
+
+
+def _fit_toxic(rows: SparseRows, labels: pa.ChunkedArray) -> tuple[np.ndarray, float]:
+    """Weights for single words, and a bias under which a text without any of them is not toxic."""
+    words = rows.columns_from(_FIRST_WORD_BUCKET).where(labels.is_valid().to_numpy())
+    weights, bias = fit_calibrated(words, labels.drop_null().to_numpy(), _TOXIC_RIDGE, _TOXIC_FOCUS)
+    return weights.astype(np.float32), min(bias, 0.0)
 
 
 def _scores(texts: pa.Array, model: QualityModel, keep_probability: float) -> pa.Array:
@@ -179,8 +204,15 @@ def _scores(texts: pa.Array, model: QualityModel, keep_probability: float) -> pa
     probability = sigmoid(margins)
     kept = ~batch.base_failed & (probability >= keep_probability)
     tier = np.select([~kept, probability < HIGH_PROBABILITY], ["rejected", "doubtful"], "high")
+    abuse = arrays.sums(model.toxic_weights.take(batch.word_buckets), batch.words.offsets)
+    toxic_probability = sigmoid(model.toxic_bias + batch.word_value * abuse)
     return arrays.structs(
-        **batch.statistics(), kept=kept, quality_probability=probability, quality_tier=tier
+        **batch.statistics(),
+        kept=kept,
+        quality_probability=probability,
+        quality_tier=tier,
+        toxic_probability=toxic_probability,
+        is_toxic=toxic_probability > TOXIC_PROBABILITY,
     )
 
 
@@ -199,7 +231,8 @@ def score_quality(
     ``n_repeat_words`` the words in 8-word windows that the text has twice or more. A text is
     ``base_failed`` with under 20 words or over 30% repeat words, and otherwise ``kept`` if its
     ``quality_probability`` reaches ``keep_probability``. ``quality_tier`` is ``rejected``,
-    ``doubtful`` or, from 0.9, ``high``.
+    ``doubtful`` or, from 0.9, ``high``. Whatever its quality, a text ``is_toxic`` if its
+    ``toxic_probability`` is over 0.5.
 
     A null text counts as empty. Every row is judged alone, so repeated rows stay repeated. Columns
     that have one of these names already are replaced, and all others pass through.
@@ -208,10 +241,14 @@ def score_quality(
 
 
 def drop_low_quality(
-    documents: DataFrame, model: QualityModel, keep_probability: float = KEEP_PROBABILITY
+    documents: DataFrame,
+    model: QualityModel,
+    keep_probability: float = KEEP_PROBABILITY,
+    keep_toxic: bool = False,
 ) -> DataFrame:
-    """The rows that ``score_quality`` marks as kept, unchanged."""
-    return documents.where(_scorer(documents.sparkSession, model, keep_probability)["kept"])
+    """The rows, unchanged, that ``score_quality`` marks as kept and, by default, not as toxic."""
+    scores = _scorer(documents.sparkSession, model, keep_probability)
+    return documents.where(scores["kept"] & (F.lit(keep_toxic) | ~scores["is_toxic"]))
 
 
 def document_quality(spark: SparkSession, location: str) -> DataFrame:

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import os
 import re
 from collections import Counter
 
@@ -8,6 +9,7 @@ import pytest
 
 from orderloom.llm.logistic import SparseRows, fit_calibrated, sigmoid
 from orderloom.llm.quality import drop_low_quality, score_quality, train_quality_model
+from orderloom.llm.runtime import read_table
 from tests.llm.corpus import SYLLABLES, bag, documents, frame, odd_rows, prose
 
 BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -91,6 +93,34 @@ def test_stutter_is_recognised_in_words_that_were_never_labelled(spark):
     assert sorted(bag(drop_low_quality(unseen, model), "doc_id")) == [(1,), (3,), (5,), (7,), (9,)]
 
 
+def test_toxic_texts_go_although_their_quality_is_good(spark):
+    # Two nonsense words, made up for the test, stand for insults.
+    rows = [(n, f"{prose(n, 60)} {('zyx', 'wyg', '', '', '')[n % 5]}") for n in range(200)]
+    labels = [(n, 1, int(n % 5 < 2) if n > 9 else None) for n in range(150)] + [(10, 1, 0)]
+    labels = frame(spark, labels, f"{LABELS}, toxic long")
+    model = train_quality_model(documents(spark, rows, "is_toxic"), labels)
+    unseen = documents(spark, [*rows[150:], (0, None)], "is_toxic")
+    assert bag(score_quality(unseen, model), "kept", "is_toxic") == {
+        (True, True): 20,
+        (True, False): 30,
+        (False, False): 1,
+    }
+    assert set(bag(drop_low_quality(unseen, model), "doc_id % 5")) == {(2,), (3,), (4,)}
+    assert drop_low_quality(unseen, model, keep_toxic=True).count() == 50
+
+
+def test_both_labels_are_predicted_for_held_out_documents(spark):
+    tables = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    texts = read_table(spark, tables, "documents", "doc_id", "text")
+    labels = spark.read.parquet(f"{tables}/labels.parquet")
+    model = train_quality_model(texts, labels.where("doc_id % 3 > 0"))
+    unseen = score_quality(texts.join(labels.where("doc_id % 3 = 0"), "doc_id"), model)
+    judged = unseen.where("NOT base_failed").drop("text").toArrow().to_pandas()
+    assert (judged.kept == judged.quality).mean() > 0.98
+    assert judged.is_toxic[judged.toxic == 1].mean() > 0.8
+    assert judged.is_toxic[judged.toxic == 0].mean() < 0.005
+
+
 def test_probabilities_are_calibrated_on_noisy_labels():
     draw = np.random.default_rng(0)
     columns = np.column_stack((draw.integers(0, 2, 6000), draw.integers(2, 3000, (6000, 5))))
