@@ -25,7 +25,7 @@ from orderloom.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the base rules or the classifier reject, null and empty texts among it."""
+    """Drop what the base rules or the classifier reject: null, empty, poor and toxic texts."""
     docs = spread(docs)
     model = train_quality_model(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return drop_low_quality(docs, model)
