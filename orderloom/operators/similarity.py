@@ -7,10 +7,9 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 
 from orderloom.functions.sql import named
-from orderloom.operators.layout import sieve
+from orderloom.operators.layout import shuffle_partitions, sieve
 from orderloom.operators.ordered import with_preceding
-from orderloom.session import run_together
-from orderloom.sources.scratch import materialize
+from orderloom.sources.scratch import materialize, materialize_table
 
 _SIGNATURE = [f"word_{number}" for number in range(4)]
 _OWNERS_PER_SALT = 1000
@@ -48,17 +47,21 @@ def similar_sets(members: DataFrame, min_jaccard: Fraction, min_size: int) -> Da
     """All pairs of owners whose sets of items reach ``min_jaccard``, which must be above 0.
 
     ``members`` has ``owner`` and ``item``. The result has ``owner_a < owner_b``, the number of
-    ``shared`` items and ``jaccard``.
+    ``shared`` items and ``jaccard``. Equal sets, known by a 128-bit digest, are searched for once.
     """
     members = materialize(members.distinct())
+    sets = _described_sets(members, min_size)
+    distinct = sets.where("owner = first")
     overlaps = (
-        materialize(_candidates(_rarest_first(members, min_size), min_jaccard))
+        materialize(_candidates(_rarest_first(members, distinct), min_jaccard))
         .join(members, "owner")
         .join(members.withColumnRenamed("owner", "other"), ["other", "item"])
         .groupBy("owner", "other", "sizes")
         .agg(*named(shared="count(*)"))
+        .where(_enough("shared", "sizes", min_jaccard))
+        .union(distinct.where("copies > 1").selectExpr("owner", "owner", "2 * size", "size"))
     )
-    return overlaps.where(_enough("shared", "sizes", min_jaccard)).selectExpr(
+    return _for_all_copies(overlaps, sets).selectExpr(
         "least(owner, other) AS owner_a",
         "greatest(owner, other) AS owner_b",
         "shared",
@@ -66,28 +69,53 @@ def similar_sets(members: DataFrame, min_jaccard: Fraction, min_size: int) -> Da
     )
 
 
+def _described_sets(members: DataFrame, min_size: int) -> DataFrame:
+    """Each set's ``size`` and bit signature, its number of ``copies`` and their ``first`` owner."""
+    bit = "shiftleft(1L, pmod(hash(item), 64))"
+    words = {
+        word: f"bit_xor(IF(pmod(xxhash64(item), {len(_SIGNATURE)}) = {number}, {bit}, 0))"
+        for number, word in enumerate(_SIGNATURE)
+    }
+    digest = "struct(bit_xor(xxhash64(1, item)) AS high, bit_xor(xxhash64(2, item)) AS low)"
+    sets = members.groupBy("owner").agg(*named(size="count(*)", digest=digest, **words))
+    sets = materialize(sets.where(f"size >= {min_size}"))
+    equal = sets.groupBy("digest").agg(*named(first="min(owner)", copies="count(*)"))
+    return materialize_table(sets.join(equal, "digest").drop("digest"))
+
+
+def _for_all_copies(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Repeat pairs of first owners for all who have their sets. Many tasks share a common set."""
+    salts = f"int(ceil(copies / {_OWNERS_PER_SALT}))"
+    owners = sets.selectExpr("first AS one", "owner")
+    slices = sets.where("owner = first").selectExpr(
+        "first AS two", f"explode(sequence(0, {salts} - 1)) AS salt"
+    )
+    others = sets.selectExpr(
+        "first AS two", f"pmod(hash(owner), {salts}) AS salt", "owner AS other"
+    )
+    return (
+        pairs.withColumnsRenamed({"owner": "one", "other": "two"})
+        .join(slices, "two")
+        .join(owners, "one")
+        .repartition(shuffle_partitions(sets), "two", "salt")
+        .join(others, ["two", "salt"])
+        .where("one != two OR owner < other")
+    )
+
+
 def _enough(shared: str, sizes: str, jaccard: Fraction) -> str:
     """Whether two sets with these summed sizes and shared items reach the similarity."""
     return f"{jaccard.denominator} * ({shared}) >= {jaccard.numerator} * ({sizes} - ({shared}))"
 
 
-def _rarest_first(members: DataFrame, min_size: int) -> DataFrame:
+def _rarest_first(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Each member with its set's size and bit signature, and the items ``remaining`` from it on.
 
     Items are taken in order of their number of ``owners``.
     """
-    bit = "shiftleft(1L, pmod(hash(item), 64))"
-    words = {
-        word: f"bit_xor(IF(pmod(xxhash64(item), {len(_SIGNATURE)}) = {number}, {bit}, 0))"
-        for number, word in enumerate(_SIGNATURE)
-    }
-    all_sets = members.groupBy("owner").agg(*named(size="count(*)", **words))
-    sets, popularity = run_together(
-        members.sparkSession,
-        lambda: materialize(all_sets.where(f"size >= {min_size}")),
-        lambda: materialize(members.groupBy("item").agg(*named(owners="count(*)"))),
-    )
-    described = members.join(sets, "owner").join(popularity, "item")
+    members = members.join(sets.select("owner", "size", *_SIGNATURE), "owner")
+    popularity = materialize_table(members.groupBy("item").agg(*named(owners="count(*)")))
+    described = members.join(popularity, "item")
     ranked = with_preceding(described, ["owner"], ["owners", "item"], sums={"rarer": "1"})
     return ranked.where("owners > 1").selectExpr("*", "size - rarer AS remaining")
 

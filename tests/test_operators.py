@@ -160,6 +160,7 @@ def test_a_giant_basket_counts_without_its_billion_pairs(spark):
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5)])
 def test_similar_sets_are_all_found(spark, random, threshold):
     sets = [{0, *random.sample(range(n % 5 * 8, n % 5 * 8 + 16), n % 13 + 3)} for n in range(150)]
+    sets += sets[:40] + [sets[9]] * 90
     rows = [(owner, item) for owner, items in enumerate(sets) for item in items]
     wanted = [
         (one, other, len(a & b), len(a & b) / len(a | b))
@@ -169,6 +170,13 @@ def test_similar_sets_are_all_found(spark, random, threshold):
     assert tuples(similar_sets(table(spark, "owner item", rows), threshold, 5)) == wanted
 
 
+def test_a_set_with_thousands_of_owners_pairs_each_two_of_them_once(spark):
+    common = spark.range(1500 * 6).selectExpr("id DIV 6 AS owner", "id % 6 AS item")
+    near = spark.range(8).selectExpr("-1L AS owner", "id AS item")
+    pairs = similar_sets(common.union(near), Fraction(1, 2), 5)
+    assert tuples(pairs.groupBy("jaccard").count()) == [(0.75, 1500), (1.0, 1500 * 1499 // 2)]
+
+
 def test_one_edit_links_connect_what_all_pairs_would(spark, random):
     def edits(text):
         cuts = product(range(len(text) + 1), ["", *"ab𝄞"], [0, 1])
