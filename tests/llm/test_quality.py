@@ -140,5 +140,11 @@ def test_without_examples_of_both_kinds_only_the_base_rules_reject(spark, labels
     assert set(bag(drop_low_quality(texts, untaught), "doc_id")) == {(1,), (2,)}
 
 
+def test_filtering_scores_each_text_once_and_without_a_shuffle(spark, model, capsys):
+    drop_low_quality(spark.range(3).selectExpr("string(id) AS text"), model).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("apply(") == 1 and "Exchange" not in plan
+
+
 def test_an_empty_table_gives_no_rows(spark, model):
     assert score_quality(documents(spark, []), model).collect() == []
