@@ -7,16 +7,17 @@ telling ones. Here the features keep their scale.
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 
-from orderloom.llm.arrays import offsets_of, sums
+from orderloom.llm.arrays import batches, offsets_of, sums
 
 _FOLDS = 3
 _MAX_STEPS = 40
 _MEMORY = 8
+_VALUES_AT_ONCE = 2**18
 # Each feature is taken to occur in this many more rows, labelled like the sample as a whole.
 _PRIOR_ROWS = 4
 
@@ -37,18 +38,28 @@ class SparseRows:
         return SparseRows(offsets, self.columns[kept], self.values[kept], self.width)
 
     def columns_from(self, first: int) -> SparseRows:
-        kept = self.columns >= first
-        offsets = offsets_of(sums(kept, self.offsets))
-        columns = self.columns[kept] - first
+        kept = np.flatnonzero(self.columns >= first)
+        offsets, columns = np.searchsorted(kept, self.offsets), self.columns[kept] - first
         return SparseRows(offsets, columns, self.values[kept], self.width - first)
 
+    def _portions(self) -> Iterator[tuple[slice, slice, np.ndarray]]:
+        """A few rows, their values and their offsets, so that no product copies the matrix."""
+        for rows in batches(self.offsets, _VALUES_AT_ONCE):
+            offsets = self.offsets[rows.start : rows.stop + 1]
+            yield rows, slice(offsets[0], offsets[-1]), offsets - offsets[0]
+
     def times(self, weights: np.ndarray) -> np.ndarray:
-        return sums(weights.astype(np.float32)[self.columns] * self.values, self.offsets)
+        weights, result = weights.astype(np.float32), np.zeros(len(self.offsets) - 1)
+        for rows, own, offsets in self._portions():
+            result[rows] = sums(weights.take(self.columns[own]) * self.values[own], offsets)
+        return result
 
     def transposed_times(self, factors: np.ndarray) -> np.ndarray:
-        scaled = np.repeat(factors, np.diff(self.offsets))
-        scaled *= self.values
-        return np.bincount(self.columns, scaled, self.width)
+        result = np.zeros(self.width)
+        for rows, own, offsets in self._portions():
+            scaled = np.repeat(factors[rows], np.diff(offsets)) * self.values[own]
+            np.add.at(result, self.columns[own], scaled)
+        return result
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -132,7 +143,7 @@ def _minimise(
             step /= 2
         change = new_gradient - gradient
         if (curvature := _dot(step, change)) > 0:
-            history.append((step, change, curvature))
+            history.append((step.astype(np.float32), change.astype(np.float32), curvature))
         point, loss, gradient = point + step, new_loss, new_gradient
     return point
 

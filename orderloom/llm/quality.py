@@ -178,15 +178,25 @@ def train_quality_model(
     sizes = examples.select("turn", F.size("buckets")).orderBy("turn").limit(max_rows).collect()
     fitting = int(np.searchsorted(np.cumsum([size for _, size in sizes]), max_values, "right"))
     within_bounds = F.col("turn") <= (sizes[fitting - 1].turn if fitting else None)
-    table = examples.where(within_bounds).dropDuplicates(["turn"]).toArrow().sort_by("turn")
-    rows = SparseRows(
-        arrays.offsets_of(pc.list_value_length(table["buckets"]).to_numpy()),
-        pc.list_flatten(table["buckets"]).to_numpy().astype(np.intp),
-        pc.list_flatten(table["shares"]).to_numpy(),
-        2**_FEATURE_BITS,
-    )
-    weights, bias = fit_calibrated(rows, table["is_good"].to_numpy(), _RIDGE)
-    return QualityModel(weights.astype(np.float32), bias, *_fit_toxic(rows, table["is_toxic"]))
+    rows, is_good, is_toxic = _fetch(examples.where(within_bounds).dropDuplicates(["turn"]))
+    pa.default_memory_pool().release_unused()
+    weights, bias = fit_calibrated(rows, is_good.to_numpy(), _RIDGE)
+    return QualityModel(weights.astype(np.float32), bias, *_fit_toxic(rows, is_toxic))
+
+
+def _fetch(sample: DataFrame) -> tuple[SparseRows, pa.ChunkedArray, pa.ChunkedArray]:
+    """The features and both labels in order of ``turn``. The features are copied only once."""
+    table = sample.toArrow()
+    order = np.argsort(table["turn"].to_numpy())
+
+    def flat(column: str, kind: type) -> np.ndarray:
+        rows = (table[column][int(row)].values.to_numpy() for row in order)
+        return np.concatenate([np.zeros(0, kind), *rows])
+
+    offsets = arrays.offsets_of(pc.list_value_length(table["buckets"]).to_numpy()[order])
+    buckets, shares = flat("buckets", np.int32), flat("shares", np.float32)
+    features = SparseRows(offsets, buckets, shares, 2**_FEATURE_BITS)
+    return features, table["is_good"].take(order), table["is_toxic"].take(order)
 
 
 def _fit_toxic(rows: SparseRows, labels: pa.ChunkedArray) -> tuple[np.ndarray, float]:
