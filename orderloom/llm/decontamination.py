@@ -9,7 +9,6 @@ of word shingles then decides. The corpus is scanned in place, and only the benc
 from __future__ import annotations
 
 import math
-import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -17,7 +16,6 @@ from functools import cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,8 +30,6 @@ _BLOCKS, _BLOCK_BITS = 4, 16
 _WINDOWS_AT_ONCE = 2**12
 # What an item adds to the lookup tables, expressed in words of text.
 _ITEM_OVERHEAD = 100
-# A character of a script without blanks is a word. Signs beyond ASCII only separate words.
-_WIDE_SIGNS = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}])|[^\x00-\x7F\pL\pN\pM]"
 
 _MATCHES = "array<struct<similarity: double, item_id: long, first_word: long>>"
 _MATCH = pa.struct({"similarity": pa.float64(), "item_id": pa.int64(), "first_word": pa.int64()})
@@ -63,11 +59,7 @@ class Search:
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes and offsets of the runs of letters and digits, whatever their case or form."""
-    folded = [unicodedata.normalize("NFKC", text).casefold() for text in texts.to_pylist()]
-    spaced = pc.replace_substring_regex(pa.array(folded, pa.string()), _WIDE_SIGNS, r" \1 ")
-    data, bounds = arrays.byte_view(spaced)
-    in_word = (data >= 0x80) | (data - np.uint8(ord("a")) < 26) | (data - np.uint8(ord("0")) < 10)
-    words = Words.marked(data, bounds, in_word)
+    words = Words.folded(texts)
     return words.hashes(), words.offsets
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -37,10 +37,11 @@ class SparseRows:
         offsets = offsets_of(lengths[wanted])
         return SparseRows(offsets, self.columns[kept], self.values[kept], self.width)
 
-    def columns_from(self, first: int) -> SparseRows:
-        kept = np.flatnonzero(self.columns >= first)
-        offsets, columns = np.searchsorted(kept, self.offsets), self.columns[kept] - first
-        return SparseRows(offsets, columns, self.values[kept], self.width - first)
+    def scaled(self, scales: np.ndarray) -> SparseRows:
+        """Each column times its scale, without the values that this makes zero."""
+        kept = np.flatnonzero((scales != 0)[self.columns])
+        columns, offsets = self.columns[kept], np.searchsorted(kept, self.offsets)
+        return SparseRows(offsets, columns, self.values[kept] * scales[columns], self.width)
 
     def _portions(self) -> Iterator[tuple[slice, slice, np.ndarray]]:
         """A few rows, their values and their offsets, so that no product copies the matrix."""
@@ -102,8 +103,7 @@ def _fit_focused(rows: SparseRows, labels: np.ndarray, ridge: float, focus: int)
         for own in (labels, ~labels)
     )
     scales = np.maximum(np.log(in_ones / in_zeros), 0).astype(np.float32) ** focus
-    scaled = replace(rows, values=rows.values * scales[rows.columns])
-    return _fit(scaled, labels, ridge) * np.append(scales, 1)
+    return _fit(rows.scaled(scales), labels, ridge) * np.append(scales, 1)
 
 
 def _fit(rows: SparseRows, targets: np.ndarray, ridge: float) -> np.ndarray:

@@ -8,7 +8,7 @@ one pass over the corpus without a shuffle; only the model's fixed-size weights
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,6 +35,7 @@ _HASH_BITS = 17
 _FIRST_WORD_BUCKET = 2**_HASH_BITS
 _FEATURE_BITS = _HASH_BITS + 1
 _CHARACTER_GRAMS = (2, 3)
+_STEM_BYTES = (4, 5, 6)
 # Shares of n-grams are small numbers. This brings their weights to the size of the bias.
 _FEATURE_SCALE = 10.0
 _RIDGE = 0.3
@@ -45,11 +46,15 @@ _SCORES = (
     " base_failed boolean, kept boolean, quality_probability double, quality_tier string,"
     " toxic_probability double, is_toxic boolean"
 )
+_VECTOR = "struct<buckets: array<int>, shares: array<float>>"
+
+# Some n-grams of a batch: the bucket of each, their offsets, and what one is worth in each text.
+_Grams = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Calibrated weights: for quality one per hash bucket, for toxicity one per word bucket."""
+    """For quality and for toxicity, a calibrated weight per hash bucket and a bias."""
 
     weights: np.ndarray
     bias: float
@@ -68,9 +73,7 @@ class _Batch:
         self.texts = texts
         self.words = Words.of(texts)
         self.word_hashes = self.words.hashes()
-        self.word_buckets = _buckets(self.word_hashes)
         self.n_words = np.diff(self.words.offsets)
-        self.word_value = _FEATURE_SCALE / np.maximum(self.n_words, 1)
         self.n_repeat_words = self._repeat_words()
         self.base_failed = (self.n_words < MIN_WORDS) | (
             100 * self.n_repeat_words > MAX_REPEAT_PERCENT * self.n_words
@@ -103,18 +106,18 @@ class _Batch:
             "base_failed": self.base_failed,
         }
 
-    def features(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """In portions: the bucket of each n-gram, their offsets, and their value in each text.
+    def quality_grams(self) -> Iterator[_Grams]:
+        """Words, word pairs and character n-grams, exactly as they are written.
 
         The n-grams of one kind share the same total in every text, so length does not count.
         """
-        offsets = self.words.offsets
+        offsets, word_value = self.words.offsets, _FEATURE_SCALE / np.maximum(self.n_words, 1)
         previous = np.roll(self.word_hashes, 1)
         previous[offsets[:-1][self.n_words > 0]] = 1
         # All pairs of one word with itself share a bucket, so stutter is learned for any word.
         pairs = np.where(previous == self.word_hashes, 0, mix(previous) + self.word_hashes)
-        yield _FIRST_WORD_BUCKET + self.word_buckets, offsets, self.word_value
-        yield _buckets(pairs), offsets, self.word_value
+        yield _FIRST_WORD_BUCKET + _buckets(self.word_hashes), offsets, word_value
+        yield _buckets(pairs), offsets, word_value
 
         # The line breaks between the texts keep each one's n-grams free of its neighbours.
         gap = max(_CHARACTER_GRAMS) - 1
@@ -129,40 +132,56 @@ class _Batch:
                 if back + 1 in _CHARACTER_GRAMS:
                     yield grams >> (32 - _HASH_BITS), offsets, _FEATURE_SCALE / lengths
 
+    def toxic_grams(self) -> Iterator[_Grams]:
+        """Words without case or punctuation, and their openings, which inflected forms share."""
+        words = Words.folded(self.texts)
+        value = _FEATURE_SCALE / np.maximum(np.diff(words.offsets), 1)
+        yield _FIRST_WORD_BUCKET + _buckets(words.hashes()), words.offsets, value
+        for stems, offsets in map(words.stems, _STEM_BYTES):
+            yield _buckets(stems), offsets, value
 
-def _examples(texts: pa.Array) -> pa.Array:
-    """Each text's features as a sparse vector."""
-    batch = _Batch(texts)
+
+def _vectors(grams: Iterable[_Grams], count: int) -> pa.Array:
+    """The n-grams of ``count`` texts as a sparse vector for each."""
     portions = []
-    for buckets, offsets, value in batch.features():
+    for buckets, offsets, value in grams:
         cells = arrays.owners(offsets) << _FEATURE_BITS | buckets
         cells, counts = np.unique(cells, return_counts=True)
         portions.append((cells, counts * value[cells >> _FEATURE_BITS]))
     cells, values = map(np.concatenate, zip(*portions))
     cells, place = np.unique(cells, return_inverse=True)
-    offsets = np.searchsorted(cells >> _FEATURE_BITS, np.arange(len(texts) + 1))
+    offsets = np.searchsorted(cells >> _FEATURE_BITS, np.arange(count + 1))
     return arrays.structs(
-        base_failed=batch.base_failed,
         buckets=arrays.lists((cells % 2**_FEATURE_BITS).astype(np.int32), offsets),
         shares=arrays.lists(np.bincount(place, values).astype(np.float32), offsets),
     )
 
 
+def _examples(texts: pa.Array) -> pa.Array:
+    batch = _Batch(texts)
+    return arrays.structs(
+        base_failed=batch.base_failed,
+        quality_vector=_vectors(batch.quality_grams(), len(texts)),
+        toxic_vector=_vectors(batch.toxic_grams(), len(texts)),
+    )
+
+
 def train_quality_model(
     documents: DataFrame, labels: DataFrame, max_rows: int = 5_000, max_values: int = 4_000_000
 ) -> QualityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``quality`` 0 or 1) covers.
 
-    The sample has at most ``max_rows`` whole documents with at most ``max_values`` non-zero
-    features together, chosen by a hash of their ids. Labels without an id or a value are ignored,
-    as are documents that the base rules reject anyway. Of an id's several labels the lowest counts.
+    The sample has at most ``max_rows`` whole documents, chosen by a hash of their ids. Each label
+    is fitted on as many of them as have ``max_values`` non-zero features of its kind together.
+    Labels without an id or a value are ignored, as are documents that the base rules reject anyway.
+    Of an id's several labels the lowest counts.
     Without examples the model gives every text 0.5, so that only the base rules reject.
 
     The column ``toxic`` (0 or 1) is optional, and its highest value counts. Unless the sample has
     two examples of either value, no text is taken for toxic.
     """
-    verdicts = labels.dropna(subset=["doc_id", "quality"]).groupBy("doc_id")
     toxic = F.col("toxic") if "toxic" in labels.columns else F.lit(None).cast("int")
+    verdicts = labels.where(F.isnotnull("quality") | F.isnotnull(toxic)).groupBy("doc_id")
     chosen = (
         verdicts.agg((F.min("quality") > 0).alias("is_good"), (F.max(toxic) > 0).alias("is_toxic"))
         .join(documents.select("doc_id"), "doc_id", "left_semi")
@@ -170,22 +189,35 @@ def train_quality_model(
         .limit(max_rows)
     )
     sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    example = per_text(_examples, "base_failed boolean, buckets array<int>, shares array<float>")
+    schema = f"base_failed boolean, quality_vector {_VECTOR}, toxic_vector {_VECTOR}"
     turn = F.xxhash64("doc_id", "text").alias("turn")
-    examples = with_fields(sample.select(turn, "is_good", "is_toxic", "text"), example)
+    sample = sample.select(turn, "is_good", "is_toxic", "text")
+    examples = with_fields(sample, per_text(_examples, schema))
     examples = store(examples.drop("text")).where("NOT base_failed")
 
+    def fit(label: str, vector: str, ridge: float, focus: int = 0) -> tuple[np.ndarray, float]:
+        labelled = examples.selectExpr("turn", f"{label} AS label", f"{vector}.*").dropna()
+        rows, outcomes = _fetch(_first_turns(labelled, max_rows, max_values))
+        pa.default_memory_pool().release_unused()
+        weights, bias = fit_calibrated(rows, outcomes, ridge, focus)
+        return weights.astype(np.float32), bias
+
+    weights, bias = fit("is_good", "quality_vector", _RIDGE)
+    toxic_weights, toxic_bias = fit("is_toxic", "toxic_vector", _TOXIC_RIDGE, _TOXIC_FOCUS)
+    # A text without any telling word is not toxic, however many of the examples are.
+    return QualityModel(weights, bias, toxic_weights, min(toxic_bias, 0.0))
+
+
+def _first_turns(examples: DataFrame, max_rows: int, max_values: int) -> DataFrame:
+    """The distinct examples of lowest ``turn`` that stay within both bounds."""
     sizes = examples.select("turn", F.size("buckets")).orderBy("turn").limit(max_rows).collect()
     fitting = int(np.searchsorted(np.cumsum([size for _, size in sizes]), max_values, "right"))
     within_bounds = F.col("turn") <= (sizes[fitting - 1].turn if fitting else None)
-    rows, is_good, is_toxic = _fetch(examples.where(within_bounds).dropDuplicates(["turn"]))
-    pa.default_memory_pool().release_unused()
-    weights, bias = fit_calibrated(rows, is_good.to_numpy(), _RIDGE)
-    return QualityModel(weights.astype(np.float32), bias, *_fit_toxic(rows, is_toxic))
+    return examples.where(within_bounds).dropDuplicates(["turn"])
 
 
-def _fetch(sample: DataFrame) -> tuple[SparseRows, pa.ChunkedArray, pa.ChunkedArray]:
-    """The features and both labels in order of ``turn``. The features are copied only once."""
+def _fetch(sample: DataFrame) -> tuple[SparseRows, np.ndarray]:
+    """The features and the labels in order of ``turn``. The features are copied only once."""
     table = sample.toArrow()
     order = np.argsort(table["turn"].to_numpy())
 
@@ -195,27 +227,20 @@ def _fetch(sample: DataFrame) -> tuple[SparseRows, pa.ChunkedArray, pa.ChunkedAr
 
     offsets = arrays.offsets_of(pc.list_value_length(table["buckets"]).to_numpy()[order])
     buckets, shares = flat("buckets", np.int32), flat("shares", np.float32)
-    features = SparseRows(offsets, buckets, shares, 2**_FEATURE_BITS)
-    return features, table["is_good"].take(order), table["is_toxic"].take(order)
+    return SparseRows(offsets, buckets, shares, 2**_FEATURE_BITS), table["label"].to_numpy()[order]
 
 
-def _fit_toxic(rows: SparseRows, labels: pa.ChunkedArray) -> tuple[np.ndarray, float]:
-    """Weights for single words, and a bias under which a text without any of them is not toxic."""
-    words = rows.columns_from(_FIRST_WORD_BUCKET).where(labels.is_valid().to_numpy())
-    weights, bias = fit_calibrated(words, labels.drop_null().to_numpy(), _TOXIC_RIDGE, _TOXIC_FOCUS)
-    return weights.astype(np.float32), min(bias, 0.0)
+def _probabilities(grams: Iterable[_Grams], weights: np.ndarray, bias: float) -> np.ndarray:
+    terms = (value * arrays.sums(weights.take(buckets), at) for buckets, at, value in grams)
+    return sigmoid(bias + sum(terms))
 
 
 def _scores(texts: pa.Array, model: QualityModel, keep_probability: float) -> pa.Array:
     batch = _Batch(texts)
-    margins = np.full(len(texts), model.bias)
-    for buckets, offsets, value in batch.features():
-        margins += value * arrays.sums(model.weights.take(buckets), offsets)
-    probability = sigmoid(margins)
+    probability = _probabilities(batch.quality_grams(), model.weights, model.bias)
     kept = ~batch.base_failed & (probability >= keep_probability)
     tier = np.select([~kept, probability < HIGH_PROBABILITY], ["rejected", "doubtful"], "high")
-    abuse = arrays.sums(model.toxic_weights.take(batch.word_buckets), batch.words.offsets)
-    toxic_probability = sigmoid(model.toxic_bias + batch.word_value * abuse)
+    toxic_probability = _probabilities(batch.toxic_grams(), model.toxic_weights, model.toxic_bias)
     return arrays.structs(
         **batch.statistics(),
         kept=kept,

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import unicodedata
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 from orderloom.llm.arrays import byte_view
@@ -13,6 +15,8 @@ from orderloom.llm.arrays import byte_view
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 _SHORT_WORD = 32
+# A character of a script without blanks is a word. Signs beyond ASCII only separate words.
+_WIDE_SIGNS = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}])|[^\x00-\x7F\pL\pN\pM]"
 
 
 def is_space(data: np.ndarray) -> np.ndarray:
@@ -57,6 +61,15 @@ class Words:
         data, bounds = byte_view(texts)
         return cls.marked(data, bounds, ~is_space(data))
 
+    @classmethod
+    def folded(cls, texts: pa.Array) -> Words:
+        """The runs of letters and digits, whatever their case or Unicode form."""
+        plain = [unicodedata.normalize("NFKC", text).casefold() for text in texts.to_pylist()]
+        spaced = pc.replace_substring_regex(pa.array(plain, pa.string()), _WIDE_SIGNS, r" \1 ")
+        data, bounds = byte_view(spaced)
+        is_letter = (data >= 0x80) | (data - np.uint8(ord("a")) < 26)
+        return cls.marked(data, bounds, is_letter | (data - np.uint8(ord("0")) < 10))
+
     @classmethod
     def marked(cls, data: np.ndarray, bounds: np.ndarray, in_word: np.ndarray) -> Words:
         """The stretches of marked bytes within each text."""
@@ -67,6 +80,12 @@ class Words:
         ends = np.flatnonzero(in_word & ~goes_on[1:]) + 1
         return cls(data, starts, ends, np.searchsorted(starts, bounds))
 
+    def stems(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """A hash of the first ``size`` bytes, up to 8, of each longer word, and their offsets."""
+        longer = np.flatnonzero(self.ends - self.starts > size)
+        openings = eight_bytes_at(self.data)[self.starts[longer]] & _LOW_BYTES[size]
+        return mix(openings), np.searchsorted(longer, self.offsets)
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word."""
         lengths = self.ends - self.starts

@@ -109,6 +109,17 @@ def test_toxic_texts_go_although_their_quality_is_good(spark):
     assert drop_low_quality(unseen, model, keep_toxic=True).count() == 50
 
 
+def test_an_insult_is_recognised_in_another_case_ending_or_punctuation(spark):
+    # "zyxwy" with any ending is an insult made up for the test. No row has a quality label.
+    endings = [f" zyxwy{ending}" for ending in ("a", "en", "os")] + [""] * 6
+    texts = documents(spark, [(n, prose(n, 60) + endings[n % 9]) for n in range(180)])
+    labels = [(n, None, int(n % 9 < 3)) for n in range(180)]
+    model = train_quality_model(texts, frame(spark, labels, f"{LABELS}, toxic long"))
+    forms = ["ZYXWYA!", "«Zyxwyen»", "zyxwyling", "ｚｙｘｗｙｏｓ", "zyg", "«Ka»!"]
+    unseen = documents(spark, [(n, f"{prose(300 + n, 40)} {end}") for n, end in enumerate(forms)])
+    assert set(bag(drop_low_quality(unseen, model), "doc_id")) == {(4,), (5,)}
+
+
 def test_both_labels_are_predicted_for_held_out_documents(spark):
     tables = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
     texts = read_table(spark, tables, "documents", "doc_id", "text")
@@ -117,7 +128,7 @@ def test_both_labels_are_predicted_for_held_out_documents(spark):
     unseen = score_quality(texts.join(labels.where("doc_id % 3 = 0"), "doc_id"), model)
     judged = unseen.where("NOT base_failed").drop("text").toArrow().to_pandas()
     assert (judged.kept == judged.quality).mean() > 0.98
-    assert judged.is_toxic[judged.toxic == 1].mean() > 0.8
+    assert judged.is_toxic[judged.toxic == 1].mean() > 0.95
     assert judged.is_toxic[judged.toxic == 0].mean() < 0.005
 
 
