@@ -7,6 +7,8 @@ chunk, and its last row holds the digest of the whole.
 
 from __future__ import annotations
 
+import base64
+import gzip
 import hashlib
 import io
 import uuid
@@ -35,6 +37,9 @@ _URI_CHARACTERS = "%/:?#[]@!$&'()*+,;="
 _GZIP_LEVEL = 3
 _MAX_HEADER_BYTES = 2**20
 _BATCH_BYTES = 2**21
+_DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
+# What wrong bytes raise. A failure of the storage is not among it, so that the task is retried.
+_DAMAGE = (ValueError, EOFError, zlib.error, gzip.BadGzipFile)
 
 _CHUNK = pa.schema(
     {
@@ -47,6 +52,7 @@ _CHUNK = pa.schema(
         "is_last": pa.bool_(),
         "bytes_so_far": pa.int64(),
         "digest_so_far": pa.string(),
+        "digest_matches": pa.bool_(),
         "payload": pa.binary(),
         "fault": pa.string(),
     }
@@ -172,6 +178,30 @@ def _read_fields(stream: io.BufferedReader) -> dict[str, str] | None:
     return {name.lower(): value.strip() for name, colon, value in fields if colon}
 
 
+class _PayloadDigests:
+    """A payload's running SHA-256, and its running digest of the kind that its record states."""
+
+    def __init__(self, fields: dict[str, str]):
+        algorithm, _, self._stated = fields.get("warc-payload-digest", "").lower().partition(":")
+        holds_payload = fields.get("warc-type") != "revisit" and "warc-segment-number" not in fields
+        self._algorithm = algorithm if holds_payload and algorithm in _DIGEST_ALGORITHMS else None
+        self._running = {name: hashlib.new(name) for name in {"sha256", self._algorithm} if name}
+
+    def update(self, chunk: bytes) -> None:
+        for digest in self._running.values():
+            digest.update(chunk)
+
+    def sha256(self) -> str:
+        return self._running["sha256"].hexdigest()
+
+    def is_as_stated(self) -> bool | None:
+        if not self._algorithm:
+            return None
+        digest = self._running[self._algorithm].digest()
+        base32 = base64.b32encode(digest).decode().lower()
+        return self._stated in (digest.hex(), base32, base32.rstrip("="))
+
+
 def _read_chunks(stream: io.BufferedReader, chunk_bytes: int) -> Iterator[dict]:
     while (fields := _read_fields(stream)) is not None:
         if not fields.get("content-length", "").isdecimal():
@@ -179,12 +209,12 @@ def _read_chunks(stream: io.BufferedReader, chunk_bytes: int) -> Iterator[dict]:
         length, http_head = int(fields["content-length"]), b""
         if fields.get("content-type", "").startswith("application/http"):
             http_head = _read_head(stream, min(length, _MAX_HEADER_BYTES))
-        length, done, digest = length - len(http_head), 0, hashlib.sha256()
+        length, done, digests = length - len(http_head), 0, _PayloadDigests(fields)
         for chunk_no in count():
             chunk = stream.read(wanted := min(chunk_bytes, length - done))
             if len(chunk) < wanted:
                 raise ValueError("The archive ends within a record")
-            digest.update(chunk)
+            digests.update(chunk)
             done += wanted
             yield {
                 "record_id": fields.get("warc-record-id"),
@@ -194,7 +224,8 @@ def _read_chunks(stream: io.BufferedReader, chunk_bytes: int) -> Iterator[dict]:
                 "chunk_no": chunk_no,
                 "is_last": done == length,
                 "bytes_so_far": done,
-                "digest_so_far": digest.hexdigest(),
+                "digest_so_far": digests.sha256(),
+                "digest_matches": digests.is_as_stated() if done == length else None,
                 "payload": chunk,
             }
             if done == length:
@@ -203,10 +234,13 @@ def _read_chunks(stream: io.BufferedReader, chunk_bytes: int) -> Iterator[dict]:
 
 def _archive_chunks(archive: str, chunk_bytes: int, strict: bool) -> Iterator[dict]:
     files, path = arrow_location(archive)
-    with io.BufferedReader(files.open_input_stream(path), CHUNK_BYTES) as stream:
+    # Arrow inflates far ahead, and would lose the sound records just before a damaged one.
+    is_gzip = path.endswith(".gz")
+    with files.open_input_stream(path, compression=None if is_gzip else "detect") as stored:
+        stream = gzip.open(stored) if is_gzip else io.BufferedReader(stored, CHUNK_BYTES)
         try:
             yield from _read_chunks(stream, chunk_bytes)
-        except (ValueError, OSError) as error:
+        except _DAMAGE as error:
             if strict:
                 raise ValueError(f"{archive}: {error}") from error
             yield {"fault": str(error)}
@@ -243,8 +277,11 @@ def read_chunks(
     A row has up to ``chunk_bytes`` of ``payload``, and the length and SHA-256 of the payload up to
     its end. Every record has a row that ``is_last``, even an empty one. ``headers`` are the WARC
     fields in lower case. The ``http_head`` is not part of the payload, which is given as stored.
+    In the last row, ``digest_matches`` says whether the payload has the digest that its record
+    states. It is null if there is none to check, as for revisits and segments.
 
-    A damaged archive fails the job. If not ``strict``, it ends with a row that names the ``fault``.
+    A damaged archive fails the job. If not ``strict``, it gives every record before the damage and
+    ends with a row that names the ``fault``. A failure of the storage always fails the task.
     """
     listing = archives.select("archive").dropna()
     reader = partial(

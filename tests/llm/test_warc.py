@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 from collections import Counter
@@ -17,6 +18,11 @@ def digest(content):
     return hashlib.sha256(content).hexdigest()
 
 
+def resource(body, fields=""):
+    head = f"WARC/1.1\r\nWARC-Type: resource\r\n{fields}Content-Length: {len(body)}\r\n\r\n"
+    return f"{head}{body}\r\n\r\n".encode()
+
+
 def test_pages_come_back_as_responses_and_revisits(spark, tmp_path):
     # Made up to look like the end of one record and the start of another.
     tricky = "\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n"
@@ -57,6 +63,7 @@ def test_a_large_payload_is_read_in_chunks_with_running_digests(spark, tmp_path)
         assert chunk.is_last == (len(read) == len(html.encode()))
     assert read.decode() == html
     assert chunk.headers["warc-payload-digest"] == f"sha256:{chunk.digest_so_far}"
+    assert chunk.digest_matches
 
 
 @pytest.mark.parametrize("name", ["cut.warc", "cut.warc.gz"])
@@ -74,6 +81,28 @@ def test_a_cut_off_archive_fails_or_names_its_fault(spark, tmp_path, name):
         read_chunks(archives).collect()
 
 
+@pytest.mark.parametrize("tail", [b"", b"\xff" * 40], ids=["cut off", "garbled"])
+def test_every_record_before_a_damaged_gzip_member_is_kept(spark, tmp_path, tail):
+    # A made-up archive, damaged on purpose after the gzip header of its last member.
+    *sound, last = (gzip.compress(resource(f"body {number}")) for number in range(51))
+    (tmp_path / "damaged.warc.gz").write_bytes(b"".join(sound) + last[:10] + tail)
+    chunks = read_chunks(list_archives(spark, str(tmp_path)), strict=False)
+    assert bag(chunks, "string(payload)", "isnull(fault)") == Counter(
+        [*((f"body {number}", True) for number in range(50)), (None, False)]
+    )
+
+
+def test_payloads_are_held_against_the_digests_that_their_records_state(spark, tmp_path):
+    # Made-up records. "edited" carries the digest of "intact" on purpose.
+    sha1 = f"sha1:{base64.b32encode(hashlib.sha1(b'intact').digest()).decode()}"
+    stated = {"intact": sha1, "edited": sha1, "in hex": f"SHA256:{digest(b'in hex')}", "other": "x"}
+    records = [resource(body, f"WARC-Payload-Digest: {own}\r\n") for body, own in stated.items()]
+    (tmp_path / "stated.warc").write_bytes(b"".join([*records, resource("plain")]))
+    chunks = read_chunks(list_archives(spark, str(tmp_path)), chunk_bytes=4).collect()
+    assert [row.digest_matches for row in chunks if row.is_last] == [True, False, True, None, None]
+    assert {row.digest_matches for row in chunks if not row.is_last} == {None}
+
+
 def test_an_empty_table_gives_no_archives(spark, tmp_path):
     archives = write_archives(frame(spark, [], PAGES), str(tmp_path))
     assert resolve_records(read_chunks(archives)).collect() == []
