@@ -10,16 +10,28 @@ from collections.abc import Iterator
 ALL_RIGHTS_RESERVED = "LicenseRef-AllRightsReserved"
 
 _NAMES = {
+    "0BSD": ("the Zero-Clause BSD License",),
     "Apache-2.0": ("the Apache License, Version 2.0", "the Apache 2.0 license"),
+    "Artistic-2.0": ("the Artistic License 2.0",),
     "BSD-2-Clause": ("the BSD 2-Clause License",),
     "BSD-3-Clause": ("the BSD 3-Clause License",),
     "BSL-1.0": ("the Boost Software License, Version 1.0",),
+    "BUSL-1.1": ("the Business Source License 1.1",),
     "CC0-1.0": ("CC0 1.0 Universal", "CC0 1.0"),
+    "CDDL-1.0": ("the Common Development and Distribution License (CDDL) Version 1.0",),
+    "Elastic-2.0": ("the Elastic License 2.0",),
+    "EPL-1.0": ("the Eclipse Public License 1.0",),
     "EPL-2.0": ("the Eclipse Public License 2.0",),
+    "EUPL-1.2": ("the European Union Public Licence v. 1.2",),
     "ISC": ("the ISC License",),
     "MIT": ("the MIT License",),
+    "MPL-1.1": ("the Mozilla Public License Version 1.1",),
     "MPL-2.0": ("the Mozilla Public License Version 2.0",),
+    "ODbL-1.0": ("the Open Database License (ODbL)",),
+    "PSF-2.0": ("the Python Software Foundation License Version 2",),
+    "SSPL-1.0": ("the Server Side Public License, version 1",),
     "Unlicense": ("the Unlicense",),
+    "Zlib": ("the zlib License",),
 }
 _GRANTS = (
     "Licensed under {}",
@@ -29,12 +41,14 @@ _GRANTS = (
 )
 
 _GNU = {
-    "AGPL-3.0": ("Affero General", "3", "19 November 2007"),
-    "GPL-2.0": ("General", "2", "June 1991"),
-    "GPL-3.0": ("General", "3", "29 June 2007"),
-    "LGPL-2.0": ("Library General", "2", "June 1991"),
-    "LGPL-2.1": ("Lesser General", "2.1", "February 1999"),
-    "LGPL-3.0": ("Lesser General", "3", "29 June 2007"),
+    "AGPL-3.0": ("Affero General Public", "3", "19 November 2007"),
+    "GFDL-1.2": ("Free Documentation", "1.2", "November 2002"),
+    "GFDL-1.3": ("Free Documentation", "1.3", "3 November 2008"),
+    "GPL-2.0": ("General Public", "2", "June 1991"),
+    "GPL-3.0": ("General Public", "3", "29 June 2007"),
+    "LGPL-2.0": ("Library General Public", "2", "June 1991"),
+    "LGPL-2.1": ("Lesser General Public", "2.1", "February 1999"),
+    "LGPL-3.0": ("Lesser General Public", "3", "29 June 2007"),
 }
 _GNU_NOTICE = (
     "This program is free software: you can redistribute it and/or modify it under the terms of"
@@ -49,6 +63,7 @@ _COMMONS_TERMS = {
     "SA": "ShareAlike",
 }
 _COMMONS = ("BY", "BY-NC", "BY-NC-ND", "BY-NC-SA", "BY-ND", "BY-SA")
+_COMMONS_EDITIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
 
 _BSD = (
     "Redistribution and use in source and binary forms, with or without modification, are"
@@ -74,6 +89,11 @@ _NO_ENDORSEMENT = (
 
 _TEXTS = (
     (ALL_RIGHTS_RESERVED, "All rights reserved."),
+    (
+        "0BSD",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or"
+        " without fee is hereby granted.",
+    ),
     ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
     (
         "Apache-2.0",
@@ -113,16 +133,18 @@ _TEXTS = (
 def _templates() -> Iterator[tuple[str, str]]:
     names = dict(_NAMES)
     for license_id, (kind, version, date) in _GNU.items():
-        title = f"GNU {kind} Public License"
+        title = f"GNU {kind} License"
         names[license_id] = (f"the {title}, version {version}",)
         yield license_id, f"{title} Version {version}, {date}"
-        yield license_id, _GNU_NOTICE.format(title, version)
+        if kind.endswith("Public"):
+            yield license_id, _GNU_NOTICE.format(title, version)
         for scope in ("only", "or-later"):
             yield license_id, f"SPDX-License-Identifier: {license_id}-{scope}"
     for terms in _COMMONS:
         spelled = "-".join(_COMMONS_TERMS[term] for term in terms.split("-"))
-        title = f"a Creative Commons {spelled} 4.0 International License"
-        names[f"CC-{terms}-4.0"] = (f"CC {terms} 4.0", title)
+        for version, reach in _COMMONS_EDITIONS.items():
+            title = f"a Creative Commons {spelled} {version} {reach} License"
+            names[f"CC-{terms}-{version}"] = (f"CC {terms} {version}", title)
     for license_id, spellings in names.items():
         yield license_id, f"SPDX-License-Identifier: {license_id}"
         for name in spellings:

@@ -38,6 +38,11 @@ def test_a_wrapped_header_is_recognised(name):
     ("text", "name"),
     [
         ("// SPDX-License-Identifier: GPL-2.0-only", "GPL-2.0"),
+        ("// SPDX-License-Identifier: BUSL-1.1", "BUSL-1.1"),
+        ("Text is licensed under CC BY-SA 3.0.", "CC-BY-SA-3.0"),
+        ("Licensed under a Creative Commons Attribution 2.5 Generic License", "CC-BY-2.5"),
+        ("GNU Free Documentation License\nVersion 1.3, 3 November 2008", "GFDL-1.3"),
+        ("MOZILLA PUBLIC LICENSE\nVersion 1.1\n\nAll Rights Reserved.", "MPL-1.1"),
         ("This project is released under the MIT licence.", "MIT"),
         (f"{prose(1, 50)}. Licensed under CC BY-NC 4.0. {prose(2, 50)}", "CC-BY-NC-4.0"),
         (f"{prose(3, 100_000)}\nAll rights reserved.", ALL_RIGHTS_RESERVED),
@@ -45,7 +50,7 @@ def test_a_wrapped_header_is_recognised(name):
         ("Licensed under the Frobnitz Corporate License.", None),
         ("This work is licensed under the GNU General Public License, version 1.", None),
     ],
-    ids=range(7),
+    ids=range(12),
 )
 def test_notices_are_found_anywhere_and_nowhere_else(text, name):
     assert (INDEX.identify(text) or [None])[0] == name
