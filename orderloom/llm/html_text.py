@@ -13,8 +13,8 @@ site. Markup that declares such a role therefore sets a branch's importance to z
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections import ChainMap, Counter, defaultdict
+from collections.abc import Iterator, Mapping
 from functools import partial
 from typing import NamedTuple
 
@@ -30,8 +30,9 @@ from orderloom.llm.runtime import arrow_column, map_batches, read_table, store,
 
 # The weight of a node's content against its presentation is this to the power of its layouts.
 _ATTENUATION = 0.9
-# Rarer nodes are no part of a template. This bounds a host's tree by 200 times its mean page.
-_MIN_PAGE_SHARE = 0.005
+# Nodes on this share of a host's pages go to all its pages in one row, of at most 200 times its
+# mean page. Rarer ones are joined to the pages that have them. No text depends on the share.
+_COMMON_PAGE_SHARE = 0.005
 _MAX_LINK_SHARE = 0.7
 _ROOT = 0
 _NUMBER = re.compile(r"[0-9]+")
@@ -96,7 +97,10 @@ def _site() -> Column:
 
 
 def build_style_trees(pages: DataFrame) -> DataFrame:
-    """Merge all pages of each host: one row per ``site``, with the nodes of its ``tree``.
+    """Merge all pages of each host: rows of ``site``, some nodes of its ``tree`` and ``is_common``.
+
+    Every node on more than one page is kept. A site's common nodes share one row, and each of the
+    others has its own, so that no row grows with the host.
 
     Each importance is measured as if there were one more page, unlike all others, so that two
     pages that happen to agree do not make a template.
@@ -130,8 +134,16 @@ def build_style_trees(pages: DataFrame) -> DataFrame:
         "struct(node, characters / pages AS size, layouts,"
         f" {importance('layout_spread')} AS presentation, {importance('text_spread')} AS content)"
     )
-    common = nodes.join(sites, "site").where(f"pages >= {_MIN_PAGE_SHARE} * site_pages")
-    return store(common.groupBy("site").agg(*named(tree=f"collect_list({entry})")))
+    entries = nodes.join(sites, "site").select(
+        "site", *named(entry=entry, is_common=f"pages >= {_COMMON_PAGE_SHARE} * site_pages")
+    )
+    common = entries.where("is_common").groupBy("site").agg(*named(tree="collect_list(entry)"))
+    rare = entries.where("NOT is_common").selectExpr("site", "array(entry) AS tree")
+    # Stored apart, the common nodes can be broadcast however many rare ones there are.
+    return DataFrame.union(
+        store(common).selectExpr("*", "true AS is_common"),
+        store(rare).selectExpr("*", "false AS is_common"),
+    )
 
 
 class _Roles:
@@ -214,7 +226,7 @@ class _Pruning:
     Its *core* is the section that, across the site, has the most important text.
     """
 
-    def __init__(self, page: Page, tree: dict[int, _Node], threshold: float):
+    def __init__(self, page: Page, tree: Mapping[int, _Node], threshold: float):
         self._threshold, self._roles = threshold, _Roles(page)
         self._is_titled = page.elements[0] in self._roles.titled
         paths, self._section_of = _sections(page)
@@ -284,13 +296,45 @@ class _Pruning:
         return {section for section in fixed if self._usual_weight(section) < minor}
 
 
-def _main_texts(sites: pa.Array, trees: pa.Array, pages: pa.Array, threshold: float) -> pa.Array:
+def _uncommon_nodes(sites: pa.Array, common_nodes: pa.Array, pages: pa.Array) -> pa.Array:
+    known, uncommon = {}, []
+    for site, common, html in zip(sites.to_pylist(), common_nodes, pages):
+        if site not in known:
+            known[site] = set(common.as_py())
+        nodes, _ = _sections(dom.parse(html.as_py()))
+        uncommon.append(list(set(nodes.values()) - known[site]))
+    return pa.array(uncommon, pa.list_(pa.int64()))
+
+
+def _rare_trees(pages: DataFrame, common: DataFrame, rare: DataFrame) -> DataFrame:
+    """The rare nodes that each page has, as a ``rare_tree`` by ``site`` and ``digest``.
+
+    Only the pages of hosts with such nodes are parsed for this.
+    """
+    hosts = common.join(rare.select("site").distinct(), "site", "left_semi")
+    hosted = pages.join(hosts.selectExpr("site", "tree.node AS common_nodes"), "site")
+    inputs = F.col("site"), F.col("common_nodes"), text_of("html")
+    uncommon = arrow_column(_uncommon_nodes, "array<long>", *inputs)
+    wanted = hosted.select("site", "digest", F.explode(uncommon).alias("node"))
+    entries = rare.selectExpr("site", "tree[0].node AS node", "tree[0] AS entry")
+    found = wanted.join(entries, ["site", "node"])
+    return store(found.groupBy("site", "digest").agg(*named(rare_tree="collect_set(entry)")))
+
+
+def _by_node(tree: pa.ListScalar) -> dict[int, _Node]:
+    return {entry.pop("node"): _Node(**entry) for entry in tree.as_py() or ()}
+
+
+def _main_texts(
+    sites: pa.Array, trees: pa.Array, rare_trees: pa.Array, pages: pa.Array, threshold: float
+) -> pa.Array:
     known, texts = {}, []
-    for site, tree, html in zip(sites.to_pylist(), trees, pages):
+    for site, common, rare, html in zip(sites.to_pylist(), trees, rare_trees, pages):
         if site not in known:
-            known[site] = {entry.pop("node"): _Node(**entry) for entry in tree.as_py() or ()}
+            known[site] = _by_node(common)
+        tree = ChainMap(known[site], _by_node(rare)) if rare.is_valid else known[site]
         page = dom.parse(html.as_py())
-        kept = _Pruning(page, known[site], threshold).kept_elements() | {None}
+        kept = _Pruning(page, tree, threshold).kept_elements() | {None}
         texts.append(" ".join("".join([text for at, text in page.texts if at in kept]).split()))
     return pa.array(texts, pa.string())
 
@@ -308,8 +352,13 @@ def extract_main_text(
     judged by its markup alone. Repeated rows stay repeated, and other columns are ignored.
     """
     trees = build_style_trees(pages) if style_trees is None else style_trees
-    sited = pages.select("page_id", "url", "html", _site()).join(trees, "site", "left")
-    inputs = F.col("site"), F.col("tree"), text_of("html")
+    common, rare = trees.where("is_common"), trees.where("NOT is_common")
+    # A page's nodes follow from its markup, whereas its id may be null or repeated.
+    digest = F.unhex(F.sha2("html", 256)).alias("digest")
+    keyed = pages.select("page_id", "url", "html", _site(), digest)
+    with_rare = keyed.join(_rare_trees(keyed, common, rare), ["site", "digest"], "left")
+    sited = with_rare.join(common, "site", "left")
+    inputs = F.col("site"), F.col("tree"), F.col("rare_tree"), text_of("html")
     text = arrow_column(partial(_main_texts, threshold=threshold), "string", *inputs)
     extracted = sited.select("page_id", "url", text.alias("text"))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))

@@ -80,6 +80,50 @@ def test_the_style_tree_removes_a_template_that_markup_does_not_reveal(spark):
     assert got == {i: " ".join([*articles[i], "The end."]) for i in range(12)}
 
 
+def sub_site(host, first_id=0):
+    """Twelve pages of one template, and the article of each by its id."""
+    rows, articles = [], {}
+    for i in range(first_id, first_id + 12):
+        own = [flat(100 + 9 * i + k, 15) for k in range(1 + i % 4)]
+        rows.append((i, host, templated("".join(f"<p>{text}</p>" for text in own), i)))
+        articles[i] = " ".join(own)
+    return rows, articles
+
+
+def plain_pages(host, ids):
+    return [(i, host, f"<article><p>{flat(i, 8)}</p></article>") for i in ids]
+
+
+def test_a_small_template_is_removed_alone_and_within_a_large_host(spark):
+    rows, articles = sub_site("http://site.example")
+    assert texts(spark, rows) == articles
+    others = range(12, 3000)
+    got = texts(spark, rows + plain_pages("http://site.example", others))
+    assert got == articles | {i: flat(i, 8) for i in others}
+
+
+def test_rare_nodes_serve_only_their_host_whatever_the_page_ids(spark):
+    rows, articles = sub_site("http://site.example")
+    rows = [(None, url, html) for _, url, html in [*rows, rows[0]]]
+    stray = (None, "http://other.example", rows[0][2])
+    rows += [stray, (None, "http://site.example", None)]
+    rows += plain_pages("http://site.example", range(3000))
+    got = extract_main_text(frame(spark, rows, PAGES)).where("page_id IS NULL")
+    wanted = [*articles.values(), articles[0], texts(spark, [stray])[None], ""]
+    assert bag(got, "text") == Counter((text,) for text in wanted)
+
+
+def test_saved_trees_hold_rare_nodes_apart_and_apply_them_to_new_pages(spark, tmp_path):
+    host, folder = "http://site.example", str(tmp_path / "trees")
+    seen = sub_site(host)[0] + plain_pages(host, range(12, 3000))
+    build_style_trees(frame(spark, seen, PAGES)).write.parquet(folder)
+    trees = spark.read.parquet(folder)
+    rows, articles = sub_site(host, first_id=5000)
+    got = extract_main_text(frame(spark, rows, PAGES), trees)
+    assert bag(got, "page_id", "text") == Counter(articles.items())
+    assert bag(trees, "is_common", "size(tree)") == {(True, 2): 1, (False, 1): 5}
+
+
 @pytest.mark.parametrize("hide_roles", [False, True])
 def test_sample_articles_are_extracted_exactly(spark, sample_tables, hide_roles):
     pages = read_table(spark, sample_tables, "pages", "page_id", "url", "html").collect()
