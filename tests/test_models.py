@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from datetime import timedelta
 from pathlib import Path
+from threading import Timer
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from orderloom.models import recommendations
 from orderloom.models.demand import forecast_product_demand
 from orderloom.models.lapse import lapse_probabilities, predict_buyer_lapse
 from orderloom.models.prices import estimate_missing_prices
@@ -56,6 +58,47 @@ def test_recommendations_draw_on_whole_orders_and_on_the_best_seller(spark):
     ]
 
 
+def test_a_product_on_every_order_does_not_cost_buyers_times_products(spark):
+    # Following all of product 0's rules for every buyer would take 8 billion steps.
+    purchases = spark.range(1, 90_001).selectExpr(
+        "id AS order_id", "id AS buyer_id", "explode(array(0, id)) AS product_id"
+    )
+    deadline = Timer(180, spark.sparkContext.cancelAllJobs)
+    deadline.start()
+    try:
+        lists = as_pandas(recommend(purchases))
+    finally:
+        deadline.cancel()
+    assert len(lists) == 900_000
+    assert (lists.product_id == lists.list_rank + (lists.list_rank >= lists.buyer_id)).all()
+    assert np.allclose(lists.score, 1 / 300)
+
+
+@pytest.mark.parametrize(("count", "order_count"), [(1, 150), (3, 600)])
+def test_recommendations_equal_those_from_following_every_rule(
+    spark, monkeypatch, count, order_count
+):
+    for name, size in {"_HEAD_SIZE": 1, "_BLOCK_SIZE": 4, "_RULES_PER_PIECE": 60}.items():
+        monkeypatch.setattr(recommendations, name, size)
+    random = np.random.default_rng(count)
+    ordered = random.random((order_count, 120)) < np.r_[0.8, 0.5, np.full(118, 0.015)]
+    ordered = ordered[:, ordered.any(axis=0)].astype(int)
+    orders, products = ordered.nonzero()
+    buyers = random.integers(order_count // 2, size=order_count)[orders]
+    owned = np.zeros((order_count, ordered.shape[1]), int)
+    owned[buyers, products] = 1
+
+    together = ordered.T @ ordered
+    norms = np.sqrt(np.outer(together.diagonal(), together.diagonal()))
+    scores, wanted = owned @ np.ceil(1e9 * together / norms), []
+    for buyer in np.unique(buyers):
+        ranked = np.lexsort((-owned.sum(axis=0), -scores[buyer]))
+        best = ranked[owned[buyer, ranked] == 0][:count]
+        wanted += [(buyer, n + 1, new, scores[buyer, new] / 1e9) for n, new in enumerate(best)]
+    purchases = columns(spark, order_id=orders, buyer_id=buyers, product_id=products)
+    assert tuples(recommend(purchases, count)) == wanted
+
+
 def test_segments_are_tighter_than_fifths_by_value(spark, sample_tables):
     scores = expected("buyer_rfm_scores", sample_tables).to_pandas()
     buyers = as_pandas(segment_buyers(spark, sample_tables)).merge(scores)
