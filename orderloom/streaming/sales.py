@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.functions.sql import ORDER_MONTH, named
+from orderloom.operators.layout import task_count
 from orderloom.schema import CORE_ORDER, CORE_ORDER_LINE, Field, Table
 from orderloom.streaming.runner import start_stream, totals_and_arrivals
 from orderloom.warehouse.store import Warehouse, open_trial
@@ -71,7 +72,9 @@ def _differences(batch: DataFrame) -> DataFrame:
     def added(column: str) -> str:
         return f"IF({total('heads')} = {arrived('heads')}, {total(column)}, {arrived(column)})"
 
-    orders = batch.groupBy("order_id").agg(
+    # An order has few rows, so grouping ahead of the shuffle would hold a whole split in memory.
+    by_order = batch.repartition(task_count(batch, batch.count()), "order_id")
+    orders = by_order.groupBy("order_id").agg(
         *named(
             order_date="max(order_date)",
             supplier_id="max(supplier_id)",

@@ -6,10 +6,12 @@ import pytest
 from pyspark import TaskContext
 
 from orderloom.flatfile.records import split_records
+from orderloom.operators import layout
 from orderloom.operators.keys import as_inserts
 from orderloom.operators.ordered import with_preceding
 from orderloom.plans.facts import classify_lines
 from orderloom.schema import CORE_ORDER, CORE_ORDER_LINE, CSV_FILES
+from orderloom.streaming import sales
 from tests.building import frame
 from tests.comparing import tuples
 
@@ -64,6 +66,22 @@ def test_the_lines_of_one_order_and_product_are_shared(cluster):
     assert largest_share(classify_lines(staged, orders, products, loaded)) < 0.2
 
 
+def test_a_larger_batch_of_sales_puts_no_more_orders_in_a_task(spark, monkeypatch):
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", 1000, raising=False)
+    batch = spark.range(20_000).selectExpr(
+        "id AS order_id",
+        "DATE'2026-01-05' AS order_date",
+        "1L AS supplier_id",
+        "1L AS heads",
+        "1L AS line_count",
+        "2 AS net_amount",
+        "explode(array(true, false)) AS is_total",
+    )
+    differences = sales._differences(batch)
+    assert tuples(differences.groupBy().sum("order_count", "net_amount")) == [(20_000, 40_000)]
+    assert 20_000 * largest_share(differences) < 1000
+
+
 def dying_once(rows):
     """The same rows, from tasks whose first attempt fails after it has passed them on."""
 
