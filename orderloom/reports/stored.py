@@ -7,7 +7,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.functions.sql import named
+from orderloom.functions.sql import NET_AMOUNT, named
 from orderloom.plans.batch_load import load_staged_batch
 from orderloom.schema import (
     CORE_ORDER_LINE,
@@ -86,7 +86,9 @@ def export_sales(tables: Tables, folder: str, months: Collection[date] | None =
     """
     extract = sales_extract(tables, months)
     with FileSystem(tables.spark, folder).revising(folder) as draft:
-        extract.hint("rebalance", "order_month").write.partitionBy("order_month").parquet(draft)
+        by_month = extract.drop("net_amount").hint("rebalance", "order_month")
+        priced = by_month.select("*", *named(net_amount=NET_AMOUNT))
+        priced.write.partitionBy("order_month").parquet(draft)
     return tables.spark.read.schema(extract.schema).parquet(folder).select(*_EXTRACT_COLUMNS)
 
 

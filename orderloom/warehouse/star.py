@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from orderloom.functions.sql import ORDER_MONTH, named
+from orderloom.operators.layout import is_small
 from orderloom.schema import CORE_CUSTOMER, CORE_ORDER, CORE_ORDER_LINE, CORE_PRODUCT
 from orderloom.warehouse.store import Tables
 
@@ -64,7 +66,8 @@ def wide_sales(
 ) -> DataFrame:
     """Lines with their order, buyer, supplier and product; by default all lines of all orders.
 
-    A null or dangling customer or product id gives nulls and never drops the line.
+    A null or dangling customer or product id gives nulls and never drops the line. Products are
+    broadcast or else joined first, so that no line is shuffled with its order's columns.
     """
     customers = tables.read(CORE_CUSTOMER)
     orders = (
@@ -74,4 +77,6 @@ def wide_sales(
     )
     products = tables.read(CORE_PRODUCT).drop("created_at", "updated_at")
     lines = tables.read(CORE_ORDER_LINE) if lines is None else lines
-    return lines.join(orders, "order_id").join(products, "product_id", "left")
+    if is_small(products):
+        return lines.join(orders, "order_id").join(F.broadcast(products), "product_id", "left")
+    return lines.join(products, "product_id", "left").join(orders, "order_id")

@@ -14,6 +14,7 @@ from orderloom.reports.stored import monthly_sales, sales_extract
 from orderloom.schema import CORE_ORDER_LINE, EDI_FILES
 from orderloom.sources.export import Export
 from orderloom.warehouse.history import lines_of
+from tests.comparing import assert_same, expected
 
 
 @pytest.fixture
@@ -76,6 +77,18 @@ def test_one_month_filters_both_fact_scans(spark, sample_tables, plan_of, report
     assert all(re.search(ranges[table], filters) for table, filters in scans)
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+@pytest.mark.parametrize("small_bytes", [0, layout.SMALL_BYTES])
+def test_no_join_shuffles_lines_with_their_orders_columns(
+    spark, awkward_tables, plan_of, monkeypatch, small_bytes
+):
+    monkeypatch.setattr(layout, "SMALL_BYTES", small_bytes)
+    extract = sales_extract(Export(spark, awkward_tables))
+    shuffled = re.findall(r"\) Exchange\nInput .*order_line_id.*", plan_of(extract))
+    assert shuffled and not any("buyer_name" in names for names in shuffled)
+    assert_same(extract, expected("sales_extract_by_month", awkward_tables))
+
+
 @pytest.mark.usefixtures("without_broadcasts")
 @pytest.mark.parametrize(
     "job",
