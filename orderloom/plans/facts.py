@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.sql import first_case
 from orderloom.operators.keys import INSERTED, Outcomes, number_inserts
-from orderloom.operators.layout import sieve_if_large
+from orderloom.operators.layout import computed_once, sieve_if_large
 from orderloom.operators.versions import one_per_key
 from orderloom.plans.inserts import insert_classified
 from orderloom.schema import (
@@ -63,15 +63,18 @@ def classify_lines(
     products: DataFrame,
     loaded_lines: DataFrame,
     per: Sequence[str] = (),
+    ids_of_loaded: bool = True,
 ) -> DataFrame:
     """One row per staged order and line number, with its ids and the ``outcome`` of loading it.
 
     All columns of ``orders`` are passed on, so it should hold little besides number and id.
+    Without ``ids_of_loaded``, lines that are loaded already get nulls for them and for the product,
+    and stay out of the two shuffles that look these up.
     """
     key = [*per, *STG_ORDER_LINE.natural_key]
     lines = one_per_key(staged.select(*per, *STG_ORDER_LINE.columns), key)
     orders = orders_named_in(orders, staged)
-    taken = lines_of(orders, loaded_lines).selectExpr(ORDER_NO, "line_no", "true AS is_taken")
+    taken = lines_of(orders, loaded_lines).select(ORDER_NO, "line_no").distinct()
     outcome = first_case(
         conflict="is_conflict",
         already_loaded="is_taken",
@@ -79,13 +82,22 @@ def classify_lines(
         unknown_sku="sku_known IS NULL",
         inserted="true",
     )
-    return (
-        lines.join(taken.distinct(), [ORDER_NO, "line_no"], "left")
-        .join(orders.selectExpr("*", "true AS order_known"), ORDER_NO, "left")
-        .join(products.selectExpr("sku", "product_id", "true AS sku_known"), "sku", "left")
-        .selectExpr("*", f"{outcome} AS outcome")
-        .drop("is_conflict", "is_taken", "order_known", "sku_known")
-    )
+    known_orders = orders.selectExpr("*", "true AS order_known")
+    known_skus = products.selectExpr("sku", "product_id", "true AS sku_known")
+
+    def with_ids(rows: DataFrame) -> DataFrame:
+        return rows.join(known_orders, ORDER_NO, "left").join(known_skus, "sku", "left")
+
+    lines = lines.join(taken.selectExpr("*", "true AS is_taken"), [ORDER_NO, "line_no"], "left")
+    if ids_of_loaded:
+        lines = with_ids(lines)
+    else:
+        # With their filters kept above the join, both kinds of line read the same shuffle.
+        lines = computed_once(lines, is_new="is_taken IS NULL")
+        new, loaded = with_ids(lines.where("is_new")), lines.where("NOT is_new")
+        lines = new.unionByName(loaded, allowMissingColumns=True).drop("is_new")
+    classified = lines.selectExpr("*", f"{outcome} AS outcome")
+    return classified.drop("is_conflict", "is_taken", "order_known", "sku_known")
 
 
 def insert_orders(warehouse: Warehouse, default_currency: bool = True) -> Outcomes:
@@ -105,6 +117,7 @@ def insert_lines(warehouse: Warehouse) -> Outcomes:
         warehouse.read(CORE_ORDER).select(ORDER_NO, "order_id"),
         warehouse.read(CORE_PRODUCT),
         warehouse.read(CORE_ORDER_LINE),
+        ids_of_loaded=False,
     )
     return insert_classified(warehouse, CORE_ORDER_LINE, lines, STG_ORDER_LINE, staged)
 

@@ -16,7 +16,8 @@ def orders_named_in(orders: DataFrame, *batch: DataFrame) -> DataFrame:
     numbers = reduce(DataFrame.union, (rows.select(ORDER_NO) for rows in batch))
     numbers = unsplit_if_tiny(numbers).distinct()
     candidates = sieve_if_large(orders, numbers, ORDER_NO)
-    return materialize_table(candidates.join(numbers, ORDER_NO, "left_semi"))
+    # Spark would move a semi join ahead of the sieve, and shuffle all loaded orders for it.
+    return materialize_table(candidates.join(numbers, ORDER_NO).select(orders.columns))
 
 
 def lines_near(orders: DataFrame, lines: DataFrame) -> DataFrame:

@@ -10,9 +10,11 @@ import pytest
 from orderloom.edi.orders import order_headers, order_lines, with_order
 from orderloom.jobs import jobs
 from orderloom.operators import layout
+from orderloom.plans.facts import classify_lines
 from orderloom.reports.stored import monthly_sales, sales_extract
-from orderloom.schema import CORE_ORDER_LINE, EDI_FILES
+from orderloom.schema import CORE_ORDER, CORE_ORDER_LINE, CORE_PRODUCT, EDI_FILES, STG_ORDER_LINE
 from orderloom.sources.export import Export
+from orderloom.warehouse import history
 from orderloom.warehouse.history import lines_of
 from tests.comparing import assert_same, expected
 
@@ -58,6 +60,34 @@ def test_a_batch_of_recent_orders_skips_older_lines(spark, sample_tables, plan_o
     assert "GreaterThanOrEqual(order_id,5000)" in plan
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+def test_loaded_orders_are_sieved_before_they_are_joined(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(layout, "SMALL_BYTES", 0)
+    monkeypatch.setattr(history, "materialize_table", lambda rows: rows)
+    orders = spark.range(1000).selectExpr("id AS order_id", "string(id) AS external_order_no")
+    batch = spark.range(20).selectExpr("string(id % 10) AS external_order_no")
+    found = history.orders_named_in(orders, batch)
+    assert re.findall(r"\) (\w+Join)", plan_of(found)) == ["BroadcastHashJoin", "SortMergeJoin"]
+    assert_same(found, orders.where("order_id < 10"))
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_loaded_lines_are_shuffled_once_and_keep_their_outcome(
+    spark, sample_tables, plan_of, monkeypatch
+):
+    monkeypatch.setattr(layout, "TINY_BYTES", 0)
+    read = Export(spark, sample_tables).read
+    orders = read(CORE_ORDER).select("external_order_no", "order_id")
+    tables = (read(STG_ORDER_LINE), orders, read(CORE_PRODUCT), read(CORE_ORDER_LINE))
+    full, spared = classify_lines(*tables), classify_lines(*tables, ids_of_loaded=False)
+    assert len(re.findall(r"hashpartitioning\(external_order_no#\d+, line_no", plan_of(full))) == 2
+    loaded = [row for row in spared.collect() if row.outcome == "already_loaded"]
+    assert {(row.order_id, row.product_id) for row in loaded} == {(None, None)}
+    assert re.search(r"\) ReusedExchange .*\nOutput .*line_no.*min#", plan_of(spared))
+    assert_same(*(rows.drop("order_id", "product_id") for rows in (spared, full)))
+    assert_same(*(rows.where("outcome = 'inserted'") for rows in (spared, full)))
+
+
 def test_one_old_order_does_not_draw_in_all_later_lines(spark):
     ids = spark.range(90_000, 90_100).union(spark.range(7, 8))
     assert spark.range(100_000).where(layout.id_ranges(ids, "id")).count() == 101
